@@ -1,0 +1,183 @@
+"""Run the shop's jobs from a shell or a scheduler. Connection settings come from the environment."""
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import SparkSession
+
+from smeltery.plans.bronze import bronze_table, ingest
+from smeltery.plans.daily import Layers, run_day
+from smeltery.plans.gold import MARTS, build_marts, gold_source, gold_table
+from smeltery.plans.silver import refine, silver_source, silver_table
+from smeltery.quality.reconciliation import reconcile_marts
+from smeltery.retries import PATIENTLY, Retries
+from smeltery.session import build_session
+from smeltery.settings import database_from, object_store_from
+from smeltery.shop import KEYS, Source
+from smeltery.sources.database import DEFAULT_CONNECTIONS
+from smeltery.sources.files import file_source
+from smeltery.sources.landing import TARGET_FILE_BYTES
+from smeltery.sources.synthetic import ShopSize, seed_database
+from smeltery.sources.versioned import ExpiredVersionError, UnknownVersionError, VersionedTable
+from smeltery.stamps import Run
+from smeltery.validation import MissingColumnsError, MissingSettingError
+
+Command = Callable[[SparkSession, argparse.Namespace], object]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("smeltery").setLevel(logging.INFO)
+    try:
+        store = object_store_from(os.environ)
+        options.command(build_session(f"smeltery {options.name}", store and store.spark_settings()), options)
+    except (MissingSettingError, MissingColumnsError, UnknownVersionError, ExpiredVersionError) as error:
+        raise SystemExit(f"smeltery: {error}") from error
+
+
+def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run ingest, refine and marts in turn. The same run id and time resume a run that stopped."""
+    retries = Retries(options.retries, timedelta(seconds=options.retry_seconds))
+    source, run = _source(spark, options), _run(options)
+    run_day(spark, source, _layers(options), run, retries, incremental=not options.rebuild, preview=options.preview)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land a stamped copy of the source tables in Bronze."""
+    ingest(spark, _source(spark, options), _layers(options).bronze, _run(options), options.preview)
+
+
+def _refine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish Bronze's current rows as Silver."""
+    layers = _layers(options)
+    refine(spark, layers.bronze, layers.silver, incremental=not options.rebuild, preview=options.preview)
+
+
+def _marts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the Gold marts from Silver."""
+    layers = _layers(options)
+    build_marts(spark, layers.silver, layers.gold, preview=options.preview)
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Balance the marts against Silver, and fail if one has lost or gained anything."""
+    layers = _layers(options)
+    reconcile_marts(silver_source(spark, layers.silver), gold_source(spark, layers.gold)).show(truncate=False)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite Bronze's small files into fewer."""
+    for name in KEYS:
+        for day in bronze_table(spark, _layers(options).bronze, name).compact(options.file_bytes):
+            print(name, day)
+
+
+def _seed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace everything in the source database with invented rows."""
+    size = ShopSize(options.customers, options.products, options.orders)
+    seed_database(spark, database_from(os.environ), size, Run.now().run_time, options.seed)
+
+
+def _show(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the first rows of a table."""
+    _table(spark, options).read(options.version).show(options.rows, truncate=False)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a table to a new folder, in any format that the session can write."""
+    _table(spark, options).read(options.version).write.save(options.to, options.format, header=True)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List a table's readable versions."""
+    for version in _table(spark, options).history():
+        print(version.number, version.committed_at, version.operation, f"{version.rows} rows", sep="\t")
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make an earlier version of a table the latest again."""
+    print(f"restored as version {_table(spark, options).restore(options.version).number}")
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give up a table's old versions, and list the folders that are no longer needed."""
+    for folder in _table(spark, options).expire(options.keep).unneeded:
+        print(folder)
+
+
+def _layers(options: argparse.Namespace) -> Layers:
+    return Layers.under(options.root)
+
+
+def _table(spark: SparkSession, options: argparse.Namespace) -> VersionedTable:
+    layers = _layers(options)
+    if options.table in KEYS:
+        return silver_table(spark, layers.silver, options.table)
+    if options.table in MARTS:
+        return gold_table(spark, layers.gold, options.table)
+    return VersionedTable(spark, layers.metrics)
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    if options.files is not None:
+        return file_source(spark, options.files, options.format, header="true")
+    return database_from(os.environ).source(spark, options.readers)
+
+
+def _run(options: argparse.Namespace) -> Run:
+    if options.run_id is None and options.run_time is None:
+        return Run.now()
+    return Run(options.run_id, options.run_time)
+
+
+def _parser() -> argparse.ArgumentParser:
+    root = argparse.ArgumentParser(add_help=False)
+    root.add_argument("--root", default=os.environ.get("SMELTERY_ROOT"), help="folder or URI that holds the layers")
+    job = argparse.ArgumentParser(add_help=False, parents=[root])
+    job.add_argument("--preview", action="store_true", help="print the first rows of every table written")
+    landing = argparse.ArgumentParser(add_help=False)
+    landing.add_argument("--files", metavar="PATHS", help="read files instead of the database, as in 'in/{table}.csv'")
+    landing.add_argument("--format", default="parquet", help="format of these files")
+    landing.add_argument("--readers", type=int, default=DEFAULT_CONNECTIONS, help="connections per database table")
+    landing.add_argument("--run-id", help="give it with --run-time to make the run safe to repeat")
+    landing.add_argument("--run-time", type=datetime.fromisoformat, help="UTC unless it has a zone")
+    refining = argparse.ArgumentParser(add_help=False)
+    refining.add_argument("--rebuild", action="store_true", help="read all of Bronze, not only the changed days")
+    table = argparse.ArgumentParser(add_help=False, parents=[root])
+    table.add_argument("table", choices=[*KEYS, *MARTS, "metrics"])
+
+    parser = argparse.ArgumentParser(prog="smeltery", description=__doc__)
+    commands = parser.add_subparsers(dest="name", required=True)
+
+    def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    daily = add("daily", _daily, job, landing, refining)
+    daily.add_argument("--retries", type=int, default=PATIENTLY.times, help="further tries of a failed stage")
+    daily.add_argument("--retry-seconds", type=float, default=PATIENTLY.delay.total_seconds())
+    add("ingest", _ingest, job, landing)
+    add("refine", _refine, job, refining)
+    add("marts", _marts, job)
+    add("reconcile", _reconcile, root)
+    add("compact", _compact, root).add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    seed = add("seed", _seed)
+    seed.add_argument("--seed", type=int, default=0)
+    for name in KEYS:
+        seed.add_argument(f"--{name}", type=int, default=getattr(ShopSize, name), metavar="ROWS")
+    show = add("show", _show, table)
+    show.add_argument("--version", type=int)
+    show.add_argument("--rows", type=int, default=20)
+    export = add("export", _export, table)
+    export.add_argument("to")
+    export.add_argument("--version", type=int)
+    export.add_argument("--format", default="parquet")
+    add("history", _history, table)
+    add("restore", _restore, table).add_argument("version", type=int)
+    add("expire", _expire, table).add_argument("--keep", type=int, required=True, help="newest versions to keep")
+    return parser

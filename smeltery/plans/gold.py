@@ -28,6 +28,11 @@ def gold_table(spark: SparkSession, gold: str, mart: str) -> VersionedTable:
     return VersionedTable(spark, f"{gold}/{mart}")
 
 
+def gold_source(spark: SparkSession, gold: str) -> Source:
+    """The latest version of each mart, by name."""
+    return lambda mart: gold_table(spark, gold, mart).read()
+
+
 def build_marts(
     spark: SparkSession,
     silver: str,

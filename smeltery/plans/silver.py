@@ -16,7 +16,7 @@ from smeltery.functions.times import moment
 from smeltery.operators.latest import latest_by_key, precedence
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.metrics import TableCount, published_by, report
-from smeltery.shop import KEYS
+from smeltery.shop import KEYS, Source
 from smeltery.sources.landing import BronzeTable
 from smeltery.sources.versioned import Version, VersionedTable
 from smeltery.stamps import DAY_COLUMNS, stamps_last
@@ -69,6 +69,11 @@ def silver_table(spark: SparkSession, silver: str, name: str) -> VersionedTable:
     )
 
 
+def silver_source(spark: SparkSession, silver: str) -> Source:
+    """The latest version of each Silver table, by name."""
+    return lambda name: silver_table(spark, silver, name).read()
+
+
 def refine(
     spark: SparkSession,
     bronze: str,

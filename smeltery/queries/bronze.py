@@ -50,8 +50,7 @@ def bronze_read_days(
 
 
 DAY_RANGE_SQL = """
-    SELECT * FROM bronze_orders
-    WHERE [year, month, day] >= [2025, 12, 1] AND [year, month, day] <= [2026, 1, 2]"""
+    SELECT * FROM bronze_orders WHERE year * 10000 + month * 100 + day BETWEEN 20251201 AND 20260102"""
 
 
 def bronze_ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:

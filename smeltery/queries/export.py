@@ -19,11 +19,11 @@ STACKING_ORDER = ("orders", "customers", "products")
 
 
 def source_of(spark: SparkSession, data_dir: str) -> Source:
-    return file_source(spark, data_dir, "src_")
+    return file_source(spark, f"{data_dir}/src_{{table}}.parquet")
 
 
 def history_of(spark: SparkSession, data_dir: str) -> Source:
-    return file_source(spark, data_dir, "bronze_")
+    return file_source(spark, f"{data_dir}/bronze_{{table}}.parquet")
 
 
 def source_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

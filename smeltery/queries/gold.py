@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.concurrency import run_each
 from smeltery.operators.unions import stack
 from smeltery.plans.backfill import backfill_category_revenue, backfill_table
-from smeltery.plans.gold import MARTS, build_marts, gold_table
+from smeltery.plans.gold import MARTS, build_marts, gold_source, gold_table
 from smeltery.plans.incremental import refresh_category_revenue
 from smeltery.plans.marts import status_summary
-from smeltery.plans.silver import current_rows, current_values, silver_table
+from smeltery.plans.silver import current_rows, current_values, silver_source, silver_table
 from smeltery.quality.reconciliation import reconcile_marts
 from smeltery.queries.export import history_of, landed_tables, source_of
 from smeltery.queries.sql import (
@@ -62,9 +62,7 @@ ALL_MARTS_SQL = f"SELECT * FROM {all_marts_sql(current_sql)}"
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts and balance each against Silver."""
     silver, gold = _silver_and_gold(spark, data_dir)
-    return reconcile_marts(
-        lambda name: silver_table(spark, silver, name).read(), lambda mart: gold_table(spark, gold, mart).read()
-    )
+    return reconcile_marts(silver_source(spark, silver), gold_source(spark, gold))
 
 
 MART_LEDGER_SQL = f"""
@@ -87,7 +85,8 @@ MART_LEDGER_SQL = f"""
            coalesce(sum(total_amount) FILTER (kind = 'filtered'), 0) AS filtered_amount,
            count(order_id) FILTER (kind = 'unmatched') AS unmatched_orders,
            coalesce(sum(total_amount) FILTER (kind = 'unmatched'), 0) AS unmatched_amount
-    FROM kinds GROUP BY mart"""
+    FROM (VALUES ('revenue_by_category'), ('orders_summary_by_status'), ('top_customers')) marts(mart)
+    LEFT JOIN kinds USING (mart) GROUP BY mart"""
 
 
 def gold_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

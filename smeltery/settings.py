@@ -1,0 +1,34 @@
+"""Connection settings from environment variables, so that secrets stay off the command line."""
+
+from collections.abc import Mapping
+
+from smeltery.session import ObjectStore
+from smeltery.sources.database import Database
+from smeltery.validation import require_settings
+
+_PREFIX = "SMELTERY_"
+
+
+def database_from(environment: Mapping[str, str]) -> Database:
+    """Any database by `SMELTERY_DB_URL` and `_DB_CLASS`, or SQL Server by `_DB_HOST`, `_DB_PORT` and `_DB_NAME`."""
+    if _is_set(environment, "DB_HOST"):
+        return Database.sql_server(*_required(environment, "DB_HOST", "DB_PORT", "DB_NAME", "DB_USER", "DB_PASSWORD"))
+    settings = _required(environment, "DB_URL", "DB_CLASS", "DB_USER", "DB_PASSWORD")
+    return Database(*settings, schema=environment.get(f"{_PREFIX}DB_SCHEMA"))
+
+
+def object_store_from(environment: Mapping[str, str]) -> ObjectStore | None:
+    """The store at `SMELTERY_S3_ENDPOINT`, or None to rely on the cluster's own Hadoop settings."""
+    if not _is_set(environment, "S3_ENDPOINT"):
+        return None
+    return ObjectStore(*_required(environment, "S3_ENDPOINT", "S3_ACCESS_KEY", "S3_SECRET_KEY"))
+
+
+def _is_set(environment: Mapping[str, str], name: str) -> bool:
+    return bool(environment.get(_PREFIX + name, "").strip())
+
+
+def _required(environment: Mapping[str, str], *names: str) -> list[str]:
+    values = {_PREFIX + name: environment.get(_PREFIX + name, "") for name in names}
+    require_settings(**values)
+    return list(values.values())

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from smeltery.concurrency import run_each
 from smeltery.functions.times import utc_clock_time
@@ -21,21 +21,19 @@ from smeltery.validation import require_settings
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=[^/]*$)")
 
 
-def file_source(
-    spark: SparkSession, folder: str, prefix: str = "", file_format: str = "parquet", **options: str
-) -> Source:
-    """The shop's tables as `<folder>/<prefix><table>.<format>`, in any format that the session can read.
+def file_source(spark: SparkSession, paths: str, file_format: str = "parquet", **options: str) -> Source:
+    """The shop's tables at `paths`, where `{table}` stands for the name, in any format the session can read.
 
     CSV and JSON carry no types, so they are read with the shop's schemas, and a value that doesn't fit
     fails the read instead of turning into null.
     """
-    require_settings(folder=folder, file_format=file_format)
+    require_settings(paths=paths, file_format=file_format)
 
     def read(table: str) -> DataFrame:
         reader = spark.read.format(file_format)
         if file_format in ("csv", "json"):
             reader = reader.schema(SCHEMAS[table]).option("mode", "FAILFAST")
-        return reader.options(**options).load(f"{folder}/{prefix}{table}.{file_format}")
+        return reader.options(**options).load(paths.replace("{table}", table))
 
     return read
 
@@ -81,6 +79,10 @@ def from_records(spark: SparkSession, records: Sequence[Mapping], columns: str)
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def _without_zones(rows: DataFrame) -> DataFrame:
     zoned = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
     return rows.withColumns({name: utc_clock_time(rows[name]) for name in zoned})

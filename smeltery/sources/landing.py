@@ -24,9 +24,11 @@ from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from smeltery.concurrency import run_each
-from smeltery.sources.files import read_generations, write_counted
+from smeltery.operators.unions import union_all
+from smeltery.sources.files import empty_table, read_generations, write_counted
 from smeltery.sources.storage import Location
 from smeltery.stamps import DAY_COLUMNS, stamps_last
 
@@ -70,6 +72,7 @@ class _Change:
     adds: list[str]
     replaces: list[str]
     rows: int
+    schema: dict
 
 
 class BronzeTable:
@@ -102,12 +105,7 @@ class BronzeTable:
     def read(self, days: Iterable[DayFolder] | None = None) -> DataFrame:
         """Read all days or the given ones, whatever schema generations their files belong to."""
         paths = self._visible(self.days() if days is None else days)
-        if paths:
-            return self._scan(paths)
-        newest = self._visible(self.days())[-1:]
-        if not newest:
-            raise FileNotFoundError(f"nothing has landed in {self._root.uri}")
-        return self._scan(newest).limit(0)
+        return self._scan(paths) if paths else self._no_rows()
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """Read a range of landing days, both included. Other days' files are not even listed."""
@@ -137,10 +135,18 @@ class BronzeTable:
         root = self._root.uri
         return stamps_last(read_generations(self._spark, root, [f"{root}/{path}" for path in paths]))
 
+    def _no_rows(self) -> DataFrame:
+        """An empty table with the newest day's columns or, if only empty batches have landed, with theirs."""
+        if newest := self._visible(self.days())[-1:]:
+            return self._scan(newest).limit(0)
+        if landed := self._changes("_applied").values():
+            return union_all(empty_table(self._spark, StructType.fromJson(change.schema)) for change in landed)
+        raise FileNotFoundError(f"nothing has landed in {self._root.uri}")
+
     def _visible(self, days: Iterable[DayFolder]) -> list[str]:
         """The paths to read. A pending change counts from the moment its last new file has arrived."""
         hidden = set()
-        for change in self._pending().values():
+        for change in self._changes("_pending").values():
             arrived = all((self._root / file).exists() for file in change.adds)
             hidden.update(change.replaces if arrived else change.adds)
         if not hidden:
@@ -150,18 +156,19 @@ class BronzeTable:
     def _change(self, name: str, rows: DataFrame, replaces: Sequence[str] = ()) -> int:
         staged = (self._root / "_staged").new_folder("change")
         count = write_counted(rows, staged.uri, DAY_COLUMNS)
-        change = _Change(staged.name, staged.find(f"{_DAY_FOLDERS}/{_DATA_FILES}"), list(replaces), count)
+        adds = staged.find(f"{_DAY_FOLDERS}/{_DATA_FILES}")
+        change = _Change(staged.name, adds, list(replaces), count, rows.schema.jsonValue())
         (self._root / f"_pending/{_record_name(name)}").create_record(asdict(change))
         self._finish(_record_name(name), change)
         staged.remove()
         return count
 
-    def _pending(self) -> dict[str, _Change]:
-        folder = self._root / "_pending"
+    def _changes(self, folder_name: str) -> dict[str, _Change]:
+        folder = self._root / folder_name
         return {record: _Change(**(folder / record).read_record()) for record in folder.find("*.json")}
 
     def _finish_pending(self) -> None:
-        for record, change in self._pending().items():
+        for record, change in self._changes("_pending").items():
             self._finish(record, change)
 
     def _finish(self, record: str, change: _Change) -> None:
