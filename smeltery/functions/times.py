@@ -1,7 +1,7 @@
 """Time arithmetic on zone-less timestamps that mean UTC. The session's time zone plays no part."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,9 +33,9 @@ def month_of(timestamp: str) -> Column:
     return F.trunc(day_of(timestamp), "month")
 
 
-def epoch_seconds(timestamp: Column) -> Column:
-    """Seconds since 1970, exact to the microsecond."""
-    return (timestamp - moment(_EPOCH)).cast("decimal(20,6)")
+def slot_of(timestamp: str, length: timedelta) -> Column:
+    """The number of the timestamp's slot, when all time since the year 1 is cut into slots of one length."""
+    return F.call_function("div", F.col(timestamp) - moment(datetime.min), F.lit(length))
 
 
 def utc_clock_time(instant: Column) -> Column:

@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.latest import latest_by_key
+from smeltery.operators.skew import gathered
 from smeltery.plans.silver import deciding_columns
 from smeltery.stamps import DAY_COLUMNS, source_columns
 
 
 def daily_states(landed: DataFrame, key: str) -> DataFrame:
-    """The source columns of each id on each `ingestion_date`, from its greatest row of that day."""
+    """The source columns of each id on each `ingestion_date`, from its greatest row of that day.
+
+    An id's states lie together in date order, so a window over them needs no further shuffle or sort.
+    """
     rows = landed.dropna(subset=[key]).drop(*DAY_COLUMNS)
-    states = latest_by_key(rows, [key, "ingestion_date"], deciding_columns(rows, key))
-    return states.select(*source_columns(rows), "ingestion_date")
+
+    def one_a_day(some: DataFrame) -> DataFrame:
+        return latest_by_key(some, [key, "ingestion_date"], deciding_columns(rows, key))
+
+    return one_a_day(gathered(rows, key, one_a_day)).select(*source_columns(rows), "ingestion_date")
 
 
 def change_feed(landed: DataFrame, key: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Iterative graph algorithms. Each step is written to shared storage, so lost executors cost one step."""
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import SALT, HotKeys, lookup
-from smeltery.sources.scratch import materialize
+from smeltery.operators.joins import lookup
+from smeltery.operators.skew import SALT, HotKeys
+from smeltery.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,18 +21,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     chains take few steps, and finished components drop out.
     """
     steps = []
-    links = _distinct_links(links)
-    while not steps or not links.isEmpty():
+    links, remaining = _distinct_links(links)
+    while remaining or not steps:
         leaders = materialize(_leaders(links, seed=len(steps)), "leaders")
         steps.append(leaders)
         for end in ("a", "b"):
             links = lookup(links, leaders.toDF(end, f"{end}_leader"), [end])
-        links = _distinct_links(links.select("a_leader", "b_leader").toDF("a", "b"))
+        links, remaining = _distinct_links(links.select("a_leader", "b_leader").toDF("a", "b"))
 
     labels = steps.pop()
     for leaders in reversed(steps):
         followed = lookup(leaders, labels.toDF("label", "later_label"), ["label"], "left")
-        labels = followed.select("node", F.coalesce("later_label", "label").alias("label"))
+        labels = materialize(followed.select("node", F.coalesce("later_label", "label").alias("label")), "labels")
     return labels
 
 
@@ -46,8 +47,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
         edges.select(F.col("target").alias("node")), allowMissingColumns=True
     )
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")), "nodes")
-    node_count, with_edges = nodes.agg(F.count("*"), F.count("outgoing")).first()
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    nodes, measured = materialize_measured(nodes, "nodes", with_edges=F.count("outgoing"))
+    node_count = measured["rows"]
     scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
     if node_count == 0:
         return scores.drop("outgoing")
@@ -56,7 +58,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     placed = hot.spread(edges).repartition("source", SALT).sortWithinPartitions("source", SALT)
     placed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stranded = 1 - with_edges / node_count
+        stranded = 1 - measured["with_edges"] / node_count
         for _ in range(iterations):
             senders = scores.where("outgoing IS NOT NULL").select(
                 F.col("node").alias("source"), (F.col("score") / F.col("outgoing")).alias("per_weight")
@@ -75,9 +77,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.drop("outgoing")
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
+def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     ordered = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct(), "links")
+    stored, measured = materialize_measured(ordered.distinct(), "links")
+    return stored, measured["rows"]
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -92,7 +95,6 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _store_scores(scores: DataFrame) -> tuple[DataFrame, float]:
     """Store the scores, and add up on the way what the nodes without outgoing edges hold."""
-    seen = Observation()
     stranded = F.sum(F.when(F.col("outgoing").isNull(), F.col("score")).otherwise(0.0))
-    stored = materialize(scores.observe(seen, stranded.alias("stranded")), "scores")
-    return stored, seen.get["stranded"]
+    stored, measured = materialize_measured(scores, "scores", stranded=stranded)
+    return stored, measured["stranded"]

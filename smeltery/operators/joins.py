@@ -1,61 +1,12 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
-
-from smeltery.operators.sizing import fits_broadcast, shuffle_partitions
-
-SALT = "_salt"
-
-# A key is hot if it has more than a quarter of the rows that one task should get.
-_PIECES_PER_TASK = 4
-_PROBE_FRACTION = 0.01
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys that are too frequent for one task, by hash, and into how many pieces each is cut."""
-
-    keys: Sequence[StructField]
-    pieces: dict[int, int]
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate the hot keys. A wrong estimate costs balance, never rows.
-
-        Fewer than n keys can each have more than 1/n of the rows, which bounds what is collected.
-        """
-        all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        probe = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
-        counts = probe.groupBy("key").count()
-        pieces = F.ceil(F.col("count") * all_pieces / counts.agg(F.sum("count")).scalar())
-        hot = counts.select("key", pieces.alias("pieces")).where("pieces > 1")
-        return cls([rows.schema[key] for key in keys], dict(hot.collect()))
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Add a salt that deals a hot key's rows out over its pieces.
-
-        It is a hash of the row, so a task that runs again sends each row where it went before.
-        """
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._pieces()))
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat the other side's rows of a hot key once for each salt."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
 
-    def _pieces(self) -> Column:
-        if not self.pieces:
-            return F.lit(1)
-        key = F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in self.keys])
-        hot = list(self.pieces)
-        pieces = F.map_from_arrays(F.lit(hot).cast("array<bigint>"), F.lit(list(self.pieces.values())))
-        return F.when(key.isin(hot), pieces[key]).otherwise(1)
+from smeltery.operators.sizing import fits_broadcast
+from smeltery.operators.skew import SALT, HotKeys
 
 
 def lookup(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.validation import require_columns
@@ -13,6 +13,11 @@ def precedence(columns: Sequence[str], keys: Sequence[str], recency: Sequence[st
     return [column for column in dict.fromkeys([*recency, *columns]) if column not in keys]
 
 
+def greatest_first(keys: Sequence[str], deciding: Sequence[str]) -> WindowSpec:
+    """Each key's rows from the greatest to the least by the `deciding` columns, with nulls lowest."""
+    return Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(column) for column in deciding])
+
+
 def latest_by_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by `precedence`, with nulls lowest. Null is a key like any other.
 
@@ -21,6 +26,5 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
     key with a third of all rows is no heavier than any other.
     """
     require_columns(rows, [*keys, *recency])
-    deciding = precedence(rows.columns, keys, recency) or keys
-    greatest_first = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(column) for column in deciding])
-    return rows.withColumn("_place", F.row_number().over(greatest_first)).where("_place = 1").drop("_place")
+    place = F.row_number().over(greatest_first(keys, precedence(rows.columns, keys, recency) or keys))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

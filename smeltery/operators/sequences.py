@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.search import with_count_below
 from smeltery.operators.sizing import shuffle_partitions
+from smeltery.sources.scratch import materialize
 
 _SLICES_PER_TASK = 8
 _MOST_FENCES = 2**17
@@ -28,31 +29,30 @@ def with_previous(
     return _sliced_with_previous(rows, keys, order, columns).drop("_slice", "_is_fence")
 
 
-def with_chain_start(
+def chain_followers(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], follows: Column, column: str
 ) -> DataFrame:
-    """Cut each group into chains, and add `follows` and the `chain_start` of every row.
+    """Cut each group into chains, and keep all rows of a chain but its first.
 
     `follows` says whether a row continues the chain of the row before it, whose `order` columns it can
-    read as `previous_<column>`; null means no. `chain_start` is `column` of the chain's first row.
+    read as `previous_<column>`; null means no. `chain_start` is added: `column` of the chain's first row.
     """
-    linked = _sliced_with_previous(rows, keys, order, order)
-    linked = linked.withColumn("follows", F.coalesce(follows, F.lit(False)))
+    linked = _sliced_with_previous(rows, keys, order, order).withColumn("_follows", follows.eqNullSafe(True))
     so_far = _in_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    started = linked.withColumn(
-        "_start", F.last(F.when(~F.col("follows"), F.struct(column)), ignorenulls=True).over(so_far)
+    start = F.last(F.when(~F.col("_follows"), F.struct(column)), ignorenulls=True).over(so_far)
+    started = materialize(linked.withColumn("_start", start).where("_follows OR _is_fence"), "chains")
+
+    # A chain may begin in an earlier slice. The fence rows, whose number is bounded, hand its start on.
+    last_start = F.last("_start", ignorenulls=True).over(Window.partitionBy(*keys).orderBy("_slice"))
+    handed_on = (
+        started.where("_is_fence")
+        .select(*keys, "_slice", last_start.alias("_earlier_start"))
+        .withColumn("_slice", F.col("_slice") + 1)
     )
-
-    # A chain may begin in an earlier slice. The fence rows, which are few, hand its start on.
-    over_fences = Window.partitionBy(*keys).orderBy("_slice")
-    handed_on = started.where("_is_fence").select(
-        *keys,
-        (F.col("_slice") + 1).alias("_next_slice"),
-        F.last("_start", ignorenulls=True).over(over_fences).alias("_earlier_start"),
-    )
-    handed_on = handed_on.withColumnRenamed("_next_slice", "_slice")
-    return started.join(F.broadcast(handed_on), [*keys, "_slice"], "left").select(
-        *rows.columns, "follows", F.coalesce("_start", "_earlier_start")[column].alias("chain_start")
+    return (
+        started.where("_follows")
+        .join(F.broadcast(handed_on), [*keys, "_slice"], "left")
+        .select(*rows.columns, F.coalesce("_start", "_earlier_start")[column].alias("chain_start"))
     )
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.times import epoch_seconds
+from smeltery.functions.times import slot_of
 
 
 def merge_spans(
@@ -21,8 +21,7 @@ def merge_spans(
     if gap <= timedelta(0):
         raise ValueError("the gap must be positive")
     combined = [F.min(start).alias(start), F.max(end).alias(end), *sums]
-    slot = F.floor(epoch_seconds(F.col(start)) / F.lit(gap).cast("decimal(15,6)"))
-    slots = spans.groupBy(key, slot.alias("_slot")).agg(*combined)
+    slots = spans.groupBy(key, slot_of(start, gap).alias("_slot")).agg(*combined)
 
     in_time = Window.partitionBy(key).orderBy("_slot")
     reach = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -3,13 +3,20 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import MONEY_TOTAL
 from smeltery.functions.times import day_array
 from smeltery.operators.unions import union_all
-from smeltery.plans.changes import BALANCE_COLUMNS, balance_sums, bookings, changes_by_day, totals_from_balances
+from smeltery.plans.changes import (
+    BALANCE_COLUMNS,
+    altering,
+    balance_sums,
+    bookings,
+    changes_by_day,
+    running_balances,
+    totals_from_balances,
+)
 from smeltery.plans.marts import completed, revenue_figures
 from smeltery.plans.silver import narrowed
 from smeltery.sources.versioned import Version, VersionedTable
@@ -42,11 +49,11 @@ def category_revenue_by_day(orders: DataFrame, products: DataFrame, days: Sequen
     """
     order_changes = changes_by_day(narrowed(orders, "order_id", ["product_id", "total_amount", "status"]), "order_id")
     product_changes = changes_by_day(narrowed(products, "product_id", ["category"]), "product_id")
-    moves = _category_bookings(completed(bookings(order_changes)), product_changes)
+    moves = _category_bookings(completed(bookings(order_changes)), altering(product_changes))
 
     by_day = Window.partitionBy("category").orderBy("booked_on")
     periods = moves.select(
-        "category", "booked_on", F.lead("booked_on").over(by_day).alias("until"), *_running_balances(by_day)
+        "category", "booked_on", F.lead("booked_on").over(by_day).alias("until"), *running_balances(by_day)
     )
 
     def in_period(day: Column) -> Column:
@@ -73,7 +80,7 @@ def _category_bookings(order_bookings: DataFrame, product_changes: DataFrame) ->
         .agg(*balance_sums(), F.max("filing").alias("filing"))
     )
     by_day = Window.partitionBy("product_id").orderBy("booked_on")
-    standing = F.struct(F.last("filing", ignorenulls=True).over(by_day).alias("filing"), *_running_balances(by_day))
+    standing = F.struct(F.last("filing", ignorenulls=True).over(by_day).alias("filing"), *running_balances(by_day))
     sides = F.array(
         F.struct(F.lit(1).alias("sign"), F.col("now").alias("side")),
         F.struct(F.lit(-1).alias("sign"), F.col("before").alias("side")),
@@ -91,9 +98,3 @@ def _category_bookings(order_bookings: DataFrame, product_changes: DataFrame) ->
         .groupBy("category", "booked_on")
         .agg(*balance_sums())
     )
-
-
-def _running_balances(by_day: WindowSpec) -> list[Column]:
-    sums = {name: F.sum(name).over(by_day) for name in BALANCE_COLUMNS}
-    sums["amount_sum"] = sums["amount_sum"].cast(MONEY_TOTAL)
-    return [total.alias(name) for name, total in sums.items()]

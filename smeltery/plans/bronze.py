@@ -31,7 +31,7 @@ def bronze_table(spark: SparkSession, bronze: str, name: str) -> BronzeTable:
 
 def land(table: BronzeTable, rows: DataFrame, run: Run) -> int:
     """Append source rows as the batch of a run, and return their number. A retry adds nothing."""
-    return table.append(stamp(rows, run), run.run_id)
+    return table.append(stamp(rows, run), run.run_id, run.day)
 
 
 def batch_of(table: BronzeTable, run: Run) -> DataFrame:
@@ -69,11 +69,17 @@ def ingest(
 
 
 def import_history(spark: SparkSession, history: Source, bronze: str) -> None:
-    """Start a Bronze layer from rows that were landed elsewhere and carry their own stamps."""
+    """Copy rows that were landed elsewhere, and carry their own stamps, into a Bronze layer."""
     require_settings(history=history, bronze=bronze)
     run_each(spark, lambda name: bronze_table(spark, bronze, name).append(history(name), "history"), KEYS)
 
 
+def attach_history(spark: SparkSession, paths: str, bronze: str) -> None:
+    """Like `import_history` for Parquet at `paths`, with `{table}` for the name, but leave it where it lies."""
+    require_settings(paths=paths, bronze=bronze)
+    run_each(spark, lambda name: bronze_table(spark, bronze, name).attach(paths.replace("{table}", name)), KEYS)
+
+
 def land_changes(
     table: BronzeTable, rows: DataFrame, known: DataFrame, key: str, run: Run
 ) -> ChangeCounts | None:

@@ -1,20 +1,22 @@
 """Changes of current rows, and what they do to order totals.
 
 A change is a landed row that becomes its id's current row. It has the row's columns and `replaced`: the
-current row before it as a struct, null for a new id. Totals follow by adding the one and taking back the
-other, so their upkeep costs in proportion to the changes.
+source values of the current row before it as a struct, null for a new id. Totals follow by adding the one and
+taking back the other, so their upkeep costs in proportion to the changes.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import money_sum
-from smeltery.operators.latest import latest_by_key
+from smeltery.functions.money import MONEY_TOTAL, money_sum
+from smeltery.operators.latest import greatest_first, latest_by_key
 from smeltery.operators.sizing import fits_broadcast
+from smeltery.operators.skew import gathered
 from smeltery.operators.unions import union_all
 from smeltery.plans.silver import deciding_columns
+from smeltery.stamps import STAMP_COLUMNS, source_columns
 
 BALANCE_COLUMNS = ("row_count", "order_count", "amount_count", "amount_sum")
 
@@ -29,39 +31,46 @@ def changes_by_delivery(earlier: DataFrame, delivery: DataFrame, key: str) -> Da
     if fits_broadcast(delivered):
         earlier = earlier.join(F.broadcast(delivered), F.col(key).eqNullSafe(F.col("_delivered")), "left_semi")
     rows = union_all([delivery.withColumn("_new", F.lit(True)), earlier.withColumn("_new", F.lit(False))])
-    row = F.struct(*deciding_columns(rows.drop("_new"), key))
+    landed = rows.drop("_new")
+    row = F.struct(*deciding_columns(landed, key))
     best = rows.groupBy(key).agg(
         F.max(F.when(F.col("_new"), row)).alias("offered"), F.max(F.when(~F.col("_new"), row)).alias("replaced")
     )
     winners = best.where("replaced IS NULL OR offered > replaced").select(key, "offered.*", "replaced")
-    return winners.select(*rows.drop("_new").columns, "replaced")
+    return winners.select(*landed.columns, F.col("replaced").dropFields(*STAMP_COLUMNS).alias("replaced"))
 
 
 def changes_by_day(landed: DataFrame, key: str) -> DataFrame:
-    """The changes that each landing day made, at most one per id and `ingestion_date`."""
+    """The changes that each landing day made: the rows that landed before every greater row of their id."""
     deciding = deciding_columns(landed, key)
-    row = F.struct(*deciding)
-    earlier_days = Window.partitionBy(key).orderBy("ingestion_date").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = greatest_first([key], deciding)
+    outdone_on = F.min("ingestion_date").over(ranked.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        latest_by_key(landed, [key, "ingestion_date"], deciding)
-        .withColumn("replaced", F.max(row).over(earlier_days))
-        .where(F.col("replaced").isNull() | (row > F.col("replaced")))
+        gathered(landed, key, lambda hot: latest_by_key(hot, [key, "ingestion_date"], deciding))
+        .withColumn("_outdone_on", outdone_on)
+        .where("_outdone_on IS NULL OR ingestion_date < _outdone_on")
+        .select(*landed.columns, F.lead(F.struct(*source_columns(landed.drop(key)))).over(ranked).alias("replaced"))
     )
 
 
+def altering(changes: DataFrame) -> DataFrame:
+    """The changes that bring a new id or other values. Most rows of a full copy only renew their stamps."""
+    return changes.where(~_new_values(changes).eqNullSafe(F.col("replaced")))
+
+
 def bookings(order_changes: DataFrame) -> DataFrame:
-    """Two entries per change: the new row counted positively and the replaced one negatively.
+    """Two entries per altered order: the new values counted positively and the replaced ones negatively.
 
-    An entry has the order's columns, the `BALANCE_COLUMNS`, and the change's day as `booked_on`.
+    An entry has these values, the `BALANCE_COLUMNS`, and the change's day as `booked_on`.
     """
-    fields = order_changes.schema["replaced"].dataType.names
     entries = F.array(
-        F.struct(F.lit(1).alias("sign"), F.struct(*fields).alias("entry")),
+        F.struct(F.lit(1).alias("sign"), _new_values(order_changes).alias("entry")),
         F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("entry")),
     )
     sign, amount = F.col("sign"), F.col("entry.total_amount")
     return (
-        order_changes.select("order_id", F.col("ingestion_date").alias("booked_on"), F.inline(entries))
+        altering(order_changes)
+        .select("order_id", F.col("ingestion_date").alias("booked_on"), F.inline(entries))
         .where("entry IS NOT NULL")
         .select(
             "entry.*",
@@ -79,7 +88,18 @@ def balance_sums() -> list[Column]:
     return [*(F.sum(name).alias(name) for name in BALANCE_COLUMNS[:-1]), money_sum("amount_sum").alias("amount_sum")]
 
 
+def running_balances(in_time: WindowSpec) -> list[Column]:
+    """The balances after each row of an ordered window of bookings."""
+    sums = {name: F.sum(name).over(in_time) for name in BALANCE_COLUMNS}
+    sums["amount_sum"] = sums["amount_sum"].cast(MONEY_TOTAL)
+    return [total.alias(name) for name, total in sums.items()]
+
+
 def totals_from_balances(balances: DataFrame, by: Sequence[str]) -> DataFrame:
     """What `order_totals` gives for the same orders: no emptied groups, and no sum without amounts."""
     amount_sum = F.when(F.col("amount_count") > 0, F.col("amount_sum"))
     return balances.where("row_count > 0").select(*by, "order_count", "amount_count", amount_sum.alias("amount_sum"))
+
+
+def _new_values(changes: DataFrame) -> Column:
+    return F.struct(*changes.schema["replaced"].dataType.names)

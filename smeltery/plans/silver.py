@@ -106,11 +106,10 @@ def refine(
 
 def _publish(bronze: BronzeTable, silver: VersionedTable, incremental: bool, run_id: str | None) -> Version:
     # The fingerprints are taken before reading: what lands in between is read again next time, not missed.
-    days = bronze.days()
-    fingerprints = {day.path: bronze.fingerprint(day) for day in days}
+    fingerprints = bronze.fingerprints()
     base = silver.latest() if incremental else None
-    covered = base.notes.get("days", {}) if base else {}
-    landed = bronze.read(day for day in days if covered.get(day.path) != fingerprints[day.path])
+    covered = base.notes.get("bronze", {}) if base else {}
+    landed = bronze.read({path for path, now in fingerprints.items() if covered.get(path) != now})
     # Parquet answers this count from its footers, and unlike a counter it is exact when tasks run twice.
-    notes = {"run_id": run_id, "rows_in": landed.count(), "days": fingerprints}
+    notes = {"run_id": run_id, "rows_in": landed.count(), "bronze": fingerprints}
     return silver.merge(landed, notes) if base else silver.publish(silver.fold(landed), notes)

@@ -7,27 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from smeltery.functions.money import money_sum
-from smeltery.operators.latest import latest_by_key
-from smeltery.operators.unions import stack
+from smeltery.operators.distinct import distinct_subtotals
+from smeltery.operators.latest import greatest_first, latest_by_key
+from smeltery.operators.skew import HotKeys
+from smeltery.operators.unions import stack, union_all
 from smeltery.shop import KEYS
 from smeltery.stamps import DAY_COLUMNS, source_columns
 
 
 def batch_audit(landed: DataFrame, key: str) -> DataFrame:
     """Rows, ids, repeats and stamps of each run and landing day."""
-    copies, stamp = F.col("count"), F.col("ingestion_timestamp")
+    batch, stamp = ["run_id", "ingestion_date"], "ingestion_timestamp"
+    counts = [F.count("*").alias("rows"), F.count(stamp).alias("stamped"), F.count(key).alias("with_id")]
+    subtotals = distinct_subtotals(landed, key, batch, *counts, F.min(stamp).alias("first"), F.max(stamp).alias("last"))
+    originals = landed.distinct().select(*batch, F.lit(True).alias("original"))
     return (
-        landed.groupBy(*landed.columns)
-        .count()
-        .groupBy("run_id", "ingestion_date")
+        union_all([subtotals, originals])
+        .groupBy(*batch)
         .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(F.nvl2(stamp, copies, F.lit(0))).alias("stamped_rows"),
-            F.count_distinct(key).alias("id_count"),
-            F.sum(F.nvl2(key, F.lit(0), copies)).alias("null_id_rows"),
-            F.sum(copies - 1).alias("repeated_rows"),
-            F.min(stamp).alias("first_stamp"),
-            F.max(stamp).alias("last_stamp"),
+            F.sum("rows").alias("row_count"),
+            F.sum("stamped").alias("stamped_rows"),
+            F.sum("distinct_count").alias("id_count"),
+            (F.sum("rows") - F.sum("with_id")).alias("null_id_rows"),
+            (F.sum("rows") - F.count("original")).alias("repeated_rows"),
+            F.min("first").alias("first_stamp"),
+            F.max("last").alias("last_stamp"),
         )
     )
 
@@ -41,10 +45,13 @@ def batch_totals(landed_orders: DataFrame) -> DataFrame:
 
 def day_totals(landed_orders: DataFrame) -> DataFrame:
     """Control totals of each day folder of orders, to show that compaction has lost nothing."""
-    return landed_orders.groupBy(*DAY_COLUMNS).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("order_id").alias("id_count"),
-        money_sum("total_amount").alias("amount_sum"),
+    subtotals = distinct_subtotals(
+        landed_orders, "order_id", DAY_COLUMNS, F.count("*").alias("rows"), F.sum("total_amount").alias("amount")
+    )
+    return subtotals.groupBy(*DAY_COLUMNS).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("distinct_count").alias("id_count"),
+        money_sum("amount").alias("amount_sum"),
     )
 
 
@@ -53,19 +60,16 @@ def run_completeness(landed: Mapping[str, DataFrame], least_percent: int = 90) -
 
     A run is short if it landed less than `least_percent` of the most ids that any run up to it did.
     """
-    ids = {
-        name: rows.select("run_id", "ingestion_timestamp", F.col(KEYS[name]).alias("id"))
-        for name, rows in landed.items()
-    }
-    batches = (
-        stack(ids, "table_name")
-        .dropna(subset=["run_id", "ingestion_timestamp"])
-        .groupBy("run_id", "table_name")
-        .agg(F.min("ingestion_timestamp").alias("started_at"), F.count_distinct("id").alias("id_count"))
-    )
-    runs = batches.groupBy("run_id").agg(
-        F.min("started_at").alias("started_at"),
-        *[F.sum(F.when(F.col("table_name") == name, F.col("id_count")).otherwise(0)).alias(name) for name in landed],
+
+    def ids_in(name: str) -> DataFrame:
+        stamped = landed[name].dropna(subset=["run_id", "ingestion_timestamp"])
+        subtotals = distinct_subtotals(stamped, KEYS[name], ["run_id"], F.min("ingestion_timestamp").alias("stamp"))
+        return subtotals.withColumnRenamed("distinct_count", name)
+
+    runs = (
+        union_all(map(ids_in, landed))
+        .groupBy("run_id")
+        .agg(F.min("stamp").alias("started_at"), *[F.zeroifnull(F.sum(name)).alias(name) for name in landed])
     )
     id_count, expected = F.col("id_count"), F.col("expected_count")
     verdict = F.when(id_count == 0, "missing").when(id_count * 100 < expected * least_percent, "short").otherwise("ok")
@@ -77,29 +81,43 @@ def run_completeness(landed: Mapping[str, DataFrame], least_percent: int = 90) -
 
 
 def column_profile(landed: DataFrame) -> DataFrame:
-    """Nulls and exact distinct values of each source column per landing day; for text, blanks and length."""
-    columns = source_columns(landed)
-    text_columns = [name for name in columns if isinstance(landed.schema[name].dataType, StringType)]
-    values = (
-        landed.select("ingestion_date", *[F.col(name).cast("string") for name in columns])
-        .unpivot("ingestion_date", columns, "column_name", "value")
-        .groupBy("ingestion_date", "column_name", "value")
-        .count()
-    )
-    copies, is_text = F.col("count"), F.col("column_name").isin(text_columns)
-    return values.groupBy("ingestion_date", "column_name").agg(
-        F.sum(copies).alias("row_count"),
-        F.sum(F.nvl2("value", F.lit(0), copies)).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-        F.when(is_text, F.sum(F.when(F.trim("value") == "", copies).otherwise(0))).alias("blank_count"),
-        F.when(is_text, F.max(F.length("value"))).alias("max_length"),
+    """Nulls and exact distinct values of each source column per landing day; for text, blanks and length.
+
+    Each column is read on its own and counted in its own type. From Parquet that reads no value twice.
+    """
+
+    def subtotals(name: str) -> DataFrame:
+        measures = [F.count("*").alias("rows"), F.count(name).alias("filled")]
+        if isinstance(landed.schema[name].dataType, StringType):
+            measures += [F.count_if(F.trim(name) == "").alias("blanks"), F.max(F.length(name)).alias("longest")]
+        else:
+            measures += [F.lit(None).cast("bigint").alias("blanks"), F.lit(None).cast("int").alias("longest")]
+        return distinct_subtotals(landed, name, ["ingestion_date"], *measures)
+
+    columns = stack({name: subtotals(name) for name in source_columns(landed)}, "column_name")
+    return columns.groupBy("ingestion_date", "column_name").agg(
+        F.sum("rows").alias("row_count"),
+        (F.sum("rows") - F.sum("filled")).alias("null_count"),
+        F.sum("distinct_count").alias("distinct_count"),
+        F.sum("blanks").alias("blank_count"),
+        F.max("longest").alias("max_length"),
     )
 
 
 def tie_conflicts(landed: DataFrame, key: str) -> DataFrame:
-    """The ids whose newest stamp is on differing rows, so that only the tie rule decides what Silver shows."""
-    variants = landed.dropna(subset=[key]).groupBy(*source_columns(landed), "ingestion_timestamp").count()
-    stamps = variants.groupBy(F.col(key).alias("record_id"), "ingestion_timestamp").agg(
-        F.sum("count").alias("tied_rows"), F.count("*").alias("variant_count")
-    )
-    return latest_by_key(stamps, ["record_id"], ["ingestion_timestamp"]).where("variant_count > 1")
+    """The ids whose newest stamp is on differing rows, so that only the tie rule decides what Silver shows.
+
+    An ordinary id's newest rows are found and counted in one task. A hot id may have any number of tied rows,
+    so it is counted in steps that each have a shuffle of their own.
+    """
+    stamp = "ingestion_timestamp"
+    rows = landed.dropna(subset=[key]).select(*source_columns(landed), stamp)
+
+    def per_stamp(some: DataFrame) -> DataFrame:
+        variants = some.groupBy(*rows.columns).count()
+        return variants.groupBy(key, stamp).agg(F.sum("count").alias("tied_rows"), F.count("*").alias("variant_count"))
+
+    hot, ordinary = HotKeys.of(rows, [key]).split(rows)
+    newest = ordinary.withColumn("_rank", F.rank().over(greatest_first([key], [stamp]))).where("_rank = 1")
+    ties = per_stamp(newest).unionByName(latest_by_key(per_stamp(hot), [key], [stamp]))
+    return ties.where("variant_count > 1").withColumnRenamed(key, "record_id")

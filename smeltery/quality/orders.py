@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from smeltery.functions.text import names_where
 from smeltery.functions.times import moment
 from smeltery.operators.asof import join_neighbours
 from smeltery.operators.joins import lookup
-from smeltery.operators.sequences import with_chain_start
+from smeltery.operators.sequences import chain_followers
 from smeltery.shop import QUANTITY_RANGE, STATUSES
 from smeltery.sources.versioned import VersionedTable
 
@@ -62,24 +63,25 @@ def amount_mismatches(orders: DataFrame, prices: DataFrame) -> DataFrame:
         subset=["product_id", "quantity", "total_amount"]
     )
     total, quantity = F.col("total_amount"), F.col("quantity")
-    # Positions count half cents. A unit price between two cents gets the odd number between theirs.
-    unit_cents = F.zeroifnull(F.try_divide(total * 100, quantity))
+    # Positions count half cents. A unit price between two cents gets the odd number between theirs. Totals have
+    # fewer digits than a double, so this quotient is never rounded onto or across a whole or half cent.
+    unit = F.zeroifnull(F.try_divide((total * 100).cast("bigint"), quantity))
     placed = join_neighbours(
-        checked.withColumn("half_cents", (F.floor(unit_cents) + F.ceil(unit_cents)).cast("bigint")),
+        checked.withColumn("unit", unit).withColumn("half_cents", F.floor("unit") + F.ceil("unit")),
         prices.select("product_id", (F.col("price") * 200).cast("bigint").alias("half_cents")),
         "product_id",
         "half_cents",
     )
-
-    def offer(neighbour: str) -> Column:
-        possible = ((F.col(neighbour).cast("decimal(20,0)") / 200) * quantity).cast(MONEY_TOTAL)
-        return F.when(possible.isNotNull(), F.struct(F.abs(total - possible).alias("gap"), possible.alias("amount")))
-
-    expected = F.col("expected_amount")
+    past_middle = F.col("unit") - (F.col("below") + F.col("above")) / 4
+    # With a negative quantity, it is the higher price that makes the lower total.
+    higher_fits = (past_middle > 0) | ((past_middle == 0) & (quantity < 0))
+    nearest = F.when(higher_fits, F.col("above")).otherwise(F.coalesce("below", "above"))
+    expected = (nearest.cast("decimal(20,0)") * quantity * F.lit(Decimal("0.005"))).cast(MONEY_TOTAL)
+    is_off = F.when(quantity == 0, nearest.isNotNull() & (total != 0)).otherwise(nearest != F.col("half_cents"))
     return (
-        placed.withColumn("expected_amount", F.least(offer("below"), offer("above"))["amount"])
-        .where(expected != total)
-        .select(*checked.columns, expected, (total - expected).cast(MONEY_TOTAL).alias("difference"))
+        placed.where(is_off)
+        .select(*checked.columns, expected.alias("expected_amount"))
+        .withColumn("difference", (total - F.col("expected_amount")).cast(MONEY_TOTAL))
     )
 
 
@@ -92,8 +94,7 @@ def resent_orders(orders: DataFrame, within: timedelta = RESEND_WINDOW) -> DataF
     alike = ["customer_id", "product_id", "quantity", "total_amount"]
     complete = orders.select("order_id", *alike, "order_date").dropna(subset=[*alike, "order_date"])
     soon_after = F.col("order_date") - F.col("previous_order_date") <= F.lit(within)
-    chained = with_chain_start(complete, alike, ["order_date", "order_id"], soon_after, "order_id")
-    return chained.where("follows").select(
+    return chain_followers(complete, alike, ["order_date", "order_id"], soon_after, "order_id").select(
         "order_id",
         F.col("chain_start").alias("original_order_id"),
         "customer_id",

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans.bronze import import_history
+from smeltery.plans.bronze import attach_history
 from smeltery.plans.daily import Layers, run_day
-from smeltery.queries.export import EXPORT_RUN, history_of, source_of
+from smeltery.queries.export import EXPORT_RUN, history_paths, source_of
 from smeltery.queries.gold import stored_marts
 from smeltery.queries.sql import all_marts_sql, current_sql, stamped_sql
 from smeltery.retries import AT_ONCE
@@ -25,7 +25,7 @@ def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _finished_day(spark: SparkSession, data_dir: str) -> Layers:
     layers = Layers.under(scratch_folder(spark, "layers"))
-    import_history(spark, history_of(spark, data_dir), layers.bronze)
+    attach_history(spark, history_paths(data_dir), layers.bronze)
     run_day(spark, source_of(spark, data_dir), layers, EXPORT_RUN, AT_ONCE)
     return layers
 

@@ -22,8 +22,12 @@ def source_of(spark: SparkSession, data_dir: str) -> Source:
     return file_source(spark, f"{data_dir}/src_{{table}}.parquet")
 
 
+def history_paths(data_dir: str) -> str:
+    return f"{data_dir}/bronze_{{table}}.parquet"
+
+
 def history_of(spark: SparkSession, data_dir: str) -> Source:
-    return file_source(spark, f"{data_dir}/bronze_{{table}}.parquet")
+    return file_source(spark, history_paths(data_dir))
 
 
 def source_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

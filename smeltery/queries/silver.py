@@ -5,9 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.latest import latest_by_key
-from smeltery.plans.bronze import import_history
+from smeltery.plans.bronze import attach_history
 from smeltery.plans.silver import current_rows, current_rows_as_of, refine, silver_table
-from smeltery.queries.export import history_of, source_of, whole_shop
+from smeltery.queries.export import history_of, history_paths, source_of, whole_shop
 from smeltery.queries.sql import current_sql, whole_shop_sql
 from smeltery.sources.files import from_records
 from smeltery.sources.scratch import scratch_folder
@@ -35,9 +35,9 @@ CURRENT_ORDERS_SQL = f"SELECT * FROM {current_sql('orders')}"
 
 
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history as Bronze, refine it, and read the three Silver tables back."""
+    """Refine a Bronze layer that holds the history, and read the three Silver tables back."""
     bronze, silver = scratch_folder(spark, "bronze"), scratch_folder(spark, "silver")
-    import_history(spark, history_of(spark, data_dir), bronze)
+    attach_history(spark, history_paths(data_dir), bronze)
     refine(spark, bronze, silver)
     return whole_shop(spark, lambda name: silver_table(spark, silver, name).read())
 

@@ -28,7 +28,7 @@ def identity_clusters(accounts: DataFrame, placeholder: str = PLACEHOLDER_EMAIL)
     )
     links = lookup(held.dropna(), shared, ["address"]).select("first_holder", "customer_id").toDF("a", "b")
 
-    labels = materialize(connected_components(links).toDF("customer_id", "label"), "labels")
+    labels = connected_components(links).toDF("customer_id", "label")
     clusters = labels.groupBy("label").agg(F.min("customer_id").alias("least"), F.count("*").alias("size"))
     return (
         held.select("customer_id")

@@ -4,10 +4,11 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
@@ -38,23 +39,25 @@ def file_source(spark: SparkSession, paths: str, file_format: str = "parquet", *
     return read
 
 
-def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Write Parquet to a new folder and return the number of rows, counted during the write."""
+def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
+    """Write Parquet to a new folder. Returns the number of `rows` and any other aggregates, taken on the way."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=list(partition_by))
-    return written.get["rows"]
+    aggregates = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
+    rows.observe(written, *aggregates).write.parquet(path, partitionBy=list(partition_by))
+    return written.get
 
 
-def read_generations(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """Read Parquet files that were written with differing schemas as one table.
+def read_generations(spark: SparkSession, paths: Sequence[str], root: str | None = None) -> DataFrame:
+    """Read Parquet files of differing schemas as one table, with the folder names below `root` as columns.
 
     Columns match by name and are null where a file lacks them. Spark's schema merge refuses a
     column whose type has changed; then the files are grouped by schema and the groups are united,
     which widens the types. Zoned timestamps come back as UTC clock times, like all others.
     """
+    folders = {"basePath": root} if root else {}
 
     def scan(some: Sequence[str]) -> DataFrame:
-        return _without_zones(spark.read.options(basePath=root, mergeSchema=True).parquet(*some))
+        return _without_zones(spark.read.options(mergeSchema=True, **folders).parquet(*some))
 
     try:
         return scan(paths)
@@ -63,7 +66,7 @@ def read_generations(spark: SparkSession, root: str, paths: Sequence[str]) -> Da
             raise
 
     writes = defaultdict(list)
-    for file in spark.read.option("basePath", root).parquet(*paths).inputFiles():
+    for file in spark.read.options(**folders).parquet(*paths).inputFiles():
         write_id = _WRITE_ID.search(file)
         writes[write_id.group() if write_id else file].append(unquote(file))
     schemas = run_each(spark, lambda files: spark.read.parquet(files[0]).schema, writes.values())

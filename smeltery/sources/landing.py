@@ -5,6 +5,7 @@ to a private folder, then announced in one small record, and only then moved int
 Whoever writes next finishes an announced change, and readers see it whole or not at all:
 
     year=2026/month=2/day=1/*.parquet    the table
+    _attached/    where earlier history lies that is read in place instead of being copied in
     _staged/      files that have not been moved in yet
     _pending/     changes that are announced and not finished
     _applied/     finished changes, by name; this is how a retry knows that its batch has landed
@@ -18,25 +19,27 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.concurrency import run_each
 from smeltery.operators.unions import union_all
-from smeltery.sources.files import empty_table, read_generations, write_counted
+from smeltery.sources.files import empty_table, read_generations, write_measured
 from smeltery.sources.storage import Location
 from smeltery.stamps import DAY_COLUMNS, stamps_last
+from smeltery.validation import require_columns
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 _DAY_FOLDERS = "year=*/month=*/day=*"
 _DATA_FILES = "[^_.]*"
-_MOVES_AT_ONCE = 16
+_CALLS_AT_ONCE = 16
 _DAYS_AT_ONCE = 8
 
 
@@ -53,6 +56,10 @@ class DayFolder:
     def at(cls, path: str) -> DayFolder:
         return cls(*map(int, re.findall(r"=(-?\d+)", path)), path)
 
+    @classmethod
+    def of(cls, day: date) -> DayFolder:
+        return cls.at(f"year={day.year}/month={day.month}/day={day.day}")
+
     def within(self, first: date, last: date) -> bool:
         return first.timetuple()[:3] <= (self.year, self.month, self.day) <= last.timetuple()[:3]
 
@@ -80,14 +87,21 @@ class BronzeTable:
         self._spark = spark
         self._root = Location(spark, path)
 
-    def append(self, rows: DataFrame, name: str | None = None) -> int:
+    def append(self, rows: DataFrame, name: str | None = None, day: date | None = None) -> int:
         """Add stamped rows and return their number. Earlier files are not touched.
 
-        A named batch lands once, however often it is appended.
+        A named batch lands once, however often it is appended. Spark sorts rows before it deals them into
+        folders; if all are stamped with one `day`, naming it spares them that sort.
         """
         name = name or uuid.uuid4().hex
         landed = self.rows_landed(name)
-        return self._change(name, rows) if landed is None else landed
+        return self._change(name, rows, day and DayFolder.of(day)) if landed is None else landed
+
+    def attach(self, path: str) -> None:
+        """Make stamped Parquet that lies elsewhere part of the table. It is only ever read, never copied."""
+        if path not in self._attached():
+            self._scan_attached(path)
+            (self._root / f"_attached/{uuid.uuid4().hex}.json").create_record(path)
 
     def rows_landed(self, name: str) -> int | None:
         """Finish what an earlier writer left, and give the size of a named batch if it has landed."""
@@ -98,18 +112,24 @@ class BronzeTable:
     def days(self) -> list[DayFolder]:
         return sorted(DayFolder.at(path) for path in self._root.find(_DAY_FOLDERS))
 
-    def fingerprint(self, day: DayFolder) -> str:
-        """A text that changes whenever the day folder's files do."""
-        return "{} files, {} bytes".format(*(self._root / day.path).usage())
+    def fingerprints(self) -> dict[str, str]:
+        """For each day folder and attached path, a text that changes whenever its files do."""
+        places = {day.path: self._root / day.path for day in self.days()}
+        places |= {path: Location(self._spark, path) for path in self._attached()}
+        usages = run_each(self._spark, Location.usage, places.values(), _CALLS_AT_ONCE)
+        return {path: f"{files} files, {size} bytes" for path, (files, size) in zip(places, usages)}
 
-    def read(self, days: Iterable[DayFolder] | None = None) -> DataFrame:
-        """Read all days or the given ones, whatever schema generations their files belong to."""
-        paths = self._visible(self.days() if days is None else days)
-        return self._scan(paths) if paths else self._no_rows()
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """Read the table, or `only` some of its day folders and attached paths, in all schema generations."""
+        paths = self._visible([day for day in self.days() if only is None or day.path in only])
+        tables = [self._scan(paths)] if paths else []
+        tables += [self._scan_attached(path) for path in self._attached() if only is None or path in only]
+        return stamps_last(union_all(tables)) if tables else self._no_rows()
 
     def read_between(self, first: date, last: date) -> DataFrame:
-        """Read a range of landing days, both included. Other days' files are not even listed."""
-        return self.read(day for day in self.days() if day.within(first, last))
+        """Read a range of landing days, both included. Other days' folders are not even listed."""
+        folders = [day.path for day in self.days() if day.within(first, last)]
+        return self.read({*folders, *self._attached()}).where(_in_days(first, last))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> list[CompactedDay]:
         """Rewrite each day that has more files than its size calls for. This needs no shuffle.
@@ -122,7 +142,7 @@ class BronzeTable:
             _, size = (self._root / day.path).usage()
             wanted = max(1, math.ceil(size / target_file_bytes))
             if len(files) > wanted:
-                self._change(f"compaction-{uuid.uuid4().hex}", self._scan(files).coalesce(wanted), files)
+                self._change(f"compaction-{uuid.uuid4().hex}", self._scan(files).coalesce(wanted), day, files)
             return CompactedDay(day.year, day.month, day.day, len(files), len(self._files(day)))
 
         self._finish_pending()
@@ -133,17 +153,28 @@ class BronzeTable:
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         root = self._root.uri
-        return stamps_last(read_generations(self._spark, root, [f"{root}/{path}" for path in paths]))
+        return stamps_last(read_generations(self._spark, [f"{root}/{path}" for path in paths], root))
+
+    def _attached(self) -> list[str]:
+        folder = self._root / "_attached"
+        return sorted((folder / record).read_record() for record in folder.find("*.json"))
+
+    def _scan_attached(self, path: str) -> DataFrame:
+        rows = read_generations(self._spark, [path])
+        require_columns(rows, DAY_COLUMNS, path)
+        return rows
 
     def _no_rows(self) -> DataFrame:
         """An empty table with the newest day's columns or, if only empty batches have landed, with theirs."""
         if newest := self._visible(self.days())[-1:]:
             return self._scan(newest).limit(0)
+        if self._attached():
+            return self.read().limit(0)
         if landed := self._changes("_applied").values():
             return union_all(empty_table(self._spark, StructType.fromJson(change.schema)) for change in landed)
         raise FileNotFoundError(f"nothing has landed in {self._root.uri}")
 
-    def _visible(self, days: Iterable[DayFolder]) -> list[str]:
+    def _visible(self, days: Sequence[DayFolder]) -> list[str]:
         """The paths to read. A pending change counts from the moment its last new file has arrived."""
         hidden = set()
         for change in self._changes("_pending").values():
@@ -153,9 +184,12 @@ class BronzeTable:
             return [day.path for day in days]
         return [file for day in days for file in self._files(day) if file not in hidden]
 
-    def _change(self, name: str, rows: DataFrame, replaces: Sequence[str] = ()) -> int:
+    def _change(self, name: str, rows: DataFrame, day: DayFolder | None, replaces: Sequence[str] = ()) -> int:
         staged = (self._root / "_staged").new_folder("change")
-        count = write_counted(rows, staged.uri, DAY_COLUMNS)
+        if day:
+            count = write_measured(rows.drop(*DAY_COLUMNS), f"{staged.uri}/{day.path}")["rows"]
+        else:
+            count = write_measured(rows, staged.uri, DAY_COLUMNS)["rows"]
         adds = staged.find(f"{_DAY_FOLDERS}/{_DATA_FILES}")
         change = _Change(staged.name, adds, list(replaces), count, rows.schema.jsonValue())
         (self._root / f"_pending/{_record_name(name)}").create_record(asdict(change))
@@ -181,7 +215,14 @@ class BronzeTable:
             if not (target / file).exists():
                 (source / file).move_to(target / file)
 
-        run_each(self._spark, move, files, _MOVES_AT_ONCE)
+        run_each(self._spark, move, files, _CALLS_AT_ONCE)
+
+
+def _in_days(first: date, last: date) -> Column:
+    def numbers(day: date) -> Column:
+        return F.array(F.lit(day.year), F.lit(day.month), F.lit(day.day))
+
+    return F.array(*DAY_COLUMNS).between(numbers(first), numbers(last))
 
 
 def _record_name(name: str) -> str:

@@ -1,9 +1,11 @@
 """Working storage that every executor sees and that outlives any one of them."""
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from smeltery.sources.files import write_measured
 from smeltery.sources.storage import Location
 from smeltery.validation import MissingSettingError
 
@@ -21,10 +23,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, lets several readers share one
     computation, and tells the planner the real size of the rows.
     """
+    stored, _ = materialize_measured(rows, label)
+    return stored
+
+
+def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and take the number of `rows` and any other aggregates without another pass."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    measured = write_measured(rows, path, **measures)
+    return spark.read.schema(rows.schema).parquet(path), measured
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -6,20 +6,21 @@ import json
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A file or folder. Only names and small JSON records pass through here, never table rows."""
 
-    def __init__(self, spark: SparkSession, uri: str) -> None:
+    def __init__(self, spark: SparkSession, uri: str, system: JavaObject | None = None) -> None:
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(uri))
+        self._system = system or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = str(uri).rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{name}")
+        return Location(self._spark, f"{self.uri}/{name}", self._system)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -44,7 +45,7 @@ class Location:
 
     def create_record(self, record: Any) -> None:
         """Create a JSON file that appears whole or not at all. Fails if the name is taken."""
-        draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
+        draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft", self._system)
         stream = self._system.create(draft._path, False)
         try:
             stream.write(json.dumps(record).encode())
@@ -61,7 +62,11 @@ class Location:
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
     def new_folder(self, label: str) -> OwnFolder:
-        """Name a folder below this one that nobody else uses."""
+        """Name a folder below this one that nobody else uses.
+
+        This one is created now, so a location that can't be written fails a job before its work, not after.
+        """
+        self._system.mkdirs(self._path)
         return OwnFolder(self, label)
 
 
@@ -70,7 +75,7 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, label: str) -> None:
         self.name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(parent._spark, f"{parent.uri}/{self.name}")
+        super().__init__(parent._spark, f"{parent.uri}/{self.name}", parent._system)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

@@ -15,7 +15,7 @@ from smeltery.functions.times import moment
 from smeltery.operators.sequences import with_row_number
 from smeltery.shop import CATEGORIES, KEYS, MONEY, PRICE_RANGE, QUANTITY_RANGE, STATUSES
 from smeltery.sources.database import Database
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize_measured
 
 ORDER_PERIOD = timedelta(days=365)
 
@@ -60,9 +60,8 @@ def synthetic_orders(
 
     Ids may have gaps, so both tables are numbered, and each order joins the numbers it has drawn.
     """
-    buyers = materialize(customers.select("customer_id"), "buyers")
-    goods = materialize(products.select("product_id", "price"), "goods")
-    buyer_count, goods_count = buyers.count(), goods.count()
+    buyers, buyer_count = _numbered(customers.select("customer_id"), "customer_id", "buyer")
+    goods, goods_count = _numbered(products.select("product_id", "price"), "product_id", "good")
     if count and not (buyer_count and goods_count):
         raise ValueError("orders need at least one customer and one product")
 
@@ -73,8 +72,8 @@ def synthetic_orders(
         customers.sparkSession.range(1, count + 1)
         .withColumn("buyer", dice.between("customer", 1, buyer_count))
         .withColumn("good", dice.between("product", 1, goods_count))
-        .join(with_row_number(buyers, ["customer_id"], "buyer"), "buyer")
-        .join(with_row_number(goods, ["product_id"], "good"), "good")
+        .join(buyers, "buyer")
+        .join(goods, "good")
         .select(
             F.col("id").alias("order_id"),
             "customer_id",
@@ -105,6 +104,11 @@ def seed_database(
     return database.refresh(spark, content)
 
 
+def _numbered(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, int]:
+    stored, measured = materialize_measured(rows, name)
+    return with_row_number(stored, [key], name), measured["rows"]
+
+
 @dataclass(frozen=True)
 class _Dice:
     """Uniform draws for the row numbered `id`, independent between topics."""

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.operators.sizing import clustered_if_large
 from smeltery.operators.unions import union_all
-from smeltery.sources.files import write_counted
+from smeltery.sources.files import write_measured
 from smeltery.sources.storage import Location, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -201,8 +201,8 @@ class VersionedTable:
         self._written[folder.name] = folder
         if not partition_by and set(self._partition_by) <= set(rows.columns):
             partition_by = self._partition_by
-        count = write_counted(clustered_if_large(rows, partition_by), folder.uri, partition_by)
-        return Part(folder.name, count, rows.schema.jsonValue())
+        written = write_measured(clustered_if_large(rows, partition_by), folder.uri, partition_by)
+        return Part(folder.name, written["rows"], rows.schema.jsonValue())
 
     def scan(self, parts: Sequence[Part]) -> DataFrame:
         """The rows stored in these parts, unfolded."""
@@ -217,12 +217,12 @@ class VersionedTable:
     def settle(
         self, parts: Sequence[Part], fold: Fold = _unchanged, partition_by: Sequence[str] = ()
     ) -> list[Part]:
-        """Fold the newest parts into one as soon as they outweigh the part before them.
+        """Fold a part and all later ones into one, as soon as two or more later ones together outweigh it.
 
         The number of parts, and the number of times a row is rewritten, then grow only with the
         logarithm of the table's size.
         """
-        for index, part in enumerate(parts[:-1]):
+        for index, part in enumerate(parts[:-2]):
             if part.rows <= sum(later.rows for later in parts[index + 1 :]):
                 return [*parts[:index], self.write(fold(self.scan(parts[index:])), partition_by)]
         return list(parts)

@@ -9,12 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.asof import join_as_of_day, join_neighbours
+from smeltery.operators.distinct import distinct_subtotals
 from smeltery.operators.graphs import connected_components, page_rank
-from smeltery.operators.joins import HotKeys, lookup
+from smeltery.operators.joins import lookup
 from smeltery.operators.latest import latest_by_key
 from smeltery.operators.ranking import top_ranks, with_dense_rank, with_totals_from_top
 from smeltery.operators.search import with_count_below
-from smeltery.operators.sequences import with_chain_start, with_previous, with_row_number
+from smeltery.operators.sequences import chain_followers, with_previous, with_row_number
+from smeltery.operators.skew import HotKeys, gathered
 from smeltery.operators.spans import merge_spans
 from smeltery.validation import MissingColumnsError
 from tests.support import frame, rows
@@ -85,6 +87,35 @@ class TestLookup:
             lookup(skewed, dimension, ["key"], "full")
 
 
+@pytest.mark.usefixtures("no_broadcast")
+class TestGathering:
+    @staticmethod
+    def last_of_each_weekday(table):
+        return latest_by_key(table, ["key", "weekday"], ["id"])
+
+    def test_only_hot_keys_are_thinned_and_no_task_is_crowded(self, skewed):
+        table = skewed.withColumn("weekday", F.col("id") % 7)
+        together = gathered(table, "key", self.last_of_each_weekday)
+        assert together.count() == table.where("key > 0").count() + 2 * 7
+        assert largest_task_share(together) < 0.25
+        assert rows(self.last_of_each_weekday(together)) == rows(self.last_of_each_weekday(table))
+
+    def test_even_keys_are_read_and_shuffled_once_for_several_steps(self, spark):
+        table = spark.range(SKEWED_ROWS).selectExpr("id", "id DIV 10 AS key", "id % 7 AS weekday")
+        per_key = self.last_of_each_weekday(gathered(table, "key", self.last_of_each_weekday)).groupBy("key").count()
+        assert plan_of(per_key).count("Exchange") == plan_of(per_key).count("Range (") == 1
+
+
+@pytest.mark.parametrize("data_type", ["bigint", "int", "tinyint", "string", "decimal(22,2)"])
+def test_distinct_subtotals_add_up_to_the_distinct_count(spark, data_type):
+    numbers = [*range(-130, 130), *range(0, 200, 3), -(2**63), 2**63 - 1, 2**31 - 1, 2**32, None]
+    table = frame(spark, "part int, value bigint", [*[(n % 2, value) for n, value in enumerate(numbers)], (None, None)])
+    table = table.withColumn("value", F.col("value").try_cast(data_type))
+    subtotals = distinct_subtotals(table, "value", ["part"], F.count("*").alias("size"))
+    plain = table.groupBy("part").agg(F.count_distinct("value"), F.count("*"))
+    assert rows(subtotals.groupBy("part").agg(F.sum("distinct_count"), F.sum("size"))) == rows(plain)
+
+
 class TestRanking:
     @pytest.fixture
     def amounts(self, spark):
@@ -129,9 +160,10 @@ class TestSequences:
             events.withColumn("previous_time", F.lag("time").over(in_order))
             .withColumn("follows", follows.eqNullSafe(True))
             .withColumn("start", F.last(F.when(~F.col("follows"), F.col("id")), True).over(in_order))
-            .drop("previous_time")
+            .where("follows")
+            .drop("previous_time", "follows")
         )
-        assert rows(with_chain_start(events, ["key"], ["time", "id"], follows, "id")) == rows(plain)
+        assert rows(chain_followers(events, ["key"], ["time", "id"], follows, "id")) == rows(plain)
 
     def test_row_numbers_equal_the_single_task_window(self, events):
         plain = events.withColumn("number", F.row_number().over(Window.orderBy("time", "id")))
