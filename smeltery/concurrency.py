@@ -29,3 +29,8 @@ def run_each(
     with ThreadPoolExecutor(workers) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [call.result() for call in calls]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run steps that don't depend on each other at the same time, and return their results in order."""
+    return run_each(spark, lambda step: step(), steps, len(steps))

@@ -31,10 +31,10 @@ def anomaly_scores(orders: DataFrame, customers: DataFrame, products: DataFrame)
         *[F.avg(F.col(gap).cast("double")).alias(gap) for gap in _gaps()],
     ).first()
 
-    compared = measured
+    compared = clipped = measured.withColumns({f"{name}_offset": _clipped_offset(name, shop) for name in _PEERS})
     for key in dict.fromkeys(_PEERS.values()):
-        sums = [_sums(measure, shop).alias(f"{measure}_peers") for measure in _PEERS if _PEERS[measure] == key]
-        compared = lookup(compared, measured.groupBy(key).agg(*sums), [key], "left", like=measured)
+        sums = [total for measure in _PEERS if _PEERS[measure] == key for total in _sums(measure)]
+        compared = lookup(compared, clipped.groupBy(key).agg(*sums), [key], "left", like=measured)
     compared = compared.withColumns({f"{measure}_z": _distance(measure, shop) for measure in _PEERS})
 
     surprises = {measure: F.zeroifnull(F.col(f"{measure}_z") ** 2 / 2) for measure in _PEERS}
@@ -63,12 +63,13 @@ def _measured(orders: DataFrame, customers: DataFrame, products: DataFrame) -> D
     buyers = customers.select("customer_id", F.lit(True).alias("known_customer"))
     goods = products.select("product_id", "price", F.lit(True).alias("known_product"))
     joined = lookup(lookup(rows, buyers, ["customer_id"], "left"), goods, ["product_id"], "left", like=rows)
+    unit_price = F.try_divide(F.col("total_amount").cast("double"), "quantity")
     # asinh grows like a logarithm, and is defined for the zero and negative values that orders do have.
     return joined.select(
         "order_id",
         "customer_id",
         "product_id",
-        (F.asinh(F.try_divide("total_amount", "quantity")) - F.asinh(F.nullifzero("price"))).alias("price"),
+        (F.asinh(unit_price) - F.asinh(F.nullifzero("price"))).alias("price"),
         F.asinh("quantity").alias("quantity"),
         F.asinh("total_amount").alias("spend"),
         *[condition.alias(gap) for gap, condition in _gaps().items()],
@@ -86,17 +87,18 @@ def _clipped_offset(measure: str, shop: Row) -> Column:
     return F.when(value < least, least).when(value > greatest, greatest).otherwise(value) - median
 
 
-def _sums(measure: str, shop: Row) -> Column:
-    offset = _clipped_offset(measure, shop)
-    return F.struct(F.count(offset).alias("count"), F.sum(offset).alias("sum"), F.sum(offset**2).alias("squares"))
+def _sums(measure: str) -> list[Column]:
+    offset = F.col(f"{measure}_offset")
+    totals = {"count": F.count(offset), "sum": F.sum(offset), "squares": F.sum(offset**2)}
+    return [total.alias(f"{measure}_{name}") for name, total in totals.items()]
 
 
 def _distance(measure: str, shop: Row) -> Column:
     """Standard deviations from the mean of the order's peers, leaving the order itself out."""
     _, low, median, high, _ = _quantiles(measure, shop)
-    peers, own = F.col(f"{measure}_peers"), _clipped_offset(measure, shop)
-    weight = F.zeroifnull(peers["count"] - 1) + _PRIOR_ORDERS
-    mean = F.zeroifnull(peers["sum"] - own) / weight
-    squares = F.zeroifnull(peers["squares"] - own**2) + _PRIOR_ORDERS * ((high - low) / 2) ** 2
+    own = F.col(f"{measure}_offset")
+    weight = F.zeroifnull(F.col(f"{measure}_count") - 1) + _PRIOR_ORDERS
+    mean = F.zeroifnull(F.col(f"{measure}_sum") - own) / weight
+    squares = F.zeroifnull(F.col(f"{measure}_squares") - own**2) + _PRIOR_ORDERS * ((high - low) / 2) ** 2
     spread = F.sqrt(F.greatest(squares / weight - mean**2, F.lit(_LEAST_SPREAD**2)))
     return (F.col(measure) - median - mean) / spread

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import words
 from smeltery.operators.joins import lookup
 from smeltery.shop import CATEGORIES
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +47,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
         .agg(F.greatest(*map(evidence, CATEGORIES))["category"].alias("predicted_category"))
         .select("product_id", "category", labelled.alias("labelled"), "predicted_category")
     )
-    predicted = materialize(predicted, "categories")
-    right = (F.col("category") == F.col("predicted_category")).cast("double")
-    count, accuracy = predicted.where("labelled").agg(F.count("*"), F.avg(right)).first()
-    log.info("category from name: accuracy %s on %d labelled products", accuracy, count)
+    right = F.when(F.col("labelled"), F.col("category") == F.col("predicted_category")).cast("double")
+    predicted, measured = materialize_measured(predicted, "categories", judged=F.count(right), accuracy=F.avg(right))
+    log.info("category from name: accuracy %(accuracy)s on %(judged)d labelled products", measured)
     return predicted

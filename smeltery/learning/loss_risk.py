@@ -15,7 +15,7 @@ from smeltery.functions.times import moment
 from smeltery.learning import logistic
 from smeltery.operators.joins import lookup
 from smeltery.shop import COMPLETED, LOST_STATUSES
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, materialize_measured
 from smeltery.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -43,9 +43,8 @@ class LossRiskModel:
         """Learn from the settled orders before `cutoff`, and store the model in the new folder `path`."""
         spark = orders.sparkSession
         past = settled(orders).where(F.col("order_date") < moment(cutoff))
-        past = materialize(_with_traits(past, customers, products), "examples")
-        lost, count = past.agg(F.count_if("lost"), F.count("*")).first()
-        overall_rate = (lost + 1) / (count + 2)
+        past, seen = materialize_measured(_with_traits(past, customers, products), "examples", lost=F.count_if("lost"))
+        overall_rate = (seen["lost"] + 1) / (seen["rows"] + 2)
 
         def store_record(trait: str) -> DataFrame:
             record = past.groupBy(trait).agg(

@@ -11,13 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.concurrency import side_by_side
 from smeltery.functions.times import moment
 from smeltery.operators.joins import lookup
 from smeltery.operators.sequences import with_row_number
 from smeltery.operators.sizing import shuffle_partitions
 from smeltery.operators.unions import union_all
 from smeltery.reports.products import purchase_steps
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -39,14 +40,15 @@ def recommend(orders: DataFrame, products: DataFrame, cutoff: datetime, offers:
     past = orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") < moment(cutoff)))
     past = past.select("order_id", "customer_id", "product_id", "order_date")
     past = materialize(lookup(past, products.select("product_id"), ["product_id"], "left_semi"), "past")
-    owned = materialize(past.select("customer_id", "product_id").distinct(), "owned")
-    popularity = owned.groupBy("product_id").agg((F.count("*") / max(owned.count(), 1)).alias("popularity"))
-    popularity = materialize(popularity, "popularity")
+    spark = orders.sparkSession
+    (owned, popularity), pairs = side_by_side(spark, lambda: _ownership(past), lambda: _neighbouring_pairs(past))
+    rules, by_popularity = side_by_side(
+        spark, lambda: _rules(pairs, popularity), lambda: _by_popularity(owned, popularity, offers)
+    )
 
-    rules = materialize(_rules(past, popularity), "rules")
     by_affinity = lookup(owned.toDF("customer_id", "bought"), rules, ["bought"]).drop("bought")
     scores = (
-        union_all([by_affinity, _by_popularity(owned, popularity, offers), owned.withColumn("owned", F.lit(1))])
+        union_all([by_affinity, by_popularity, owned.withColumn("owned", F.lit(1))])
         .groupBy("customer_id", "product_id")
         .agg(
             (F.max("popularity") + _AFFINITY_WEIGHT * F.zeroifnull(F.sum("confidence"))).alias("score"),
@@ -72,12 +74,22 @@ def hit_rate(offered: DataFrame, orders: DataFrame, cutoff: datetime) -> float |
     return rate
 
 
-def _rules(past: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Who has `bought` one product wants another with some `confidence`, whichever came first."""
-    steps = purchase_steps(past)
+def _ownership(past: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who has which product, and each product's `popularity`: its share of all these pairs."""
+    owned, measured = materialize_measured(past.select("customer_id", "product_id").distinct(), "owned")
+    popularity = owned.groupBy("product_id").agg((F.count("*") / max(measured["rows"], 1)).alias("popularity"))
+    return owned, materialize(popularity, "popularity")
+
+
+def _neighbouring_pairs(past: DataFrame) -> DataFrame:
+    """How often two products were ordered one right after the other, whichever came first."""
     both_ways = F.stack(F.lit(2), "product_id", "next_product_id", "next_product_id", "product_id")
-    pairs = steps.select(both_ways.alias("bought", "product_id")).groupBy("bought", "product_id").count()
-    pairs = materialize(pairs, "pairs")
+    pairs = purchase_steps(past).select(both_ways.alias("bought", "product_id"))
+    return materialize(pairs.groupBy("bought", "product_id").count(), "pairs")
+
+
+def _rules(pairs: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Who has `bought` one product wants another with some `confidence`."""
     neighbours = pairs.groupBy("bought").agg(F.sum("count").alias("neighbours"))
     supported = pairs.where(F.col("count") >= _LEAST_SUPPORT)
     rules = (
@@ -85,7 +97,7 @@ def _rules(past: DataFrame, popularity: DataFrame) -> DataFrame:
         .select("bought", "product_id", (F.col("count") / (F.col("neighbours") + _PRIOR_STEPS)).alias("confidence"))
         .where(F.col("confidence") >= _LEAST_CONFIDENCE)
     )
-    return lookup(rules, popularity, ["product_id"], like=supported)
+    return materialize(lookup(rules, popularity, ["product_id"], like=supported), "rules")
 
 
 def _by_popularity(owned: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
@@ -100,4 +112,4 @@ def _by_popularity(owned: DataFrame, popularity: DataFrame, offers: int) -> Data
     )
     places = F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_ROW - 1))
     wanted = blocks.select("customer_id", F.explode(places).alias("place"))
-    return lookup(wanted, chart, ["place"]).select("customer_id", "product_id", "popularity")
+    return lookup(wanted, materialize(chart, "chart"), ["place"]).select("customer_id", "product_id", "popularity")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.reports.customers import buying_habits
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +37,17 @@ def segment_customers(
     Habits are compared on a standardised logarithmic scale, so the few very large accounts don't take
     all segments for themselves.
     """
-    habits = materialize(buying_habits(orders.where("total_amount > 0"), today), "habits")
     logs = [F.log1p(habit) for habit in _HABITS]
-    count, means, spreads = habits.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    if not count:
+    habits, measured = materialize_measured(
+        buying_habits(orders.where("total_amount > 0"), today),
+        "habits",
+        means=F.array(*map(F.avg, logs)),
+        spreads=F.array(*map(F.stddev_pop, logs)),
+    )
+    if not measured["rows"]:
         return habits.withColumn("segment", F.lit(0)), []
 
+    means, spreads = measured["means"], measured["spreads"]
     scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in zip(logs, means, spreads)]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segment_count, seed=seed, maxIter=60, tol=0.01, predictionCol="segment").fit(points)

@@ -1,4 +1,4 @@
-"""Exact distinct counts."""
+"""Distinct values and rows, exactly."""
 
 from collections.abc import Sequence
 
@@ -22,3 +22,12 @@ def distinct_subtotals(rows: DataFrame, column: str, by: Sequence[str], *measure
     else:
         block, found = value, F.max(value.isNotNull().cast("int"))
     return rows.groupBy(*by, block.alias("_block")).agg(found.alias("distinct_count"), *measures).drop("_block")
+
+
+def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct `rows` that are not among the `known` ones. Null equals null.
+
+    `subtract` gives the same, but joins before it drops repeats, which sends all copies of a row to one task.
+    """
+    both = rows.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
+    return both.groupBy(*rows.columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")

@@ -7,6 +7,7 @@ version can be refreshed again. Deliveries may come late or twice.
 
 from pyspark.sql import DataFrame
 
+from smeltery.concurrency import side_by_side
 from smeltery.operators.ranking import top_ranks
 from smeltery.operators.unions import union_all
 from smeltery.plans.changes import balance_sums, bookings, changes_by_delivery, totals_from_balances
@@ -31,9 +32,12 @@ def refresh_category_revenue(
     without any of them being read.
     """
     refresh = _Refresh(mart)
-    totals = refresh.book(completed(refresh.order_bookings(orders)), "product_id")
-    refresh.apply("products", narrowed(products, "product_id", ["category"]), "product_id")
-    return refresh.commit(category_revenue_from_totals(totals, refresh.current("products", "product_id")), notes)
+    totals, catalogue = side_by_side(
+        orders.sparkSession,
+        lambda: refresh.book(completed(refresh.order_bookings(orders)), "product_id"),
+        lambda: refresh.current_products(products),
+    )
+    return refresh.commit(category_revenue_from_totals(totals, catalogue), notes)
 
 
 def refresh_status_summary(mart: VersionedTable, orders: DataFrame, notes: Notes | None = None) -> Version:
@@ -69,32 +73,35 @@ class _Refresh:
             raise ValueError("this mart was published whole and has no state to refresh from")
         self._state = dict(self._base.state) if self._base else {}
 
-    def apply(self, name: str, delivery: DataFrame, key: str) -> DataFrame:
-        """Add a delivery's changes to the named current rows, and return these changes."""
-        parts = self._mart.settle(self._state.get(name, []), lambda rows: _current(rows, key))
+    def order_bookings(self, orders: DataFrame) -> DataFrame:
+        """Add the changes that landed orders make to the current ones, and return what these changes book."""
+        delivery = narrowed(orders, "order_id", ["customer_id", "product_id", "total_amount", "status"])
+        parts = self._mart.settle(self._state.get("orders", []), _current_orders)
         earlier = self._mart.scan(parts).drop("replaced") if parts else delivery.limit(0)
-        changes = self._mart.write(changes_by_delivery(earlier, delivery, key))
-        self._state[name] = [*parts, changes]
-        return self._mart.scan([changes])
-
-    def current(self, name: str, key: str) -> DataFrame:
-        return _current(self._mart.scan(self._state[name]), key)
+        changes = self._mart.write(changes_by_delivery(earlier, delivery, "order_id"))
+        self._state["orders"] = [*parts, changes]
+        return bookings(self._mart.scan([changes]))
 
-    def order_bookings(self, orders: DataFrame) -> DataFrame:
-        needed = ["customer_id", "product_id", "total_amount", "status"]
-        return bookings(self.apply("orders", narrowed(orders, "order_id", needed), "order_id"))
+    def current_products(self, products: DataFrame) -> DataFrame:
+        """Merge landed products into the current ones, and return all of these."""
+        delivery = narrowed(products, "product_id", ["category"])
+        return self._keep("products", current_rows(self._with_kept("products", delivery), "product_id"))
 
     def book(self, entries: DataFrame, by: str) -> DataFrame:
         """Add bookings to the balances, and return the order totals that result."""
-        if "balances" in self._state:
-            entries = union_all([entries, self._mart.scan(self._state["balances"])])
-        balances = entries.groupBy(by).agg(*balance_sums()).where("row_count > 0")
-        self._state["balances"] = [self._mart.write(balances)]
-        return totals_from_balances(self._mart.scan(self._state["balances"]), [by])
+        balances = self._with_kept("balances", entries).groupBy(by).agg(*balance_sums()).where("row_count > 0")
+        return totals_from_balances(self._keep("balances", balances), [by])
 
     def commit(self, rows: DataFrame, notes: Notes | None) -> Version:
         return self._mart.commit(self._base, "refresh", [self._mart.write(rows)], self._state, notes)
 
+    def _with_kept(self, name: str, rows: DataFrame) -> DataFrame:
+        return union_all([rows, self._mart.scan(self._state[name])]) if name in self._state else rows
+
+    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
+        self._state[name] = [self._mart.write(rows)]
+        return self._mart.scan(self._state[name])
+
 
-def _current(changes: DataFrame, key: str) -> DataFrame:
-    return current_rows(changes.drop("replaced"), key)
+def _current_orders(changes: DataFrame) -> DataFrame:
+    return current_rows(changes.drop("replaced"), "order_id")

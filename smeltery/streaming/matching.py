@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.operators.distinct import new_rows
 from smeltery.operators.joins import lookup
-from smeltery.operators.unions import stack
+from smeltery.operators.unions import union_all
 from smeltery.sources.versioned import Notes, VersionedTable
 from smeltery.streaming.runner import Progress, commit_each_batch
 
@@ -33,7 +34,7 @@ def keep_orders_with_countries(
             seen = table.scan(seen_parts).where(F.col("shard").isin(shards))
         else:
             seen = batch.limit(0)
-        fresh_part = table.write(batch.distinct().subtract(seen), partition_by=["shard"])
+        fresh_part = table.write(new_rows(batch, seen), partition_by=["shard"])
         fresh = table.scan([fresh_part])
 
         # Both sides are distinct and every pair has a fresh side, so no match is made twice.
@@ -41,12 +42,15 @@ def keep_orders_with_countries(
         parts = [*(table.settle(base.parts) if base else []), table.write(matches)]
         table.commit(base, "append", parts, {"seen": [*seen_parts, fresh_part]}, notes)
 
-    sides = {"order": orders.select(*_ORDER_COLUMNS), "customer": customers.select(*_CUSTOMER_COLUMNS)}
-    both = stack(sides, "side").dropna(subset=_MATCH_ON)
-    return commit_each_batch(both.withColumn("shard", F.pmod(F.hash("run_id"), _RUN_SHARDS)), progress, table, match)
+    sides = [
+        orders.select(*_ORDER_COLUMNS, F.lit(True).alias("is_order")),
+        customers.select(*_CUSTOMER_COLUMNS, F.lit(False).alias("is_order")),
+    ]
+    both = union_all(sides).dropna(subset=_MATCH_ON).withColumn("shard", F.pmod(F.hash("run_id"), _RUN_SHARDS))
+    return commit_each_batch(both, progress, table, match)
 
 
 def _matches(with_orders: DataFrame, with_customers: DataFrame) -> DataFrame:
-    orders = with_orders.where("side = 'order'").select(*_ORDER_COLUMNS)
-    customers = with_customers.where("side = 'customer'").select(*_CUSTOMER_COLUMNS)
+    orders = with_orders.where("is_order").select(*_ORDER_COLUMNS)
+    customers = with_customers.where("NOT is_order").select(*_CUSTOMER_COLUMNS)
     return lookup(orders, customers, _MATCH_ON).select(*_ORDER_COLUMNS, "country")
