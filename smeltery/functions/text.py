@@ -11,6 +11,11 @@ def full_name() -> Column:
     return F.concat("first_name", F.lit(" "), "last_name")
 
 
+def folded(text: Column | str) -> Column:
+    """A text in lower case and without padding of any kind, no-break spaces included."""
+    return F.lower(F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+\z", ""))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in the given order and joined by commas; null if none is."""
     names = F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import MONEY_TOTAL, money_sum
-from smeltery.functions.times import day_array, day_of
+from smeltery.functions.times import day_array, day_of, month_of
 from smeltery.history.states import daily_states
 from smeltery.operators.asof import join_as_of_day
 from smeltery.operators.search import with_count_below
+from smeltery.plans.changes import balance_sums, bookings, changes_by_day
+from smeltery.plans.marts import completed
 from smeltery.plans.silver import narrowed
 from smeltery.stamps import landing_days
 
@@ -57,6 +59,29 @@ def late_orders(landed_orders: DataFrame) -> DataFrame:
     ).where("missed_landings > 0")
 
 
+def revenue_restatements(landed_orders: DataFrame) -> DataFrame:
+    """How each landing changed the completed revenue of the months that had already ended.
+
+    Late entries, refunds and corrections keep moving a month's figure after it was reported. There is one row per
+    month and later landing day that moved it, with the net change and the `restated_revenue` after that day.
+    """
+    changes = changes_by_day(narrowed(landed_orders, "order_id", ["total_amount", "status", "order_date"]), "order_id")
+    dated = completed(bookings(changes)).dropna(subset=["order_date"])
+    so_far = F.sum("amount_sum").over(Window.partitionBy("order_month").orderBy("booked_on"))
+    return (
+        dated.groupBy(month_of("order_date").alias("order_month"), "booked_on")
+        .agg(*balance_sums())
+        .select(
+            "order_month",
+            F.col("booked_on").alias("ingestion_date"),
+            F.col("order_count").alias("order_change"),
+            F.col("amount_sum").alias("revenue_change"),
+            so_far.cast(MONEY_TOTAL).alias("restated_revenue"),
+        )
+        .where("ingestion_date > last_day(order_month) AND (order_change <> 0 OR revenue_change <> 0)")
+    )
+
+
 def priced_as_of(orders: DataFrame, landed_products: DataFrame) -> DataFrame:
     """Give each order the price and category that its product was last known to have on the order's day."""
     states = daily_states(landed_products, "product_id").select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from smeltery.concurrency import DEFAULT_WORKERS, run_each
 from smeltery.plans.metrics import TableCount, report
 from smeltery.shop import KEYS, Source
+from smeltery.sources.files import path_of
 from smeltery.sources.landing import BronzeTable
 from smeltery.stamps import Run, stamp
 from smeltery.validation import require_settings
@@ -29,6 +30,11 @@ def bronze_table(spark: SparkSession, bronze: str, name: str) -> BronzeTable:
     return BronzeTable(spark, f"{bronze}/{name}")
 
 
+def bronze_source(spark: SparkSession, bronze: str) -> Source:
+    """All that has landed of each table, by name."""
+    return lambda name: bronze_table(spark, bronze, name).read()
+
+
 def land(table: BronzeTable, rows: DataFrame, run: Run) -> int:
     """Append source rows as the batch of a run, and return their number. A retry adds nothing."""
     return table.append(stamp(rows, run), run.run_id, run.day)
@@ -77,12 +83,20 @@ def import_history(spark: SparkSession, history: Source, bronze: str) -> None:
 def attach_history(spark: SparkSession, paths: str, bronze: str) -> None:
     """Like `import_history` for Parquet at `paths`, with `{table}` for the name, but leave it where it lies."""
     require_settings(paths=paths, bronze=bronze)
-    run_each(spark, lambda name: bronze_table(spark, bronze, name).attach(paths.replace("{table}", name)), KEYS)
+    run_each(spark, lambda name: bronze_table(spark, bronze, name).attach(path_of(paths, name)), KEYS)
+
+
+def ingest_changes(spark: SparkSession, source: Source, known: Source, bronze: str, run: Run) -> None:
+    """`land_changes` for each source table, against its `known` current rows."""
+    require_settings(source=source, known=known, bronze=bronze, run=run)
+
+    def ingest_table(name: str) -> None:
+        land_changes(bronze_table(spark, bronze, name), source(name), known(name), KEYS[name], run)
+
+    run_each(spark, ingest_table, KEYS)
 
 
-def land_changes(
-    table: BronzeTable, rows: DataFrame, known: DataFrame, key: str, run: Run
-) -> ChangeCounts | None:
+def land_changes(table: BronzeTable, rows: DataFrame, known: DataFrame, key: str, run: Run) -> ChangeCounts | None:
     """Land only the source rows that are new or differ from their `known` current row.
 
     Silver comes out the same as from a full copy, but for the stamps of unchanged rows. Deletions can
@@ -99,5 +113,5 @@ def land_changes(
     )
     landed = land(table, compared.where(~is_same).select(*rows.columns), run)
     counts = ChangeCounts(changed=landed - seen.get["new"], **seen.get)
-    log.info("compared the source with Bronze: %s", counts)
+    log.info("compared the source with %s: %s", table.path, counts)
     return counts

@@ -9,11 +9,14 @@ from smeltery.operators.unions import stack
 from smeltery.plans.marts import completed, order_totals
 from smeltery.shop import COMPLETED, Source
 from smeltery.sources.scratch import materialize
+from smeltery.sources.versioned import VersionedTable
+from smeltery.stamps import source_columns
+from smeltery.validation import JobError
 
 _KINDS = ("silver", "included", "filtered", "unmatched")
 
 
-class UnbalancedMartError(RuntimeError):
+class UnbalancedMartError(JobError):
     """A mart has lost or gained orders or money."""
 
 
@@ -22,17 +25,16 @@ def source_differences(source: DataFrame, silver: DataFrame, key: str) -> DataFr
 
     Ids that are only in Silver were deleted at the source and still count in the marts.
     """
-    row = F.struct(*source.columns)
-    silver = silver.unionByName(source.limit(0), allowMissingColumns=True).dropna(subset=[key])
-    both = source.select(key, row.alias("source")).join(silver.select(key, row.alias("silver")), key, "full")
-    ours, theirs = F.col("silver"), F.col("source")
-    difference = F.when(ours.isNull(), "only_source").when(theirs.isNull(), "only_silver").otherwise("changed")
-    changed = names_where({name: ~ours[name].eqNullSafe(theirs[name]) for name in source.columns})
-    return both.where(~ours.eqNullSafe(theirs)).select(
-        F.col(key).alias("record_id"),
-        difference.alias("difference"),
-        F.when(difference == "changed", changed).alias("changed_columns"),
-    )
+    return _differences(source, silver, key, "only_source", "only_silver")
+
+
+def version_differences(table: VersionedTable, key: str, old: int, new: int | None = None) -> DataFrame:
+    """The ids that were 'added', 'removed' or 'changed' between two versions, with the `changed_columns`.
+
+    Stamps are not compared. This shows what a run did to a Silver table, and so what a restore would undo.
+    """
+    later = table.read(new)
+    return _differences(later.select(*source_columns(later)), table.read(old), key, "added", "removed")
 
 
 def missing_references(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -88,6 +90,24 @@ def reconcile_marts(silver: Source, marts: Source) -> DataFrame:
     return ledger
 
 
+def _differences(newer: DataFrame, older: DataFrame, key: str, only_newer: str, only_older: str) -> DataFrame:
+    """Compare two tables with one row per id, in the columns of the newer."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        widened = rows.unionByName(newer.limit(0), allowMissingColumns=True)
+        return widened.dropna(subset=[key]).select(key, F.struct(*newer.columns).alias(name))
+
+    both = side(newer, "new").join(side(older, "old"), key, "full")
+    new, old = F.col("new"), F.col("old")
+    difference = F.when(old.isNull(), only_newer).when(new.isNull(), only_older).otherwise("changed")
+    changed = names_where({name: ~old[name].eqNullSafe(new[name]) for name in newer.columns})
+    return both.where(~old.eqNullSafe(new)).select(
+        F.col(key).alias("record_id"),
+        difference.alias("difference"),
+        F.when(difference == "changed", changed).alias("changed_columns"),
+    )
+
+
 def _figures(kind: str) -> list[Column]:
     def total(column: str) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("kind") == kind, F.col(column))))

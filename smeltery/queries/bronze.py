@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans.bronze import batch_of, bronze_table, ingest, land, land_changes
+from smeltery.plans.bronze import batch_of, bronze_source, bronze_table, ingest, land, land_changes
 from smeltery.plans.silver import current_values
 from smeltery.quality.landings import batch_totals
 from smeltery.queries.export import EXPORT_RUN, MIDDAY_RUN, history_of, source_of, whole_shop
@@ -16,7 +16,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three source tables as one stamped batch, and read them back."""
     bronze = scratch_folder(spark, "bronze")
     ingest(spark, source_of(spark, data_dir), bronze, EXPORT_RUN)
-    return whole_shop(spark, lambda name: bronze_table(spark, bronze, name).read())
+    return whole_shop(spark, bronze_source(spark, bronze))
 
 
 STAMPED_SOURCE_SQL = f"SELECT * FROM {whole_shop_sql(lambda table: stamped_sql(table, EXPORT_RUN))}"

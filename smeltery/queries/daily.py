@@ -6,7 +6,7 @@ from smeltery.plans.bronze import attach_history
 from smeltery.plans.daily import Layers, run_day
 from smeltery.queries.export import EXPORT_RUN, history_paths, source_of
 from smeltery.queries.gold import stored_marts
-from smeltery.queries.sql import all_marts_sql, current_sql, stamped_sql
+from smeltery.queries.sql import all_marts_sql, current_after_run_sql
 from smeltery.retries import AT_ONCE
 from smeltery.shop import KEYS
 from smeltery.sources.scratch import scratch_folder
@@ -30,10 +30,6 @@ def _finished_day(spark: SparkSession, data_dir: str) -> Layers:
     return layers
 
 
-def current_after_run_sql(table: str) -> str:
-    return current_sql(table, landed=f"(SELECT * FROM bronze_{table} UNION ALL {stamped_sql(table, EXPORT_RUN)})")
-
-
 MARTS_AFTER_RUN_SQL = f"SELECT * FROM {all_marts_sql(current_after_run_sql)}"
 
 _TABLE_COUNTS_SQL = " UNION ALL ".join(

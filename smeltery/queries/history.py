@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import run_each
-from smeltery.history.orders import late_orders, priced_as_of, status_transitions
+from smeltery.functions.money import money_sum
+from smeltery.history.deletions import deleted_ids
+from smeltery.history.orders import late_orders, priced_as_of, revenue_restatements, status_transitions
 from smeltery.history.states import change_feed, validity_periods
 from smeltery.operators.ranking import with_dense_rank
-from smeltery.plans.marts import order_totals
 from smeltery.plans.silver import current_values
-from smeltery.queries.export import history_of, landed_tables, source_of
-from smeltery.queries.sql import current_sql, customer_ranking_sql, daily_states_sql
+from smeltery.queries.export import history_of, landed_tables, per_table, source_of
+from smeltery.queries.sql import current_sql, customer_ranking_sql, daily_states_sql, per_table_sql
 from smeltery.reports.customers import rank_movement
+from smeltery.shop import KEYS
 from smeltery.stamps import landed_before
 
 
@@ -108,7 +110,7 @@ def customer_rank_movement(spark: SparkSession, data_dir: str, since: date = dat
 
     def ranking(landed: Column) -> DataFrame:
         current_orders = current_values(orders.where(landed), "order_id", ["customer_id", "total_amount"])
-        totals = order_totals(current_orders, "customer_id").select("customer_id", F.col("amount_sum").alias("total_spent"))
+        totals = current_orders.groupBy("customer_id").agg(money_sum("total_amount").alias("total_spent"))
         known = customers.where(landed).select("customer_id").distinct()
         return with_dense_rank(totals.join(known, "customer_id"), "total_spent")
 
@@ -124,3 +126,41 @@ RANK_MOVEMENT_SQL = f"""
            b.total_spent AS new_spent, b.rank AS new_rank, a.rank - b.rank AS rank_change
     FROM {_ranking_sql("ingestion_date < '2026-01-01'")} a
     FULL JOIN {_ranking_sql("true")} b USING (customer_id)"""
+
+
+def bronze_deleted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that at least the last two complete landings lacked, and that were thus deleted at the source."""
+    history = history_of(spark, data_dir)
+    return per_table(spark, lambda name: deleted_ids(history(name), KEYS[name]))
+
+
+DELETED_IDS_SQL = "SELECT * FROM " + per_table_sql(
+    lambda table: f"""
+    SELECT record_id, last_landed, min(ingestion_date) AS missing_since, count(*)::INT AS missed_landings
+    FROM (SELECT {KEYS[table]} AS record_id, max(ingestion_date) AS last_landed FROM bronze_{table} GROUP BY ALL)
+    JOIN (SELECT ingestion_date, count(DISTINCT {KEYS[table]}) AS ids FROM bronze_{table} GROUP BY ingestion_date
+          QUALIFY ids >= 0.9 * max(ids) OVER (ORDER BY ingestion_date))
+        ON ingestion_date > last_landed
+    WHERE record_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"""
+)
+
+
+def monthly_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later landings moved the completed revenue of months that had ended."""
+    return revenue_restatements(history_of(spark, data_dir)("orders"))
+
+
+RESTATEMENTS_SQL = f"""
+    WITH days AS (SELECT DISTINCT ingestion_date AS as_of_date FROM bronze_orders),
+    known AS (SELECT * FROM days JOIN bronze_orders ON ingestion_date <= as_of_date),
+    figures AS (
+        SELECT date_trunc('month', order_date)::DATE AS order_month, as_of_date,
+               count(order_id) AS orders, coalesce(sum(total_amount), 0) AS revenue
+        FROM (SELECT * FROM {current_sql("orders", landed="known", per="as_of_date, order_id")}
+              WHERE status = 'completed'
+              UNION ALL BY NAME SELECT as_of_date, order_date FROM known)
+        GROUP BY ALL)
+    SELECT order_month, as_of_date AS ingestion_date, orders - lag(orders, 1, 0) OVER by_day AS order_change,
+           revenue - lag(revenue, 1, 0) OVER by_day AS revenue_change, revenue AS restated_revenue
+    FROM figures WINDOW by_day AS (PARTITION BY order_month ORDER BY as_of_date)
+    QUALIFY as_of_date > last_day(order_month) AND (order_change <> 0 OR revenue_change <> 0)"""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.unions import union_all
 from smeltery.plans.silver import current_values
+from smeltery.quality.labels import LABELS, all_spellings
 from smeltery.quality.landings import batch_audit, column_profile, run_completeness, tie_conflicts
 from smeltery.quality.orders import amount_mismatches, quarantine_orders, resent_orders
 from smeltery.quality.reconciliation import missing_references, source_differences
 from smeltery.queries.export import EXPORT_RUN, history_of, landed_tables, per_table, source_of, source_tables
-from smeltery.queries.sql import current_sql, per_table_sql, source_column_list
+from smeltery.queries.sql import current_sql, differences_sql, per_table_sql, source_column_list, spellings_sql
 from smeltery.shop import KEYS, SCHEMAS
 from smeltery.sources.scratch import scratch_folder
 from smeltery.sources.versioned import VersionedTable
@@ -109,19 +110,9 @@ def source_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(spark, differences)
 
 
-def _source_differences_sql(table: str) -> str:
-    key = KEYS[table]
-    names = ", ".join(f"CASE WHEN s.{name} IS DISTINCT FROM c.{name} THEN '{name}' END" for name in SCHEMAS[table].names)
-    return f"""
-        SELECT coalesce(s.{key}, c.{key}) AS record_id,
-               CASE WHEN c.{key} IS NULL THEN 'only_source' WHEN s.{key} IS NULL THEN 'only_silver'
-                    ELSE 'changed' END AS difference,
-               CASE WHEN s.{key} = c.{key} THEN concat_ws(',', {names}) END AS changed_columns
-        FROM src_{table} s FULL JOIN {current_sql(table, f"{key} IS NOT NULL")} c ON s.{key} = c.{key}
-        WHERE concat_ws(',', {names}) <> ''"""
-
-
-SOURCE_DIFFERENCES_SQL = f"SELECT * FROM {per_table_sql(_source_differences_sql)}"
+SOURCE_DIFFERENCES_SQL = "SELECT * FROM " + per_table_sql(
+    lambda table: differences_sql(table, f"src_{table}", current_sql(table), "only_source", "only_silver")
+)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +195,13 @@ RESENT_ORDERS_SQL = """
     WINDOW alike AS (
         PARTITION BY customer_id, product_id, quantity, total_amount ORDER BY order_date, order_id)
     QUALIFY resent"""
+
+
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a country, status or category, with how often it occurs and its standard form."""
+    return all_spellings(source_of(spark, data_dir))
+
+
+SPELLINGS_SQL = " UNION ALL ".join(
+    f"SELECT '{column}' AS column_name, * FROM {spellings_sql(table, column)}" for table, column in LABELS.items()
+)

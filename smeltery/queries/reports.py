@@ -4,11 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.unions import union_all
 from smeltery.queries.export import EXPORT_RUN, history_of, source_of, source_tables
-from smeltery.queries.sql import customer_ranking_sql
+from smeltery.queries.sql import category_revenue_sql, customer_ranking_sql, spellings_sql
 from smeltery.reports.customers import cohort_retention, country_leaders, rfm_scores, spend_concentration
 from smeltery.reports.identity import identity_clusters
 from smeltery.reports.products import category_leaders, flow_rank, next_purchases
-from smeltery.reports.revenue import monthly_revenue, sales_cube, trailing_revenue
+from smeltery.reports.revenue import conformed_revenue, monthly_revenue, sales_cube, trailing_revenue
+
+
+def conformed_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue per category once stray spellings of status and category are put right."""
+    return conformed_revenue(*source_tables(spark, data_dir, "orders", "products"))
+
+
+def _conformed_sql(table: str, column: str) -> str:
+    return f"""(
+        SELECT t.* REPLACE (standard AS {column})
+        FROM src_{table} t LEFT JOIN {spellings_sql(table, column)} ON {column} = spelling)"""
+
+
+CONFORMED_REVENUE_SQL = "SELECT * FROM " + category_revenue_sql(
+    _conformed_sql("orders", "status"), _conformed_sql("products", "category")
+)
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.latest import latest_by_key
-from smeltery.plans.bronze import attach_history
-from smeltery.plans.silver import current_rows, current_rows_as_of, refine, silver_table
-from smeltery.queries.export import history_of, history_paths, source_of, whole_shop
-from smeltery.queries.sql import current_sql, whole_shop_sql
+from smeltery.plans.bronze import attach_history, ingest
+from smeltery.plans.silver import current_rows, current_rows_as_of, refine, silver_source, silver_table
+from smeltery.quality.reconciliation import version_differences
+from smeltery.queries.export import EXPORT_RUN, history_of, history_paths, source_of, whole_shop
+from smeltery.queries.sql import current_after_run_sql, current_sql, differences_sql, whole_shop_sql
 from smeltery.sources.files import from_records
 from smeltery.sources.scratch import scratch_folder
 from smeltery.sources.versioned import ExpiredVersionError, Version
@@ -39,12 +40,38 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, silver = scratch_folder(spark, "bronze"), scratch_folder(spark, "silver")
     attach_history(spark, history_paths(data_dir), bronze)
     refine(spark, bronze, silver)
-    return whole_shop(spark, lambda name: silver_table(spark, silver, name).read())
+    return whole_shop(spark, silver_source(spark, silver))
 
 
 CURRENT_SHOP_SQL = f"SELECT * FROM {whole_shop_sql(current_sql)}"
 
 
+def silver_refine_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refine the history, land one more run, and bring Silver up to date from that run's day folders alone."""
+    bronze, silver = scratch_folder(spark, "bronze"), scratch_folder(spark, "silver")
+    attach_history(spark, history_paths(data_dir), bronze)
+    refine(spark, bronze, silver)
+    ingest(spark, source_of(spark, data_dir), bronze, EXPORT_RUN)
+    refine(spark, bronze, silver, incremental=True)
+    return whole_shop(spark, silver_source(spark, silver))
+
+
+SHOP_AFTER_RUN_SQL = f"SELECT * FROM {whole_shop_sql(current_after_run_sql)}"
+
+
+def silver_version_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the customers as of the turn of the year, merge January's rows, and compare the two versions."""
+    landed, last_year = history_of(spark, data_dir)("customers"), landed_before(date(2026, 1, 1))
+    table = silver_table(spark, scratch_folder(spark, "silver"), "customers")
+    old, new = table.merge(landed.where(last_year)), table.merge(landed.where(~last_year))
+    return version_differences(table, "customer_id", old.number, new.number)
+
+
+CUSTOMER_DIFFERENCES_SQL = "SELECT * FROM " + differences_sql(
+    "customers", current_sql("customers"), current_sql("customers", "ingestion_date < '2026-01-01'"), "added", "removed"
+)
+
+
 def silver_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2026, 1, 2, 0, 3)) -> DataFrame:
     """The orders as Silver would have shown them at a past time."""
     return current_rows_as_of(history_of(spark, data_dir)("orders"), "order_id", time)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from smeltery.queries.export import STACKING_ORDER
+from smeltery.queries.export import EXPORT_RUN, STACKING_ORDER
 from smeltery.shop import KEYS, SCHEMAS
 from smeltery.stamps import STAMP_COLUMNS, Run
 
@@ -28,6 +28,22 @@ def current_sql(table: str, where: str = "true", landed: str | None = None, per:
         QUALIFY row_number() OVER (PARTITION BY {per or KEYS[table]} ORDER BY {greatest_first}) = 1)"""
 
 
+def current_after_run_sql(table: str) -> str:
+    return current_sql(table, landed=f"(SELECT * FROM bronze_{table} UNION ALL {stamped_sql(table, EXPORT_RUN)})")
+
+
+def differences_sql(table: str, newer: str, older: str, only_newer: str, only_older: str) -> str:
+    key, columns = KEYS[table], SCHEMAS[table].names
+    names = ", ".join(f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in columns)
+    return f"""(
+        SELECT coalesce(a.{key}, b.{key}) AS record_id,
+               CASE WHEN b.{key} IS NULL THEN '{only_newer}' WHEN a.{key} IS NULL THEN '{only_older}'
+                    ELSE 'changed' END AS difference,
+               CASE WHEN a.{key} = b.{key} THEN concat_ws(',', {names}) END AS changed_columns
+        FROM {newer} a FULL JOIN {older} b ON a.{key} = b.{key}
+        WHERE record_id IS NOT NULL AND concat_ws(',', {names}) <> '')"""
+
+
 def daily_states_sql(table: str) -> str:
     return current_sql(table, f"{KEYS[table]} IS NOT NULL", per=f"{KEYS[table]}, ingestion_date")
 
@@ -85,3 +101,12 @@ def all_marts_sql(current: Callable[[str], str]) -> str:
         SELECT 'orders_summary_by_status' AS mart, * FROM {status_summary_sql("silver_orders")}
         UNION ALL BY NAME
         SELECT 'top_customers' AS mart, * FROM {customer_ranking_sql("silver_orders", current("customers"))})"""
+
+
+def spellings_sql(table: str, column: str) -> str:
+    label = rf"lower(regexp_replace({column}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))"
+    return f"""(
+        SELECT {column} AS spelling, count(*) AS row_count,
+               CASE WHEN {label} <> ''
+                    THEN first({column}) OVER (PARTITION BY {label} ORDER BY count(*) DESC, {column}) END AS standard
+        FROM src_{table} WHERE {column} IS NOT NULL GROUP BY {column})"""

@@ -9,7 +9,8 @@ from smeltery.functions.money import MONEY_TOTAL, money_sum, ratio
 from smeltery.functions.times import day_of, month_of
 from smeltery.operators.joins import lookup
 from smeltery.operators.unions import union_all
-from smeltery.plans.marts import combined_totals, completed, order_totals, totals_by_category
+from smeltery.plans.marts import category_revenue, combined_totals, completed, order_totals, totals_by_category
+from smeltery.quality.labels import conformed
 
 
 def with_category(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -17,6 +18,11 @@ def with_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(orders, products.select("product_id", "category"), ["product_id"])
 
 
+def conformed_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The revenue per category, with stray spellings of status and category counted like the standard ones."""
+    return category_revenue(conformed(orders, "status"), conformed(products, "category"))
+
+
 def monthly_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Completed revenue per category and month, with its growth over the calendar month before."""
     dated = completed(orders).dropna(subset=["order_date"])

@@ -57,7 +57,8 @@ STATUSES = ("completed", "pending", "cancelled", "refunded")
 QUANTITY_RANGE = (1, 5)
 PRICE_RANGE = (5, 500)
 
-# The status that counts as revenue, and those that end an order without any.
+# An order starts as pending. Of the statuses that end it, only one counts as revenue.
+PENDING = "pending"
 COMPLETED = "completed"
 LOST_STATUSES = ("cancelled", "refunded")
 

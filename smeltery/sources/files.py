@@ -16,7 +16,7 @@ from smeltery.concurrency import run_each
 from smeltery.functions.times import utc_clock_time
 from smeltery.operators.unions import union_all
 from smeltery.shop import SCHEMAS, Source
-from smeltery.validation import require_settings
+from smeltery.validation import MissingSettingError, require_settings
 
 # Spark puts one UUID into the names of all files of a write, and these files share a schema.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=[^/]*$)")
@@ -34,11 +34,18 @@ def file_source(spark: SparkSession, paths: str, file_format: str = "parquet", *
         reader = spark.read.format(file_format)
         if file_format in ("csv", "json"):
             reader = reader.schema(SCHEMAS[table]).option("mode", "FAILFAST")
-        return reader.options(**options).load(paths.replace("{table}", table))
+        return reader.options(**options).load(path_of(paths, table))
 
     return read
 
 
+def path_of(paths: str, table: str) -> str:
+    """Put a table's name in the place of `{table}`."""
+    if "{table}" not in paths:
+        raise MissingSettingError(f"the paths {paths!r} lack '{{table}}', so all tables would be the same")
+    return paths.replace("{table}", table)
+
+
 def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
     """Write Parquet to a new folder. Returns the number of `rows` and any other aggregates, taken on the way."""
     written = Observation()

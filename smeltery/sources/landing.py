@@ -83,9 +83,12 @@ class _Change:
 
 
 class BronzeTable:
+    """All landed copies of one source table."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._root = Location(spark, path)
+        self.path = self._root.uri
 
     def append(self, rows: DataFrame, name: str | None = None, day: date | None = None) -> int:
         """Add stamped rows and return their number. Earlier files are not touched.
@@ -99,10 +102,15 @@ class BronzeTable:
 
     def attach(self, path: str) -> None:
         """Make stamped Parquet that lies elsewhere part of the table. It is only ever read, never copied."""
-        if path not in self._attached():
+        path = Location(self._spark, path).absolute_uri()
+        if path not in self.attached():
             self._scan_attached(path)
             (self._root / f"_attached/{uuid.uuid4().hex}.json").create_record(path)
 
+    def attached(self) -> list[str]:
+        folder = self._root / "_attached"
+        return sorted((folder / record).read_record() for record in folder.find("*.json"))
+
     def rows_landed(self, name: str) -> int | None:
         """Finish what an earlier writer left, and give the size of a named batch if it has landed."""
         self._finish_pending()
@@ -115,7 +123,7 @@ class BronzeTable:
     def fingerprints(self) -> dict[str, str]:
         """For each day folder and attached path, a text that changes whenever its files do."""
         places = {day.path: self._root / day.path for day in self.days()}
-        places |= {path: Location(self._spark, path) for path in self._attached()}
+        places |= {path: Location(self._spark, path) for path in self.attached()}
         usages = run_each(self._spark, Location.usage, places.values(), _CALLS_AT_ONCE)
         return {path: f"{files} files, {size} bytes" for path, (files, size) in zip(places, usages)}
 
@@ -123,13 +131,13 @@ class BronzeTable:
         """Read the table, or `only` some of its day folders and attached paths, in all schema generations."""
         paths = self._visible([day for day in self.days() if only is None or day.path in only])
         tables = [self._scan(paths)] if paths else []
-        tables += [self._scan_attached(path) for path in self._attached() if only is None or path in only]
+        tables += [self._scan_attached(path) for path in self.attached() if only is None or path in only]
         return stamps_last(union_all(tables)) if tables else self._no_rows()
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """Read a range of landing days, both included. Other days' folders are not even listed."""
         folders = [day.path for day in self.days() if day.within(first, last)]
-        return self.read({*folders, *self._attached()}).where(_in_days(first, last))
+        return self.read({*folders, *self.attached()}).where(_in_days(first, last))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> list[CompactedDay]:
         """Rewrite each day that has more files than its size calls for. This needs no shuffle.
@@ -152,12 +160,7 @@ class BronzeTable:
         return self._root.find(f"{day.path}/{_DATA_FILES}")
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        root = self._root.uri
-        return stamps_last(read_generations(self._spark, [f"{root}/{path}" for path in paths], root))
-
-    def _attached(self) -> list[str]:
-        folder = self._root / "_attached"
-        return sorted((folder / record).read_record() for record in folder.find("*.json"))
+        return stamps_last(read_generations(self._spark, [f"{self.path}/{path}" for path in paths], self.path))
 
     def _scan_attached(self, path: str) -> DataFrame:
         rows = read_generations(self._spark, [path])
@@ -168,11 +171,11 @@ class BronzeTable:
         """An empty table with the newest day's columns or, if only empty batches have landed, with theirs."""
         if newest := self._visible(self.days())[-1:]:
             return self._scan(newest).limit(0)
-        if self._attached():
+        if self.attached():
             return self.read().limit(0)
         if landed := self._changes("_applied").values():
             return union_all(empty_table(self._spark, StructType.fromJson(change.schema)) for change in landed)
-        raise FileNotFoundError(f"nothing has landed in {self._root.uri}")
+        raise FileNotFoundError(f"nothing has landed in {self.path}")
 
     def _visible(self, days: Sequence[DayFolder]) -> list[str]:
         """The paths to read. A pending change counts from the moment its last new file has arrived."""

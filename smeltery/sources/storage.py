@@ -22,6 +22,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.uri}/{name}", self._system)
 
+    def absolute_uri(self) -> str:
+        """The path in a form that means the same to any later run, whatever its working folder."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

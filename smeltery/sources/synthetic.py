@@ -15,6 +15,7 @@ from smeltery.functions.times import moment
 from smeltery.operators.sequences import with_row_number
 from smeltery.shop import CATEGORIES, KEYS, MONEY, PRICE_RANGE, QUANTITY_RANGE, STATUSES
 from smeltery.sources.database import Database
+from smeltery.sources.files import path_of
 from smeltery.sources.scratch import materialize_measured
 
 ORDER_PERIOD = timedelta(days=365)
@@ -104,6 +105,15 @@ def seed_database(
     return database.refresh(spark, content)
 
 
+def write_shop(spark: SparkSession, paths: str, size: ShopSize, until: datetime, seed: int = 0) -> None:
+    """Write an invented shop as Parquet to new folders at `paths`, where `{table}` stands for the name."""
+    customers = synthetic_customers(spark, size.customers, seed)
+    products = synthetic_products(spark, size.products, seed)
+    orders = synthetic_orders(customers, products, size.orders, until, seed)
+    for table, rows in {"customers": customers, "products": products, "orders": orders}.items():
+        rows.write.parquet(path_of(paths, table))
+
+
 def _numbered(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, int]:
     stored, measured = materialize_measured(rows, name)
     return with_row_number(stored, [key], name), measured["rows"]

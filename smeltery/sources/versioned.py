@@ -27,6 +27,7 @@ from smeltery.operators.sizing import clustered_if_large
 from smeltery.operators.unions import union_all
 from smeltery.sources.files import write_measured
 from smeltery.sources.storage import Location, OwnFolder
+from smeltery.validation import JobError
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +35,15 @@ Fold = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, Any]
 
 
-class UnknownVersionError(LookupError):
+class UnknownVersionError(JobError):
     """The table never had this version."""
 
 
-class ExpiredVersionError(LookupError):
+class ExpiredVersionError(JobError):
     """The table had this version and has given it up."""
 
 
-class ConcurrentCommitError(RuntimeError):
+class ConcurrentCommitError(JobError):
     """Another writer committed first."""
 
 

@@ -10,7 +10,8 @@ from smeltery.plans.bronze import land
 from smeltery.sources.landing import BronzeTable
 from smeltery.sources.versioned import VersionedTable
 from smeltery.stamps import Run
-from smeltery.streaming.runner import Progress, commit_each_batch, for_each_batch
+from smeltery.streaming.runner import Progress, commit_each_batch, for_each_batch, read_arrivals
+from smeltery.validation import JobError
 
 
 def land_arrivals(arrivals: DataFrame, bronze: BronzeTable, progress: Progress) -> StreamingQuery:
@@ -26,6 +27,14 @@ def land_arrivals(arrivals: DataFrame, bronze: BronzeTable, progress: Progress)
     return for_each_batch(arrivals, progress, land_batch)
 
 
+def read_landings(bronze: BronzeTable, files_per_batch: int | None = None) -> DataFrame:
+    """Stream all files of a Bronze table, past and future. Compaction makes rows come a second time."""
+    if bronze.attached() or not bronze.days():
+        raise JobError(f"{bronze.path} can be followed only once it has day folders and no attached history")
+    landed = bronze.read()
+    return read_arrivals(landed.sparkSession, bronze.path, landed.schema, files_per_batch)
+
+
 def keep_silver(landed: DataFrame, silver: VersionedTable, progress: Progress) -> StreamingQuery:
     """Upsert each batch of Bronze rows into a `silver_table`.
 

@@ -5,11 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 
-class MissingSettingError(RuntimeError):
+class JobError(RuntimeError):
+    """A failure that its message explains in full."""
+
+
+class MissingSettingError(JobError):
     """A required setting is absent or blank."""
 
 
-class MissingColumnsError(RuntimeError):
+class MissingColumnsError(JobError):
     """A table lacks columns that a job needs."""
 
 

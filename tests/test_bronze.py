@@ -13,7 +13,7 @@ from smeltery.shop import KEYS
 from smeltery.sources.landing import BronzeTable
 from smeltery.sources.storage import Location
 from smeltery.stamps import DAY_COLUMNS, STAMP_COLUMNS, Run, stamp
-from smeltery.validation import MissingSettingError
+from smeltery.validation import MissingColumnsError, MissingSettingError
 from tests.support import Stop, data_files, frame, rows
 
 MORNING = Run("morning", datetime(2026, 1, 2, 6))
@@ -67,7 +67,7 @@ def test_a_batch_that_stops_anywhere_is_seen_whole_or_not_at_all(spark, table, m
 
 def test_a_write_that_fails_halfway_leaves_nothing(spark, table):
     land(table, spark.range(5), MORNING)
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).selectExpr("IF(id < 99, id, raise_error('stop')) AS id")
     with pytest.raises((PySparkException, Py4JJavaError)):
         land(table, failing, EVENING)
     assert table.read().count() == 5
@@ -144,6 +144,31 @@ def test_files_of_other_writers_and_generations_read_as_one_table(spark, tmp_pat
     )
 
 
+class TestAttachedHistory:
+    @pytest.fixture
+    def history(self, spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("history")
+        for day in (1, 2):
+            landed = stamp(spark.range(day), Run("earlier", datetime(2026, 1, day)))
+            landed.drop("run_id").write.mode("append").parquet(str(folder))
+        return str(folder)
+
+    def test_is_read_once_with_the_day_folders_and_never_copied(self, spark, table, tmp_path, history):
+        for path in (history, f"{history}/"):
+            table.attach(path)
+        assert table.compact() == [] and not list(tmp_path.rglob("*.parquet"))
+        assert table.read(only=[]).dtypes == table.read().dtypes
+        land(table, spark.range(3), MORNING)
+        assert rows(table.read().groupBy("run_id").count()) == rows([(None, 3), ("morning", 3)])
+        assert table.read_between(MORNING.day, MORNING.day).count() == 5
+
+    def test_must_have_been_stamped(self, spark, table, tmp_path):
+        spark.range(1).write.parquet(str(tmp_path / "plain"))
+        with pytest.raises(MissingColumnsError, match="day"):
+            table.attach(str(tmp_path / "plain"))
+        assert table.attached() == []
+
+
 class TestCompaction:
     @pytest.fixture
     def before(self, spark, table):

@@ -1,20 +1,36 @@
+import shutil
+from pathlib import Path
+
 import pytest
 
 from smeltery.cli import main
-from smeltery.plans.gold import gold_table
+from smeltery.cli.reports import REPORTS
+from smeltery.cli.streams import FOLLOWERS, TALLIES
+from smeltery.plans.bronze import bronze_table
+from smeltery.plans.gold import gold_source, gold_table
+from smeltery.plans.silver import current_rows, silver_table
+from smeltery.queries.export import history_of, history_paths, source_of
+from smeltery.shop import KEYS
+from smeltery.stamps import STAMP_COLUMNS
 from tests.support import rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_a_day_in_the_life_of_the_layers(spark, tmp_path, odd_export, monkeypatch, capsys):
+@pytest.fixture
+def run(tmp_path, monkeypatch, capsys):
+    """Runs a command on layers in `tmp_path`, and gives the lines that it printed."""
     monkeypatch.setenv("SMELTERY_ROOT", str(tmp_path))
-    files = ["--files", f"{odd_export}/src_{{table}}.parquet"]
 
-    def run(*arguments) -> list[str]:
+    def run_command(*arguments) -> list[str]:
         main(arguments)
         return capsys.readouterr().out.splitlines()
 
+    return run_command
+
+
+def test_a_day_in_the_life_of_the_layers(spark, tmp_path, odd_export, run):
+    files = ["--files", f"{odd_export}/src_{{table}}.parquet"]
     previews = run("daily", *files, "--run-id", "first", "--run-time", "2026-02-01T01:00+01:00", "--preview")
     assert previews.count("only showing top 5 rows") == 6 and previews.count("only showing top 20 rows") == 1
     assert run("ingest", *files, "--run-id", "second", "--run-time", "2026-02-01T12:00") == []
@@ -35,12 +51,73 @@ def test_a_day_in_the_life_of_the_layers(spark, tmp_path, odd_export, monkeypatc
     assert rows(spark.read.orc(str(tmp_path / "copy"))) == rows(mart)
 
 
+def test_an_invented_shop_runs_through_and_breaks_no_rule(spark, tmp_path, run):
+    files = ["--files", f"{tmp_path}/in/{{table}}"]
+    run("seed", *files, "--orders", "50")
+    run("daily", *files)
+    run("quarantine")
+    run("backfill")
+    gold = gold_source(spark, f"{tmp_path}/gold")
+    assert (gold("accepted_orders").count(), gold("quarantined_orders").count()) == (50, 0)
+    assert rows(gold("revenue_by_category_by_day").drop("as_of_date")) == rows(gold("revenue_by_category"))
+
+
+@pytest.mark.parametrize("manner", [[], ["--copy"]])
+def test_changes_on_top_of_an_adopted_history_bring_silver_level_with_the_source(
+    spark, tmp_path, odd_export, run, manner
+):
+    run("adopt", history_paths(odd_export), *manner)
+    run("refine")
+    run("ingest-changes", "--files", f"{odd_export}/src_{{table}}.parquet", "--run-id", "r", "--run-time", "2026-02-01")
+    run("refine")
+    source, silver = source_of(spark, odd_export)("orders"), silver_table(spark, f"{tmp_path}/silver", "orders")
+    assert rows(silver.read(0)) == rows(current_rows(history_of(spark, odd_export)("orders"), "order_id"))
+    assert rows(source) < rows(silver.read().drop(*STAMP_COLUMNS))
+    assert 0 < silver.read().where("run_id = 'r'").count() < source.count()
+    summary = dict(line.split("\t") for line in run("diff", "orders", "0"))
+    assert int(summary.pop("added")) == silver.count(1) - silver.count(0)
+    assert summary.keys() == {f"changed {column}" for column in source.columns[1:]}
+
+
+def test_every_report_can_be_published_from_the_layers(spark, tmp_path, odd_export, run):
+    run("adopt", history_paths(odd_export))
+    for day in ("2026-02-01", "2026-02-02"):
+        run("daily", "--files", f"{odd_export}/src_{{table}}.parquet", "--run-id", day, "--run-time", day)
+    run("report", *REPORTS, "--now", "2026-02-02")
+    assert [name for name in REPORTS if not gold_table(spark, f"{tmp_path}/gold", name).count()] == []
+
+
+def test_streams_carry_arriving_files_through_all_layers(spark, tmp_path, odd_export, run):
+    with pytest.raises(SystemExit, match="only once it has day folders"):
+        run("follow", "orders")
+    for name in KEYS:
+        (tmp_path / name).mkdir()
+        shutil.copy(Path(odd_export, f"src_{name}.parquet"), tmp_path / name)
+        run("land", name, str(tmp_path / name))
+    run("land", "orders", str(tmp_path / "orders"))
+    assert bronze_table(spark, f"{tmp_path}/bronze", "orders").read().count() == 600
+
+    run("ingest", "--files", f"{odd_export}/src_{{table}}.parquet")
+    for table in FOLLOWERS:
+        run("follow", table)
+    for table in TALLIES:
+        run("tally", table, str(tmp_path / "orders"))
+    run("marts")
+    gold = gold_source(spark, f"{tmp_path}/gold")
+    assert rows(gold("live_status_summary")) == rows(gold("orders_summary_by_status"))
+    assert rows(gold("leaderboard")) == rows(gold("top_customers"))
+    assert rows(gold("order_versions")) == rows(source_of(spark, odd_export)("orders"))
+    for table in ("orders_with_countries", *TALLIES):
+        assert "only showing top 20 rows" in run("show", table)
+
+
 @pytest.mark.parametrize(
     ("arguments", "missing"),
     [
         (["refine", "--root", " "], "root"),
         (["ingest", "--root", "unused"], "SMELTERY_DB_URL"),
         (["ingest", "--root", "unused", "--files", "unused", "--run-id", "only"], "run_time"),
+        (["ingest", "--root", "unused", "--files", "one.parquet"], "all tables would be the same"),
     ],
 )
 def test_missing_settings_end_with_a_plain_message(monkeypatch, arguments, missing):

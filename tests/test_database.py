@@ -7,8 +7,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from smeltery.cli.settings import database_from
 from smeltery.queries.export import source_of
-from smeltery.settings import database_from
 from smeltery.shop import KEYS, SCHEMAS
 from smeltery.sources.database import Database
 from smeltery.sources.synthetic import ShopSize, seed_database

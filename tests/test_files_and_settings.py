@@ -3,10 +3,10 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from smeltery.cli.settings import object_store_from
 from smeltery.concurrency import run_each
 from smeltery.queries.export import source_of
 from smeltery.session import session_defaults
-from smeltery.settings import object_store_from
 from smeltery.sources.files import file_source
 from smeltery.sources.scratch import materialize, scratch_folder
 from smeltery.validation import MissingSettingError

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.asof import join_as_of_day, join_neighbours
-from smeltery.operators.distinct import distinct_subtotals
+from smeltery.operators.distinct import distinct_subtotals, new_rows
 from smeltery.operators.graphs import connected_components, page_rank
 from smeltery.operators.joins import lookup
 from smeltery.operators.latest import latest_by_key
@@ -116,6 +116,11 @@ def test_distinct_subtotals_add_up_to_the_distinct_count(spark, data_type):
     assert rows(subtotals.groupBy("part").agg(F.sum("distinct_count"), F.sum("size"))) == rows(plain)
 
 
+def test_new_rows_equal_a_subtraction(skewed):
+    table, known = skewed.select("key", (F.col("id") % 3).alias("rest")), skewed.selectExpr("key", "0L AS rest")
+    assert rows(new_rows(table, known)) == rows(table.subtract(known))
+
+
 class TestRanking:
     @pytest.fixture
     def amounts(self, spark):

@@ -1,6 +1,7 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from smeltery.quality.labels import conformed
 from smeltery.quality.orders import amount_mismatches, quarantine_orders, resent_orders
 from smeltery.shop import SCHEMAS
 from smeltery.sources.versioned import VersionedTable
@@ -30,13 +31,30 @@ def test_quarantine_gives_all_reasons_and_counts_each_rule(spark, tmp_path):
 def test_the_nearest_possible_total_is_expected_and_the_lower_on_a_tie(spark):
     prices = frame(spark, "product_id bigint, price decimal(12,2)", [(1, Decimal(10)), (1, Decimal(20)), (2, None)])
     cases = [(1, 2, "40"), (1, 2, "30"), (1, -2, "-30"), (1, 3, "59.99"), (1, 0, "0"), (1, 0, "5"), (2, 1, "5")]
-    orders = [(n, 1, product, quantity, Decimal(total), None, None) for n, (product, quantity, total) in enumerate(cases)]
+    orders = [(n, 1, product, units, Decimal(total), None, None) for n, (product, units, total) in enumerate(cases)]
     found = amount_mismatches(frame(spark, SCHEMAS["orders"], orders), prices)
     assert dict(found.select("order_id", "expected_amount").collect()) == {1: 20, 2: -40, 3: 60, 5: 0}
 
 
+def test_the_largest_amounts_are_still_checked_to_the_cent(spark):
+    most_money, most_units = Decimal("9999999999.99"), 2**31 - 1
+    prices = frame(spark, "product_id bigint, price decimal(12,2)", [(1, most_money), (2, Decimal("4.00"))])
+    cases = [(1, 1, most_money), (1, most_units, most_money), (2, most_units, Decimal(4 * most_units))]
+    cases += [(2, most_units, 4 * most_units + Decimal("0.01"))]
+    orders = frame(spark, SCHEMAS["orders"], [(n, 1, *case, None, None) for n, case in enumerate(cases)])
+    found = amount_mismatches(orders, prices).select("order_id", "expected_amount")
+    assert dict(found.collect()) == {1: most_money * most_units, 3: 4 * most_units}
+
+
 def test_a_chain_of_resent_orders_leads_back_to_its_first(spark):
     seconds = {9: 0, 3: 60, 4: 60, 2: 120, 7: 180.000001, 1: 181}
     orders = [(n, 1, 1, 1, Decimal(9), None, NOW + timedelta(seconds=after)) for n, after in seconds.items()]
     found = resent_orders(frame(spark, SCHEMAS["orders"], orders))
     assert dict(found.select("order_id", "original_order_id").collect()) == {3: 9, 4: 9, 2: 9, 1: 7}
+
+
+def test_labels_take_their_commonest_spelling(spark):
+    standards = {"Home": "Home", "home": "Home", "\tHOME\u00a0": "Home", "H ome": "H ome", "b": "B", "B": "B"}
+    standards |= {" ": None, "": None, None: None}
+    labels = frame(spark, "given string, label string", [(given, given) for given in [*standards, "Home"]])
+    assert rows(conformed(labels, "label")) == rows([*standards.items(), ("Home", "Home")])

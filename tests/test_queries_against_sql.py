@@ -11,10 +11,12 @@ CASES = [
     (bronze.bronze_read_days, bronze.DAY_RANGE_SQL),
     (bronze.bronze_ingest_changes, bronze.CHANGED_ORDERS_SQL),
     (silver.silver_refine, silver.CURRENT_SHOP_SQL),
+    (silver.silver_refine_incremental, silver.SHOP_AFTER_RUN_SQL),
     (silver.silver_orders_latest, silver.CURRENT_ORDERS_SQL),
     (silver.silver_upsert, silver.CURRENT_ORDERS_SQL),
     (silver.silver_as_of, silver.PAST_ORDERS_SQL),
     (silver.silver_expire_versions, silver.VERSION_SIZES_SQL),
+    (silver.silver_version_differences, silver.CUSTOMER_DIFFERENCES_SQL),
     (silver.latest_order_per_customer_product, silver.LAST_ORDER_PER_PAIR_SQL),
     (gold.gold_revenue_by_category, gold.CATEGORY_REVENUE_SQL),
     (gold.gold_orders_summary_by_status, gold.STATUS_SUMMARY_SQL),
@@ -35,13 +37,17 @@ CASES = [
     (quality.orders_quarantine, quality.BROKEN_RULES_SQL),
     (quality.order_amount_check, quality.AMOUNT_MISMATCHES_SQL),
     (quality.duplicate_orders, quality.RESENT_ORDERS_SQL),
+    (quality.label_spellings, quality.SPELLINGS_SQL),
     (history.order_change_feed, history.CHANGE_FEED_SQL),
     (history.customer_history_versions, history.CUSTOMER_VERSIONS_SQL),
     (history.orders_priced_as_of, history.PRICED_ORDERS_SQL),
     (history.order_status_transitions, history.STATUS_TRANSITIONS_SQL),
     (history.late_landed_orders, history.LATE_ORDERS_SQL),
     (history.customer_rank_movement, history.RANK_MOVEMENT_SQL),
+    (history.bronze_deleted_ids, history.DELETED_IDS_SQL),
+    (history.monthly_revenue_restatements, history.RESTATEMENTS_SQL),
     (reports.monthly_category_revenue, reports.MONTHLY_REVENUE_SQL),
+    (reports.conformed_category_revenue, reports.CONFORMED_REVENUE_SQL),
     (reports.daily_revenue_trailing, reports.TRAILING_REVENUE_SQL),
     (reports.revenue_cube, reports.SALES_CUBE_SQL),
     (reports.top_customers_per_country, reports.COUNTRY_LEADERS_SQL),

@@ -5,6 +5,7 @@ import pytest
 
 from smeltery.plans.bronze import bronze_table, import_history, ingest, land
 from smeltery.plans.silver import current_rows, current_rows_as_of, current_values, refine, silver_table
+from smeltery.quality.reconciliation import version_differences
 from smeltery.queries.export import EXPORT_RUN, history_of, source_of
 from smeltery.shop import KEYS
 from smeltery.stamps import Run, landed_before, stamp
@@ -34,7 +35,8 @@ def history(spark):
 
 def test_the_newest_row_wins_whole(history):
     current = current_rows(history, "key")
-    assert dict(current.select("key", "value").collect()) == {1: "new", 2: "only", 3: "gone", 4: "a", 5: None, None: "y"}
+    winners = {1: "new", 2: "only", 3: "gone", 4: "a", 5: None, None: "y"}
+    assert dict(current.select("key", "value").collect()) == winners
     assert rows(current_rows(current, "key")) == rows(current)
 
 
@@ -74,6 +76,16 @@ def test_a_merge_adds_a_new_column_and_keeps_the_old_version(spark, tmp_path):
     assert rows(table.read().select("customer_id", "country", "run_id")) == rows([(1, None, "a"), (2, "Utopia", "b")])
 
 
+def test_versions_differ_by_their_values_and_not_by_their_stamps(spark, tmp_path):
+    table = silver_table(spark, str(tmp_path), "customers")
+    old = frame(spark, "customer_id int, email string", [(1, "same"), (2, "a"), (3, "gone"), (None, "x")])
+    new = frame(spark, "customer_id int, email string, country string", [(1, "same", None), (2, "A", "B"), (4, "", "")])
+    for run, content in ((Run("a", FIRST), old), (Run("b", SECOND), new)):
+        table.publish(stamp(content, run))
+    expected = [(2, "changed", "email,country"), (3, "removed", None), (4, "added", None)]
+    assert rows(version_differences(table, "customer_id", 0)) == rows(expected)
+
+
 def test_incremental_refinement_reads_only_changed_days_and_equals_a_rebuild(spark, tmp_path, odd_export):
     bronze, silver, source = str(tmp_path / "bronze"), str(tmp_path / "silver"), source_of(spark, odd_export)
     import_history(spark, history_of(spark, odd_export), bronze)
