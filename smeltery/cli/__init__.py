@@ -13,7 +13,9 @@ from smeltery.validation import JobError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Failures that need no stack trace end the process with a plain message."""
     parser = argparse.ArgumentParser(prog="smeltery", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may repeat")
     commands = Commands(parser)
     for group in (stages, reports, streams, tables):
         group.register(commands)
@@ -23,6 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("smeltery").setLevel(logging.INFO)
     try:
         store = object_store_from(os.environ)
-        options.run(build_session(f"smeltery {options.command}", store and store.spark_settings()), options)
-    except JobError as error:
+        settings = store.spark_settings() if store else {}
+        settings |= {key: value for key, _, value in (setting.partition("=") for setting in options.conf)}
+        options.run(build_session(f"smeltery {options.command}", settings), options)
+    except (JobError, FileNotFoundError) as error:
         raise SystemExit(f"smeltery: {error}") from error

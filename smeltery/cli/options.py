@@ -29,10 +29,12 @@ class Commands:
 
 
 def layers_of(options: argparse.Namespace) -> Layers:
+    """The layers under `--root`."""
     return Layers.under(options.root)
 
 
 def add_now(parser: argparse.ArgumentParser) -> None:
+    """Add `--now`, with which a job can be repeated as of an earlier time."""
     parser.add_argument(
         "--now",
         type=utc_time,
@@ -43,4 +45,5 @@ def add_now(parser: argparse.ArgumentParser) -> None:
 
 
 def utc_time(text: str) -> datetime:
+    """Parse an ISO time, taking it for UTC unless it has a zone."""
     return as_utc(datetime.fromisoformat(text))

@@ -39,6 +39,7 @@ def register(commands: Commands) -> None:
 
 
 def table_of(spark: SparkSession, options: Namespace) -> VersionedTable:
+    """The stored table that the `table` argument names."""
     layers = layers_of(options)
     if options.table in KEYS:
         return silver_table(spark, layers.silver, options.table)

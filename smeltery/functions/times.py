@@ -25,6 +25,7 @@ def day_array(days: Sequence[date]) -> Column:
 
 
 def day_of(timestamp: str) -> Column:
+    """The timestamp's date."""
     return F.col(timestamp).cast("date")
 
 

@@ -48,6 +48,6 @@ def predict_categories(products: DataFrame) -> DataFrame:
         .select("product_id", "category", labelled.alias("labelled"), "predicted_category")
     )
     right = F.when(F.col("labelled"), F.col("category") == F.col("predicted_category")).cast("double")
-    predicted, measured = materialize_measured(predicted, "categories", judged=F.count(right), accuracy=F.avg(right))
-    log.info("category from name: accuracy %(accuracy)s on %(judged)d labelled products", measured)
+    predicted, measured = materialize_measured(predicted, "categories", labelled=F.count(right), accuracy=F.avg(right))
+    log.info("category from name: accuracy %(accuracy)s on %(labelled)d labelled products", measured)
     return predicted

@@ -10,30 +10,34 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.concurrency import run_each
+from smeltery.concurrency import side_by_side
 from smeltery.functions.times import moment
 from smeltery.learning import logistic
 from smeltery.operators.joins import lookup
 from smeltery.shop import COMPLETED, LOST_STATUSES
-from smeltery.sources.scratch import materialize, materialize_measured
+from smeltery.sources.scratch import materialize
 from smeltery.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
 # A trait's loss rate counts as if it also had this many orders at the shop's overall rate.
 _PRIOR_ORDERS = 20
-_TRAITS = ("customer_id", "product_id", "country", "category")
+# Customers and products with few orders of their own are judged by the group that they belong to.
+_GROUPS = {"customer_id": "country", "product_id": "category"}
+_TRAITS = (*_GROUPS, *_GROUPS.values())
+
+Records = dict[str, DataFrame]
 
 
 @dataclass(frozen=True)
 class LossRiskModel:
     """A regression on an order's size and on the loss rates of its customer, product, country and category.
 
-    `records` holds, per trait, the `<trait>_orders` and `<trait>_lost` of each value during training.
+    `records` holds, per trait, the training `orders` of each value and how many of them were `lost`.
     """
 
     overall_rate: float
-    records: dict[str, DataFrame]
+    records: Records
     regression: LogisticRegressionModel
 
     @classmethod
@@ -43,24 +47,31 @@ class LossRiskModel:
         """Learn from the settled orders before `cutoff`, and store the model in the new folder `path`."""
         spark = orders.sparkSession
         past = settled(orders).where(F.col("order_date") < moment(cutoff))
-        past, seen = materialize_measured(_with_traits(past, customers, products), "examples", lost=F.count_if("lost"))
-        overall_rate = (seen["lost"] + 1) / (seen["rows"] + 2)
 
-        def store_record(trait: str) -> DataFrame:
-            record = past.groupBy(trait).agg(
-                F.count("*").alias(f"{trait}_orders"), F.count_if("lost").alias(f"{trait}_lost")
-            )
+        def store(trait: str, counts: DataFrame) -> DataFrame:
+            record = counts.groupBy(trait).agg(F.sum("orders").alias("orders"), F.sum("lost").alias("lost"))
             record.write.parquet(f"{path}/{trait}")
             return spark.read.schema(record.schema).parquet(f"{path}/{trait}")
 
-        records = dict(zip(_TRAITS, run_each(spark, store_record, _TRAITS)))
-        features = _features(overall_rate, leave_own_out=True)
-        regression = logistic.fit(_with_records(past, records), features, "lost", f"{path}/regression")
+        def records_of(table: DataFrame, key: str) -> dict[str, DataFrame]:
+            group = _GROUPS[key]
+            own = store(key, past.select(key, F.lit(1).alias("orders"), F.col("lost").cast("int")))
+            return {key: own, group: store(group, own.join(table.select(key, group), key, "left"))}
+
+        of_customers, of_products = side_by_side(
+            spark, lambda: records_of(customers, "customer_id"), lambda: records_of(products, "product_id")
+        )
+        records = of_customers | of_products
+        lost, count = records["category"].agg(F.zeroifnull(F.sum("lost")), F.zeroifnull(F.sum("orders"))).first()
+        overall_rate = (lost + 1) / (count + 2)
+        examples = _described(past, customers, products, records)
+        regression = logistic.fit(examples, _features(overall_rate, leave_own_out=True), "lost", f"{path}/regression")
         Location(spark, f"{path}/overall_rate.json").create_record(overall_rate)
         return cls(overall_rate, records, regression)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LossRiskModel:
+        """The model that `train` stored at `path`."""
         return cls(
             Location(spark, f"{path}/overall_rate.json").read_record(),
             {trait: spark.read.parquet(f"{path}/{trait}") for trait in _TRAITS},
@@ -69,7 +80,7 @@ class LossRiskModel:
 
     def score(self, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
         """Add `loss_probability` to any orders. Their status plays no part."""
-        described = _with_records(_with_traits(orders, customers, products), self.records, like=orders)
+        described = _described(orders, customers, products, self.records)
         chance = logistic.probability(self.regression, _features(self.overall_rate, leave_own_out=False))
         return described.select(*orders.columns, chance.alias("loss_probability"))
 
@@ -95,17 +106,26 @@ def evaluate_loss_risk(
     return scored
 
 
-def _with_traits(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    located = lookup(orders, customers.select("customer_id", "country"), ["customer_id"], "left")
-    return lookup(located, products.select("product_id", "category", "price"), ["product_id"], "left", like=orders)
+def _described(orders: DataFrame, customers: DataFrame, products: DataFrame, records: Records) -> DataFrame:
+    """Add the product's `price` and, for each trait, `<trait>_orders` and `<trait>_lost`.
 
+    The records are first joined into one row per customer and one per product, so the orders take only two joins.
+    """
 
-def _with_records(orders: DataFrame, records: dict[str, DataFrame], like: DataFrame | None = None) -> DataFrame:
-    described = orders
-    for trait, record in records.items():
-        cheapest = like if like is not None and trait in like.columns else orders
-        described = lookup(described, record, [trait], "left", like=cheapest)
-    return described
+    def named(trait: str) -> DataFrame:
+        return records[trait].toDF(trait, f"{trait}_orders", f"{trait}_lost")
+
+    def profiles(table: DataFrame, key: str, *columns: str) -> DataFrame:
+        group = _GROUPS[key]
+        grouped = lookup(table.select(key, group, *columns), named(group), [group], "left").drop(group)
+        return materialize(grouped.join(named(key), key, "full"), "profiles")
+
+    buyers, goods = side_by_side(
+        orders.sparkSession,
+        lambda: profiles(customers, "customer_id"),
+        lambda: profiles(products, "product_id", "price"),
+    )
+    return lookup(lookup(orders, buyers, ["customer_id"], "left"), goods, ["product_id"], "left", like=orders)
 
 
 def _features(overall_rate: float, leave_own_out: bool) -> list[Column]:

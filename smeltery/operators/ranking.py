@@ -67,7 +67,8 @@ def with_dense_rank(rows: DataFrame, value: str) -> DataFrame:
 def top_ranks(rows: DataFrame, value: str, last_rank: int, by: Sequence[str] = ()) -> DataFrame:
     """Keep the rows up to a dense `rank` by `value` descending, within each group of `by`.
 
-    Spark drops the lower ranks in each task before the shuffle, so a large group sends on little.
+    Spark drops the lower ranks in each task before the shuffle, so a large group sends on little more
+    than the rows that are kept.
     """
     rank = F.dense_rank().over(Window.partitionBy(*by).orderBy(F.desc_nulls_last(value)))
     return rows.withColumn("rank", rank).where(F.col("rank") <= last_rank)

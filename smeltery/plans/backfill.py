@@ -24,6 +24,7 @@ from smeltery.stamps import landing_days
 
 
 def backfill_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A table for `backfill_category_revenue`, with one folder per day."""
     return VersionedTable(spark, path, partition_by=["as_of_date"])
 
 

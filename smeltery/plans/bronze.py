@@ -21,12 +21,15 @@ PREVIEW_ROWS = 5
 
 @dataclass(frozen=True)
 class ChangeCounts:
+    """How the rows of a source table compare with what was known of it."""
+
     new: int
     changed: int
     unchanged: int
 
 
 def bronze_table(spark: SparkSession, bronze: str, name: str) -> BronzeTable:
+    """The landed copies of a source table under the `bronze` location."""
     return BronzeTable(spark, f"{bronze}/{name}")
 
 

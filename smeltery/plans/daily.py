@@ -32,6 +32,7 @@ class Layers:
 
     @classmethod
     def under(cls, root: str) -> Layers:
+        """The usual layout: four folders side by side."""
         require_settings(root=root)
         return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", f"{root}/metrics")
 

@@ -25,6 +25,7 @@ MARTS: dict[str, Callable[[Source], DataFrame]] = {
 
 
 def gold_table(spark: SparkSession, gold: str, mart: str) -> VersionedTable:
+    """The stored mart of this name under the `gold` location."""
     return VersionedTable(spark, f"{gold}/{mart}")
 
 

@@ -62,6 +62,7 @@ def category_revenue(orders: DataFrame, products: DataFrame, status: str = COMPL
 
 
 def category_revenue_from_totals(product_totals: DataFrame, products: DataFrame) -> DataFrame:
+    """`category_revenue` from the `order_totals` of the counted orders per product."""
     return revenue_figures(totals_by_category(product_totals, products))
 
 
@@ -71,6 +72,7 @@ def status_summary(orders: DataFrame) -> DataFrame:
 
 
 def status_summary_from_totals(status_totals: DataFrame) -> DataFrame:
+    """`status_summary` from the `order_totals` per status."""
     # This window sees one row per status.
     all_orders = F.sum("order_count").over(Window.partitionBy())
     return status_totals.select(
@@ -92,6 +94,7 @@ def customer_spend(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customer_spend_from_totals(customer_totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """`customer_spend` from the `order_totals` per customer. Unknown customers drop out."""
     named = customers.select("customer_id", full_name().alias("full_name"), "country")
     return customer_totals.join(named, "customer_id").select(
         *named.columns, F.col("amount_sum").alias("total_spent"), "order_count"

@@ -19,22 +19,27 @@ STACKING_ORDER = ("orders", "customers", "products")
 
 
 def source_of(spark: SparkSession, data_dir: str) -> Source:
+    """The export's source tables, by name."""
     return file_source(spark, f"{data_dir}/src_{{table}}.parquet")
 
 
 def history_paths(data_dir: str) -> str:
+    """Where the export's landed history lies, with `{table}` for the name."""
     return f"{data_dir}/bronze_{{table}}.parquet"
 
 
 def history_of(spark: SparkSession, data_dir: str) -> Source:
+    """The export's landed history, by table name."""
     return file_source(spark, history_paths(data_dir))
 
 
 def source_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several source tables, opened at the same time."""
     return run_each(spark, source_of(spark, data_dir), names)
 
 
 def landed_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """The landed history of several tables, opened at the same time."""
     return run_each(spark, history_of(spark, data_dir), names)
 
 

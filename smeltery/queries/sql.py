@@ -12,6 +12,7 @@ def source_column_list(table: str) -> str:
 
 
 def stamped_sql(table: str, run: Run) -> str:
+    """A source table as a run lands it."""
     return f"""(
         SELECT *, DATE '{run.day}' AS ingestion_date, TIMESTAMP '{run.run_time}' AS ingestion_timestamp,
                '{run.run_id}' AS run_id,
@@ -29,10 +30,12 @@ def current_sql(table: str, where: str = "true", landed: str | None = None, per:
 
 
 def current_after_run_sql(table: str) -> str:
+    """The current rows once the export's source has been added to its history."""
     return current_sql(table, landed=f"(SELECT * FROM bronze_{table} UNION ALL {stamped_sql(table, EXPORT_RUN)})")
 
 
 def differences_sql(table: str, newer: str, older: str, only_newer: str, only_older: str) -> str:
+    """The ids that differ between two tables, with the kind of difference and the changed columns."""
     key, columns = KEYS[table], SCHEMAS[table].names
     names = ", ".join(f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in columns)
     return f"""(
@@ -45,15 +48,18 @@ def differences_sql(table: str, newer: str, older: str, only_newer: str, only_ol
 
 
 def daily_states_sql(table: str) -> str:
+    """Each id's greatest row of each landing day."""
     return current_sql(table, f"{KEYS[table]} IS NOT NULL", per=f"{KEYS[table]}, ingestion_date")
 
 
 def per_table_sql(result_of: Callable[[str], str]) -> str:
+    """One result for each of the shop's tables, stacked under `table_name`."""
     selects = [f"SELECT '{table}' AS table_name, * FROM ({result_of(table)})" for table in KEYS]
     return f"({' UNION ALL BY NAME '.join(selects)})"
 
 
 def whole_shop_sql(rows_of: Callable[[str], str], stamps: Sequence[str] = STAMP_COLUMNS) -> str:
+    """The rows of the three tables stacked by column name, with the stamps last."""
     values = dict.fromkeys(name for table in STACKING_ORDER for name in SCHEMAS[table].names)
     return f"(SELECT table_name, {', '.join([*values, *stamps])} FROM {per_table_sql(rows_of)})"
 
@@ -93,6 +99,7 @@ def customer_ranking_sql(orders: str, customers: str, within: str = "") -> str:
 
 
 def all_marts_sql(current: Callable[[str], str]) -> str:
+    """The three marts over the given current rows, stacked under `mart`."""
     return f"""(
         WITH silver_orders AS {current("orders")}
         SELECT 'revenue_by_category' AS mart, *
@@ -104,6 +111,7 @@ def all_marts_sql(current: Callable[[str], str]) -> str:
 
 
 def spellings_sql(table: str, column: str) -> str:
+    """A source column's spellings, each with its count and its standard form."""
     label = rf"lower(regexp_replace({column}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))"
     return f"""(
         SELECT {column} AS spelling, count(*) AS row_count,

@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default 100, and would compile them all anew each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
@@ -32,6 +34,7 @@ class ObjectStore:
         require_settings(endpoint=self.endpoint, access_key=self.access_key, secret_key=self.secret_key)
 
     def spark_settings(self) -> dict[str, str]:
+        """The session settings that grant this access."""
         return {
             "spark.hadoop.fs.s3a.endpoint": self.endpoint,
             "spark.hadoop.fs.s3a.access.key": self.access_key,

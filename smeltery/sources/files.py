@@ -90,6 +90,7 @@ def from_records(spark: SparkSession, records: Sequence[Mapping], columns: str)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, with the given columns."""
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 

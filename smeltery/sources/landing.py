@@ -54,6 +54,7 @@ class DayFolder:
 
     @classmethod
     def at(cls, path: str) -> DayFolder:
+        """The folder with a relative path such as `year=2026/month=2/day=1`."""
         return cls(*map(int, re.findall(r"=(-?\d+)", path)), path)
 
     @classmethod
@@ -66,6 +67,8 @@ class DayFolder:
 
 @dataclass(frozen=True)
 class CompactedDay:
+    """The number of data files in a day folder before and after compaction."""
+
     year: int
     month: int
     day: int
@@ -108,6 +111,7 @@ class BronzeTable:
             (self._root / f"_attached/{uuid.uuid4().hex}.json").create_record(path)
 
     def attached(self) -> list[str]:
+        """The paths that `attach` has added."""
         folder = self._root / "_attached"
         return sorted((folder / record).read_record() for record in folder.find("*.json"))
 
@@ -118,6 +122,7 @@ class BronzeTable:
         return record.read_record()["rows"] if record.exists() else None
 
     def days(self) -> list[DayFolder]:
+        """The day folders, oldest first."""
         return sorted(DayFolder.at(path) for path in self._root.find(_DAY_FOLDERS))
 
     def fingerprints(self) -> dict[str, str]:
@@ -209,16 +214,21 @@ class BronzeTable:
             self._finish(record, change)
 
     def _finish(self, record: str, change: _Change) -> None:
-        self._move(change.adds, self._root / f"_staged/{change.staged_in}", self._root)
+        staged = self._root / f"_staged/{change.staged_in}"
+        # A day's first batch takes one rename however many files it has. Later ones go in file by file.
+        self._move(staged.find(_DAY_FOLDERS), staged, self._root)
+        self._move(staged.find(f"{_DAY_FOLDERS}/{_DATA_FILES}"), staged, self._root)
         self._move(change.replaces, self._root, self._root / f"_replaced/{change.staged_in}")
         (self._root / f"_pending/{record}").move_to(self._root / f"_applied/{record}")
 
-    def _move(self, files: Sequence[str], source: Location, target: Location) -> None:
-        def move(file: str) -> None:
-            if not (target / file).exists():
-                (source / file).move_to(target / file)
+    def _move(self, paths: Sequence[str], source: Location, target: Location) -> None:
+        """Move those of the paths that the target doesn't have yet."""
+
+        def move(path: str) -> None:
+            if not (target / path).exists():
+                (source / path).move_to(target / path)
 
-        run_each(self._spark, move, files, _CALLS_AT_ONCE)
+        run_each(self._spark, move, paths, _CALLS_AT_ONCE)
 
 
 def _in_days(first: date, last: date) -> Column:

@@ -41,6 +41,7 @@ class Location:
         return summary.getFileCount(), summary.getLength()
 
     def read_record(self) -> Any:
+        """The content of a JSON file."""
         stream = self._system.open(self._path)
         try:
             return json.loads(stream.readAllBytes())
@@ -85,5 +86,6 @@ class OwnFolder(Location):
         self._system.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

@@ -26,12 +26,15 @@ _COUNTRIES = ("Argentina", "Canada", "Egypt", "France", "India", "Japan", "Kenya
 
 @dataclass(frozen=True)
 class ShopSize:
+    """The number of rows to invent for each table."""
+
     customers: int = 100
     products: int = 50
     orders: int = 500
 
 
 def synthetic_customers(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
+    """Customers with ids from 1, pronounceable names and an address of their own."""
     dice = _Dice(seed)
     first_name, last_name = dice.word("first name", 2), dice.word("last name", 3)
     return spark.range(1, count + 1).select(
@@ -44,6 +47,7 @@ def synthetic_customers(spark: SparkSession, count: int, seed: int = 0) -> DataF
 
 
 def synthetic_products(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
+    """Products with ids from 1 and two-word names, spread evenly over the shop's categories and prices."""
     dice = _Dice(seed)
     cents = dice.between("price", *(100 * bound for bound in PRICE_RANGE))
     return spark.range(1, count + 1).select(

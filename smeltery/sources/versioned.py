@@ -49,6 +49,8 @@ class ConcurrentCommitError(JobError):
 
 @dataclass(frozen=True)
 class Part:
+    """One written folder, with the number and the schema of its rows."""
+
     folder: str
     rows: int
     schema: dict
@@ -78,6 +80,7 @@ class Version:
 
     @property
     def folders(self) -> set[str]:
+        """All folders that this version needs."""
         return {part.folder for parts in (self.parts, *self.state.values()) for part in parts}
 
 
@@ -111,6 +114,7 @@ class VersionedTable:
         self._written: dict[str, OwnFolder] = {}
 
     def latest(self) -> Version | None:
+        """The latest version, or None for a table that has none yet."""
         numbers = self._numbers("_versions")
         return self.version(numbers[-1]) if numbers else None
 

@@ -37,10 +37,12 @@ class Run:
 
     @classmethod
     def now(cls) -> Run:
+        """A new run with a random id."""
         return cls(str(uuid.uuid4()), datetime.now(timezone.utc))
 
     @property
     def day(self) -> date:
+        """The UTC date of the run, which names its folder."""
         return as_utc(self.run_time).date()
 
 
@@ -75,6 +77,7 @@ def stamps_last(rows: DataFrame) -> DataFrame:
 
 
 def landed_before(day: date) -> Column:
+    """Whether a row was landed on an earlier day than this one."""
     return F.col("ingestion_date") < F.lit(day)
 
 

@@ -30,7 +30,10 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Make jobs take the paths that they take for large tables, with every shuffle spread out."""
-    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with settings(spark, as_if_large):
         yield
 

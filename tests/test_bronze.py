@@ -65,6 +65,18 @@ def test_a_batch_that_stops_anywhere_is_seen_whole_or_not_at_all(spark, table, m
     assert rows(table.read().groupBy("run_id").count()) == rows([("morning", 5), (run.run_id, 10)])
 
 
+@pytest.mark.parametrize("move", range(3))
+def test_a_days_first_batch_is_whole_even_to_plain_readers(spark, table, tmp_path, monkeypatch, move):
+    batch, run = spark.range(0, 10, 1, 5), Run("next day", MORNING.run_time + timedelta(days=1))
+    land(table, spark.range(5), MORNING)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at_move(patch, move)
+        land(table, batch, run)
+    assert spark.read.parquet(str(tmp_path)).count() == table.read().count() == (15 if move == 2 else 5)
+    land(table, batch, run)
+    assert table.read().count() == 15
+
+
 def test_a_write_that_fails_halfway_leaves_nothing(spark, table):
     land(table, spark.range(5), MORNING)
     failing = spark.range(100).selectExpr("IF(id < 99, id, raise_error('stop')) AS id")

@@ -112,6 +112,7 @@ def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, tmp_path, odd_
     backfill_category_revenue(table, orders, products, [date(2025, 12, 1), between_landings])
 
     known = landed_before(between_landings)
-    mart = category_revenue(current_rows(orders.where(known), "order_id"), current_rows(products.where(known), "product_id"))
+    orders_then = current_rows(orders.where(known), "order_id")
+    mart = category_revenue(orders_then, current_rows(products.where(known), "product_id"))
     assert rows(table.read()) == landing_days + rows((between_landings, *row) for row in mart.collect())
     assert list(tmp_path.glob("data/*/as_of_date=2025-12-24"))

@@ -216,5 +216,6 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     products = frame(spark, "product_id bigint, price decimal(12,2)", [(1, Decimal(10)), (3, Decimal(1000))])
     scored = anomaly_scores(orders, spark.range(10).toDF("customer_id"), products)
     highest = scored.orderBy(F.desc("anomaly_score")).take(4)
-    assert {row.order_id: row.main_reason for row in highest} == {-1: "price", -2: "quantity", -3: "spend", -4: "unknown_customer"}
+    reasons = {-1: "price", -2: "quantity", -3: "spend", -4: "unknown_customer"}
+    assert {row.order_id: row.main_reason for row in highest} == reasons
     assert all(math.isfinite(row.anomaly_score) for row in highest)

@@ -113,7 +113,8 @@ def test_daily_revenue_counts_every_order_once_however_late(stream, table, sourc
     orders, products = source("orders"), source("products")
     stream([orders.orderBy(F.desc("order_date"))], keep_daily_category_revenue, products, table)
     all_days = table.read().groupBy("category").agg(F.sum("total_revenue"), F.sum("order_count"))
-    assert rows(all_days) == rows(category_revenue(orders.dropna(subset=["order_date"]), products).drop("avg_order_value"))
+    dated = category_revenue(orders.dropna(subset=["order_date"]), products)
+    assert rows(all_days) == rows(dated.drop("avg_order_value"))
     one_day = category_revenue(orders.where("CAST(order_date AS DATE) = '2025-12-01'"), products)
     assert rows(table.read().where("order_day = '2025-12-01'").drop("order_day")) == rows(one_day) != rows([])
 
