@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from smeltery.session import build_session
 from tests.odd_shop import write_export
-from tests.support import settings
+from tests.support import AS_IF_LARGE, FAR_TIME_ZONE, settings
 
 
 @pytest.fixture(scope="session")
@@ -30,17 +30,13 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Make jobs take the paths that they take for large tables, with every shuffle spread out."""
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_time_zone(spark) -> Iterator[None]:
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+    with settings(spark, FAR_TIME_ZONE):
         yield
 
 

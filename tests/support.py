@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import compress
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from smeltery.shop import KEYS
 
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+FAR_TIME_ZONE = {"spark.sql.session.timeZone": "America/Los_Angeles"}
+
 
 class Stop(Exception):
     """A failure that a test causes on purpose."""
@@ -71,13 +75,14 @@ def assert_matches_sql(result: DataFrame, sql: str, export: str) -> None:
     assert result.columns == [column[0] for column in expected.description]
     is_double = [data_type == "double" for _, data_type in result.dtypes]
 
+    def exact_values(row: tuple) -> list:
+        """Of a double, only whether it is null."""
+        return [value is None if double else value for value, double in zip(row, is_double)]
+
     def split(table: Iterable[tuple]) -> tuple[list, list]:
-        parts = [
-            ([v for v, double in zip(row, is_double) if not double], [v for v, double in zip(row, is_double) if double])
-            for row in table
-        ]
-        parts.sort(key=lambda part: [(value is not None, value) for value in part[0]])
-        return [exact for exact, _ in parts], [value for _, doubles in parts for value in doubles]
+        ordered = sorted(table, key=lambda row: [(value is not None, value) for value in exact_values(row)])
+        numbers = [value for row in ordered for value in compress(row, is_double) if value is not None]
+        return [exact_values(row) for row in ordered], numbers
 
     (exact, doubles), (expected_exact, expected_doubles) = split(result.collect()), split(expected.fetchall())
     assert exact == expected_exact

@@ -21,7 +21,8 @@ def test_distinct_buyers(spark, export):
     sql = """
         FROM result r FULL JOIN (
             SELECT category, month, count(*) AS orders, count(DISTINCT customer_id) AS buyers
-            FROM (SELECT *, date_trunc('month', order_date) AS month FROM src_orders) JOIN src_products USING (product_id)
+            FROM (SELECT *, date_trunc('month', order_date) AS month FROM src_orders)
+            JOIN src_products USING (product_id)
             WHERE status = 'completed' AND customer_id IS NOT NULL AND month IS NOT NULL
             GROUP BY category, ROLLUP (month)
         ) e ON r.category IS NOT DISTINCT FROM e.category AND order_month IS NOT DISTINCT FROM month

@@ -1,9 +1,11 @@
 """Every query that SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from smeltery.queries import bronze, daily, gold, history, quality, reports, silver
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, FAR_TIME_ZONE, assert_matches_sql, settings
 
 CASES = [
     (bronze.bronze_ingest, bronze.STAMPED_SOURCE_SQL),
@@ -60,17 +62,25 @@ CASES = [
     (reports.customer_identity_clusters, reports.IDENTITY_CLUSTERS_SQL),
 ]
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 
+@pytest.fixture(scope="module", params=["small_export", "odd_export", "empty_export"])
+def comparisons(request, spark) -> dict[tuple, Future]:
+    """Compares the selected cases on one export side by side, since each alone leaves most cores idle.
 
-def test_ordinary_tables(spark, small_export, query, sql):
-    assert_matches_sql(query(spark, small_export), sql, small_export)
+    The odd tables take the paths for large data, in a time zone far from UTC.
+    """
+    export = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [test["case"] for test in selected if test["comparisons"] == request.param]
 
+    def compare(query, sql) -> None:
+        assert_matches_sql(query(spark, export), sql, export)
 
-@pytest.mark.usefixtures("no_broadcast", "far_time_zone")
-def test_odd_tables_on_the_paths_for_large_data(spark, odd_export, query, sql):
-    assert_matches_sql(query(spark, odd_export), sql, odd_export)
+    conditions = AS_IF_LARGE | FAR_TIME_ZONE if request.param == "odd_export" else {}
+    with settings(spark, conditions), ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(compare, *case) for case in cases}
 
 
-def test_empty_tables(spark, empty_export, query, sql):
-    assert_matches_sql(query(spark, empty_export), sql, empty_export)
+@pytest.mark.parametrize("case", CASES, ids=[query.__name__ for query, _ in CASES])
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
