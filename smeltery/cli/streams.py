@@ -41,6 +41,8 @@ def register(commands: Commands) -> None:
             parser.add_argument("inbox", help="the folder in which Parquet files arrive")
         parser.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'; else stop when done")
         parser.add_argument("--files-per-batch", type=int)
+        if command is not _land:
+            parser.add_argument("--keep", type=int, help="give up all but about this many versions; else keep all")
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
@@ -55,19 +57,20 @@ def _follow(spark: SparkSession, options: Namespace) -> None:
     layers = layers_of(options)
     streams = [read_landings(bronze_table(spark, layers.bronze, name), options.files_per_batch) for name in followed]
     others = map(silver_source(spark, layers.silver), looked_up)
-    job(*streams, *others, table_of(spark, options), _progress(options)).awaitTermination()
+    job(*streams, *others, table_of(spark, options), _progress(options, options.keep)).awaitTermination()
 
 
 def _tally(spark: SparkSession, options: Namespace) -> None:
     """Keep running figures from arriving files that hold each new order once."""
     job, looked_up = TALLIES[options.table]
     others = map(silver_source(spark, layers_of(options).silver), looked_up)
-    job(_arrivals(spark, options, "orders"), *others, table_of(spark, options), _progress(options)).awaitTermination()
+    orders = _arrivals(spark, options, "orders")
+    job(orders, *others, table_of(spark, options), _progress(options, options.keep)).awaitTermination()
 
 
 def _arrivals(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
     return read_arrivals(spark, options.inbox, SCHEMAS[name], options.files_per_batch)
 
 
-def _progress(options: Namespace) -> Progress:
-    return Progress(f"{options.root}/progress/{options.command}/{options.table}", options.every)
+def _progress(options: Namespace, keep_versions: int | None = None) -> Progress:
+    return Progress(f"{options.root}/progress/{options.command}/{options.table}", options.every, keep_versions)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -58,11 +59,12 @@ class HotKeys:
         return F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in self.keys])
 
     def _pieces(self) -> Column:
-        if not self.pieces:
-            return F.lit(1)
-        hot = list(self.pieces)
-        pieces = F.map_from_arrays(F.lit(hot).cast("array<bigint>"), F.lit(list(self.pieces.values())))
-        return F.when(self._hash().isin(hot), pieces[self._hash()]).otherwise(1)
+        """The pieces of the row's key, raised to a power of two. That takes few set lookups however many are hot."""
+        keys_by_pieces = defaultdict(list)
+        for key, pieces in self.pieces.items():
+            keys_by_pieces[1 << (pieces - 1).bit_length()].append(key)
+        classes = [F.when(self._hash().isin(keys), pieces) for pieces, keys in keys_by_pieces.items()]
+        return F.coalesce(*classes, F.lit(1))
 
 
 def gathered(rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:

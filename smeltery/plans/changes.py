@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.money import MONEY_TOTAL, money_sum
 from smeltery.operators.latest import greatest_first, latest_by_key
-from smeltery.operators.sizing import fits_broadcast
+from smeltery.operators.sizing import estimated_bytes, fits_broadcast
 from smeltery.operators.skew import gathered
 from smeltery.operators.unions import union_all
 from smeltery.plans.silver import deciding_columns
@@ -20,15 +20,17 @@ from smeltery.stamps import STAMP_COLUMNS, source_columns
 
 BALANCE_COLUMNS = ("row_count", "order_count", "amount_count", "amount_sum")
 
+_MUCH_SMALLER = 4
+
 
 def changes_by_delivery(earlier: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """The changes that a delivery makes to the current rows among the `earlier` ones.
 
-    Late and repeated rows beat nothing and so change nothing. When the delivery is small enough to
-    broadcast its ids, only the earlier rows of those ids are shuffled.
+    Late and repeated rows beat nothing and so change nothing. When the delivery is much smaller than what came
+    before, and its ids can be broadcast, only the earlier rows of those ids are shuffled.
     """
     delivered = delivery.select(F.col(key).alias("_delivered"))
-    if fits_broadcast(delivered):
+    if fits_broadcast(delivered) and _MUCH_SMALLER * estimated_bytes(delivery) < estimated_bytes(earlier):
         earlier = earlier.join(F.broadcast(delivered), F.col(key).eqNullSafe(F.col("_delivered")), "left_semi")
     rows = union_all([delivery.withColumn("_new", F.lit(True)), earlier.withColumn("_new", F.lit(False))])
     landed = rows.drop("_new")

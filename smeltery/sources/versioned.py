@@ -180,8 +180,8 @@ class VersionedTable:
     def expire(self, keep: int) -> Expiry:
         """Give up all but the newest `keep` versions.
 
-        Of the folders that only they needed, those written through this object are removed. The library
-        deletes nothing that another run wrote; such folders are reported as unneeded.
+        Of the folders that no kept version needs, including those of stopped writes, the ones written through this
+        object are removed. The library deletes nothing that another run wrote, and reports that as unneeded.
         """
         if keep < 1:
             raise ValueError("at least the latest version must be kept")
@@ -191,7 +191,7 @@ class VersionedTable:
             self._record("_versions", version.number).move_to(self._record("_expired", version.number))
         needed = {folder for version in kept for folder in version.folders}
         expiry = Expiry([version.number for version in expired], removed=[], unneeded=[])
-        for folder in sorted({folder for version in expired for folder in version.folders} - needed):
+        for folder in sorted(set((self._root / "data").find("part-*")) - needed):
             if own := self._written.pop(folder, None):
                 own.remove()
                 expiry.removed.append(own.uri)

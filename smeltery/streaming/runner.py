@@ -14,13 +14,15 @@ from smeltery.validation import require_settings
 
 @dataclass(frozen=True)
 class Progress:
-    """Where a stream saves how far it has come, and how often it looks for more.
+    """Where a stream saves how far it has come, how often it looks for more, and how much of its past it keeps.
 
-    Without an `interval` (such as "1 minute") the stream works off what has arrived and then ends.
+    Without an `interval` (such as "1 minute") the stream works off what has arrived and then ends. With
+    `keep_versions`, it gives up all but that many versions of its table each time it has made that many more.
     """
 
     folder: str
     interval: str | None = None
+    keep_versions: int | None = None
 
     def __post_init__(self) -> None:
         require_settings(folder=self.folder)
@@ -70,5 +72,7 @@ def commit_each_batch(
             rows.write.format("noop").mode("append").save()
         else:
             commit(rows, notes)
+        if progress.keep_versions and batch_number % progress.keep_versions == 0:
+            table.expire(progress.keep_versions)
 
     return for_each_batch(stream, progress, commit_once)

@@ -42,6 +42,10 @@ def rows(table: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, table.collect() if isinstance(table, DataFrame) else table))
 
 
+def plan_of(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: Path) -> dict[Path, bytes]:
     """The Parquet files in a Bronze table's day folders, with their content."""
     return {file: file.read_bytes() for file in folder.glob("year=*/month=*/day=*/*.parquet")}

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from smeltery.plans.backfill import backfill_category_revenue, backfill_table
+from smeltery.plans.changes import changes_by_delivery
 from smeltery.plans.gold import MARTS
 from smeltery.plans.incremental import refresh_category_revenue, refresh_status_summary
 from smeltery.plans.marts import category_revenue, customer_ranking, status_summary
@@ -12,7 +13,7 @@ from smeltery.quality.reconciliation import UnbalancedMartError, reconcile_marts
 from smeltery.queries.export import landed_tables
 from smeltery.sources.versioned import VersionedTable
 from smeltery.stamps import Run, landed_before, stamp
-from tests.support import Stop, frame, rows, stop
+from tests.support import Stop, frame, plan_of, rows, stop
 
 ORDER_COLUMNS = "order_id bigint, customer_id bigint, product_id bigint, total_amount decimal(12,2), status string"
 PRODUCT_COLUMNS = "product_id bigint, category string"
@@ -104,6 +105,15 @@ class TestIncrementalRefresh:
             refresh_status_summary(mart, shop["orders"])
 
 
+def test_a_small_delivery_meets_only_the_earlier_rows_of_its_ids(spark):
+    earlier = spark.range(10_000).selectExpr("nullif(id, 0) AS id", "'old' AS value")
+    delivery = frame(spark, "id bigint, value string", [(None, "new"), (1, "new"), (-1, "new")])
+    runs = [Run(f"run {day}", datetime(2026, 1, day)) for day in (1, 2)]
+    changes = changes_by_delivery(stamp(earlier, runs[0]), stamp(delivery, runs[1]), "id")
+    assert "LeftSemi" in plan_of(changes)
+    assert dict(changes.select("id", "replaced.value").collect()) == {None: "old", 1: "old", -1: None}
+
+
 def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, tmp_path, odd_export):
     orders, products = landed_tables(spark, odd_export, "orders", "products")
     table, between_landings = backfill_table(spark, str(tmp_path)), date(2025, 12, 24)

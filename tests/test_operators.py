@@ -19,7 +19,7 @@ from smeltery.operators.sequences import chain_followers, with_previous, with_ro
 from smeltery.operators.skew import HotKeys, gathered
 from smeltery.operators.spans import merge_spans
 from smeltery.validation import MissingColumnsError
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows, settings
 
 SKEWED_ROWS = 60_000
 
@@ -36,10 +36,6 @@ def largest_task_share(table) -> float:
     return max(sizes) / sum(sizes)
 
 
-def plan_of(table) -> str:
-    return table._jdf.queryExecution().executedPlan().toString()
-
-
 class TestLatestByKey:
     VALUES = [(1, None, "old"), (1, 1, "mid"), (1, 2, "a"), (1, 2, "b"), (1, 2, None), (2, None, "only")]
     VALUES += [(None, 1, "x"), (None, 2, "y"), (None, 2, "y")]
@@ -76,6 +72,13 @@ class TestLookup:
         assert largest_task_share(skewed.join(dimension, "key", "left")) > 0.5
         assert largest_task_share(lookup(skewed, dimension, ["key"], "left")) < 0.25
 
+    @pytest.mark.usefixtures("no_broadcast")
+    def test_hundreds_of_hot_keys_on_a_wide_cluster_lose_no_row(self, spark, skewed, dimension):
+        with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+            assert len(HotKeys.of(skewed, ["key"]).pieces) > 100
+            salted = lookup(skewed, dimension, ["key"])
+        assert rows(salted) == rows(skewed.join(dimension, "key"))
+
     def test_small_dimension_needs_no_shuffle(self, skewed, dimension):
         assert "hashpartitioning" not in plan_of(lookup(skewed, dimension, ["key"]))
 

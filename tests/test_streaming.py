@@ -27,7 +27,7 @@ from tests.support import frame, rows
 def stream(spark, tmp_path):
     """Runs `job(*streams, *others, progress)` over three deliveries of each table, cut in row order."""
 
-    def run(tables, job, *others):
+    def run(tables, job, *others, keep_versions=None):
         progress = tmp_path / "progress"
         inboxes = [tmp_path / f"inbox{index}" for index in range(len(tables))]
         for delivery in range(3):
@@ -41,7 +41,7 @@ def stream(spark, tmp_path):
                 for name in ("1", ".1.crc"):
                     (progress / "commits" / name).unlink()
             streams = [read_arrivals(spark, str(inbox), table.schema) for inbox, table in zip(inboxes, tables)]
-            job(*streams, *others, Progress(str(progress))).awaitTermination()
+            job(*streams, *others, Progress(str(progress), keep_versions=keep_versions)).awaitTermination()
 
     return run
 
@@ -98,6 +98,13 @@ def test_status_summary_ends_like_the_batch_mart(stream, table, landed):
     assert rows(table.read()) == rows(status_summary(current_rows(landed("orders"), "order_id")))
 
 
+def test_giving_up_old_versions_frees_their_folders_but_not_the_state(tmp_path, stream, table, landed):
+    stream([landed("orders")], keep_status_summary, table, keep_versions=1)
+    (version,) = table.history()
+    assert {folder.name for folder in tmp_path.glob("table/data/*")} == version.folders
+    assert rows(table.read()) == rows(status_summary(current_rows(landed("orders"), "order_id")))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_leaderboard_ends_like_the_top_of_the_batch_mart(stream, table, source, landed):
     def top_five(orders, mart, progress):

@@ -76,11 +76,13 @@ def test_a_restored_version_outlives_the_expiry_of_its_original(spark, table, tm
 
 
 def test_expiry_reports_but_keeps_what_another_run_wrote(spark, table, newcomer):
-    table.publish(spark.range(1))
+    first = table.publish(spark.range(1))
     table.publish(spark.range(2))
     expiry = newcomer.expire(keep=1)
     assert expiry.removed == []
     assert [Path(folder).exists() for folder in expiry.unneeded] == [True]
+    stopped = table.write(spark.range(3))
+    assert {Path(folder).name for folder in newcomer.expire(keep=1).unneeded} == {first.parts[0].folder, stopped.folder}
     with pytest.raises(ValueError, match="latest version"):
         newcomer.expire(keep=0)
 
