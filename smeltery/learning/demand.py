@@ -20,9 +20,9 @@ def demand_forecast(
     """
     start, end = first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=days - 1)
     offset = F.datediff("order_day", F.lit(first_day))
-    demand = materialize(_daily_demand(orders, products, start, end), "demand").withColumns(
-        {"week": F.floor(offset / 7), "weekday": F.pmod(offset, 7)}
-    )
+    # From here on there is one row per category and day of the period, which is not worth shuffling.
+    demand = materialize(_daily_demand(orders, products, start, end), "demand").coalesce(1)
+    demand = demand.withColumns({"week": F.floor(offset / 7), "weekday": F.pmod(offset, 7)})
     history = demand.where("week < 0")
     # One row per day of the week. Adding one order to each keeps a shop without history from dividing by zero.
     weekdays = (

@@ -94,8 +94,8 @@ def gold_version_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = history_of(spark, data_dir)("orders")
     mart = gold_table(spark, scratch_folder(spark, "gold"), "orders_summary_by_status")
     earlier = [landed.where(landed_before(day)) for day in (date(2025, 11, 1), date(2026, 1, 5))]
-    for rows in (*earlier, landed):
-        mart.publish(status_summary(current_values(rows, "order_id", ["total_amount", "status"])))
+    current = [current_values(rows, "order_id", ["total_amount", "status"]) for rows in (*earlier, landed)]
+    mart.publish_each(map(status_summary, current))
     return mart.read_versions(version.number for version in mart.history())
 
 

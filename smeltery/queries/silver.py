@@ -99,7 +99,7 @@ def silver_expire_versions(spark: SparkSession, data_dir: str, keep: int = 2) ->
     landed = history_of(spark, data_dir)("customers")
     table = silver_table(spark, scratch_folder(spark, "silver"), "customers")
     earlier = [landed.where(landed_before(day)) for day in (date(2025, 9, 1), date(2026, 1, 1), date(2026, 1, 15))]
-    versions = [table.publish(current_rows(rows, "customer_id")) for rows in (*earlier, landed)]
+    versions = table.publish_each(current_rows(rows, "customer_id") for rows in (*earlier, landed))
     table.expire(keep)
 
     def condition(version: Version) -> dict:

@@ -11,13 +11,14 @@ Whoever writes next finishes an announced change, and readers see it whole or no
     _applied/     finished changes, by name; this is how a retry knows that its batch has landed
     _replaced/    the small files that compaction took out; landed files are never deleted
 
-A table has one writer at a time.
+A table has one writer at a time, which may be shared between threads.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import threading
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
@@ -92,6 +93,7 @@ class BronzeTable:
         self._spark = spark
         self._root = Location(spark, path)
         self.path = self._root.uri
+        self._finishing = threading.Lock()
 
     def append(self, rows: DataFrame, name: str | None = None, day: date | None = None) -> int:
         """Add stamped rows and return their number. Earlier files are not touched.
@@ -185,9 +187,10 @@ class BronzeTable:
     def _visible(self, days: Sequence[DayFolder]) -> list[str]:
         """The paths to read. A pending change counts from the moment its last new file has arrived."""
         hidden = set()
-        for change in self._changes("_pending").values():
-            arrived = all((self._root / file).exists() for file in change.adds)
-            hidden.update(change.replaces if arrived else change.adds)
+        with self._finishing:
+            for change in self._changes("_pending").values():
+                arrived = all((self._root / file).exists() for file in change.adds)
+                hidden.update(change.replaces if arrived else change.adds)
         if not hidden:
             return [day.path for day in days]
         return [file for day in days for file in self._files(day) if file not in hidden]
@@ -200,8 +203,9 @@ class BronzeTable:
             count = write_measured(rows, staged.uri, DAY_COLUMNS)["rows"]
         adds = staged.find(f"{_DAY_FOLDERS}/{_DATA_FILES}")
         change = _Change(staged.name, adds, list(replaces), count, rows.schema.jsonValue())
-        (self._root / f"_pending/{_record_name(name)}").create_record(asdict(change))
-        self._finish(_record_name(name), change)
+        with self._finishing:
+            (self._root / f"_pending/{_record_name(name)}").create_record(asdict(change))
+            self._finish(_record_name(name), change)
         staged.remove()
         return count
 
@@ -210,8 +214,9 @@ class BronzeTable:
         return {record: _Change(**(folder / record).read_record()) for record in folder.find("*.json")}
 
     def _finish_pending(self) -> None:
-        for record, change in self._changes("_pending").items():
-            self._finish(record, change)
+        with self._finishing:
+            for record, change in self._changes("_pending").items():
+                self._finish(record, change)
 
     def _finish(self, record: str, change: _Change) -> None:
         staged = self._root / f"_staged/{change.staged_in}"

@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.concurrency import side_by_side
 from smeltery.functions.times import moment
 from smeltery.operators.sequences import with_row_number
 from smeltery.shop import CATEGORIES, KEYS, MONEY, PRICE_RANGE, QUANTITY_RANGE, STATUSES
@@ -65,8 +66,11 @@ def synthetic_orders(
 
     Ids may have gaps, so both tables are numbered, and each order joins the numbers it has drawn.
     """
-    buyers, buyer_count = _numbered(customers.select("customer_id"), "customer_id", "buyer")
-    goods, goods_count = _numbered(products.select("product_id", "price"), "product_id", "good")
+    (buyers, buyer_count), (goods, goods_count) = side_by_side(
+        customers.sparkSession,
+        lambda: _numbered(customers.select("customer_id"), "customer_id", "buyer"),
+        lambda: _numbered(products.select("product_id", "price"), "product_id", "good"),
+    )
     if count and not (buyer_count and goods_count):
         raise ValueError("orders need at least one customer and one product")
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.concurrency import run_each
 from smeltery.operators.sizing import clustered_if_large
 from smeltery.operators.unions import union_all
 from smeltery.sources.files import write_measured
@@ -157,6 +158,13 @@ class VersionedTable:
         base = self.latest()
         return self.commit(base, "publish", [self.write(rows)], notes=notes)
 
+    def publish_each(self, contents: Iterable[DataFrame]) -> list[Version]:
+        """Publish several versions in order, as when a table's past is rebuilt. They are written side by side."""
+        versions = [self.latest()]
+        for part in run_each(self._spark, self.write, contents):
+            versions.append(self.commit(versions[-1], "publish", [part]))
+        return versions[1:]
+
     def merge(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Fold rows into the table and rewrite it, so that reading it costs nothing extra."""
         base = self.latest()

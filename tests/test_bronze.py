@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from smeltery.concurrency import run_each
 from smeltery.plans.bronze import ChangeCounts, batch_of, bronze_table, ingest, land, land_changes
 from smeltery.queries.export import source_of
 from smeltery.shop import KEYS
@@ -77,6 +78,12 @@ def test_a_days_first_batch_is_whole_even_to_plain_readers(spark, table, tmp_pat
     assert table.read().count() == 15
 
 
+def test_threads_may_share_a_writer(spark, table):
+    runs = [Run(str(number), MORNING.run_time) for number in range(4)]
+    run_each(spark, lambda run: land(table, spark.range(0, 10, 1, 2), run), runs)
+    assert rows(table.read().groupBy("run_id").count()) == rows((run.run_id, 10) for run in runs)
+
+
 def test_a_write_that_fails_halfway_leaves_nothing(spark, table):
     land(table, spark.range(5), MORNING)
     failing = spark.range(100).selectExpr("IF(id < 99, id, raise_error('stop')) AS id")
