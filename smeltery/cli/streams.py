@@ -5,9 +5,10 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.cli.options import Commands, layers_of
-from smeltery.cli.tables import SESSIONS, table_of
+from smeltery.cli.tables import table_of
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.silver import silver_source
+from smeltery.plans.views import SESSIONS
 from smeltery.shop import KEYS, SCHEMAS
 from smeltery.streaming.layers import keep_silver, land_arrivals, read_landings
 from smeltery.streaming.marts import keep_daily_category_revenue, keep_leaderboard, keep_status_summary

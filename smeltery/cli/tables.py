@@ -6,14 +6,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.cli.options import Command, Commands, layers_of
-from smeltery.plans.gold import PREVIEW_ROWS, gold_table
-from smeltery.plans.silver import silver_table
+from smeltery.plans.gold import PREVIEW_ROWS
+from smeltery.plans.views import create_views, stored_table
 from smeltery.quality.reconciliation import version_differences
 from smeltery.shop import KEYS
 from smeltery.sources.versioned import VersionedTable
-from smeltery.streaming.sessions import session_table
-
-SESSIONS = "order_sessions"
 
 
 def register(commands: Commands) -> None:
@@ -24,7 +21,10 @@ def register(commands: Commands) -> None:
 
     show = add("show", _show)
     show.add_argument("--version", type=int)
-    show.add_argument("--rows", type=int, default=PREVIEW_ROWS)
+    sql = commands.add("sql", _sql)
+    sql.add_argument("query")
+    for printing in (show, sql):
+        printing.add_argument("--rows", type=int, default=PREVIEW_ROWS)
     export = add("export", _export)
     export.add_argument("to")
     export.add_argument("--version", type=int)
@@ -40,14 +40,13 @@ def register(commands: Commands) -> None:
 
 def table_of(spark: SparkSession, options: Namespace) -> VersionedTable:
     """The stored table that the `table` argument names."""
-    layers = layers_of(options)
-    if options.table in KEYS:
-        return silver_table(spark, layers.silver, options.table)
-    if options.table == "metrics":
-        return VersionedTable(spark, layers.metrics)
-    if options.table == SESSIONS:
-        return session_table(spark, f"{layers.gold}/{SESSIONS}")
-    return gold_table(spark, layers.gold, options.table)
+    return stored_table(spark, layers_of(options), options.table)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Print the first rows of a Spark SQL query over the Silver and Gold tables."""
+    create_views(spark, layers_of(options))
+    spark.sql(options.query).show(options.rows, truncate=False)
 
 
 def _show(spark: SparkSession, options: Namespace) -> None:

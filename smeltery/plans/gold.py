@@ -52,7 +52,7 @@ def build_marts(
     for name in KEYS:
         table = silver_table(spark, silver, name)
         numbers[name] = table.version().number
-        inputs[name], sizes[name] = table.read(numbers[name]), table.count(numbers[name])
+        inputs[name], sizes[name] = table.snapshot(numbers[name])
         log.info("gold reads version %d of silver %s: %d rows", numbers[name], name, sizes[name])
     notes = {"run_id": run_id, "rows_in": sizes["orders"], "silver_versions": numbers}
 

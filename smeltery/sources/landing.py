@@ -2,7 +2,7 @@
 
 Spark's own append can double a batch when a failed job is run again. So new files are first written
 to a private folder, then announced in one small record, and only then moved into their day folders.
-Whoever writes next finishes an announced change, and readers see it whole or not at all:
+If the writer stops, readers see the change whole or not at all, and whoever writes next finishes it:
 
     year=2026/month=2/day=1/*.parquet    the table
     _attached/    where earlier history lies that is read in place instead of being copied in
@@ -108,8 +108,8 @@ class BronzeTable:
     def attach(self, path: str) -> None:
         """Make stamped Parquet that lies elsewhere part of the table. It is only ever read, never copied."""
         path = Location(self._spark, path).absolute_uri()
-        if path not in self.attached():
-            self._scan_attached(path)
+        if path not in (self._root.absolute_uri(), *self.attached()):
+            require_columns(read_generations(self._spark, [path]), DAY_COLUMNS, path)
             (self._root / f"_attached/{uuid.uuid4().hex}.json").create_record(path)
 
     def attached(self) -> list[str]:
@@ -138,7 +138,7 @@ class BronzeTable:
         """Read the table, or `only` some of its day folders and attached paths, in all schema generations."""
         paths = self._visible([day for day in self.days() if only is None or day.path in only])
         tables = [self._scan(paths)] if paths else []
-        tables += [self._scan_attached(path) for path in self.attached() if only is None or path in only]
+        tables += [read_generations(self._spark, [path]) for path in self.attached() if only is None or path in only]
         return stamps_last(union_all(tables)) if tables else self._no_rows()
 
     def read_between(self, first: date, last: date) -> DataFrame:
@@ -169,11 +169,6 @@ class BronzeTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return stamps_last(read_generations(self._spark, [f"{self.path}/{path}" for path in paths], self.path))
 
-    def _scan_attached(self, path: str) -> DataFrame:
-        rows = read_generations(self._spark, [path])
-        require_columns(rows, DAY_COLUMNS, path)
-        return rows
-
     def _no_rows(self) -> DataFrame:
         """An empty table with the newest day's columns or, if only empty batches have landed, with theirs."""
         if newest := self._visible(self.days())[-1:]:

@@ -27,6 +27,7 @@ from smeltery.concurrency import run_each
 from smeltery.operators.sizing import clustered_if_large
 from smeltery.operators.unions import union_all
 from smeltery.sources.files import write_measured
+from smeltery.sources.scratch import materialize_measured
 from smeltery.sources.storage import Location, OwnFolder
 from smeltery.validation import JobError
 
@@ -148,10 +149,13 @@ class VersionedTable:
             self.read(number).select(F.lit(number).cast("bigint").alias("version"), "*") for number in numbers
         )
 
-    def count(self, number: int | None = None) -> int:
-        """The number of rows that `read` gives. For a version of one part, its record has the answer."""
+    def snapshot(self, number: int) -> tuple[DataFrame, int]:
+        """A version's rows for reading several times, and their number. Parts are folded once, now."""
         version = self.version(number)
-        return version.rows if len(version.parts) == 1 else self.read(version.number).count()
+        if len(version.parts) == 1:
+            return self.scan(version.parts), version.rows
+        folded, measured = materialize_measured(self.read(number), "snapshot")
+        return folded, measured["rows"]
 
     def publish(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Replace the table's content. The schema may change."""

@@ -173,7 +173,7 @@ class TestAttachedHistory:
         return str(folder)
 
     def test_is_read_once_with_the_day_folders_and_never_copied(self, spark, table, tmp_path, history):
-        for path in (history, f"{history}/"):
+        for path in (history, f"{history}/", str(tmp_path)):
             table.attach(path)
         assert table.compact() == [] and not list(tmp_path.rglob("*.parquet"))
         assert table.read(only=[]).dtypes == table.read().dtypes

@@ -60,6 +60,7 @@ def test_an_invented_shop_runs_through_and_breaks_no_rule(spark, tmp_path, run):
     gold = gold_source(spark, f"{tmp_path}/gold")
     assert (gold("accepted_orders").count(), gold("quarantined_orders").count()) == (50, 0)
     assert rows(gold("revenue_by_category_by_day").drop("as_of_date")) == rows(gold("revenue_by_category"))
+    assert "|50 |" in run("sql", "SELECT count(*) AS n FROM orders JOIN top_customers USING (customer_id)")
 
 
 @pytest.mark.parametrize("manner", [[], ["--copy"]])
@@ -75,7 +76,7 @@ def test_changes_on_top_of_an_adopted_history_bring_silver_level_with_the_source
     assert rows(source) < rows(silver.read().drop(*STAMP_COLUMNS))
     assert 0 < silver.read().where("run_id = 'r'").count() < source.count()
     summary = dict(line.split("\t") for line in run("diff", "orders", "0"))
-    assert int(summary.pop("added")) == silver.count(1) - silver.count(0)
+    assert int(summary.pop("added")) == silver.read(1).count() - silver.read(0).count()
     assert summary.keys() == {f"changed {column}" for column in source.columns[1:]}
 
 
@@ -84,7 +85,7 @@ def test_every_report_can_be_published_from_the_layers(spark, tmp_path, odd_expo
     for day in ("2026-02-01", "2026-02-02"):
         run("daily", "--files", f"{odd_export}/src_{{table}}.parquet", "--run-id", day, "--run-time", day)
     run("report", *REPORTS, "--now", "2026-02-02")
-    assert [name for name in REPORTS if not gold_table(spark, f"{tmp_path}/gold", name).count()] == []
+    assert [name for name in REPORTS if gold_source(spark, f"{tmp_path}/gold")(name).isEmpty()] == []
 
 
 def test_streams_carry_arriving_files_through_all_layers(spark, tmp_path, odd_export, run):

@@ -148,5 +148,5 @@ def test_a_late_order_joins_two_sessions(spark, tmp_path, stream):
     orders = [(n, who, 1, 1, amount and Decimal(amount), None, when) for n, (who, when, amount) in enumerate(placed)]
     sessions = session_table(spark, str(tmp_path / "sessions"))
     stream([frame(spark, SCHEMAS["orders"], orders)], keep_sessions, sessions)
-    assert sessions.count(1) == 3
+    assert sessions.read(1).count() == 3
     assert rows(sessions.read()) == rows([(1, start, start + 2 * half_hour, 3, 7), (1, alone, alone, 1, None)])

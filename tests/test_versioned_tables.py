@@ -101,4 +101,6 @@ def test_many_appends_fold_to_the_same_rows_in_few_parts(spark, tmp_path):
         version = table.append(frame(spark, "key int, n bigint", [(-1, 1), (step, 1), (step, 1)]))
         assert len(version.parts) <= 5
     assert rows(table.read()) == rows([(-1, 12), *[(step, 2) for step in range(12)]])
-    assert table.count() == 13 and table.count(3) == 5
+    for number, size in ((0, 2), (3, 5), (11, 13)):
+        snapshot, counted = table.snapshot(number)
+        assert rows(snapshot) == rows(table.read(number)) and counted == size
