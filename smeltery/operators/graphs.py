@@ -25,9 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining or not steps:
         leaders = materialize(_leaders(links, seed=len(steps)), "leaders")
         steps.append(leaders)
+        renamed = links
         for end in ("a", "b"):
-            links = lookup(links, leaders.toDF(end, f"{end}_leader"), [end])
-        links, remaining = _distinct_links(links.select("a_leader", "b_leader").toDF("a", "b"))
+            renamed = lookup(renamed, leaders.toDF(end, f"{end}_leader"), [end], like=links)
+        links, remaining = _distinct_links(renamed.select("a_leader", "b_leader").toDF("a", "b"))
 
     labels = steps.pop()
     for leaders in reversed(steps):

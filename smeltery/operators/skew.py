@@ -2,46 +2,53 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from smeltery.operators.sizing import shuffle_partitions
 
 SALT = "_salt"
 
-# A key is hot if it has more than a quarter of the rows that one task should get.
+# Keys are hot above a quarter of the rows that one task should get, which is four times an average bucket.
 _PIECES_PER_TASK = 4
-_PROBE_FRACTION = 0.01
+_BUCKETS_PER_TASK = 16
+# Beyond this width the counting itself would grow costly. What skew then remains is left to adaptive execution.
+_MOST_TASKS = 8192
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table, by hash, and into how many pieces each is cut."""
+    """The hash buckets that hold a table's hot keys, and into how many `pieces` each is to be cut.
 
-    keys: Sequence[StructField]
+    The few ordinary keys that share a `bucket` with a hot one are treated like it, which does no harm.
+    """
+
+    bucket: Column
     pieces: dict[int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate the hot keys from the key columns alone. A wrong estimate costs balance, never rows.
+        """Count the rows per bucket. This reads only the key columns, and no hot key can escape it.
 
-        Fewer than n keys can each have more than 1/n of the rows, which bounds what is collected.
+        The number of buckets bounds what each task sends on and what is collected.
         """
-        all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        probe = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
-        counts = probe.groupBy(F.xxhash64(*keys).alias("key")).count()
-        pieces = F.ceil(F.col("count") * all_pieces / counts.agg(F.sum("count")).scalar())
-        hot = counts.select("key", pieces.alias("pieces")).where("pieces > 1")
-        return cls([rows.schema[key] for key in keys], dict(hot.collect()))
+        tasks = min(shuffle_partitions(rows.sparkSession), _MOST_TASKS)
+        # The other side of a join may have narrower or wider keys, which must still hash alike.
+        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS_PER_TASK * tasks))
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        piece_size = sum(sizes.values()) / (_PIECES_PER_TASK * tasks)
+        hot = {number: math.ceil(size / piece_size) for number, size in sizes.items() if size > piece_size}
+        return cls(bucket, hot)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the hot keys, and all others. Without hot keys, Spark reads nothing for the first."""
-        is_hot = self._hash().isin(list(self.pieces)) if self.pieces else F.lit(False)
+        is_hot = self.bucket.isin(list(self.pieces)) if self.pieces else F.lit(False)
         return rows.where(is_hot), rows.where(~is_hot)
 
     def spread(self, rows: DataFrame) -> DataFrame:
@@ -55,15 +62,12 @@ class HotKeys:
         """Repeat the other side's rows of a hot key once for each salt."""
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
 
-    def _hash(self) -> Column:
-        return F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in self.keys])
-
     def _pieces(self) -> Column:
         """The pieces of the row's key, raised to a power of two. That takes few set lookups however many are hot."""
-        keys_by_pieces = defaultdict(list)
-        for key, pieces in self.pieces.items():
-            keys_by_pieces[1 << (pieces - 1).bit_length()].append(key)
-        classes = [F.when(self._hash().isin(keys), pieces) for pieces, keys in keys_by_pieces.items()]
+        buckets_by_pieces = defaultdict(list)
+        for number, pieces in sorted(self.pieces.items()):
+            buckets_by_pieces[1 << (pieces - 1).bit_length()].append(number)
+        classes = [F.when(self.bucket.isin(numbers), pieces) for pieces, numbers in buckets_by_pieces.items()]
         return F.coalesce(*classes, F.lit(1))
 
 

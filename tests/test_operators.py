@@ -74,11 +74,16 @@ class TestLookup:
 
     @pytest.mark.usefixtures("no_broadcast")
     def test_hundreds_of_hot_keys_on_a_wide_cluster_lose_no_row(self, spark, skewed, dimension):
-        with settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
             assert len(HotKeys.of(skewed, ["key"]).pieces) > 100
             salted = lookup(skewed, dimension, ["key"])
         assert rows(salted) == rows(skewed.join(dimension, "key"))
 
+    @pytest.mark.usefixtures("no_broadcast")
+    def test_a_wider_key_on_the_other_side_still_finds_its_salt(self, spark, skewed):
+        narrow, wide = skewed.withColumn("key", F.col("key").cast("int")), frame(spark, "key bigint", [(0,), (2**40,)])
+        assert rows(lookup(narrow, wide, ["key"])) == rows(narrow.join(wide, "key")) != rows([])
+
     def test_small_dimension_needs_no_shuffle(self, skewed, dimension):
         assert "hashpartitioning" not in plan_of(lookup(skewed, dimension, ["key"]))
 
@@ -99,7 +104,9 @@ class TestGathering:
     def test_only_hot_keys_are_thinned_and_no_task_is_crowded(self, skewed):
         table = skewed.withColumn("weekday", F.col("id") % 7)
         together = gathered(table, "key", self.last_of_each_weekday)
-        assert together.count() == table.where("key > 0").count() + 2 * 7
+        _, ordinary = HotKeys.of(table, ["key"]).split(table)
+        assert rows(ordinary) < rows(together) and ordinary.count() > 0.95 * table.where("key > 0").count()
+        assert together.where("key = 0 OR key IS NULL").count() == 2 * 7
         assert largest_task_share(together) < 0.25
         assert rows(self.last_of_each_weekday(together)) == rows(self.last_of_each_weekday(table))
 
