@@ -6,7 +6,7 @@ import os
 from collections.abc import Sequence
 
 from smeltery.cli import reports, stages, streams, tables
-from smeltery.cli.options import Commands
+from smeltery.cli.options import Commands, add_pairs
 from smeltery.cli.settings import object_store_from
 from smeltery.session import build_session
 from smeltery.validation import JobError
@@ -15,7 +15,7 @@ from smeltery.validation import JobError
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Failures that need no stack trace end the process with a plain message."""
     parser = argparse.ArgumentParser(prog="smeltery", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may repeat")
+    add_pairs(parser, "--conf", "a Spark setting")
     commands = Commands(parser)
     for group in (stages, reports, streams, tables):
         group.register(commands)
@@ -25,8 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("smeltery").setLevel(logging.INFO)
     try:
         store = object_store_from(os.environ)
-        settings = store.spark_settings() if store else {}
-        settings |= {key: value for key, _, value in (setting.partition("=") for setting in options.conf)}
+        settings = (store.spark_settings() if store else {}) | dict(options.conf)
         options.run(build_session(f"smeltery {options.command}", settings), options)
     except (JobError, FileNotFoundError) as error:
         raise SystemExit(f"smeltery: {error}") from error

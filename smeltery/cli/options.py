@@ -44,6 +44,16 @@ def add_now(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    """Add a repeatable `KEY=VALUE` option, which gives a list of pairs."""
+
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    parser.add_argument(flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning)
+
+
 def utc_time(text: str) -> datetime:
     """Parse an ISO time, taking it for UTC unless it has a zone."""
     return as_utc(datetime.fromisoformat(text))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from smeltery.cli.options import Commands, add_now, layers_of, utc_time
+from smeltery.cli.options import Commands, add_now, add_pairs, layers_of, utc_time
 from smeltery.cli.settings import database_from
 from smeltery.plans.backfill import backfill_category_revenue, backfill_table
 from smeltery.plans.bronze import attach_history, bronze_source, bronze_table, import_history, ingest, ingest_changes
@@ -134,6 +134,7 @@ def _seed(spark: SparkSession, options: Namespace) -> None:
 def _add_source_and_run(parser: ArgumentParser) -> None:
     parser.add_argument("--files", metavar="PATHS", help="read files instead of the database, as in 'in/{table}.csv'")
     parser.add_argument("--format", default="parquet", help="format of these files")
+    add_pairs(parser, "--option", "an option for Spark's reader of these files, such as multiLine=true")
     parser.add_argument("--readers", type=int, default=DEFAULT_CONNECTIONS, help="connections per database table")
     parser.add_argument("--run-id", help="give it with --run-time to make the run safe to repeat")
     parser.add_argument("--run-time", type=utc_time, help="UTC unless it has a zone")
@@ -141,7 +142,7 @@ def _add_source_and_run(parser: ArgumentParser) -> None:
 
 def _source(spark: SparkSession, options: Namespace) -> Source:
     if options.files is not None:
-        return file_source(spark, options.files, options.format, header="true")
+        return file_source(spark, options.files, options.format, **{"header": "true", **dict(options.option)})
     return database_from(os.environ).source(spark, options.readers)
 
 

@@ -10,6 +10,7 @@ from smeltery.plans.gold import PREVIEW_ROWS
 from smeltery.plans.views import create_views, stored_table
 from smeltery.quality.reconciliation import version_differences
 from smeltery.shop import KEYS
+from smeltery.sources.files import write_copy
 from smeltery.sources.versioned import VersionedTable
 
 
@@ -56,7 +57,7 @@ def _show(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Copy a table to a new folder, in any format that the session can write."""
-    table_of(spark, options).read(options.version).write.save(options.to, options.format, header=True)
+    write_copy(table_of(spark, options).read(options.version), options.to, options.format)
 
 
 def _history(spark: SparkSession, options: Namespace) -> None:

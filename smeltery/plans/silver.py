@@ -92,9 +92,9 @@ def refine(
 
     def refine_table(name: str) -> TableCount:
         table = silver_table(spark, silver, name)
-        version = published_by(table, run_id) or _publish(
-            bronze_table(spark, bronze, name), table, incremental, run_id
-        )
+        version = published_by(table, run_id)
+        if version is None:
+            version = _publish(bronze_table(spark, bronze, name), table, KEYS[name], incremental, run_id)
         return report("silver", name, version.notes["rows_in"], version.rows)
 
     counts = run_each(spark, refine_table, KEYS, workers)
@@ -104,12 +104,14 @@ def refine(
     return counts
 
 
-def _publish(bronze: BronzeTable, silver: VersionedTable, incremental: bool, run_id: str | None) -> Version:
+def _publish(bronze: BronzeTable, silver: VersionedTable, key: str, incremental: bool, run_id: str | None) -> Version:
     # The fingerprints are taken before reading: what lands in between is read again next time, not missed.
     fingerprints = bronze.fingerprints()
     base = silver.latest() if incremental else None
     covered = base.notes.get("bronze", {}) if base else {}
     landed = bronze.read({path for path, now in fingerprints.items() if covered.get(path) != now})
+    # A merge fills absent columns with null, so it would turn a batch without its ids into a single row.
+    require_columns(landed, [key] if base else [key, "ingestion_timestamp"], bronze.path)
     # Parquet answers this count from its footers, and unlike a counter it is exact when tasks run twice.
     notes = {"run_id": run_id, "rows_in": landed.count(), "bronze": fingerprints}
     return silver.merge(landed, notes) if base else silver.publish(silver.fold(landed), notes)

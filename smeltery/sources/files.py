@@ -21,19 +21,28 @@ from smeltery.validation import MissingSettingError, require_settings
 # Spark puts one UUID into the names of all files of a write, and these files share a schema.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=[^/]*$)")
 
+_TEXT_FORMATS = ("csv", "json")
+# Left to their defaults, the text formats cut times to milliseconds, and CSV trims every value.
+_LOSSLESS_TEXT = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def file_source(spark: SparkSession, paths: str, file_format: str = "parquet", **options: str) -> Source:
     """The shop's tables at `paths`, where `{table}` stands for the name, in any format the session can read.
 
-    CSV and JSON carry no types, so they are read with the shop's schemas, and a value that doesn't fit
-    fails the read instead of turning into null.
+    CSV and JSON carry no types, so they are read with the shop's schemas, and a value or a header that doesn't
+    fit fails the read instead of turning into null or landing in the wrong column.
     """
     require_settings(paths=paths, file_format=file_format)
 
     def read(table: str) -> DataFrame:
         reader = spark.read.format(file_format)
-        if file_format in ("csv", "json"):
-            reader = reader.schema(SCHEMAS[table]).option("mode", "FAILFAST")
+        if file_format in _TEXT_FORMATS:
+            reader = reader.schema(SCHEMAS[table]).options(mode="FAILFAST", enforceSchema=False)
         return reader.options(**options).load(path_of(paths, table))
 
     return read
@@ -46,6 +55,11 @@ def path_of(paths: str, table: str) -> str:
     return paths.replace("{table}", table)
 
 
+def write_copy(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write rows unchanged to a new folder, in any format that the session can write. CSV gets a header."""
+    rows.write.save(path, file_format, **(_LOSSLESS_TEXT if file_format in _TEXT_FORMATS else {}))
+
+
 def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
     """Write Parquet to a new folder. Returns the number of `rows` and any other aggregates, taken on the way."""
     written = Observation()

@@ -1,3 +1,5 @@
+from datetime import datetime
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
@@ -7,10 +9,11 @@ from smeltery.cli.settings import object_store_from
 from smeltery.concurrency import run_each
 from smeltery.queries.export import source_of
 from smeltery.session import session_defaults
-from smeltery.sources.files import file_source
+from smeltery.shop import SCHEMAS
+from smeltery.sources.files import file_source, write_copy
 from smeltery.sources.scratch import materialize, scratch_folder
 from smeltery.validation import MissingSettingError
-from tests.support import Stop, rows
+from tests.support import Stop, frame, rows
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
@@ -22,6 +25,19 @@ def test_orders_come_back_from_every_format(spark, tmp_path, small_export, file_
     assert rows(file_source(spark, f"{tmp_path}/{{table}}", file_format)("orders")) == rows(orders)
 
 
+@pytest.mark.parametrize(("file_format", "options"), [("json", {}), ("csv", {"header": "true", "multiLine": "true"})])
+def test_a_text_copy_keeps_microseconds_padding_and_line_breaks(spark, tmp_path, file_format, options):
+    order = (1, None, 1, 1, Decimal("0.10"), ' a,"b"\nc ', datetime(2026, 1, 1, microsecond=1))
+    write_copy(frame(spark, SCHEMAS["orders"], [order]), str(tmp_path / "orders"), file_format)
+    assert rows(file_source(spark, f"{tmp_path}/{{table}}", file_format, **options)("orders")) == rows([order])
+
+
+def test_columns_in_another_order_fail_the_read(spark, tmp_path):
+    (tmp_path / "products.csv").write_text("product_id,category,name,price\n1,Home,Soft Pillow,5.00\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        file_source(spark, f"{tmp_path}/{{table}}.csv", "csv", header="true")("products").collect()
+
+
 def test_a_value_that_does_not_fit_fails_the_read(spark, tmp_path):
     # The price is spoilt on purpose for the test.
     (tmp_path / "products.csv").write_text("1,Soft Pillow,Home,cheap\n")

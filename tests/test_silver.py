@@ -103,6 +103,16 @@ def test_incremental_refinement_reads_only_changed_days_and_equals_a_rebuild(spa
         assert rows(silver_table(spark, silver, name).read()) == rows(rebuilt)
 
 
+def test_a_new_batch_without_its_ids_is_not_merged(spark, tmp_path, odd_export):
+    bronze, silver, source = str(tmp_path / "bronze"), str(tmp_path / "silver"), source_of(spark, odd_export)
+    ingest(spark, source, bronze, Run("sound", FIRST))
+    refine(spark, bronze, silver)
+    land(bronze_table(spark, bronze, "orders"), source("orders").drop("order_id"), Run("faulty", SECOND))
+    with pytest.raises(MissingColumnsError, match="order_id"):
+        refine(spark, bronze, silver, incremental=True)
+    assert silver_table(spark, silver, "orders").version().number == 0
+
+
 def test_blank_locations_fail(spark):
     with pytest.raises(MissingSettingError, match="bronze, silver"):
         refine(spark, None, "")
