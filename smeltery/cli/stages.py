@@ -47,7 +47,9 @@ def register(commands: Commands) -> None:
     backfill.add_argument("days", nargs="*", type=date.fromisoformat, help="all landing days if none is given")
 
     seed = commands.add("seed", _seed, on_layers=False)
-    seed.add_argument("--files", metavar="PATHS", help="write new Parquet folders instead, as in 'in/{table}'")
+    target = seed.add_mutually_exclusive_group(required=True)
+    target.add_argument("--files", metavar="PATHS", help="write new Parquet folders, as in 'in/{table}'")
+    target.add_argument("--replace-database", action="store_true", help="delete and replace all rows of the database")
     seed.add_argument("--seed", type=int, default=0)
     for name in KEYS:
         seed.add_argument(f"--{name}", type=int, default=getattr(ShopSize, name), metavar="ROWS")
@@ -123,9 +125,9 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 
 def _seed(spark: SparkSession, options: Namespace) -> None:
-    """Replace everything in the source database with invented rows."""
+    """Invent a shop, as files or in place of everything in the source database."""
     size = ShopSize(options.customers, options.products, options.orders)
-    if options.files is None:
+    if options.replace_database:
         seed_database(spark, database_from(os.environ), size, options.now, options.seed)
     else:
         write_shop(spark, options.files, size, options.now, options.seed)

@@ -184,12 +184,15 @@ class BronzeTable:
         hidden = set()
         with self._finishing:
             for change in self._changes("_pending").values():
-                arrived = all((self._root / file).exists() for file in change.adds)
-                hidden.update(change.replaces if arrived else change.adds)
+                hidden.update(change.replaces if self._has_arrived(change) else change.adds)
         if not hidden:
             return [day.path for day in days]
         return [file for day in days for file in self._files(day) if file not in hidden]
 
+    def _has_arrived(self, change: _Change) -> bool:
+        days = {DayFolder.at(file.rpartition("/")[0]) for file in change.adds}
+        return set(change.adds) <= {file for day in days for file in self._files(day)}
+
     def _change(self, name: str, rows: DataFrame, day: DayFolder | None, replaces: Sequence[str] = ()) -> int:
         staged = (self._root / "_staged").new_folder("change")
         if day:
@@ -218,6 +221,8 @@ class BronzeTable:
         # A day's first batch takes one rename however many files it has. Later ones go in file by file.
         self._move(staged.find(_DAY_FOLDERS), staged, self._root)
         self._move(staged.find(f"{_DAY_FOLDERS}/{_DATA_FILES}"), staged, self._root)
+        if not self._has_arrived(change):
+            raise FileNotFoundError(f"the files of the pending change {record} are missing from {staged.uri}")
         self._move(change.replaces, self._root, self._root / f"_replaced/{change.staged_in}")
         (self._root / f"_pending/{record}").move_to(self._root / f"_applied/{record}")
 

@@ -10,7 +10,7 @@ from smeltery.operators.unions import union_all
 from smeltery.sources.versioned import Notes, VersionedTable
 from smeltery.streaming.runner import Progress, commit_each_batch
 
-_MATCH_ON = ["run_id", "customer_id"]
+_MATCH_ON = ["customer_id", "run_id"]
 _ORDER_COLUMNS = ["run_id", "order_id", "customer_id", "status", "total_amount"]
 _CUSTOMER_COLUMNS = ["run_id", "customer_id", "country"]
 _RUN_SHARDS = 256

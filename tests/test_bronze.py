@@ -215,6 +215,18 @@ class TestCompaction:
         assert rows(table.read()) == before
         assert len(data_files(tmp_path)) == 1
 
+    def test_old_files_stay_while_the_new_ones_are_missing(self, table, tmp_path, monkeypatch, before):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            stop_at_move(patch, 1)
+            table.compact()
+        mislaid = (tmp_path / "_staged").rename(tmp_path / "_mislaid")
+        with pytest.raises(FileNotFoundError, match="pending change"):
+            table.compact()
+        assert rows(table.read()) == before
+        mislaid.rename(tmp_path / "_staged")
+        table.compact()
+        assert rows(table.read()) == before and len(data_files(tmp_path)) == 1
+
 
 def test_only_new_and_changed_rows_land(spark, table):
     known = frame(spark, "id int, value string", [(1, "same"), (2, None), (3, "a"), (4, "b"), (5, "deleted")])

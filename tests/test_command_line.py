@@ -63,6 +63,12 @@ def test_an_invented_shop_runs_through_and_breaks_no_rule(spark, tmp_path, run):
     assert "|50 |" in run("sql", "SELECT count(*) AS n FROM orders JOIN top_customers USING (customer_id)")
 
 
+def test_seeding_does_not_touch_the_database_unless_told_to(capsys):
+    with pytest.raises(SystemExit):
+        main(["seed"])
+    assert "--replace-database is required" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("manner", [[], ["--copy"]])
 def test_changes_on_top_of_an_adopted_history_bring_silver_level_with_the_source(
     spark, tmp_path, odd_export, run, manner
