@@ -95,6 +95,15 @@ def test_partitioning_needs_all_its_columns(spark, tmp_path):
     assert table.read(0).dtypes == both.dtypes and rows(table.read(0)) == rows(both)
 
 
+def test_a_large_table_does_not_get_a_file_per_task_and_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("smeltery.operators.sizing._LARGE_BYTES", 1000)
+    table = VersionedTable(spark, str(tmp_path), partition_by=["day"])
+    content = spark.range(0, 1000, 1, 8).withColumn("day", F.col("id") % 5)
+    assert table.publish(content).rows == 1000
+    assert len(list(tmp_path.glob("data/*/day=*/*.parquet"))) == 5
+    assert rows(table.read()) == rows(content)
+
+
 def test_many_appends_fold_to_the_same_rows_in_few_parts(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), fold=lambda part: part.groupBy("key").agg(F.sum("n").alias("n")))
     for step in range(12):
