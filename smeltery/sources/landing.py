@@ -139,7 +139,7 @@ class BronzeTable:
         paths = self._visible([day for day in self.days() if only is None or day.path in only])
         tables = [self._scan(paths)] if paths else []
         tables += [read_generations(self._spark, [path]) for path in self.attached() if only is None or path in only]
-        return stamps_last(union_all(tables)) if tables else self._no_rows()
+        return stamps_last(union_all(tables) if tables else self._no_rows())
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """Read a range of landing days, both included. Other days' folders are not even listed."""

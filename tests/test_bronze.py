@@ -140,6 +140,13 @@ def test_no_rows_still_have_columns(spark, table):
     assert long_ago.isEmpty() and long_ago.dtypes == table.read().dtypes
 
 
+def test_empty_batches_of_several_generations_keep_the_column_order(spark, table):
+    stamped = stamp(spark.range(0), MORNING)
+    table.append(stamped.drop("ingestion_timestamp", "run_id"), "first")
+    table.append(stamped, "second")
+    assert table.read().dtypes == stamped.dtypes
+
+
 @pytest.mark.usefixtures("far_time_zone")
 def test_files_of_other_writers_and_generations_read_as_one_table(spark, tmp_path):
     folder = str(tmp_path / "with space")
