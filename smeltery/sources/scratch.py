@@ -6,15 +6,20 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from smeltery.sources.files import write_measured
-from smeltery.sources.storage import Location
+from smeltery.sources.storage import Location, OwnFolder
 from smeltery.validation import MissingSettingError
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder below `spark.checkpoint.dir`. It is removed when the application ends."""
+def own_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new, empty folder below `spark.checkpoint.dir`. It is removed when the application ends, if not before."""
     folder = Location(spark, _shared_root(spark)).new_folder(label)
     folder.remove_on_exit()
-    return folder.uri
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The address of a new scratch folder that lasts until the application ends."""
+    return own_scratch_folder(spark, label).uri
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder. Only names and small JSON records pass through here, never table rows."""
+    """A file or folder. Only names and small files pass through here, never table rows."""
 
     def __init__(self, spark: SparkSession, uri: str, system: JavaObject | None = None) -> None:
         self._spark = spark
@@ -40,24 +40,32 @@ class Location:
         summary = self._system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
-    def read_record(self) -> Any:
-        """The content of a JSON file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_record(self, record: Any) -> None:
-        """Create a JSON file that appears whole or not at all. Fails if the name is taken."""
+    def create_file(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. Fails if the name is taken."""
         draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft", self._system)
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
 
+    def read_record(self) -> Any:
+        """The content of a JSON file."""
+        return json.loads(self.read_bytes())
+
+    def create_record(self, record: Any) -> None:
+        """`create_file` with JSON content."""
+        self.create_file(json.dumps(record).encode())
+
     def move_to(self, target: Location) -> None:
         """Rename, creating the target's folder if needed. Never overwrites."""
         if target.exists():
