@@ -45,6 +45,8 @@ class AttentionModel:
     def __init__(self, counts: np.ndarray, end_id: int, settings: ModelSettings) -> None:
         self.settings = settings
         self._end_id = end_id
+        # Small scores keep attention soft until the embeddings have settled.
+        self._score_scale = 1 / settings.width
         seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         self._unseen_ids = max(len(counts) - len(seen), 1)
         self._symbol_of = np.full(len(counts), len(seen), np.min_scalar_type(len(seen)))
@@ -129,9 +131,10 @@ class AttentionModel:
         to_scores *= attention
         to_scores -= attention * _row_totals(to_scores)
         to_queries = _flat(to_scores @ embedded)
-        to["query"][:], to["value"][:] = _flat(embedded).T @ to_queries, _flat(embedded).T @ to_values
+        to["query"][:] = _flat(embedded).T @ to_queries * self._score_scale
+        to["value"][:] = _flat(embedded).T @ to_values
         to_hidden += _flat(to_scores.mT @ queries)
-        to_hidden += to_queries @ _transposed(weights["query"])
+        to_hidden += to_queries @ _transposed(weights["query"] * self._score_scale)
         to_hidden += to_values @ _transposed(weights["value"])
         to["position"][: inputs.shape[1]] = to_mixed.sum(axis=0)
         used, sums = sums_by_key(inputs.ravel(), to_hidden)
@@ -154,7 +157,7 @@ class AttentionModel:
         weights, length = self.weights, inputs.shape[1]
         embedded = weights["token"].take(inputs, axis=0)
         embedded += weights["position"][:length]
-        queries, values = embedded @ weights["query"], embedded @ weights["value"]
+        queries, values = embedded @ (weights["query"] * self._score_scale), embedded @ weights["value"]
         attention = _exponentiate(queries @ _transposed(embedded))
         attention *= np.tri(length, dtype=np.float32)
         attention /= _row_totals(attention)
