@@ -63,19 +63,16 @@ def fingerprints(
     """
     require_columns(docs, [*keys, *carry, "text"], "the documents")
     # A leading null keeps texts without terms, and only its row takes the carried columns through the grouping.
-    terms = docs.select(
-        *keys,
-        F.xxhash64(whole_text()).alias("_whole"),
-        *carry,
-        "text",
-    ).select(*keys, "_whole", *carry, F.explode(F.array_prepend(_term_hashes(), F.lit(None))).alias("_term"))
+    hashed = docs.select(*keys, *carry, "text", F.xxhash64(whole_text()).alias("_whole"))
+    terms = hashed.withColumn("_term", F.explode(F.array_prepend(_term_hashes(), F.lit(None)))).drop("text")
+    sorted_terms = F.sort_array(F.array_distinct(F.collect_list("_term")))
     is_lead = F.col("_term").isNull()
     grouped = (
         lexicon.terms.looked_up_by(terms, ["_term"], "left")
         .where(is_lead | F.col("_in_lexicon"))
         .select(*keys, "_whole", "_term", *[F.when(is_lead, F.col(name)).alias(name) for name in carry])
         .groupBy(*keys, "_whole")
-        .agg(F.sort_array(F.collect_list("_term")).alias("_terms"), *[F.max(name).alias(name) for name in carry])
+        .agg(sorted_terms.alias("_terms"), *[F.max(name).alias(name) for name in carry])
     )
     signatures = [_signature(F.col("_terms"), number, thinning**number) for number in range(lexicons)]
     fingerprint = F.when(F.size("_terms") >= min_terms, F.concat_ws(_SEPARATOR, *signatures)).otherwise(F.hex("_whole"))
