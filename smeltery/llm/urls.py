@@ -1,7 +1,7 @@
 """Filtering URLs: explicit rules decide where they fit, and gradient-boosted trees decide everywhere else."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,8 +16,8 @@ ALLOW, BLOCK = "allow", "block"
 # The suffixes of which statistics are kept: the top-level domain, the last two labels of the host, the file type.
 _SUFFIXES = (("host", r"[^.]*+$"), ("host", r"[^.]*+\.?[^.]*+$"), ("path", r"(?<=\.)[^./]*+$"))
 _SUFFIX_BUCKETS = 2**16
-# A suffix's block rate starts from so many URLs at the overall rate, so a rare suffix can't give its own label away.
-_PRIOR_URLS = 20
+# A rarer suffix counts as unknown. Its block rate would give the trees the very labels that they are to learn.
+_LEAST_SUFFIX_URLS = 20
 _TRAINING_TASKS = 8
 
 
@@ -51,16 +51,15 @@ class UrlModel:
         )
         suffixes = store(counted, "url-suffixes", rate=F.try_divide(F.sum("blocks"), F.sum("urls")))
         rate = suffixes.measured["rate"] or 0.0
-        untrained = cls(rate, suffixes.rows, None)
+        untrained = cls(rate, suffixes.rows.where(F.col("urls") >= _LEAST_SUFFIX_URLS), None)
         if rate in (0, 1):
             return untrained
 
         drawn = parts.orderBy(F.xxhash64("url", F.lit(settings.seed)), "blocked").limit(settings.max_urls)
         examples = untrained._with_features(drawn.repartition(_TRAINING_TASKS)).select("features", "blocked")
-        learner = GBTClassifier(
-            labelCol="blocked", maxIter=settings.trees, maxDepth=settings.depth, stepSize=settings.step, seed=settings.seed
-        )
-        return cls(rate, suffixes.rows, learner.fit(store(examples, "url-examples").rows))
+        learner = GBTClassifier(labelCol="blocked", maxIter=settings.trees, maxDepth=settings.depth)
+        learner.setParams(stepSize=settings.step, seed=settings.seed)
+        return replace(untrained, trees=learner.fit(store(examples, "url-examples").rows))
 
     def with_block_score(self, parts: DataFrame) -> DataFrame:
         """Add `block_score`, from 0 to 1, to rows that have the columns of `url_parts`."""
@@ -75,9 +74,8 @@ class UrlModel:
             known = self.suffixes.where(F.col("kind") == kind).select(F.struct("*").alias(f"suffix_{kind}"))
             suffix = F.col(f"suffix_{kind}")
             rows = rows.join(F.broadcast(known), bucket == suffix["bucket"], "left")
-            urls, blocks = (F.coalesce(suffix[name], F.lit(0)) for name in ("urls", "blocks"))
-            features[f"suffix_{kind}_frequency"] = F.log1p(urls)
-            features[f"suffix_{kind}_block_rate"] = (blocks + _PRIOR_URLS * self.block_rate) / (urls + _PRIOR_URLS)
+            features[f"suffix_{kind}_frequency"] = F.log1p(F.zeroifnull(suffix["urls"]))
+            features[f"suffix_{kind}_rate"] = F.coalesce(suffix["blocks"] / suffix["urls"], F.lit(self.block_rate))
         numbers = F.array(*[feature.cast("double") for feature in features.values()])
         return rows.select(*parts.columns, array_to_vector(numbers).alias("features"))
 
