@@ -1,13 +1,18 @@
 """Iterative graph algorithms. Each step is written to shared storage, so lost executors cost one step."""
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from smeltery.operators.joins import lookup
+from smeltery.operators.sizing import broadcast_threshold
 from smeltery.operators.skew import SALT, HotKeys
 from smeltery.sources.scratch import materialize, materialize_measured
 
+_STEPS_BY_NODE = 3
+_BROADCAST_LABELS = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected `links` (a, b) so that connected nodes share a label.
@@ -18,22 +23,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each step every node joins its neighbour with the least hash, and the links are
     renamed to match. The graph shrinks by a constant factor per step whatever its shape, so even long
-    chains take few steps, and finished components drop out.
+    chains take few steps, and finished components drop out. The first steps go by the nodes themselves
+    instead of a hash, which contracts a star around its least node at once, where a hash only halves it.
     """
     steps = []
     links, remaining = _distinct_links(links)
     while remaining or not steps:
-        leaders = materialize(_leaders(links, seed=len(steps)), "leaders")
-        steps.append(leaders)
+        leaders, measured = materialize_measured(_leaders(links, len(steps)), "leaders")
+        steps.append((leaders, measured["rows"]))
         renamed = links
         for end in ("a", "b"):
-            renamed = lookup(renamed, leaders.toDF(end, f"{end}_leader"), [end], like=links)
+            renamed = _labelled(renamed, leaders.toDF(end, f"{end}_leader"), measured["rows"], like=links)
         links, remaining = _distinct_links(renamed.select("a_leader", "b_leader").toDF("a", "b"))
 
-    labels = steps.pop()
-    for leaders in reversed(steps):
-        followed = lookup(leaders, labels.toDF("label", "later_label"), ["label"], "left")
+    labels, count = steps.pop()
+    for leaders, leader_count in reversed(steps):
+        followed = _labelled(leaders, labels.toDF("label", "later_label"), count, like=leaders)
         labels = materialize(followed.select("node", F.coalesce("later_label", "label").alias("label")), "labels")
+        count = leader_count
     return labels
 
 
@@ -84,14 +91,26 @@ def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    a_first = F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b")
+def _labelled(rows: DataFrame, labels: DataFrame, count: int, like: DataFrame) -> DataFrame:
+    """Left join to `count` labels by their first column. For numbers, that count gives their exact size."""
+    node = labels.schema[0]
+    is_small = isinstance(node.dataType, IntegralType) and count <= _BROADCAST_LABELS
+    if is_small and broadcast_threshold(rows.sparkSession) > 0:
+        return rows.join(F.broadcast(labels), node.name, "left")
+    return lookup(rows, labels, [node.name], "left", like)
+
+
+def _leaders(links: DataFrame, step: int) -> DataFrame:
+    """For each node, the one with the least lot among itself and its neighbours."""
+
+    def lot(node: str) -> Column:
+        return F.col(node) if step < _STEPS_BY_NODE else F.xxhash64(F.lit(step), node)
+
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("offer"),
+        F.when(lot("a") <= lot("b"), F.col("a")).otherwise(F.col("b")).alias("offer"),
     )
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("label"))
+    return offers.groupBy("node").agg(F.min_by("offer", lot("offer")).alias("label"))
 
 
 def _store_scores(scores: DataFrame) -> tuple[DataFrame, float]:
