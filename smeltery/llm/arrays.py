@@ -61,6 +61,11 @@ def joined(strings: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pack(data, string_bounds[bounds])
 
 
+def blocks(length: int, size: int) -> Iterator[slice]:
+    """Cut `length` places into runs of at most `size`."""
+    return (slice(start, min(start + size, length)) for start in range(0, length, size))
+
+
 def byte_slices(strings: pa.Array, size: int) -> Iterator[slice]:
     """Cut an array into runs of at most `size` bytes. A longer string is a run of its own."""
     _, bounds = unpack(strings)

@@ -10,11 +10,11 @@ from itertools import pairwise
 
 import numpy as np
 
-from smeltery.llm.arrays import numbered, row_sums, run_starts, sums_by_key
+from smeltery.llm.arrays import blocks, numbered, row_sums, run_starts, sums_by_key
 
-# Exponents are clipped to this size, which is cheaper than subtracting each row's greatest.
-_LARGEST_EXPONENT = np.float32(30)
-_SCORED_AT_ONCE = 2**14
+_SCORED_AT_ONCE = 2**15
+# The odds of all classes for so many tokens stay in the processor's cache.
+_CACHED_TOKENS = 2**11
 
 Weights = dict[str, np.ndarray]
 
@@ -23,11 +23,11 @@ Weights = dict[str, np.ndarray]
 class ModelSettings:
     """`width` numbers per token, and windows of `window` tokens of which the first `overlap` are only context."""
 
-    width: int = 16
+    width: int = 8
     window: int = 16
     overlap: int = 4
     batch_tokens: int = 8192
-    learning_rate: float = 0.2
+    learning_rate: float = 0.3
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -87,8 +87,7 @@ class AttentionModel:
         firsts, ends = np.where(number > 0, overlap, 0), np.minimum(bounds[text + 1] - starts, window)
         windows = np.lib.stride_tricks.sliding_window_view(symbols, window)
         scores = np.empty(len(ids), np.float32)
-        step = max(1, _SCORED_AT_ONCE // window)
-        for batch in (slice(at, at + step) for at in range(0, len(starts), step)):
+        for batch in blocks(len(starts), max(1, _SCORED_AT_ONCE // window)):
             scored = np.flatnonzero((places >= firsts[batch, None]) & (places < ends[batch, None]))
             hidden, _ = self._attend(windows[starts[batch]])
             first = starts[batch.start] + firsts[batch.start]
@@ -104,9 +103,8 @@ class AttentionModel:
         whole = len(ids) - len(ids) % window
         inputs, targets = symbols[:whole].reshape(-1, window), symbols[1 : whole + 1].reshape(-1, window)
         order = np.random.default_rng(self.settings.seed).permutation(len(inputs))
-        step = self.settings.batch_tokens // window
-        for batch in (order[at : at + step] for at in range(0, len(order), step)):
-            self._step(inputs[batch], targets[batch])
+        for batch in blocks(len(order), self.settings.batch_tokens // window):
+            self._step(inputs[order[batch]], targets[order[batch]])
         if whole < len(ids):
             self._step(symbols[None, whole : len(ids)], symbols[None, whole + 1 : len(ids) + 1])
 
@@ -122,8 +120,11 @@ class AttentionModel:
             by_class[tokens], to["output"][members] = _choice_gradients(
                 by_class[tokens], weights["output"][members], self._shares[members], places[tokens]
             )
-        to_hidden, to["class"][:] = _choice_gradients(hidden, weights["class"], self._class_shares, classes)
-        to_hidden += by_class.take(_inverse(order), axis=0)
+        to_hidden = by_class.take(_inverse(order), axis=0)
+        for tokens in blocks(len(hidden), _CACHED_TOKENS):
+            by_hidden, by_weights = _choice_gradients(hidden[tokens], weights["class"], self._class_shares, classes[tokens])
+            to_hidden[tokens] += by_hidden
+            to["class"] += by_weights
 
         to_mixed = to_hidden.reshape(embedded.shape)
         to_values = _flat(attention.mT @ to_mixed)
@@ -169,12 +170,14 @@ class AttentionModel:
         weights = self.weights
         classes, places, order, groups = self._by_class(targets)
         by_class = hidden.take(order, axis=0)
-        within = np.empty(len(targets))
+        probabilities = np.empty(len(targets))
         for tokens, members in groups:
-            within[order[tokens]] = _choice(
+            probabilities[order[tokens]] = _choice(
                 by_class[tokens], weights["output"][members], self._shares[members], places[tokens]
             )
-        return within * _choice(hidden, weights["class"], self._class_shares, classes)
+        for tokens in blocks(len(hidden), _CACHED_TOKENS):
+            probabilities[tokens] *= _choice(hidden[tokens], weights["class"], self._class_shares, classes[tokens])
+        return probabilities
 
     def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
         """The targets' classes; their places in them, in class order; that order; each class's targets and symbols."""
@@ -188,22 +191,28 @@ class AttentionModel:
 
 def _choice(hidden: np.ndarray, weights: np.ndarray, prior: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The softmax probability of each row's chosen option. The options' biases are the logarithms of `prior`."""
-    odds = _exponentiate(hidden @ _transposed(weights))
-    return odds.take(np.arange(0, odds.size, len(prior)) + chosen) * prior[chosen] / (odds @ prior)
+    odds = _exponentiate(weights @ hidden.T)
+    return odds.take(chosen * len(chosen) + np.arange(len(chosen))) * prior.take(chosen) / (prior @ odds)
 
 
 def _choice_gradients(
     hidden: np.ndarray, weights: np.ndarray, prior: np.ndarray, chosen: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The gradients of the negative logarithm of `_choice` by `hidden` and by `weights`."""
-    errors = _exponentiate(weights @ hidden.T)
-    errors /= prior @ errors
-    errors.ravel()[chosen * len(chosen) + np.arange(len(chosen))] -= 1 / prior[chosen]
-    return errors.T @ (weights * prior[:, None]), (errors @ hidden) * prior[:, None]
+    odds = _exponentiate(weights @ hidden.T)
+    totals = prior @ odds
+    odds.ravel()[chosen * len(chosen) + np.arange(len(chosen))] -= totals / prior.take(chosen)
+    scale = np.repeat(1 / totals, hidden.shape[1]).reshape(hidden.shape)
+    return odds.T @ (weights * prior[:, None]) * scale, odds @ (hidden * scale) * prior[:, None]
 
 
 def _exponentiate(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=values), out=values)
+    """In place. Extreme results are clipped when they occur, which is cheaper than subtracting each row's greatest."""
+    try:
+        with np.errstate(over="raise", under="raise"):
+            return np.exp(values, out=values)
+    except FloatingPointError:
+        return values.clip(1e-15, 1e15, out=values)
 
 
 def _row_totals(square: np.ndarray) -> np.ndarray:

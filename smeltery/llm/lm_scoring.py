@@ -52,7 +52,8 @@ def attention_scores(
 
     columns = f"{KEY_SCHEMA}, doc_id long, n_subwords long"
     flagged = keyed(docs, is_training.alias("is_training"))
-    encoded = store(map_slices(flagged, encode, f"{columns}, is_training boolean, ids binary"), "subwords").rows
+    encoded = map_slices(flagged, encode, f"{columns}, is_training boolean, ids binary", slice_bytes=2**23)
+    encoded = store(encoded, "subwords").rows
     model = spark.sparkContext.broadcast(train(encoded.where("is_training"), end_id, settings, lane_tokens))
 
     def score(batch: pa.RecordBatch) -> Columns:

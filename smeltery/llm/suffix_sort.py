@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from smeltery.llm.arrays import scrambled
+from smeltery.llm.arrays import blocks, scrambled
 
 BASES = tuple((scrambled(np.arange(1, 9)) | np.uint64(1)).tolist())
 # From 1,024 bytes on, strings exist whose hashes modulo 2^64 collide under every base.
@@ -59,7 +59,7 @@ def compare_bytes(
     padded = np.pad(data, (0, width))
     windows = np.lib.stride_tricks.sliding_window_view(padded, width)
     shared = np.empty(len(a), np.int64)
-    for part in (slice(at, at + _VERIFIED_AT_ONCE) for at in range(0, len(a), _VERIFIED_AT_ONCE)):
+    for part in blocks(len(a), _VERIFIED_AT_ONCE):
         differs = windows[a[part]] != windows[b[part]]
         differs[np.arange(len(differs)), shorter[part]] = True
         shared[part] = differs.argmax(axis=1)

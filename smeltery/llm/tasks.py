@@ -5,7 +5,6 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
-from itertools import pairwise
 from typing import Any
 from weakref import WeakSet
 
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from smeltery.llm.arrays import byte_slices, run_starts
+from smeltery.llm.arrays import blocks, byte_slices, run_starts
 from smeltery.sources.scratch import own_scratch_folder
 
 Columns = Mapping[str, Any]
@@ -87,8 +86,8 @@ def map_groups(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         unfinished = None
         for batch in batches:
-            for start, end in pairwise([*range(0, len(batch), slice_rows), len(batch)]):
-                piece = batch[start:end] if unfinished is None else pa.concat_batches([unfinished, batch[start:end]])
+            for part in blocks(len(batch), slice_rows):
+                piece = batch[part] if unfinished is None else pa.concat_batches([unfinished, batch[part]])
                 bounds = run_starts(*[piece[key].to_numpy() for key in keys])
                 if len(bounds) > 1:
                     yield from work(piece[: bounds[-1]], bounds)
