@@ -1,84 +1,104 @@
 """Forecasting the daily number of orders per category."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.times import day_of
+from smeltery.operators.unions import union_all
 from smeltery.plans.marts import order_totals, totals_by_category
 from smeltery.shop import CATEGORIES
 from smeltery.sources.scratch import materialize
 
+# Spark takes whole numbers as the weights of a median.
+_FULL_WEIGHT = 10_000
+
 
 def demand_forecast(
-    orders: DataFrame, products: DataFrame, first_day: date, days: int = 28, history_weeks: int = 26
+    orders: DataFrame, products: DataFrame, first_day: date, days: int = 28, half_life_weeks: float = 52
 ) -> DataFrame:
     """Forecast `days` days from the orders before `first_day`, next to the actual counts so far.
 
-    The forecast is a category's weekly trend times the shop's share of orders on that day of the week.
+    The forecast is a category's weekly trend times the shop's share of orders on that day of the week. All
+    earlier orders count, each half as much as one that is `half_life_weeks` younger. Weeks in which the shop
+    had no order at all are no part of its history, so a stray date doesn't add decades of them.
     """
-    start, end = first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=days - 1)
-    offset = F.datediff("order_day", F.lit(first_day))
-    # From here on there is one row per category and day of the period, which is not worth shuffling.
-    demand = materialize(_daily_demand(orders, products, start, end), "demand").coalesce(1)
-    demand = demand.withColumns({"week": F.floor(offset / 7), "weekday": F.pmod(offset, 7)})
-    history = demand.where("week < 0")
-    # One row per day of the week. Adding one order to each keeps a shop without history from dividing by zero.
+    daily = _daily_demand(orders, products, first_day, days)
+    # From here on there is one row per category and day, which is not worth shuffling.
+    demand = materialize(daily, "demand").coalesce(1)
+    weight = F.greatest(F.round(_FULL_WEIGHT * F.pow(2, F.col("week") / half_life_weeks)), F.lit(1))
+    history = demand.where("week < 0").withColumn("weight", weight.cast("bigint"))
+    # One row per day of the week. Adding one to each keeps a shop without history from dividing by zero.
     weekdays = (
-        history.groupBy("weekday")
-        .agg((F.sum("actual_orders") + 1).alias("orders"))
+        union_all([history, demand.where("week >= 0")])
+        .groupBy("weekday")
+        .agg((F.zeroifnull(F.sum(F.col("weight") * F.col("actual_orders"))) + 1).alias("orders"))
         .select("weekday", (F.col("orders") / F.sum("orders").over(Window.partitionBy())).alias("share"))
     )
     weekly = F.col("level") + F.col("slope") * F.col("week")
     return (
-        demand.where("week >= 0")
+        demand.where(F.col("offset").between(0, days - 1))
         .join(weekdays, "weekday")
         .join(_trends(history), "category", "left")
         .select(
             "category",
-            "order_day",
+            F.date_add(F.lit(first_day), "offset").alias("order_day"),
             "actual_orders",
             F.greatest(weekly * F.col("share"), F.lit(0.0)).alias("forecast_orders"),
         )
     )
 
 
-def _daily_demand(orders: DataFrame, products: DataFrame, start: date, end: date) -> DataFrame:
-    """`actual_orders` for every category and day of the period, zero where there were none."""
-    dated = orders.withColumn("order_day", day_of("order_date")).where(F.col("order_day").between(start, end))
-    counted = totals_by_category(order_totals(dated, "order_day", "product_id"), products, by=["order_day"])
+def _daily_demand(orders: DataFrame, products: DataFrame, first_day: date, days: int) -> DataFrame:
+    """`actual_orders` per category and day, zeros included, in the weeks ahead and the earlier weeks with orders.
+
+    A day is given by its `offset` from `first_day`, and by the `week` and `weekday` of that.
+    """
+    offset = F.datediff(day_of("order_date"), F.lit(first_day))
+    dated = orders.withColumn("offset", offset).where(offset < days)
+    counted = totals_by_category(order_totals(dated, "offset", "product_id"), products, by=["offset"])
+    counted = materialize(counted.where(F.col("category").isin(*CATEGORIES)), "counted").coalesce(1)
+    ahead = orders.sparkSession.range(0, days, 1, 1)
     calendar = (
-        orders.sparkSession.range(0, 1, 1, 1)
-        .select(F.explode(F.lit(list(CATEGORIES))).alias("category"))
-        .withColumn("order_day", F.explode(F.sequence(F.lit(start), F.lit(end))))
+        counted.select("offset")
+        .union(ahead)
+        .select(F.floor(F.col("offset") / 7).cast("int").alias("week"))
+        .distinct()
+        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .withColumn("category", F.explode(F.lit(list(CATEGORIES))))
+        .withColumn("offset", 7 * F.col("week") + F.col("weekday"))
     )
-    return calendar.join(counted, ["category", "order_day"], "left").select(
-        "category", "order_day", F.zeroifnull("order_count").alias("actual_orders")
+    return calendar.join(counted, ["category", "offset"], "left").select(
+        *calendar.columns, F.zeroifnull("order_count").alias("actual_orders")
     )
 
 
 def _trends(history: DataFrame) -> DataFrame:
     """A line through each category's weekly orders since its first: `level` in week 0, and `slope`.
 
-    The line goes by the medians of the earlier and the later half, so a few weeks of holiday sales
+    The line goes by the weighted medians of the earlier and the later half, so a few weeks of holiday sales
     don't tilt it.
     """
     first_week = F.min(F.when(F.col("orders") > 0, F.col("week"))).over(Window.partitionBy("category"))
     weeks = (
-        history.groupBy("category", "week")
+        history.groupBy("category", "week", "weight")
         .agg(F.sum("actual_orders").alias("orders"))
         .withColumn("first_week", first_week)
         .where("week >= first_week")
     )
-    is_later = F.col("week") >= F.col("first_week") / 2
+
+    def median(value: Column) -> Column:
+        return F.percentile(value, 0.5, F.col("weight"))
+
+    halves = weeks.withColumn("is_later", F.col("week") >= median(F.col("week")).over(Window.partitionBy("category")))
 
     def rise(column: str) -> Column:
-        return F.median(F.when(is_later, F.col(column))) - F.median(F.when(~is_later, F.col(column)))
+        return median(F.when(F.col("is_later"), F.col(column))) - median(F.when(~F.col("is_later"), F.col(column)))
 
-    slopes = weeks.groupBy("category").agg(F.zeroifnull(rise("orders") / rise("week")).alias("slope"))
+    slopes = halves.groupBy("category").agg(F.zeroifnull(rise("orders") / rise("week")).alias("slope"))
     return (
         weeks.join(slopes, "category")
         .groupBy("category", "slope")
-        .agg(F.median(F.col("orders") - F.col("slope") * F.col("week")).alias("level"))
+        .agg(median(F.col("orders") - F.col("slope") * F.col("week")).alias("level"))
     )

@@ -1,6 +1,6 @@
 """Which products to offer each customer next.
 
-A product's score for a customer is its popularity plus its affinity to what the customer has bought.
+A product's score for a customer is its popularity plus its greatest affinity to anything that they have bought.
 Affinities are association rules between products that follow each other in someone's orders, so
 learning them takes one pair per order rather than all pairs within a customer.
 """
@@ -22,9 +22,6 @@ from smeltery.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-# A rule must have been seen this often, and explain this share of its product's neighbours.
-_LEAST_SUPPORT = 2
-_LEAST_CONFIDENCE = 0.02
 # Added to a product's number of neighbours, so that rarely bought products make weak rules.
 _PRIOR_STEPS = 10
 _AFFINITY_WEIGHT = 0.3
@@ -34,26 +31,25 @@ _PLACES_PER_ROW = 10_000
 def recommend(orders: DataFrame, products: DataFrame, cutoff: datetime, offers: int = 10) -> DataFrame:
     """Each customer's best-scoring products that they haven't ordered, from the orders before `cutoff`.
 
-    The lists are exact without scoring all pairs of customer and product: a product either has an
-    affinity, or can only win by popularity and must then be among the most popular that are left.
+    The lists are exact without scoring all pairs of customer and product. Each product's rules are ranked by the
+    score that they give, and all products by popularity. Someone with n products can get an offer only from the
+    first n + `offers` places of any such chart, so even a best seller's buyers are joined to just a few of its rules.
     """
     past = orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") < moment(cutoff)))
     past = past.select("order_id", "customer_id", "product_id", "order_date")
     past = materialize(lookup(past, products.select("product_id"), ["product_id"], "left_semi"), "past")
     spark = orders.sparkSession
     (owned, popularity), pairs = side_by_side(spark, lambda: _ownership(past), lambda: _neighbouring_pairs(past))
-    rules, by_popularity = side_by_side(
-        spark, lambda: _rules(pairs, popularity), lambda: _by_popularity(owned, popularity, offers)
+    depths = materialize(owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth")), "depths")
+    by_affinity, by_popularity = side_by_side(
+        spark,
+        lambda: _by_affinity(owned, depths, _rules(pairs, popularity)),
+        lambda: _by_popularity(depths, popularity),
     )
-
-    by_affinity = lookup(owned.toDF("customer_id", "bought"), rules, ["bought"]).drop("bought")
     scores = (
         union_all([by_affinity, by_popularity, owned.withColumn("owned", F.lit(1))])
         .groupBy("customer_id", "product_id")
-        .agg(
-            (F.max("popularity") + _AFFINITY_WEIGHT * F.zeroifnull(F.sum("confidence"))).alias("score"),
-            F.count("owned").alias("owned"),
-        )
+        .agg(F.max("score").alias("score"), F.count("owned").alias("owned"))
         .where("owned = 0")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
@@ -89,27 +85,42 @@ def _neighbouring_pairs(past: DataFrame) -> DataFrame:
 
 
 def _rules(pairs: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Who has `bought` one product wants another with some `confidence`."""
+    """For every pair, the `score` of a product for those who have `bought` the other."""
     neighbours = pairs.groupBy("bought").agg(F.sum("count").alias("neighbours"))
-    supported = pairs.where(F.col("count") >= _LEAST_SUPPORT)
-    rules = (
-        lookup(supported, neighbours, ["bought"])
-        .select("bought", "product_id", (F.col("count") / (F.col("neighbours") + _PRIOR_STEPS)).alias("confidence"))
-        .where(F.col("confidence") >= _LEAST_CONFIDENCE)
+    rules = lookup(lookup(pairs, neighbours, ["bought"]), popularity, ["product_id"], like=pairs)
+    confidence = F.col("count") / (F.col("neighbours") + _PRIOR_STEPS)
+    score = F.col("popularity") + _AFFINITY_WEIGHT * confidence
+    return materialize(rules.select("bought", "product_id", score.alias("score")), "rules")
+
+
+def _by_affinity(owned: DataFrame, depths: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each product of a customer, its best rules down to the customer's `depth`."""
+    chart = _chart(rules, "bought")
+    sections = chart.groupBy(F.col("bought").alias("product_id")).agg(
+        F.min("place").alias("first"), F.max("place").alias("end")
     )
-    return materialize(lookup(rules, popularity, ["product_id"], like=supported), "rules")
+    wanted = lookup(lookup(owned, depths, ["customer_id"]), sections, ["product_id"], like=owned)
+    return _entries(wanted.withColumn("last", F.least("end", F.col("first") + F.col("depth") - 1)), chart)
+
 
+def _by_popularity(depths: DataFrame, popularity: DataFrame) -> DataFrame:
+    """For each customer, the most popular products down to their `depth`."""
+    wanted = depths.withColumns({"first": F.lit(1), "last": F.col("depth")})
+    return _entries(wanted, _chart(popularity.withColumnRenamed("popularity", "score")))
 
-def _by_popularity(owned: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
-    """For a customer with n products, the n + `offers` most popular: enough even if they have the top n."""
-    chart = with_row_number(popularity.withColumn("rarity", -F.col("popularity")), ["rarity", "product_id"], "place")
+
+def _chart(scored: DataFrame, *sections: str) -> DataFrame:
+    """Give scored products a `place`, section by section and from the best downwards."""
+    placed = with_row_number(scored.withColumn("loss", -F.col("score")), [*sections, "loss", "product_id"], "place")
+    return materialize(placed.drop("loss"), "chart")
+
+
+def _entries(wanted: DataFrame, chart: DataFrame) -> DataFrame:
+    """The chart's products and scores from each customer's `first` to their `last` place."""
     # A very large customer's places are dealt out in blocks, so that no one task lists them all.
-    blocks = (
-        owned.groupBy("customer_id")
-        .agg((F.count("*") + offers).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_ROW))))
-        .repartition(shuffle_partitions(owned.sparkSession), "customer_id", "first")
-    )
+    starts = F.explode(F.sequence("first", "last", F.lit(_PLACES_PER_ROW))).alias("first")
+    tasks = shuffle_partitions(wanted.sparkSession)
+    blocks = wanted.select("customer_id", starts, "last").repartition(tasks, "customer_id", "first")
     places = F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_ROW - 1))
-    wanted = blocks.select("customer_id", F.explode(places).alias("place"))
-    return lookup(wanted, materialize(chart, "chart"), ["place"]).select("customer_id", "product_id", "popularity")
+    listed = materialize(blocks, "blocks").select("customer_id", F.explode(places).alias("place"))
+    return lookup(listed, chart.select("place", "product_id", "score"), ["place"]).drop("place")

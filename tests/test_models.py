@@ -2,8 +2,11 @@
 
 import logging
 import math
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -158,6 +161,26 @@ class TestRecommendations:
                         = range(1, least(count(*), 10) + 1)) IS NOT TRUE"""
         assert sql_over(folder, offers=models.product_recommendations(spark, folder)).execute(sql).fetchall() == []
 
+    def test_the_offers_are_the_best_of_all_pairs_of_customer_and_product(self, spark):
+        draw = random.Random(0)
+        baskets = [[0, *draw.sample(range(1, 60), draw.choice([1, 2, 3, 30]))] for _ in range(150)]
+        buyers = Counter(product for basket in baskets for product in basket)
+        pairs = Counter(pair for basket in baskets for step in pairwise(basket) for pair in (step, step[::-1]))
+        neighbours = Counter(bought for bought, _ in pairs.elements())
+
+        def best(basket: list[int]) -> list[int]:
+            def score(product: int) -> float:
+                affinity = max(pairs[bought, product] / (neighbours[bought] + 10) for bought in basket)
+                return buyers[product] / buyers.total() + 0.3 * affinity
+
+            return sorted(buyers.keys() - basket, key=lambda product: (-score(product), product))[:3]
+
+        bought = [(customer, product) for customer, basket in enumerate(baskets) for product in basket]
+        orders = [(n, *pair, 1, None, None, datetime(2025, 6, 1)) for n, pair in enumerate(bought)]
+        offers = recommend(frame(spark, SCHEMAS["orders"], orders), spark.range(60).toDF("product_id"), CUTOFF, 3)
+        expected = [(n, *offer) for n, basket in enumerate(baskets) for offer in enumerate(best(basket), 1)]
+        assert rows(offers.drop("score")) == rows(expected)
+
     def test_a_companion_product_outranks_a_best_seller(self, spark):
         bought = [(customer, product) for customer in range(5) for product in (1, 2)] + [(99, 1)]
         bought += [(customer, 3) for customer in range(10, 16)]
@@ -191,6 +214,20 @@ class TestDemand:
         forecast = dict(books.select("order_day", "forecast_orders").collect())
         assert [forecast[date(2026, 1, day)] for day in (4, 5, 11)] == pytest.approx([1000, 0, 1010], abs=1)
 
+    def test_old_orders_move_the_forecast_and_a_stray_date_does_not_wreck_it(self, spark):
+        first_day = datetime(2026, 1, 4)
+        products = frame(spark, "product_id bigint, category string", [(1, "Books")])
+
+        def forecast(days: list[datetime]) -> float:
+            orders = frame(spark, SCHEMAS["orders"], [(n, 1, 1, 1, None, None, day) for n, day in enumerate(days)])
+            return demand_forecast(orders, products, first_day.date(), days=7).agg(F.sum("forecast_orders")).first()[0]
+
+        recent = [first_day - timedelta(weeks=week) for week in range(1, 27)] * 100
+        older = [first_day - timedelta(weeks=week) for week in range(27, 90)] * 40
+        assert forecast(recent) == pytest.approx(100)
+        assert forecast(recent + older) > 105
+        assert forecast(recent + [datetime(1970, 1, 1)] * 30) == pytest.approx(100, abs=1)
+
 
 class TestCategories:
     def test_most_labelled_products_get_their_own_category(self, spark, large_export):
