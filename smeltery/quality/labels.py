@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import folded
 from smeltery.operators.joins import lookup
 from smeltery.operators.unions import stack
-from smeltery.shop import Source
+from smeltery.shop import CATEGORIES, STATUSES, Source
 from smeltery.sources.scratch import materialize
 
 # The column of each table that is meant to hold one of a few fixed texts.
 LABELS = {"customers": "country", "orders": "status", "products": "category"}
+_PRESCRIBED = {"status": STATUSES, "category": CATEGORIES}
 
 
 def spellings(rows: DataFrame, column: str) -> DataFrame:
     """Each `spelling` in a text column with its `row_count`, and the `standard` way to write it.
 
-    The standard is the commonest of the spellings that differ only in case and padding, and the least of them on
-    a tie. Blank text has none.
+    Spellings that differ only in case and padding share a standard. For the shop's own statuses and categories it
+    is the prescribed one. For other labels it is the commonest, and the least of these on a tie. Blank text has none.
     """
     counted = (
         rows.dropna(subset=[column])
@@ -29,7 +30,9 @@ def spellings(rows: DataFrame, column: str) -> DataFrame:
         .withColumn("label", folded("spelling"))
     )
     commonest = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
-    standards = counted.groupBy("label").agg(F.when(F.col("label") != "", commonest).alias("standard"))
+    prescribed = [F.when(F.col("label") == value.lower(), value) for value in _PRESCRIBED.get(column, ())]
+    standard = F.coalesce(*prescribed, F.when(F.col("label") != "", commonest))
+    standards = counted.groupBy("label").agg(standard.alias("standard"))
     return counted.join(standards, "label").select("spelling", "row_count", "standard")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from smeltery.queries.export import EXPORT_RUN, STACKING_ORDER
-from smeltery.shop import KEYS, SCHEMAS
+from smeltery.shop import CATEGORIES, KEYS, SCHEMAS, STATUSES
 from smeltery.stamps import STAMP_COLUMNS, Run
 
 
@@ -113,8 +113,10 @@ def all_marts_sql(current: Callable[[str], str]) -> str:
 def spellings_sql(table: str, column: str) -> str:
     """A source column's spellings, each with its count and its standard form."""
     label = rf"lower(regexp_replace({column}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))"
+    values = {"status": STATUSES, "category": CATEGORIES}.get(column, ())
+    prescribed = " ".join(f"WHEN {label} = lower('{value}') THEN '{value}'" for value in values)
     return f"""(
         SELECT {column} AS spelling, count(*) AS row_count,
-               CASE WHEN {label} <> ''
+               CASE {prescribed} WHEN {label} <> ''
                     THEN first({column}) OVER (PARTITION BY {label} ORDER BY count(*) DESC, {column}) END AS standard
         FROM src_{table} WHERE {column} IS NOT NULL GROUP BY {column})"""

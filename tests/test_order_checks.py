@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from smeltery.quality.labels import conformed
 from smeltery.quality.orders import amount_mismatches, quarantine_orders, resent_orders
+from smeltery.reports.revenue import conformed_revenue
 from smeltery.shop import SCHEMAS
 from smeltery.sources.versioned import VersionedTable
 from tests.support import frame, rows
@@ -58,3 +59,11 @@ def test_labels_take_their_commonest_spelling(spark):
     standards |= {" ": None, "": None, None: None}
     labels = frame(spark, "given string, label string", [(given, given) for given in [*standards, "Home"]])
     assert rows(conformed(labels, "label")) == rows([*standards.items(), ("Home", "Home")])
+
+
+def test_revenue_is_counted_where_a_stray_spelling_outnumbers_the_right_one(spark):
+    statuses = ["Completed", "Completed", "Completed ", "completed", "pending"]
+    placed = [(n, 1, n % 3, 1, Decimal(5), status, NOW) for n, status in enumerate(statuses)]
+    orders = frame(spark, SCHEMAS["orders"], placed)
+    products = frame(spark, "product_id bigint, category string", [(0, "BOOKS"), (1, "BOOKS"), (2, "Books")])
+    assert rows(conformed_revenue(orders, products)) == rows([("Books", 20, 4, 5)])
