@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from smeltery.session import ObjectStore
 from smeltery.sources.database import Database
-from smeltery.validation import require_settings
+from smeltery.validation import JobError, require_settings
 
 _PREFIX = "SMELTERY_"
 
@@ -12,7 +12,11 @@ _PREFIX = "SMELTERY_"
 def database_from(environment: Mapping[str, str]) -> Database:
     """Any database by `SMELTERY_DB_URL` and `_DB_CLASS`, or SQL Server by `_DB_HOST`, `_DB_PORT` and `_DB_NAME`."""
     if _is_set(environment, "DB_HOST"):
-        return Database.sql_server(*_required(environment, "DB_HOST", "DB_PORT", "DB_NAME", "DB_USER", "DB_PASSWORD"))
+        return Database.sql_server(
+            *_required(environment, "DB_HOST", "DB_PORT", "DB_NAME", "DB_USER", "DB_PASSWORD"),
+            encrypt=_flag(environment, "DB_ENCRYPT", True),
+            trust_server_certificate=_flag(environment, "DB_TRUST_SERVER_CERTIFICATE", False),
+        )
     settings = _required(environment, "DB_URL", "DB_CLASS", "DB_USER", "DB_PASSWORD")
     return Database(*settings, schema=environment.get(f"{_PREFIX}DB_SCHEMA"))
 
@@ -28,6 +32,13 @@ def _is_set(environment: Mapping[str, str], name: str) -> bool:
     return bool(environment.get(_PREFIX + name, "").strip())
 
 
+def _flag(environment: Mapping[str, str], name: str, default: bool) -> bool:
+    value = environment.get(_PREFIX + name, "").strip().lower()
+    if value not in ("", "true", "false"):
+        raise JobError(f"{_PREFIX}{name} must be true or false")
+    return value == "true" if value else default
+
+
 def _required(environment: Mapping[str, str], *names: str) -> list[str]:
     values = {_PREFIX + name: environment.get(_PREFIX + name, "") for name in names}
     require_settings(**values)

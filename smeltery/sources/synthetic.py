@@ -110,7 +110,7 @@ def seed_database(
             rows = synthetic_orders(stored("customers"), stored("products"), size.orders, until, seed)
         return rows.drop(KEYS[table])
 
-    return database.refresh(spark, content)
+    return database.refresh(spark, content, made_late=["orders"])
 
 
 def write_shop(spark: SparkSession, paths: str, size: ShopSize, until: datetime, seed: int = 0) -> None:

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from smeltery.cli.settings import database_from
@@ -12,7 +13,7 @@ from smeltery.queries.export import source_of
 from smeltery.shop import KEYS, SCHEMAS
 from smeltery.sources.database import Database
 from smeltery.sources.synthetic import ShopSize, seed_database
-from smeltery.validation import MissingSettingError
+from smeltery.validation import JobError, MissingColumnsError, MissingSettingError
 from tests.support import frame, rows
 
 # All hosts and logins in this file are made up for the tests.
@@ -70,6 +71,15 @@ def test_a_load_that_inserted_rows_twice_starts_over(spark, database, odd_export
     assert database.read(spark, "customers").count() == 75
 
 
+@pytest.mark.parametrize("fault", ["1 AS unknown", "raise_error('unreadable') AS status", "no_such_column"])
+def test_content_that_cannot_be_loaded_leaves_the_database_as_it_was(spark, database, odd_export, fault):
+    source = source_of(spark, odd_export)
+    database.execute(spark, [*shop_definitions(), "INSERT INTO customers (customer_id) VALUES (7)"])
+    with pytest.raises((MissingColumnsError, PySparkException, Py4JJavaError)):
+        database.refresh(spark, lambda name: source(name).selectExpr(fault) if name == "orders" else source(name))
+    assert rows(database.read(spark, "customers").select("customer_id")) == rows([(7,)])
+
+
 def test_seeding_respects_generated_ids_and_foreign_keys(spark, database):
     database.execute(spark, shop_definitions("BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY", references=True))
     for seed in range(2):
@@ -96,3 +106,12 @@ def test_missing_settings_are_named_and_secrets_are_not_shown():
     assert "made-up" not in repr(complete)
     with pytest.raises(MissingSettingError, match="password, url"):
         Database("", "some.Class", "user", None)
+
+
+def test_a_self_signed_certificate_is_trusted_only_on_request():
+    environment = {f"SMELTERY_DB_{name}": "1" for name in ("HOST", "PORT", "NAME", "USER", "PASSWORD")}
+    assert database_from(environment).url.endswith("encrypt=true;trustServerCertificate=false")
+    trusting = database_from(environment | {"SMELTERY_DB_TRUST_SERVER_CERTIFICATE": "True"})
+    assert trusting.url.endswith("encrypt=true;trustServerCertificate=true")
+    with pytest.raises(JobError, match="SMELTERY_DB_ENCRYPT"):
+        database_from(environment | {"SMELTERY_DB_ENCRYPT": "yes"})
