@@ -64,10 +64,11 @@ def revenue_restatements(landed_orders: DataFrame) -> DataFrame:
 
     Late entries, refunds and corrections keep moving a month's figure after it was reported. There is one row per
     month and later landing day that moved it, with the net change and the `restated_revenue` after that day.
+    `is_first_load` marks the landing that brought a month's first completed orders, and so restated nothing.
     """
     changes = changes_by_day(narrowed(landed_orders, "order_id", ["total_amount", "status", "order_date"]), "order_id")
     dated = completed(bookings(changes)).dropna(subset=["order_date"])
-    so_far = F.sum("amount_sum").over(Window.partitionBy("order_month").orderBy("booked_on"))
+    in_time = Window.partitionBy("order_month").orderBy("booked_on")
     return (
         dated.groupBy(month_of("order_date").alias("order_month"), "booked_on")
         .agg(*balance_sums())
@@ -76,7 +77,8 @@ def revenue_restatements(landed_orders: DataFrame) -> DataFrame:
             F.col("booked_on").alias("ingestion_date"),
             F.col("order_count").alias("order_change"),
             F.col("amount_sum").alias("revenue_change"),
-            so_far.cast(MONEY_TOTAL).alias("restated_revenue"),
+            F.sum("amount_sum").over(in_time).cast(MONEY_TOTAL).alias("restated_revenue"),
+            (F.row_number().over(in_time) == 1).alias("is_first_load"),
         )
         .where("ingestion_date > last_day(order_month) AND (order_change <> 0 OR revenue_change <> 0)")
     )

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.times import day_array
 from smeltery.operators.latest import latest_by_key
-from smeltery.operators.skew import gathered
+from smeltery.operators.search import with_count_below
+from smeltery.operators.skew import HotKeys, gathered
 from smeltery.plans.silver import deciding_columns
 from smeltery.stamps import DAY_COLUMNS, source_columns
 
 
-def daily_states(landed: DataFrame, key: str) -> DataFrame:
+def daily_states(landed: DataFrame, key: str, hot_keys: HotKeys | None = None) -> DataFrame:
     """The source columns of each id on each `ingestion_date`, from its greatest row of that day.
 
     An id's states lie together in date order, so a window over them needs no further shuffle or sort.
@@ -19,7 +21,7 @@ def daily_states(landed: DataFrame, key: str) -> DataFrame:
     def one_a_day(some: DataFrame) -> DataFrame:
         return latest_by_key(some, [key, "ingestion_date"], deciding_columns(rows, key))
 
-    return one_a_day(gathered(rows, key, one_a_day)).select(*source_columns(rows), "ingestion_date")
+    return one_a_day(gathered(rows, key, one_a_day, hot_keys)).select(*source_columns(rows), "ingestion_date")
 
 
 def change_feed(landed: DataFrame, key: str) -> DataFrame:
@@ -29,34 +31,26 @@ def change_feed(landed: DataFrame, key: str) -> DataFrame:
     """
     values = [column for column in source_columns(landed) if column != key]
     day = F.col("ingestion_date")
-    # One row per landing day.
-    calendar = (
-        landed.dropna(subset=[key])
-        .select(day)
-        .distinct()
-        .withColumn("landing_before", F.lag(day).over(Window.orderBy(day)))
-        .withColumn("landing_after", F.lead(day).over(Window.orderBy(day)))
-    )
+    hot_keys, days = HotKeys.and_values(landed.dropna(subset=[key]), [key], "ingestion_date")
     by_day = Window.partitionBy(key).orderBy(day)
-    states = daily_states(landed, key).withColumns(
+    states = daily_states(landed, key, hot_keys).withColumns(
         {
             "seen_before": F.lag(day).over(by_day),
             "seen_after": F.lead(day).over(by_day),
             "values_before": F.lag(F.struct(*values)).over(by_day),
         }
     )
-    arrives = F.col("seen_before").isNull() | (F.col("seen_before") != F.col("landing_before"))
-    leaves = ~F.col("seen_after").eqNullSafe(F.col("landing_after"))
+    states = states.withColumn("days", day_array(days))
+    states = with_count_below(states, "landing", "days", "ingestion_date", len(days))
+    landing_before, landing_after = (F.get("days", F.col("landing") + step) for step in (-1, 1))
+    arrives = F.col("seen_before").isNull() | (F.col("seen_before") != landing_before)
+    leaves = ~F.col("seen_after").eqNullSafe(landing_after)
     today = F.when(arrives, "insert").when(F.struct(*values) != F.col("values_before"), "update")
     changes = F.array(
         F.struct(day.alias("change_date"), today.alias("change_type")),
-        F.struct(F.col("landing_after").alias("change_date"), F.when(leaves, "delete").alias("change_type")),
-    )
-    return (
-        states.join(F.broadcast(calendar), "ingestion_date")
-        .select(key, F.inline(changes), *values)
-        .where("change_type IS NOT NULL")
+        F.struct(landing_after.alias("change_date"), F.when(leaves, "delete").alias("change_type")),
     )
+    return states.select(key, F.inline(changes), *values).where("change_type IS NOT NULL")
 
 
 def validity_periods(landed: DataFrame, key: str) -> DataFrame:

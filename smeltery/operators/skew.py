@@ -37,11 +37,20 @@ class HotKeys:
 
         The number of buckets bounds what each task sends on and what is collected.
         """
-        tasks = min(shuffle_partitions(rows.sparkSession), _MOST_TASKS)
-        # The other side of a join may have narrower or wider keys, which must still hash alike.
-        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-        bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS_PER_TASK * tasks))
-        sizes = dict(rows.groupBy(bucket).count().collect())
+        bucket, tasks = _bucket(rows, keys)
+        return cls._by_sizes(bucket, tasks, dict(rows.groupBy(bucket).count().collect()))
+
+    @classmethod
+    def and_values(cls, rows: DataFrame, keys: Sequence[str], column: str) -> tuple[HotKeys, list]:
+        """`of`, and from the same pass the sorted values of a column that has few and no nulls."""
+        bucket, tasks = _bucket(rows, keys)
+        bucketed = rows.select(bucket.alias("_bucket"), column)
+        counted = bucketed.groupingSets([["_bucket"], [column]], "_bucket", column).count().collect()
+        sizes = {number: size for number, _, size in counted if number is not None}
+        return cls._by_sizes(bucket, tasks, sizes), sorted(value for number, value, _ in counted if number is None)
+
+    @classmethod
+    def _by_sizes(cls, bucket: Column, tasks: int, sizes: dict[int, int]) -> HotKeys:
         piece_size = sum(sizes.values()) / (_PIECES_PER_TASK * tasks)
         hot = {number: math.ceil(size / piece_size) for number, size in sizes.items() if size > piece_size}
         return cls(bucket, hot)
@@ -71,11 +80,21 @@ class HotKeys:
         return F.coalesce(*classes, F.lit(1))
 
 
-def gathered(rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def gathered(
+    rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame], hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Bring each key's rows together, so that later windows and groupings by it share one shuffle.
 
     The rows of hot keys first pass through `thin`, which must leave few rows per key and may take out
     only those that can't matter to the later steps.
     """
-    hot, ordinary = HotKeys.of(rows, [key]).split(rows)
+    hot, ordinary = (hot_keys or HotKeys.of(rows, [key])).split(rows)
     return ordinary.unionByName(thin(hot)).repartition(key)
+
+
+def _bucket(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+    """The hash bucket of a row's keys, and the number of tasks that the buckets are meant for."""
+    tasks = min(shuffle_partitions(rows.sparkSession), _MOST_TASKS)
+    # The other side of a join may have narrower or wider keys, which must still hash alike.
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    return F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS_PER_TASK * tasks)), tasks

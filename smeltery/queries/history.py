@@ -161,6 +161,7 @@ RESTATEMENTS_SQL = f"""
               UNION ALL BY NAME SELECT as_of_date, order_date FROM known)
         GROUP BY ALL)
     SELECT order_month, as_of_date AS ingestion_date, orders - lag(orders, 1, 0) OVER by_day AS order_change,
-           revenue - lag(revenue, 1, 0) OVER by_day AS revenue_change, revenue AS restated_revenue
+           revenue - lag(revenue, 1, 0) OVER by_day AS revenue_change, revenue AS restated_revenue,
+           orders = sum(orders) OVER by_day AS is_first_load
     FROM figures WINDOW by_day AS (PARTITION BY order_month ORDER BY as_of_date)
     QUALIFY as_of_date > last_day(order_month) AND (order_change <> 0 OR revenue_change <> 0)"""

@@ -64,6 +64,6 @@ def test_a_closed_month_is_restated_by_late_entries_and_refunds_but_not_by_copie
         4: [order(1, 10, "refunded"), order(3, 6)],
     }
     december = date(2025, 12, 1)
-    assert rows(revenue_restatements(landed_in_january(spark, SCHEMAS["orders"], copies))) == rows(
-        [(december, january(1), 1, 10, 10), (december, january(3), 1, 5, 15), (december, january(4), -1, -9, 6)]
-    )
+    restated = revenue_restatements(landed_in_january(spark, SCHEMAS["orders"], copies))
+    expected = [(january(1), 1, 10, 10, True), (january(3), 1, 5, 15, False), (january(4), -1, -9, 6, False)]
+    assert rows(restated) == rows((december, *row) for row in expected)
