@@ -40,7 +40,7 @@ def bronze_source(spark: SparkSession, bronze: str) -> Source:
 
 def land(table: BronzeTable, rows: DataFrame, run: Run) -> int:
     """Append source rows as the batch of a run, and return their number. A retry adds nothing."""
-    return table.append(stamp(rows, run), run.run_id, run.day)
+    return table.append(stamp(rows, run), run.run_id, run.run_time)
 
 
 def batch_of(table: BronzeTable, run: Run) -> DataFrame:
@@ -59,13 +59,14 @@ def ingest(
     """Land a whole copy of each source table under the `bronze` location.
 
     Each table is read once: rows are counted while they are written, and previews come from storage.
-    Started again with the same run, the job reads only the tables that have not landed yet.
+    Started again with the same run, the job reads only the tables that have not landed yet. An id that
+    has landed with another time is refused, since skipping its tables would lose a day.
     """
     require_settings(source=source, bronze=bronze, run=run)
 
     def ingest_table(name: str) -> TableCount:
         table = bronze_table(spark, bronze, name)
-        rows = table.rows_landed(run.run_id)
+        rows = table.rows_landed(run.run_id, run.run_time)
         if rows is None:
             rows = land(table, source(name), run)
         return report("bronze", name, rows, rows)
@@ -105,7 +106,7 @@ def land_changes(table: BronzeTable, rows: DataFrame, known: DataFrame, key: str
     Silver comes out the same as from a full copy, but for the stamps of unchanged rows. Deletions can
     no longer be told from Bronze, though. Returns None if the run has landed before.
     """
-    if table.rows_landed(run.run_id) is not None:
+    if table.rows_landed(run.run_id, run.run_time) is not None:
         return None
     values = F.struct(*rows.columns)
     known = known.unionByName(rows.limit(0), allowMissingColumns=True).select(key, values.alias("_known"))

@@ -16,7 +16,7 @@ from smeltery.concurrency import run_each
 from smeltery.functions.times import utc_clock_time
 from smeltery.operators.unions import union_all
 from smeltery.shop import SCHEMAS, Source
-from smeltery.validation import MissingSettingError, require_settings
+from smeltery.validation import JobError, MissingSettingError, require_settings
 
 # Spark puts one UUID into the names of all files of a write, and these files share a schema.
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=[^/]*$)")
@@ -60,14 +60,28 @@ def write_copy(rows: DataFrame, path: str, file_format: str = "parquet") -> None
     rows.write.save(path, file_format, **(_LOSSLESS_TEXT if file_format in _TEXT_FORMATS else {}))
 
 
-def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
-    """Write Parquet to a new folder. Returns the number of `rows` and any other aggregates, taken on the way."""
+def write_measured(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet", **measures: Column
+) -> dict[str, Any]:
+    """Write rows to a new folder. Returns the number of `rows` and any other aggregates, taken on the way."""
     written = Observation()
     aggregates = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    rows.observe(written, *aggregates).write.parquet(path, partitionBy=list(partition_by))
+    rows.observe(written, *aggregates).write.save(path, file_format, partitionBy=list(partition_by))
     return written.get
 
 
+def require_table_format(file_format: str) -> None:
+    """Fail for a format from which a table wouldn't come back as it was written."""
+    require_settings(file_format=file_format)
+    if file_format.lower() in (*_TEXT_FORMATS, "text", "xml"):
+        raise JobError(f"{file_format} files carry no types, so tables can only be exported to them")
+
+
+def read_generation(spark: SparkSession, paths: Sequence[str], root: str, schema: StructType) -> DataFrame:
+    """Like `read_generations` for files whose schema is known. No file is opened until rows are asked for."""
+    return _without_zones(spark.read.schema(schema).option("basePath", root).parquet(*paths))
+
+
 def read_generations(spark: SparkSession, paths: Sequence[str], root: str | None = None) -> DataFrame:
     """Read Parquet files of differing schemas as one table, with the folder names below `root` as columns.
 

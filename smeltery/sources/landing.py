@@ -9,20 +9,22 @@ If the writer stops, readers see the change whole or not at all, and whoever wri
     _staged/      files that have not been moved in yet
     _pending/     changes that are announced and not finished
     _applied/     finished changes, by name; this is how a retry knows that its batch has landed
-    _replaced/    the small files that compaction took out; landed files are never deleted
+    _replaced/    the day folders that compaction took out; landed files are never deleted
 
 A table has one writer at a time, which may be shared between threads.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import date, datetime
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,11 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.concurrency import run_each
+from smeltery.functions.times import as_utc
 from smeltery.operators.unions import union_all
-from smeltery.sources.files import empty_table, read_generations, write_measured
+from smeltery.sources.files import empty_table, read_generation, read_generations, write_measured
 from smeltery.sources.storage import Location
 from smeltery.stamps import DAY_COLUMNS, stamps_last
-from smeltery.validation import require_columns
+from smeltery.validation import JobError, require_columns
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -42,6 +45,11 @@ _DAY_FOLDERS = "year=*/month=*/day=*"
 _DATA_FILES = "[^_.]*"
 _CALLS_AT_ONCE = 16
 _DAYS_AT_ONCE = 8
+_COMPACTION = "compaction-"
+
+
+class ReusedNameError(JobError):
+    """A batch of this name has landed before, with another time."""
 
 
 @dataclass(frozen=True, order=True)
@@ -79,11 +87,19 @@ class CompactedDay:
 
 @dataclass(frozen=True)
 class _Change:
+    """A batch or, if it `replaces` files, the compaction of one day, which `saves` so many files and bytes."""
+
     staged_in: str
     adds: list[str]
     replaces: list[str]
     rows: int
     schema: dict
+    run_time: str | None = None
+    saves: Sequence[int] = (0, 0)
+
+    @property
+    def compacted_day(self) -> DayFolder:
+        return DayFolder.at(self.replaces[0].rpartition("/")[0])
 
 
 class BronzeTable:
@@ -95,15 +111,17 @@ class BronzeTable:
         self.path = self._root.uri
         self._finishing = threading.Lock()
 
-    def append(self, rows: DataFrame, name: str | None = None, day: date | None = None) -> int:
+    def append(self, rows: DataFrame, name: str | None = None, run_time: datetime | None = None) -> int:
         """Add stamped rows and return their number. Earlier files are not touched.
 
         A named batch lands once, however often it is appended. Spark sorts rows before it deals them into
-        folders; if all are stamped with one `day`, naming it spares them that sort.
+        folders; if all are stamped with one `run_time`, naming it spares them that sort.
         """
         name = name or uuid.uuid4().hex
-        landed = self.rows_landed(name)
-        return self._change(name, rows, day and DayFolder.of(day)) if landed is None else landed
+        landed = self.rows_landed(name, run_time)
+        if landed is not None:
+            return landed
+        return self._change(name, rows, run_time and DayFolder.of(as_utc(run_time).date()), run_time=run_time)
 
     def attach(self, path: str) -> None:
         """Make stamped Parquet that lies elsewhere part of the table. It is only ever read, never copied."""
@@ -117,27 +135,38 @@ class BronzeTable:
         folder = self._root / "_attached"
         return sorted((folder / record).read_record() for record in folder.find("*.json"))
 
-    def rows_landed(self, name: str) -> int | None:
-        """Finish what an earlier writer left, and give the size of a named batch if it has landed."""
+    def rows_landed(self, name: str, run_time: datetime | None = None) -> int | None:
+        """Finish what an earlier writer left, and give the size of a named batch if it has landed.
+
+        A batch that has landed with another `run_time` is not the caller's, and must not pass for it.
+        """
         self._finish_pending()
         record = self._root / f"_applied/{_record_name(name)}"
-        return record.read_record()["rows"] if record.exists() else None
+        if not record.exists():
+            return None
+        change = _Change(**record.read_record())
+        if run_time and change.run_time not in (None, as_utc(run_time).isoformat()):
+            raise ReusedNameError(f"{self.path} has a batch {name!r} of {change.run_time}; a new run needs a new id")
+        return change.rows
 
     def days(self) -> list[DayFolder]:
         """The day folders, oldest first."""
-        return sorted(DayFolder.at(path) for path in self._root.find(_DAY_FOLDERS))
+        return sorted({*map(DayFolder.at, self._root.find(_DAY_FOLDERS)), *self._days_set_aside()})
 
     def fingerprints(self) -> dict[str, str]:
-        """For each day folder and attached path, a text that changes whenever its files do."""
-        places = {day.path: self._root / day.path for day in self.days()}
+        """For each day folder and attached path, a text that changes when files are added, but not by compaction."""
+        aside = self._days_set_aside()
+        places = {day.path: aside.get(day, self._root) / day.path for day in self.days()}
         places |= {path: Location(self._spark, path) for path in self.attached()}
-        usages = run_each(self._spark, Location.usage, places.values(), _CALLS_AT_ONCE)
-        return {path: f"{files} files, {size} bytes" for path, (files, size) in zip(places, usages)}
+        usages = dict(zip(places, run_each(self._spark, Location.usage, places.values(), _CALLS_AT_ONCE)))
+        for change in self._changes("_applied", _COMPACTION).values():
+            if change.replaces and (path := change.compacted_day.path) in usages:
+                usages[path] = [now + saved for now, saved in zip(usages[path], change.saves)]
+        return {path: f"{files} files, {size} bytes" for path, (files, size) in usages.items()}
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """Read the table, or `only` some of its day folders and attached paths, in all schema generations."""
-        paths = self._visible([day for day in self.days() if only is None or day.path in only])
-        tables = [self._scan(paths)] if paths else []
+        tables = self._generations([day for day in self.days() if only is None or day.path in only])
         tables += [read_generations(self._spark, [path]) for path in self.attached() if only is None or path in only]
         return stamps_last(union_all(tables) if tables else self._no_rows())
 
@@ -149,67 +178,117 @@ class BronzeTable:
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> list[CompactedDay]:
         """Rewrite each day that has more files than its size calls for. This needs no shuffle.
 
-        Every day is a change of its own, so a stop leaves some days compacted and the rest as they were.
+        Every day is a change of its own, so a stop leaves some days compacted and the rest as they were. A day's
+        whole folder is swapped, so no reader of any kind ever sees old and new files together.
         """
+        self._finish_pending()
+        schemas = self._recorded_schemas()
 
         def compact_day(day: DayFolder) -> CompactedDay:
-            files = self._files(day)
-            _, size = (self._root / day.path).usage()
+            with self._finishing:
+                files, (_, size) = self._files(day), (self._root / day.path).usage()
             wanted = max(1, math.ceil(size / target_file_bytes))
             if len(files) > wanted:
-                self._change(f"compaction-{uuid.uuid4().hex}", self._scan(files).coalesce(wanted), day, files)
+                rows = stamps_last(union_all(self._scans({file: schemas.get(file) for file in files})))
+                self._change(f"{_COMPACTION}{uuid.uuid4().hex}", rows.coalesce(wanted), day, files, size)
             return CompactedDay(day.year, day.month, day.day, len(files), len(self._files(day)))
 
-        self._finish_pending()
         return run_each(self._spark, compact_day, self.days(), _DAYS_AT_ONCE)
 
     def _files(self, day: DayFolder) -> list[str]:
         return self._root.find(f"{day.path}/{_DATA_FILES}")
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return stamps_last(read_generations(self._spark, [f"{self.path}/{path}" for path in paths], self.path))
+    def _generations(self, days: Sequence[DayFolder]) -> list[DataFrame]:
+        """The rows of some days, as one table per schema. A day of one schema is named by its folder, not its files."""
+        with self._finishing:
+            pending, aside, schemas = self._changes("_pending"), self._days_set_aside(), self._recorded_schemas()
+            # A pending batch counts from the moment its last file has arrived.
+            hidden = {file for change in pending.values() if not self._has_arrived(change) for file in change.adds}
+        recorded = defaultdict(list)
+        for file, schema in schemas.items():
+            recorded[file.rpartition("/")[0]].append(schema)
+
+        def paths_of(day: DayFolder) -> dict[str, str | None]:
+            kinds, file_count = set(recorded.get(day.path, [None])), (self._root / day.path).usage()[0]
+            if file_count and not hidden and len(kinds) == 1 and len(recorded.get(day.path, [])) in (0, file_count):
+                return {day.path: kinds.pop()}
+            return {file: schemas.get(file) for file in self._files(day) if file not in hidden}
+
+        found = run_each(self._spark, paths_of, [day for day in days if day not in aside], _CALLS_AT_ONCE)
+        tables = self._scans({path: schema for paths in found for path, schema in paths.items()})
+        for day in aside.keys() & days:
+            tables.append(read_generations(self._spark, [(aside[day] / day.path).uri], aside[day].uri))
+        return tables
+
+    def _scans(self, schemas: dict[str, str | None]) -> list[DataFrame]:
+        """Read paths by their recorded schemas. Only those that have none, from other writers, are inspected."""
+        generations = defaultdict(list)
+        for path, schema in schemas.items():
+            generations[schema].append(f"{self.path}/{path}")
+        unrecorded = generations.pop(None, None)
+        tables = [read_generations(self._spark, unrecorded, self.path)] if unrecorded else []
+        for schema, paths in sorted(generations.items()):
+            tables.append(read_generation(self._spark, paths, self.path, StructType.fromJson(json.loads(schema))))
+        return tables
+
+    def _recorded_schemas(self) -> dict[str, str]:
+        """The schema, as JSON, of every file that was landed through this class and has not been replaced."""
+        changes = self._changes("_applied").values()
+        replaced = {file for change in changes for file in change.replaces}
+        schemas = {}
+        for change in changes:
+            schemas |= dict.fromkeys(set(change.adds) - replaced, json.dumps(change.schema))
+        return schemas
 
     def _no_rows(self) -> DataFrame:
         """An empty table with the newest day's columns or, if only empty batches have landed, with theirs."""
-        if newest := self._visible(self.days())[-1:]:
-            return self._scan(newest).limit(0)
+        if newest := self._generations(self.days()[-1:]):
+            return union_all(newest).limit(0)
         if self.attached():
             return self.read().limit(0)
         if landed := self._changes("_applied").values():
             return union_all(empty_table(self._spark, StructType.fromJson(change.schema)) for change in landed)
         raise FileNotFoundError(f"nothing has landed in {self.path}")
 
-    def _visible(self, days: Sequence[DayFolder]) -> list[str]:
-        """The paths to read. A pending change counts from the moment its last new file has arrived."""
-        hidden = set()
-        with self._finishing:
-            for change in self._changes("_pending").values():
-                hidden.update(change.replaces if self._has_arrived(change) else change.adds)
-        if not hidden:
-            return [day.path for day in days]
-        return [file for day in days for file in self._files(day) if file not in hidden]
+    def _days_set_aside(self) -> dict[DayFolder, Location]:
+        """The days that a compaction has moved out and not yet replaced, and the folders below which they lie."""
+        compactions = [change for change in self._changes("_pending", _COMPACTION).values() if change.replaces]
+        aside = {change.compacted_day: self._root / f"_replaced/{change.staged_in}" for change in compactions}
+        return {day: home for day, home in aside.items() if not (self._root / day.path).exists()}
 
     def _has_arrived(self, change: _Change) -> bool:
         days = {DayFolder.at(file.rpartition("/")[0]) for file in change.adds}
         return set(change.adds) <= {file for day in days for file in self._files(day)}
 
-    def _change(self, name: str, rows: DataFrame, day: DayFolder | None, replaces: Sequence[str] = ()) -> int:
+    def _change(
+        self,
+        name: str,
+        rows: DataFrame,
+        day: DayFolder | None,
+        replaces: Sequence[str] = (),
+        replaced_bytes: int = 0,
+        run_time: datetime | None = None,
+    ) -> int:
         staged = (self._root / "_staged").new_folder("change")
         if day:
             count = write_measured(rows.drop(*DAY_COLUMNS), f"{staged.uri}/{day.path}")["rows"]
+            # Without Spark's marker, a day folder holds just the files that its records name.
+            staged.remove_below(f"{day.path}/_SUCCESS")
         else:
             count = write_measured(rows, staged.uri, DAY_COLUMNS)["rows"]
         adds = staged.find(f"{_DAY_FOLDERS}/{_DATA_FILES}")
-        change = _Change(staged.name, adds, list(replaces), count, rows.schema.jsonValue())
+        saves = (len(replaces) - len(adds), replaced_bytes - staged.usage()[1]) if replaces else (0, 0)
+        time = run_time and as_utc(run_time).isoformat()
+        change = _Change(staged.name, adds, list(replaces), count, rows.schema.jsonValue(), time, saves)
         with self._finishing:
             (self._root / f"_pending/{_record_name(name)}").create_record(asdict(change))
             self._finish(_record_name(name), change)
         staged.remove()
         return count
 
-    def _changes(self, folder_name: str) -> dict[str, _Change]:
+    def _changes(self, folder_name: str, prefix: str = "") -> dict[str, _Change]:
         folder = self._root / folder_name
-        return {record: _Change(**(folder / record).read_record()) for record in folder.find("*.json")}
+        return {record: _Change(**(folder / record).read_record()) for record in folder.find(f"{prefix}*.json")}
 
     def _finish_pending(self) -> None:
         with self._finishing:
@@ -218,14 +297,28 @@ class BronzeTable:
 
     def _finish(self, record: str, change: _Change) -> None:
         staged = self._root / f"_staged/{change.staged_in}"
+        if change.replaces:
+            self._swap(change, staged)
         # A day's first batch takes one rename however many files it has. Later ones go in file by file.
         self._move(staged.find(_DAY_FOLDERS), staged, self._root)
         self._move(staged.find(f"{_DAY_FOLDERS}/{_DATA_FILES}"), staged, self._root)
         if not self._has_arrived(change):
             raise FileNotFoundError(f"the files of the pending change {record} are missing from {staged.uri}")
-        self._move(change.replaces, self._root, self._root / f"_replaced/{change.staged_in}")
         (self._root / f"_pending/{record}").move_to(self._root / f"_applied/{record}")
 
+    def _swap(self, change: _Change, staged: Location) -> None:
+        """Put a compacted day in the place of the old one, which comes back if that fails."""
+        day, aside = change.compacted_day.path, self._root / f"_replaced/{change.staged_in}"
+        if (staged / day).exists():
+            self._move([day], self._root, aside)
+            try:
+                self._move([day], staged, self._root)
+            except BaseException:
+                self._move([day], aside, self._root)
+                raise
+        landed_meanwhile = set(aside.find(f"{day}/{_DATA_FILES}")) - set(change.replaces)
+        self._move(sorted(landed_meanwhile), aside, self._root)
+
     def _move(self, paths: Sequence[str], source: Location, target: Location) -> None:
         """Move those of the paths that the target doesn't have yet."""
 

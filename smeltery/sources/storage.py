@@ -93,6 +93,10 @@ class OwnFolder(Location):
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
+    def remove_below(self, name: str) -> None:
+        """Remove what lies at a relative path in this folder."""
+        self._system.delete((self / name)._path, True)
+
     def remove_on_exit(self) -> None:
         """Create the folder, and have it removed when the application ends."""
         self._system.mkdirs(self._path)

@@ -11,7 +11,7 @@ from smeltery.concurrency import run_each
 from smeltery.plans.bronze import ChangeCounts, batch_of, bronze_table, ingest, land, land_changes
 from smeltery.queries.export import source_of
 from smeltery.shop import KEYS
-from smeltery.sources.landing import BronzeTable
+from smeltery.sources.landing import BronzeTable, ReusedNameError
 from smeltery.sources.storage import Location
 from smeltery.stamps import DAY_COLUMNS, STAMP_COLUMNS, Run, stamp
 from smeltery.validation import MissingColumnsError, MissingSettingError
@@ -26,12 +26,13 @@ def table(spark, tmp_path):
     return BronzeTable(spark, str(tmp_path))
 
 
-def stop_at_move(monkeypatch, number: int) -> None:
-    """Make the writer fail at its nth rename and all later ones, as if it had died there."""
+def stop_at_move(monkeypatch, number: int, for_good: bool = True) -> None:
+    """Make the writer fail at its nth rename and, as if it had died there `for_good`, at all later ones."""
     move_to, moves = Location.move_to, count()
 
     def failing(self, target):
-        if next(moves) >= number:
+        move = next(moves)
+        if move == number or for_good and move > number:
             raise Stop
         move_to(self, target)
 
@@ -113,6 +114,23 @@ def test_ingest_resumes_without_reading_landed_tables(spark, tmp_path, odd_expor
         assert reported.rows_out == landed.count()
 
 
+def test_a_run_id_that_comes_again_with_another_time_is_refused(spark, tmp_path, odd_export):
+    ingest(spark, source_of(spark, odd_export), str(tmp_path), MORNING)
+    with pytest.raises(ReusedNameError, match="morning"):
+        ingest(spark, source_of(spark, odd_export), str(tmp_path), Run(MORNING.run_id, EVENING.run_time))
+
+
+def test_opening_recorded_generations_runs_no_job(spark, table):
+    for number, kind in enumerate(["int", "int", "bigint", "bigint", "int"]):
+        land(table, frame(spark, f"id {kind}", [(number,)]), Run(str(number), datetime(2026, 1, 1 + number % 3)))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "opening")
+    opened = table.read()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows(opened.select("id")) == rows(spark.range(5))
+    assert context.statusTracker().getJobIdsForGroup("opening") == []
+
+
 def test_blank_settings_fail_before_reading(spark):
     with pytest.raises(MissingSettingError, match="bronze"):
         ingest(spark, pytest.fail, "  ", MORNING)
@@ -212,7 +230,23 @@ class TestCompaction:
         table.compact(target_file_bytes=100)
         assert data_files(tmp_path) == files
 
-    @pytest.mark.parametrize("move", range(6))
+    @pytest.mark.parametrize("move", range(4))
+    def test_a_plain_reader_sees_each_row_once_after_any_failure(self, spark, table, monkeypatch, before, move):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            stop_at_move(patch, move, for_good=False)
+            table.compact()
+        assert rows(spark.read.parquet(table.path)) == before
+
+    def test_a_batch_that_another_writer_adds_meanwhile_stays(self, spark, table, monkeypatch, before):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            stop_at_move(patch, 1)
+            table.compact()
+        added = stamp(spark.range(1), EVENING)
+        added.write.mode("append").partitionBy(*DAY_COLUMNS).parquet(table.path)
+        table.compact()
+        assert rows(spark.read.parquet(table.path)) == before + rows(added)
+
+    @pytest.mark.parametrize("move", range(4))
     def test_a_stop_anywhere_loses_and_doubles_nothing(self, table, tmp_path, monkeypatch, before, move):
         with monkeypatch.context() as patch, pytest.raises(Stop):
             stop_at_move(patch, move)
