@@ -11,7 +11,9 @@ from smeltery.cli.settings import database_from
 from smeltery.plans.backfill import backfill_category_revenue, backfill_table
 from smeltery.plans.bronze import attach_history, bronze_source, bronze_table, import_history, ingest, ingest_changes
 from smeltery.plans.daily import run_day
+from smeltery.plans.facts import build_order_facts
 from smeltery.plans.gold import build_marts, gold_source, gold_table
+from smeltery.plans.repairs import remove_deleted, withdraw_run
 from smeltery.plans.silver import current_rows, refine, silver_source
 from smeltery.quality.orders import quarantine_orders
 from smeltery.quality.reconciliation import reconcile_marts
@@ -28,7 +30,10 @@ def register(commands: Commands) -> None:
     daily = commands.add("daily", _daily)
     landing = commands.add("ingest", _ingest)
     refining = commands.add("refine", _refine)
-    for parser in (daily, landing, refining, commands.add("marts", _marts)):
+    marts = commands.add("marts", _marts)
+    for parser in (daily, refining, marts, commands.add("facts", _facts)):
+        parser.add_argument("--table-format", help="as in 'orc'; else tables keep their format, or start as Parquet")
+    for parser in (daily, landing, refining, marts):
         parser.add_argument("--preview", action="store_true", help="print the first rows of every table written")
     for parser in (daily, landing, commands.add("ingest-changes", _ingest_changes)):
         _add_source_and_run(parser)
@@ -41,6 +46,8 @@ def register(commands: Commands) -> None:
     adopt.add_argument("paths", help="as in 'old/{table}'")
     adopt.add_argument("--copy", action="store_true", help="copy the rows in, instead of reading them in place")
     commands.add("compact", _compact).add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    commands.add("remove-deleted", _remove_deleted)
+    commands.add("withdraw", _withdraw).add_argument("run_id")
     commands.add("reconcile", _reconcile)
     add_now(commands.add("quarantine", _quarantine))
     backfill = commands.add("backfill", _backfill)
@@ -60,7 +67,7 @@ def _daily(spark: SparkSession, options: Namespace) -> None:
     """Run ingest, refine and marts in turn. The same run id and time resume a run that stopped."""
     retries = Retries(options.retries, timedelta(seconds=options.retry_seconds))
     source, layers, run = _source(spark, options), layers_of(options), _run(options)
-    run_day(spark, source, layers, run, retries, incremental=not options.rebuild, preview=options.preview)
+    run_day(spark, source, layers, run, retries, not options.rebuild, options.preview, file_format=options.table_format)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -78,13 +85,36 @@ def _ingest_changes(spark: SparkSession, options: Namespace) -> None:
 def _refine(spark: SparkSession, options: Namespace) -> None:
     """Publish Bronze's current rows as Silver."""
     layers = layers_of(options)
-    refine(spark, layers.bronze, layers.silver, incremental=not options.rebuild, preview=options.preview)
+    incremental = not options.rebuild
+    refine(spark, layers.bronze, layers.silver, incremental, preview=options.preview, file_format=options.table_format)
 
 
 def _marts(spark: SparkSession, options: Namespace) -> None:
     """Publish the Gold marts from Silver."""
     layers = layers_of(options)
-    build_marts(spark, layers.silver, layers.gold, preview=options.preview)
+    build_marts(spark, layers.silver, layers.gold, preview=options.preview, file_format=options.table_format)
+
+
+def _facts(spark: SparkSession, options: Namespace) -> None:
+    """Publish order_facts: every current order with its customer's and its product's attributes."""
+    layers = layers_of(options)
+    build_order_facts(spark, layers.silver, layers.gold, options.table_format)
+
+
+def _remove_deleted(spark: SparkSession, options: Namespace) -> None:
+    """Take the ids that were deleted at the source out of Silver, and publish the marts without them."""
+    layers = layers_of(options)
+    for removal in remove_deleted(spark, layers.bronze, layers.silver):
+        print(removal.table_name, f"{removal.ids_removed} removed", f"{removal.rows_kept} kept", sep="\t")
+    build_marts(spark, layers.silver, layers.gold)
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Repair Silver from the other runs' rows, and leave this run out from now on. Run 'marts' afterwards."""
+    layers = layers_of(options)
+    outcomes = withdraw_run(spark, layers.bronze, layers.silver, options.run_id)
+    for counted in sorted(outcomes.groupBy("table_name", "outcome").count().collect()):
+        print(*counted, sep="\t")
 
 
 def _adopt(spark: SparkSession, options: Namespace) -> None:

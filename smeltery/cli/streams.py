@@ -8,33 +8,33 @@ from smeltery.cli.options import Commands, layers_of
 from smeltery.cli.tables import table_of
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.silver import silver_source
-from smeltery.plans.views import SESSIONS
 from smeltery.shop import KEYS, SCHEMAS
-from smeltery.streaming.layers import keep_silver, land_arrivals, read_landings
+from smeltery.streaming.layers import keep_silver, keep_silver_and_gold, land_arrivals, read_landings
 from smeltery.streaming.marts import keep_daily_category_revenue, keep_leaderboard, keep_status_summary
 from smeltery.streaming.matching import keep_orders_with_countries
 from smeltery.streaming.runner import Progress, read_arrivals
 from smeltery.streaming.sessions import keep_sessions
 from smeltery.streaming.versions import keep_distinct_versions
 
-# For each table that a stream can keep: its job, the Bronze tables it follows and the Silver tables it looks up.
+# For each table that a stream can keep: its job, the Bronze tables it follows and whether it looks rows up in Silver.
 FOLLOWERS = {
-    **{name: (keep_silver, [name], []) for name in KEYS},
-    "live_status_summary": (keep_status_summary, ["orders"], []),
-    "leaderboard": (keep_leaderboard, ["orders"], ["customers"]),
-    "order_versions": (keep_distinct_versions, ["orders"], []),
-    "orders_with_countries": (keep_orders_with_countries, ["orders", "customers"], []),
+    **{name: (keep_silver, [name], False) for name in KEYS},
+    "live_status_summary": (keep_status_summary, ["orders"], False),
+    "leaderboard": (keep_leaderboard, ["orders"], True),
+    "order_versions": (keep_distinct_versions, ["orders"], False),
+    "orders_with_countries": (keep_orders_with_countries, ["orders", "customers"], False),
 }
+ALL_LAYERS = "layers"
 
 # These jobs count every row that comes, so they read new orders rather than Bronze's repeated copies.
 TALLIES = {
-    "daily_category_revenue": (keep_daily_category_revenue, ["products"]),
-    SESSIONS: (keep_sessions, []),
+    "daily_category_revenue": (keep_daily_category_revenue, True),
+    "order_sessions": (keep_sessions, False),
 }
 
 
 def register(commands: Commands) -> None:
-    streams = {"land": (_land, KEYS), "follow": (_follow, FOLLOWERS), "tally": (_tally, TALLIES)}
+    streams = {"land": (_land, KEYS), "follow": (_follow, [*FOLLOWERS, ALL_LAYERS]), "tally": (_tally, TALLIES)}
     for name, (command, tables) in streams.items():
         parser = commands.add(name, command)
         parser.add_argument("table", choices=tables)
@@ -53,18 +53,25 @@ def _land(spark: SparkSession, options: Namespace) -> None:
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
-    """Keep a Silver table or a live mart up to date from the files that land in Bronze."""
-    job, followed, looked_up = FOLLOWERS[options.table]
-    layers = layers_of(options)
-    streams = [read_landings(bronze_table(spark, layers.bronze, name), options.files_per_batch) for name in followed]
-    others = map(silver_source(spark, layers.silver), looked_up)
-    job(*streams, *others, table_of(spark, options), _progress(options, options.keep)).awaitTermination()
+    """Keep a Silver table, a live mart, or as 'layers' all of Silver and Gold, up to date as files land in Bronze."""
+    layers, progress = layers_of(options), _progress(options, options.keep)
+
+    def landed(name: str) -> DataFrame:
+        return read_landings(bronze_table(spark, layers.bronze, name), options.files_per_batch)
+
+    if options.table == ALL_LAYERS:
+        query = keep_silver_and_gold(landed, layers.silver, layers.gold, progress)
+    else:
+        job, followed, looks_up = FOLLOWERS[options.table]
+        others = [silver_source(spark, layers.silver)] if looks_up else []
+        query = job(*map(landed, followed), *others, table_of(spark, options), progress)
+    query.awaitTermination()
 
 
 def _tally(spark: SparkSession, options: Namespace) -> None:
     """Keep running figures from arriving files that hold each new order once."""
-    job, looked_up = TALLIES[options.table]
-    others = map(silver_source(spark, layers_of(options).silver), looked_up)
+    job, looks_up = TALLIES[options.table]
+    others = [silver_source(spark, layers_of(options).silver)] if looks_up else []
     orders = _arrivals(spark, options, "orders")
     job(orders, *others, table_of(spark, options), _progress(options, options.keep)).awaitTermination()
 

@@ -30,6 +30,7 @@ def register(commands: Commands) -> None:
     export.add_argument("to")
     export.add_argument("--version", type=int)
     export.add_argument("--format", default="parquet")
+    add("locate", _locate).add_argument("--version", type=int)
     add("history", _history)
     diff = commands.add("diff", _diff)
     diff.add_argument("table", choices=KEYS)
@@ -60,6 +61,11 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     write_copy(table_of(spark, options).read(options.version), options.to, options.format)
 
 
+def _locate(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders from which other programs can read a table, without a copy."""
+    print(*table_of(spark, options).locate(options.version), sep="\n")
+
+
 def _history(spark: SparkSession, options: Namespace) -> None:
     """List a table's readable versions."""
     for version in table_of(spark, options).history():

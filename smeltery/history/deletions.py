@@ -47,3 +47,24 @@ def complete_days(landed: DataFrame, key: str, least_percent: int) -> list[date]
         .where(F.col("ids") * 100 >= F.col("expected") * least_percent)
     )
     return sorted(day.ingestion_date for day in days.collect())
+
+
+def ids_missing_from_landings(landed: DataFrame, key: str, least_misses: int = 2, least_percent: int = 90) -> DataFrame:
+    """The ids that `least_misses` complete landings have followed. Unlike `deleted_ids`, this tells a day's runs apart.
+
+    A landing is the rows that share their stamps. It is complete if it brought at least `least_percent` of the
+    most ids that any landing up to its time did.
+    """
+    stamps = [column for column in ("ingestion_date", "ingestion_timestamp", "run_id") if column in landed.columns]
+    time = F.struct(*[column for column in stamps if column != "run_id"])
+    # This window has one row per landing.
+    complete = (
+        distinct_subtotals(landed, key, stamps)
+        .groupBy(*stamps)
+        .agg(F.sum("distinct_count").alias("ids"))
+        .select(time.alias("time"), "ids", F.max("ids").over(Window.orderBy(time)).alias("expected"))
+        .where(F.col("ids") * 100 >= F.col("expected") * least_percent)
+    )
+    deadline = complete.agg(F.get(F.sort_array(F.collect_list("time"), asc=False), least_misses - 1)).scalar()
+    last_seen = landed.dropna(subset=[key]).groupBy(key).agg(F.max(time).alias("last_landed"))
+    return last_seen.where(F.col("last_landed") < deadline).select(key)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.operators.search import with_count_below
+from smeltery.sources.scratch import materialize_measured
 
 
 def join_as_of_day(
@@ -18,7 +19,9 @@ def join_as_of_day(
     state = F.struct(state_day, *states.drop(key, state_day).columns)
     timelines = states.groupBy(key).agg(F.sort_array(F.collect_list(state)).alias("_states"))
     timelines = timelines.withColumn("_days", F.col("_states")[state_day])
-    joined = lookup(facts, timelines, [key], "left").withColumn("_day", fact_day)
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json("_states"))))
+    timelines, measured = materialize_measured(timelines, "timelines", bytes=size)
+    joined = lookup(facts, timelines, [key], "left", dimension_bytes=measured["bytes"]).withColumn("_day", fact_day)
     found = with_count_below(joined, "_known", "_days", "_day", day_count, or_equal=True)
     return found.withColumn("_state", F.get("_states", F.col("_known") - 1)).select(*facts.columns, "_state.*")
 

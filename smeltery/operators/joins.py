@@ -5,24 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.sizing import fits_broadcast
+from smeltery.operators.sizing import broadcast_threshold, estimated_bytes
 from smeltery.operators.skew import SALT, HotKeys
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    dimension_bytes: int | None = None,
 ) -> DataFrame:
     """Join many rows per key (`facts`) to one or a few per key (`dimension`).
 
     A dimension within the broadcast threshold is broadcast, so the facts aren't shuffled at all. Beyond
     it, the hot keys alone are salted, for which the facts need a column that tells their rows apart.
     Finding these keys reads the facts once more; `like` can name a cheaper table with the same keys.
+    The planner underrates arrays, so a dimension that has any should come with its measured `dimension_bytes`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup is led by its facts and can't be a {how!r} join")
-    if fits_broadcast(dimension):
+    size = estimated_bytes(dimension) if dimension_bytes is None else dimension_bytes
+    if size <= broadcast_threshold(facts.sparkSession):
         return facts.join(F.broadcast(dimension), list(on), how)
     hot = HotKeys.of(facts if like is None else like, on)
-    if not hot.pieces:
-        return facts.join(dimension, list(on), how)
-    return hot.spread(facts).join(hot.replicate(dimension), [*on, SALT], how).drop(SALT)
+    if hot.pieces:
+        facts, dimension, on = hot.spread(facts), hot.replicate(dimension), [*on, SALT]
+    if dimension_bytes is not None:
+        dimension = dimension.hint("merge")
+    return facts.join(dimension, list(on), how).drop(SALT)
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys` in all of its columns. Null equals null."""
+    return _by_keys(rows, keys, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `having_keys` leaves out."""
+    return _by_keys(rows, keys, "left_anti")
+
+
+def _by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
+    return rows.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns], how)

@@ -1,11 +1,7 @@
 """Choices that depend on how large a table is and how wide the session shuffles."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-_LARGE_BYTES = 1024**3
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -18,19 +14,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
-
-
-def clustered_if_large(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Prepare rows for a write into folders by `columns`.
-
-    Otherwise every task writes a file into every folder, which for a large table makes millions of
-    tiny files. Adaptive execution cuts a crowded folder's rows into several tasks.
-    """
-    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-    if columns and adaptive and estimated_bytes(rows) > _LARGE_BYTES:
-        return rows.hint("rebalance", *columns)
-    return rows
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

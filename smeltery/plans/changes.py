@@ -12,34 +12,25 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.money import MONEY_TOTAL, money_sum
 from smeltery.operators.latest import greatest_first, latest_by_key
-from smeltery.operators.sizing import estimated_bytes, fits_broadcast
 from smeltery.operators.skew import gathered
 from smeltery.operators.unions import union_all
 from smeltery.plans.silver import deciding_columns
-from smeltery.stamps import STAMP_COLUMNS, source_columns
+from smeltery.stamps import source_columns
 
 BALANCE_COLUMNS = ("row_count", "order_count", "amount_count", "amount_sum")
 
-_MUCH_SMALLER = 4
 
+def changes_by_delivery(earlier: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    """The changes that a delivery's current rows, `offered`, make to the current rows among the `earlier` ones.
 
-def changes_by_delivery(earlier: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
-    """The changes that a delivery makes to the current rows among the `earlier` ones.
-
-    Late and repeated rows beat nothing and so change nothing. When the delivery is much smaller than what came
-    before, and its ids can be broadcast, only the earlier rows of those ids are shuffled.
+    Late and repeated rows beat nothing and so change nothing.
     """
-    delivered = delivery.select(F.col(key).alias("_delivered"))
-    if fits_broadcast(delivered) and _MUCH_SMALLER * estimated_bytes(delivery) < estimated_bytes(earlier):
-        earlier = earlier.join(F.broadcast(delivered), F.col(key).eqNullSafe(F.col("_delivered")), "left_semi")
-    rows = union_all([delivery.withColumn("_new", F.lit(True)), earlier.withColumn("_new", F.lit(False))])
-    landed = rows.drop("_new")
-    row = F.struct(*deciding_columns(landed, key))
-    best = rows.groupBy(key).agg(
-        F.max(F.when(F.col("_new"), row)).alias("offered"), F.max(F.when(~F.col("_new"), row)).alias("replaced")
-    )
-    winners = best.where("replaced IS NULL OR offered > replaced").select(key, "offered.*", "replaced")
-    return winners.select(*landed.columns, F.col("replaced").dropFields(*STAMP_COLUMNS).alias("replaced"))
+    rows = union_all([offered.withColumn("_earlier", F.lit(False)), earlier.withColumn("_earlier", F.lit(True))])
+    landed = rows.drop("_earlier")
+    ranked = greatest_first([key], [*deciding_columns(landed, key), "_earlier"])
+    runner_up = F.lead(F.struct(*source_columns(landed.drop(key)))).over(ranked)
+    placed = rows.withColumns({"_place": F.row_number().over(ranked), "replaced": runner_up})
+    return placed.where("_place = 1 AND NOT _earlier").select(*landed.columns, "replaced")
 
 
 def changes_by_day(landed: DataFrame, key: str) -> DataFrame:
@@ -69,22 +60,29 @@ def bookings(order_changes: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("sign"), _new_values(order_changes).alias("entry")),
         F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("entry")),
     )
-    sign, amount = F.col("sign"), F.col("entry.total_amount")
     return (
         altering(order_changes)
         .select("order_id", F.col("ingestion_date").alias("booked_on"), F.inline(entries))
         .where("entry IS NOT NULL")
-        .select(
-            "entry.*",
-            "booked_on",
-            sign.alias("row_count"),
-            F.nvl2("order_id", sign, F.lit(0)).alias("order_count"),
-            F.nvl2(amount, sign, F.lit(0)).alias("amount_count"),
-            (sign * F.zeroifnull(amount)).alias("amount_sum"),
-        )
+        .select("entry.*", "booked_on", *booking(F.col("sign"), F.col("entry.total_amount")))
     )
 
 
+def booking(sign: Column, amount: Column) -> list[Column]:
+    """The `BALANCE_COLUMNS` of one order, which is counted with a `sign` of 1 or taken back with -1."""
+    return [
+        sign.alias("row_count"),
+        F.nvl2("order_id", sign, F.lit(0)).alias("order_count"),
+        F.nvl2(amount, sign, F.lit(0)).alias("amount_count"),
+        (sign * F.zeroifnull(amount)).alias("amount_sum"),
+    ]
+
+
+def balances_by(entries: DataFrame, by: str) -> DataFrame:
+    """Add bookings or balances up per value of one column."""
+    return entries.groupBy(by).agg(*balance_sums())
+
+
 def balance_sums() -> list[Column]:
     """Aggregates that add bookings up to balances, or balances up to coarser ones."""
     return [*(F.sum(name).alias(name) for name in BALANCE_COLUMNS[:-1]), money_sum("amount_sum").alias("amount_sum")]

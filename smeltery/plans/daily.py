@@ -46,16 +46,19 @@ def run_day(
     incremental: bool = True,
     preview: bool = False,
     workers: int = DEFAULT_WORKERS,
+    file_format: str | None = None,
 ) -> list[TableCount]:
     """Run the three stages in order, and record their row counts in the metrics table.
 
     Stages talk only through storage, and one that keeps failing ends the run. Calling again with the
     same `run` resumes: every table knows whether this run has written it, and those are left alone.
+    `file_format` is that of Silver and Gold; Bronze is always Parquet.
     """
+    formatted = {"file_format": file_format}
     stages = {
         "bronze": partial(ingest, spark, source, layers.bronze, run),
-        "silver": partial(refine, spark, layers.bronze, layers.silver, incremental, run.run_id),
-        "gold": partial(build_marts, spark, layers.silver, layers.gold, run.run_id),
+        "silver": partial(refine, spark, layers.bronze, layers.silver, incremental, run.run_id, **formatted),
+        "gold": partial(build_marts, spark, layers.silver, layers.gold, run.run_id, **formatted),
     }
     counts = []
     for name, stage in stages.items():

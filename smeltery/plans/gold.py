@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,34 @@ MARTS: dict[str, Callable[[Source], DataFrame]] = {
 }
 
 
-def gold_table(spark: SparkSession, gold: str, mart: str) -> VersionedTable:
+@dataclass(frozen=True)
+class SilverInputs:
+    """The Silver tables by name, with their sizes and version numbers. Another program's table has no number."""
+
+    tables: dict[str, DataFrame]
+    sizes: dict[str, int]
+    versions: dict[str, int | None]
+
+
+def open_silver(spark: SparkSession, silver: str, file_format: str | None = None) -> SilverInputs:
+    """The latest version of each Silver table or, where another program keeps it, its plain `file_format` folder."""
+    inputs = SilverInputs({}, {}, {})
+    for name in KEYS:
+        table = silver_table(spark, silver, name)
+        if table.is_foreign():
+            rows = spark.read.load(table.path, file_format)
+            size, number = rows.count(), None
+        else:
+            version = table.version()
+            rows, size, number = table.scan(version.parts), version.rows, version.number
+        inputs.tables[name], inputs.sizes[name], inputs.versions[name] = rows, size, number
+        log.info("gold reads version %s of silver %s: %d rows", number, name, size)
+    return inputs
+
+
+def gold_table(spark: SparkSession, gold: str, mart: str, file_format: str | None = None) -> VersionedTable:
     """The stored mart of this name under the `gold` location."""
-    return VersionedTable(spark, f"{gold}/{mart}")
+    return VersionedTable(spark, f"{gold}/{mart}", file_format=file_format)
 
 
 def gold_source(spark: SparkSession, gold: str) -> Source:
@@ -41,24 +67,20 @@ def build_marts(
     run_id: str | None = None,
     preview: bool = False,
     workers: int = DEFAULT_WORKERS,
+    file_format: str | None = None,
 ) -> list[TableCount]:
-    """Publish a new version of each mart from the latest Silver versions.
+    """Publish a new version of each mart, in `file_format`, from the latest Silver versions.
 
     Those versions are chosen once and noted with every mart, so the marts agree with each other even
     while Silver moves on. Marts that `run_id` has published already are skipped.
     """
     require_settings(silver=silver, gold=gold)
-    inputs, numbers, sizes = {}, {}, {}
-    for name in KEYS:
-        table = silver_table(spark, silver, name)
-        numbers[name] = table.version().number
-        inputs[name], sizes[name] = table.snapshot(numbers[name])
-        log.info("gold reads version %d of silver %s: %d rows", numbers[name], name, sizes[name])
-    notes = {"run_id": run_id, "rows_in": sizes["orders"], "silver_versions": numbers}
+    inputs = open_silver(spark, silver, file_format)
+    notes = {"run_id": run_id, "rows_in": inputs.sizes["orders"], "silver_versions": inputs.versions}
 
     def build_mart(mart: str) -> TableCount:
-        target = gold_table(spark, gold, mart)
-        version = published_by(target, run_id) or target.publish(MARTS[mart](inputs.get), notes)
+        target = gold_table(spark, gold, mart, file_format)
+        version = published_by(target, run_id) or target.publish(MARTS[mart](inputs.tables.get), notes)
         return report("gold", mart, version.notes["rows_in"], version.rows)
 
     counts = run_each(spark, build_mart, MARTS, workers)

@@ -6,11 +6,13 @@ version can be refreshed again. Deliveries may come late or twice.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
+from smeltery.operators.joins import lacking_keys
 from smeltery.operators.ranking import top_ranks
 from smeltery.operators.unions import union_all
-from smeltery.plans.changes import balance_sums, bookings, changes_by_delivery, totals_from_balances
+from smeltery.plans.changes import balances_by, bookings, changes_by_delivery, totals_from_balances
 from smeltery.plans.marts import (
     category_revenue_from_totals,
     completed,
@@ -18,6 +20,8 @@ from smeltery.plans.marts import (
     status_summary_from_totals,
 )
 from smeltery.plans.silver import current_rows, narrowed
+from smeltery.plans.state import RangedState
+from smeltery.sources.scratch import temporarily_stored
 from smeltery.sources.versioned import Notes, Version, VersionedTable
 
 LEADERBOARD_RANKS = 100
@@ -56,11 +60,33 @@ def refresh_leaderboard(
 ) -> Version:
     """Apply newly landed orders to the list of the highest-spending `customers`.
 
-    A correction can take a leader off the list, so the balances of all customers are kept.
+    A correction can take a leader off the list, so all customers' bookings are kept in a ledger. But a refresh
+    reads only those of the batch's customers, and the contenders: everyone down to twice the last rank. Only
+    when corrections have used up that reserve is the whole ledger added up again.
     """
     refresh = _Refresh(mart)
-    spend = customer_spend_from_totals(refresh.book(refresh.order_bookings(orders), "customer_id"), customers)
-    return refresh.commit(top_ranks(spend, "total_spent", last_rank), notes)
+    ledger = RangedState(mart, refresh.state.get("ledger", []), "customer_id", reduce=_customer_balances)
+    moved = ledger.add(_customer_balances(refresh.order_bookings(orders)))
+    refresh.state["ledger"] = ledger.parts
+
+    def ranked(totals: DataFrame, ranks: int) -> DataFrame:
+        return top_ranks(customer_spend_from_totals(totals, customers), "total_spent", ranks)
+
+    def reserve(totals: DataFrame) -> tuple[int, DataFrame]:
+        """How many ranks the totals fill, and those of them that reach the last, known customer or not."""
+        ranks, floor = ranked(totals, 2 * last_rank).agg(F.max("rank"), F.max_by("total_spent", "rank")).first()
+        return ranks or 0, totals if floor is None else totals.where(F.col("amount_sum") >= floor)
+
+    ranks = 0
+    if "contenders" in refresh.state:
+        earlier = mart.scan(refresh.state["contenders"])
+        level = F.struct("amount_sum")
+        updated = _customer_totals(ledger.matching(moved, ["customer_id"]))
+        risen = updated.where(level >= earlier.agg(F.min(level)).scalar())
+        ranks, contenders = reserve(lacking_keys(earlier, moved.select("customer_id")).unionByName(risen))
+    if ranks < last_rank:
+        _, contenders = reserve(_customer_totals(ledger.all_rows()))
+    return refresh.commit(ranked(refresh.keep("contenders", contenders), last_rank), notes)
 
 
 class _Refresh:
@@ -69,39 +95,48 @@ class _Refresh:
     def __init__(self, mart: VersionedTable) -> None:
         self._mart = mart
         self._base = mart.latest()
-        if self._base and not self._base.state:
+        if self._base and "orders" not in self._base.state:
             raise ValueError("this mart was published whole and has no state to refresh from")
-        self._state = dict(self._base.state) if self._base else {}
+        self.state = dict(self._base.state) if self._base else {}
 
     def order_bookings(self, orders: DataFrame) -> DataFrame:
         """Add the changes that landed orders make to the current ones, and return what these changes book."""
         delivery = narrowed(orders, "order_id", ["customer_id", "product_id", "total_amount", "status"])
-        parts = self._mart.settle(self._state.get("orders", []), _current_orders)
-        earlier = self._mart.scan(parts).drop("replaced") if parts else delivery.limit(0)
-        changes = self._mart.write(changes_by_delivery(earlier, delivery, "order_id"))
-        self._state["orders"] = [*parts, changes]
-        return bookings(self._mart.scan([changes]))
+        seen = RangedState(self._mart, self.state.get("orders", []), "order_id", reduce=_current_orders)
+        with temporarily_stored(current_rows(delivery, "order_id"), "offered") as offered:
+            earlier = seen.matching(offered, ["order_id"]).drop("replaced")
+            changes = seen.add(changes_by_delivery(earlier, offered, "order_id"))
+        self.state["orders"] = seen.parts
+        return bookings(changes)
 
     def current_products(self, products: DataFrame) -> DataFrame:
         """Merge landed products into the current ones, and return all of these."""
         delivery = narrowed(products, "product_id", ["category"])
-        return self._keep("products", current_rows(self._with_kept("products", delivery), "product_id"))
+        return self.keep("products", current_rows(self._with_kept("products", delivery), "product_id"))
 
     def book(self, entries: DataFrame, by: str) -> DataFrame:
         """Add bookings to the balances, and return the order totals that result."""
-        balances = self._with_kept("balances", entries).groupBy(by).agg(*balance_sums()).where("row_count > 0")
-        return totals_from_balances(self._keep("balances", balances), [by])
+        balances = balances_by(self._with_kept("balances", entries), by).where("row_count > 0")
+        return totals_from_balances(self.keep("balances", balances), [by])
 
     def commit(self, rows: DataFrame, notes: Notes | None) -> Version:
-        return self._mart.commit(self._base, "refresh", [self._mart.write(rows)], self._state, notes)
+        return self._mart.commit(self._base, "refresh", [self._mart.write(rows)], self.state, notes)
 
     def _with_kept(self, name: str, rows: DataFrame) -> DataFrame:
-        return union_all([rows, self._mart.scan(self._state[name])]) if name in self._state else rows
+        return union_all([rows, self._mart.scan(self.state[name])]) if name in self.state else rows
 
-    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
-        self._state[name] = [self._mart.write(rows)]
-        return self._mart.scan(self._state[name])
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        self.state[name] = [self._mart.write(rows)]
+        return self._mart.scan(self.state[name])
 
 
 def _current_orders(changes: DataFrame) -> DataFrame:
     return current_rows(changes.drop("replaced"), "order_id")
+
+
+def _customer_balances(entries: DataFrame) -> DataFrame:
+    return balances_by(entries, "customer_id")
+
+
+def _customer_totals(entries: DataFrame) -> DataFrame:
+    return totals_from_balances(_customer_balances(entries), ["customer_id"])

@@ -2,9 +2,10 @@
 
 An id's current row is its greatest by `ingestion_timestamp`, `run_id`, `ingestion_date` and then all
 other columns, with nulls lowest. So unstamped old rows lose to stamped ones, and ties always end the same
-way. Bronze has no delete marks: an id that stops coming keeps its last row.
+way. Bronze has no delete marks: an id that stops coming keeps its last row, until `repairs` removes it.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 
 from smeltery.concurrency import DEFAULT_WORKERS, run_each
 from smeltery.functions.times import moment
-from smeltery.operators.latest import latest_by_key, precedence
+from smeltery.operators.joins import having_keys
+from smeltery.operators.latest import greatest_first, latest_by_key, precedence
+from smeltery.operators.unions import union_all
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.metrics import TableCount, published_by, report
 from smeltery.shop import KEYS, Source
 from smeltery.sources.landing import BronzeTable
-from smeltery.sources.versioned import Version, VersionedTable
+from smeltery.sources.storage import Location
+from smeltery.sources.versioned import Notes, Version, VersionedTable
 from smeltery.stamps import DAY_COLUMNS, stamps_last
 from smeltery.validation import require_columns, require_settings
 
@@ -59,14 +63,55 @@ def current_rows_as_of(landed: DataFrame, key: str, time: datetime) -> DataFrame
     return current_rows(landed.where(stamp.isNull() | (stamp <= moment(time))), key)
 
 
-def silver_table(spark: SparkSession, silver: str, name: str) -> VersionedTable:
-    """A stored Silver table. Its `merge` and `append` are upserts.
+class SilverTable(VersionedTable):
+    """A stored Silver table. Every version holds exactly one row per id."""
 
-    A row replaces the stored one only if it is greater, so deliveries may come late or twice.
-    """
-    return VersionedTable(
-        spark, f"{silver}/{name}", DAY_COLUMNS, lambda rows: current_rows(stamps_last(rows), KEYS[name])
-    )
+    def __init__(self, spark: SparkSession, path: str, key: str, file_format: str | None = None) -> None:
+        super().__init__(spark, path, DAY_COLUMNS, file_format)
+        self.key = key
+        self._barred = Location(spark, path) / "_withdrawn"
+
+    def merge(self, landed: DataFrame, notes: Notes | None = None) -> Version:
+        """Upsert landed rows. One replaces the stored row only if it is greater, so they may come late or twice.
+
+        The winners are written as a new part, and only the parts that hold a row which they replace are
+        rewritten. A late, repeated or empty delivery has no winners and leaves all parts as they are.
+        """
+        base = self.latest()
+        if base is None:
+            return self.commit(base, "merge", [self.write(self.current_rows(landed))], notes=notes)
+        stored, parts = self.scan(base.parts), base.parts
+        part = self.write(_winners(self._admitted(landed), stored, self.key))
+        winners = self.scan([part])
+        if part.rows:
+            parts = self.consolidated([kept for kept in self.without(parts, winners.select(self.key)) if kept.rows])
+        if part.rows or winners.dtypes != stored.dtypes:
+            parts = [*parts, part]
+        return self.commit(base, "merge", parts, notes=notes)
+
+    def current_rows(self, landed: DataFrame) -> DataFrame:
+        """What this table would hold if it were made from these landed rows alone."""
+        return current_rows(stamps_last(self._admitted(landed)), self.key)
+
+    def bar_run(self, run_id: str) -> None:
+        """Keep a run's rows out of all later versions. The stored ones are not touched."""
+        if run_id not in self.barred_runs():
+            (self._barred / f"{uuid.uuid4().hex}.json").create_record(run_id)
+
+    def barred_runs(self) -> list[str]:
+        """The runs that `bar_run` has named."""
+        return [(self._barred / record).read_record() for record in self._barred.find("*.json")]
+
+    def _admitted(self, landed: DataFrame) -> DataFrame:
+        barred = self.barred_runs()
+        if not barred or "run_id" not in landed.columns:
+            return landed
+        return landed.where(F.col("run_id").isNull() | ~F.col("run_id").isin(barred))
+
+
+def silver_table(spark: SparkSession, silver: str, name: str, file_format: str | None = None) -> SilverTable:
+    """The stored table of this name under the `silver` location."""
+    return SilverTable(spark, f"{silver}/{name}", KEYS[name], file_format)
 
 
 def silver_source(spark: SparkSession, silver: str) -> Source:
@@ -82,36 +127,48 @@ def refine(
     run_id: str | None = None,
     preview: bool = False,
     workers: int = DEFAULT_WORKERS,
+    file_format: str | None = None,
+    tables: Sequence[str] = tuple(KEYS),
 ) -> list[TableCount]:
-    """Publish the current rows of each Bronze table as a new version of its Silver table.
+    """Publish the current rows of each Bronze table as a new version of its Silver table, in `file_format`.
 
     An `incremental` refinement gives the same rows, but reads only the stored Silver table and the day
     folders that have changed since it was made. Tables that `run_id` has published already are skipped.
+    Leave out of `tables` those that another program keeps.
     """
     require_settings(bronze=bronze, silver=silver)
 
     def refine_table(name: str) -> TableCount:
-        table = silver_table(spark, silver, name)
+        table = silver_table(spark, silver, name, file_format)
         version = published_by(table, run_id)
         if version is None:
-            version = _publish(bronze_table(spark, bronze, name), table, KEYS[name], incremental, run_id)
+            version = _publish(bronze_table(spark, bronze, name), table, incremental, run_id)
         return report("silver", name, version.notes["rows_in"], version.rows)
 
-    counts = run_each(spark, refine_table, KEYS, workers)
+    counts = run_each(spark, refine_table, tables, workers)
     if preview:
-        for name in KEYS:
+        for name in tables:
             silver_table(spark, silver, name).read().show(PREVIEW_ROWS)
     return counts
 
 
-def _publish(bronze: BronzeTable, silver: VersionedTable, key: str, incremental: bool, run_id: str | None) -> Version:
+def _publish(bronze: BronzeTable, silver: SilverTable, incremental: bool, run_id: str | None) -> Version:
     # The fingerprints are taken before reading: what lands in between is read again next time, not missed.
     fingerprints = bronze.fingerprints()
     base = silver.latest() if incremental else None
     covered = base.notes.get("bronze", {}) if base else {}
     landed = bronze.read({path for path, now in fingerprints.items() if covered.get(path) != now})
     # A merge fills absent columns with null, so it would turn a batch without its ids into a single row.
-    require_columns(landed, [key] if base else [key, "ingestion_timestamp"], bronze.path)
+    require_columns(landed, [silver.key] if base else [silver.key, "ingestion_timestamp"], bronze.path)
     # Parquet answers this count from its footers, and unlike a counter it is exact when tasks run twice.
     notes = {"run_id": run_id, "rows_in": landed.count(), "bronze": fingerprints}
-    return silver.merge(landed, notes) if base else silver.publish(silver.fold(landed), notes)
+    return silver.merge(landed, notes) if base else silver.publish(silver.current_rows(landed), notes)
+
+
+def _winners(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The delivered rows that become current. Of the stored rows, only those of the delivered ids take part."""
+    rivals = having_keys(stored, delivery.select(key))
+    rows = union_all([delivery.withColumn("_stored", F.lit(False)), rivals.withColumn("_stored", F.lit(True))])
+    landed = stamps_last(rows.drop("_stored"))
+    place = F.row_number().over(greatest_first([key], [*deciding_columns(landed, key), "_stored"]))
+    return rows.withColumn("_place", place).where("_place = 1").where("NOT _stored").select(*landed.columns)

@@ -8,10 +8,8 @@ from smeltery.plans.silver import silver_table
 from smeltery.shop import KEYS
 from smeltery.sources.storage import Location
 from smeltery.sources.versioned import VersionedTable
-from smeltery.streaming.sessions import session_table
 
 METRICS = "metrics"
-SESSIONS = "order_sessions"
 
 
 def stored_table(spark: SparkSession, layers: Layers, name: str) -> VersionedTable:
@@ -20,8 +18,6 @@ def stored_table(spark: SparkSession, layers: Layers, name: str) -> VersionedTab
         return silver_table(spark, layers.silver, name)
     if name == METRICS:
         return VersionedTable(spark, layers.metrics)
-    if name == SESSIONS:
-        return session_table(spark, f"{layers.gold}/{SESSIONS}")
     return gold_table(spark, layers.gold, name)
 
 

@@ -3,22 +3,27 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smeltery.concurrency import run_each
 from smeltery.operators.unions import stack
 from smeltery.plans.backfill import backfill_category_revenue, backfill_table
+from smeltery.plans.bronze import attach_history
+from smeltery.plans.facts import ORDER_FACTS, build_order_facts
 from smeltery.plans.gold import MARTS, build_marts, gold_source, gold_table
 from smeltery.plans.incremental import refresh_category_revenue
 from smeltery.plans.marts import status_summary
-from smeltery.plans.silver import current_rows, current_values, silver_source, silver_table
+from smeltery.plans.repairs import remove_deleted
+from smeltery.plans.silver import current_values, silver_source
 from smeltery.quality.reconciliation import reconcile_marts
-from smeltery.queries.export import history_of, landed_tables, source_of
+from smeltery.queries.export import history_of, history_paths, landed_tables, source_of
+from smeltery.queries.silver import stored_silver
 from smeltery.queries.sql import (
     REVENUE_FIGURES_SQL,
     all_marts_sql,
     category_revenue_sql,
     current_sql,
     customer_ranking_sql,
+    source_column_list,
     status_summary_sql,
 )
 from smeltery.shop import KEYS
@@ -137,6 +142,50 @@ CATEGORY_REVENUE_BY_DAY_SQL = f"""
     WHERE status = 'completed' GROUP BY as_of_date, category"""
 
 
+def gold_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every current order with its customer's and its product's attributes, and read the table back."""
+    gold = scratch_folder(spark, "gold")
+    build_order_facts(spark, stored_silver(spark, data_dir), gold)
+    return gold_table(spark, gold, ORDER_FACTS).read()
+
+
+ORDER_FACTS_SQL = f"""
+    SELECT {source_column_list("orders")}, date_trunc('month', order_date)::DATE AS order_month,
+           c.customer_id IS NOT NULL AS customer_known, first_name || ' ' || last_name AS full_name, country,
+           p.product_id IS NOT NULL AS product_known, name AS product_name, category, price
+    FROM {current_sql("orders")} o
+    LEFT JOIN {current_sql("customers")} c USING (customer_id)
+    LEFT JOIN {current_sql("products")} p USING (product_id)"""
+
+
+def propagate_source_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from Silver what was deleted at the source, build the marts, and read their counts and sums back."""
+    bronze, gold = scratch_folder(spark, "bronze"), scratch_folder(spark, "gold")
+    silver = stored_silver(spark, data_dir)
+    attach_history(spark, history_paths(data_dir), bronze)
+    remove_deleted(spark, bronze, silver)
+    build_marts(spark, silver, gold)
+    amount_sum = F.coalesce("total_revenue", "total_spent").alias("amount_sum")
+    return stored_marts(spark, gold).select("mart", "category", "status", "customer_id", "order_count", amount_sum)
+
+
+def _undeleted_sql(table: str) -> str:
+    key, time = KEYS[table], "[ingestion_date::TIMESTAMP, coalesce(ingestion_timestamp, '-infinity')]"
+    return f"""(
+        SELECT * FROM {current_sql(table)} ANTI JOIN (
+            SELECT {key}
+            FROM (SELECT {key}, max({time}) AS last_seen FROM bronze_{table} GROUP BY ALL)
+            JOIN (SELECT {time} AS landed, run_id, count(DISTINCT {key}) AS ids FROM bronze_{table}
+                  GROUP BY landed, run_id QUALIFY ids >= 0.9 * max(ids) OVER (ORDER BY landed))
+                ON landed > last_seen
+            GROUP BY ALL HAVING count(*) >= 2) USING ({key}))"""
+
+
+MARTS_WITHOUT_DELETED_SQL = f"""
+    SELECT mart, category, status, customer_id, order_count, coalesce(total_revenue, total_spent) AS amount_sum
+    FROM {all_marts_sql(_undeleted_sql)}"""
+
+
 def stored_marts(spark: SparkSession, gold: str) -> DataFrame:
     """The latest versions of the three marts, stacked under `mart`."""
     return stack({mart: gold_table(spark, gold, mart).read() for mart in MARTS}, "mart")
@@ -149,12 +198,6 @@ def _mart_of_source(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
 
 
 def _silver_and_gold(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    silver, gold = scratch_folder(spark, "silver"), scratch_folder(spark, "gold")
-    history = history_of(spark, data_dir)
-
-    def store(name: str) -> None:
-        silver_table(spark, silver, name).publish(current_rows(history(name), KEYS[name]))
-
-    run_each(spark, store, KEYS)
+    silver, gold = stored_silver(spark, data_dir), scratch_folder(spark, "gold")
     build_marts(spark, silver, gold)
     return silver, gold

@@ -3,13 +3,17 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smeltery.concurrency import run_each
 from smeltery.operators.latest import latest_by_key
 from smeltery.plans.bronze import attach_history, ingest
+from smeltery.plans.repairs import withdraw_run
 from smeltery.plans.silver import current_rows, current_rows_as_of, refine, silver_source, silver_table
 from smeltery.quality.reconciliation import version_differences
 from smeltery.queries.export import EXPORT_RUN, history_of, history_paths, source_of, whole_shop
-from smeltery.queries.sql import current_after_run_sql, current_sql, differences_sql, whole_shop_sql
+from smeltery.queries.sql import current_after_run_sql, current_sql, differences_sql, per_table_sql, whole_shop_sql
+from smeltery.shop import KEYS, SCHEMAS
 from smeltery.sources.files import from_records
 from smeltery.sources.scratch import scratch_folder
 from smeltery.sources.versioned import ExpiredVersionError, Version
@@ -122,3 +126,35 @@ VERSION_SIZES_SQL = """
         ) AS rows_published
         FROM (VALUES (0, DATE '2025-09-01'), (1, DATE '2026-01-01'), (2, DATE '2026-01-15'),
                      (3, DATE 'infinity')) cuts(version, cut))"""
+
+
+def silver_withdraw_run(spark: SparkSession, data_dir: str, day: date = date(2026, 1, 24)) -> DataFrame:
+    """Withdraw the run with the greatest id among those that landed orders on a day, and list the outcomes."""
+    bronze, silver = scratch_folder(spark, "bronze"), stored_silver(spark, data_dir)
+    attach_history(spark, history_paths(data_dir), bronze)
+    (run_id,) = history_of(spark, data_dir)("orders").where(F.col("ingestion_date") == day).agg(F.max("run_id")).first()
+    return withdraw_run(spark, bronze, silver, run_id)
+
+
+_WITHDRAWN_RUN_SQL = "(SELECT max(run_id) FROM bronze_orders WHERE ingestion_date = '2026-01-24')"
+
+WITHDRAWAL_OUTCOMES_SQL = "SELECT * FROM " + per_table_sql(
+    lambda table: f"""
+    SELECT a.{KEYS[table]} AS record_id,
+           CASE WHEN b.ingestion_date IS NULL THEN 'removed'
+                WHEN {" OR ".join(f"a.{name} IS DISTINCT FROM b.{name}" for name in SCHEMAS[table].names)}
+                    THEN 'changed'
+                ELSE 'restamped' END AS outcome,
+           b.ingestion_date, b.ingestion_timestamp, b.run_id
+    FROM {current_sql(table)} a
+    LEFT JOIN {current_sql(table, f"run_id IS DISTINCT FROM {_WITHDRAWN_RUN_SQL}")} b
+        ON a.{KEYS[table]} IS NOT DISTINCT FROM b.{KEYS[table]}
+    WHERE a.run_id = {_WITHDRAWN_RUN_SQL}"""
+)
+
+
+def stored_silver(spark: SparkSession, data_dir: str) -> str:
+    """The location of a new Silver layer that holds the current rows of the export's history."""
+    silver, history = scratch_folder(spark, "silver"), history_of(spark, data_dir)
+    run_each(spark, lambda name: silver_table(spark, silver, name).merge(history(name)), KEYS)
+    return silver

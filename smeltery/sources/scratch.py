@@ -1,6 +1,8 @@
 """Working storage that every executor sees and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +42,17 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     return spark.read.schema(rows.schema).parquet(path), measured
 
 
+@contextmanager
+def temporarily_stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of the block, so that a stream doesn't leave a table behind with every batch."""
+    folder = own_scratch_folder(rows.sparkSession, label)
+    try:
+        rows.write.parquet((folder / "rows").uri)
+        yield rows.sparkSession.read.schema(rows.schema).parquet((folder / "rows").uri)
+    finally:
+        folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

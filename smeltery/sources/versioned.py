@@ -1,13 +1,14 @@
-"""Parquet tables that change all or nothing and keep their earlier versions.
+"""Tables that change all or nothing and keep their earlier versions.
 
 Every write goes to a new folder, called a part. A version is one small record that names its parts,
 and it exists from the moment that record does. A write that stops earlier leaves files that no reader
 ever looks at.
 
-    data/part-<id>/       Parquet, written once
+    data/part-<id>/       plain files of any typed format, written once
     _versions/<n>.json    the readable versions
     _expired/<n>.json     versions that were given up
 
+A version's rows are simply those of its parts, so any reader of the format can open them.
 A table has one writer at a time. A commit on top of anything but the latest version fails.
 """
 
@@ -17,6 +18,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +26,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.concurrency import run_each
-from smeltery.operators.sizing import clustered_if_large
+from smeltery.operators.joins import having_keys, lacking_keys
 from smeltery.operators.unions import union_all
-from smeltery.sources.files import write_measured
-from smeltery.sources.scratch import materialize_measured
+from smeltery.sources.files import require_table_format, write_measured
 from smeltery.sources.storage import Location, OwnFolder
 from smeltery.validation import JobError
 
 log = logging.getLogger(__name__)
 
-Fold = Callable[[DataFrame], DataFrame]
 Notes = Mapping[str, Any]
 
+_MOST_PARTS = 8
+# A partition folder is sparse if it has more files than this, and they are on average smaller than that.
+_FEW_FILES = 16
+_SMALL_FILE_BYTES = 2**20
+
+# The parts that this process has written, by their unique names. They are the only ones that it may remove.
+_own_parts: dict[str, OwnFolder] = {}
+
 
 class UnknownVersionError(JobError):
     """The table never had this version."""
@@ -51,11 +59,12 @@ class ConcurrentCommitError(JobError):
 
 @dataclass(frozen=True)
 class Part:
-    """One written folder, with the number and the schema of its rows."""
+    """One written folder, with the number and the schema of its rows and the format of its files."""
 
     folder: str
     rows: int
     schema: dict
+    file_format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -77,7 +86,7 @@ class Version:
 
     @property
     def rows(self) -> int:
-        """The number of rows stored in the parts."""
+        """The number of the table's rows."""
         return sum(part.rows for part in self.parts)
 
     @property
@@ -95,25 +104,22 @@ class Expiry:
     unneeded: list[str]
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 class VersionedTable:
     """A table at `path`, partitioned by `partition_by` whenever the rows have all of those columns.
 
-    `fold` says how rows that arrive separately combine, such as by keeping the latest per key or by
-    adding up. Folding in steps must give what folding everything at once gives.
+    New parts are written in `file_format`. By default the table keeps the format it has, and starts as Parquet.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), fold: Fold = _unchanged
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str | None = None
     ) -> None:
+        if file_format is not None:
+            require_table_format(file_format)
         self._spark = spark
         self._root = Location(spark, path)
+        self.path = self._root.uri
         self._partition_by = partition_by
-        self.fold = fold
-        self._written: dict[str, OwnFolder] = {}
+        self._file_format = file_format
 
     def latest(self) -> Version | None:
         """The latest version, or None for a table that has none yet."""
@@ -140,8 +146,15 @@ class VersionedTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, or of the latest. Later commits don't change the DataFrame."""
-        parts = self.version(number).parts
-        return self.scan(parts) if len(parts) == 1 else self.fold(self.scan(parts))
+        return self.scan(self.version(number).parts)
+
+    def locate(self, number: int | None = None) -> list[str]:
+        """The folders that hold a version's rows, for other programs to read. A published version has one."""
+        return [self._folder(part).uri for part in self.version(number).parts]
+
+    def is_foreign(self) -> bool:
+        """Whether another program has written a plain table at this path."""
+        return bool(self._root.find("[^_.]*")) and not (self._root / "data").exists()
 
     def read_versions(self, numbers: Iterable[int]) -> DataFrame:
         """Several versions stacked for comparison, with each row's number in a first column `version`."""
@@ -149,14 +162,6 @@ class VersionedTable:
             self.read(number).select(F.lit(number).cast("bigint").alias("version"), "*") for number in numbers
         )
 
-    def snapshot(self, number: int) -> tuple[DataFrame, int]:
-        """A version's rows for reading several times, and their number. Parts are folded once, now."""
-        version = self.version(number)
-        if len(version.parts) == 1:
-            return self.scan(version.parts), version.rows
-        folded, measured = materialize_measured(self.read(number), "snapshot")
-        return folded, measured["rows"]
-
     def publish(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Replace the table's content. The schema may change."""
         base = self.latest()
@@ -169,20 +174,11 @@ class VersionedTable:
             versions.append(self.commit(versions[-1], "publish", [part]))
         return versions[1:]
 
-    def merge(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Fold rows into the table and rewrite it, so that reading it costs nothing extra."""
-        base = self.latest()
-        everything = union_all([rows, self.scan(base.parts)]) if base else rows
-        return self.commit(base, "merge", [self.write(self.fold(everything))], notes=notes)
-
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Like `merge`, but write only the new rows and leave the rest of the fold to readers.
-
-        This suits frequent small deliveries to a large table.
-        """
+        """Add rows to the table."""
         base = self.latest()
-        parts = self.settle(base.parts, self.fold) if base else []
-        return self.commit(base, "append", [*parts, self.write(self.fold(rows))], notes=notes)
+        earlier = self.consolidated(base.parts) if base else []
+        return self.commit(base, "append", [*earlier, self.write(rows)], notes=notes)
 
     def restore(self, number: int) -> Version:
         """Make an earlier version the latest again, as a new version. No data is copied."""
@@ -192,8 +188,8 @@ class VersionedTable:
     def expire(self, keep: int) -> Expiry:
         """Give up all but the newest `keep` versions.
 
-        Of the folders that no kept version needs, including those of stopped writes, the ones written through this
-        object are removed. The library deletes nothing that another run wrote, and reports that as unneeded.
+        Of the folders that no kept version needs, including those of stopped writes, the ones that this process
+        wrote are removed. The library deletes nothing that another run wrote, and reports that as unneeded.
         """
         if keep < 1:
             raise ValueError("at least the latest version must be kept")
@@ -204,45 +200,50 @@ class VersionedTable:
         needed = {folder for version in kept for folder in version.folders}
         expiry = Expiry([version.number for version in expired], removed=[], unneeded=[])
         for folder in sorted(set((self._root / "data").find("part-*")) - needed):
-            if own := self._written.pop(folder, None):
-                own.remove()
-                expiry.removed.append(own.uri)
+            here, own = self._root / f"data/{folder}", _own_parts.get(folder)
+            # A copy of a table has the same folder names as its original.
+            if own and own.absolute_uri() == here.absolute_uri():
+                _own_parts.pop(folder).remove()
+                expiry.removed.append(here.uri)
             else:
-                expiry.unneeded.append(f"{self._root.uri}/data/{folder}")
+                expiry.unneeded.append(here.uri)
         log.info("%s: %s", self._root.uri, expiry)
         return expiry
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         """Store rows as a part. Nobody sees them until a commit names the part."""
         folder = (self._root / "data").new_folder("part")
-        self._written[folder.name] = folder
+        _own_parts[folder.name] = folder
         if not partition_by and set(self._partition_by) <= set(rows.columns):
             partition_by = self._partition_by
-        written = write_measured(clustered_if_large(rows, partition_by), folder.uri, partition_by)
-        return Part(folder.name, written["rows"], rows.schema.jsonValue())
+        file_format = self._file_format or self._present_format
+        written = write_measured(rows, folder.uri, partition_by, file_format)
+        part = Part(folder.name, written["rows"], rows.schema.jsonValue(), file_format)
+        if partition_by:
+            self._tidy(part, folder, partition_by)
+        return part
 
     def scan(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows stored in these parts, unfolded."""
-
-        def scan_part(part: Part) -> DataFrame:
-            schema = StructType.fromJson(part.schema)
-            stored = self._spark.read.schema(schema).parquet(f"{self._root.uri}/data/{part.folder}")
-            return stored.select(*schema.names)
-
-        return union_all(scan_part(part) for part in reversed(parts))
-
-    def settle(
-        self, parts: Sequence[Part], fold: Fold = _unchanged, partition_by: Sequence[str] = ()
-    ) -> list[Part]:
-        """Fold a part and all later ones into one, as soon as two or more later ones together outweigh it.
-
-        The number of parts, and the number of times a row is rewritten, then grow only with the
-        logarithm of the table's size.
-        """
-        for index, part in enumerate(parts[:-2]):
-            if part.rows <= sum(later.rows for later in parts[index + 1 :]):
-                return [*parts[:index], self.write(fold(self.scan(parts[index:])), partition_by)]
-        return list(parts)
+        """The rows of these parts, with the columns in the order of the last."""
+        return union_all(self._scan_folders(part, [self._folder(part).uri]) for part in reversed(parts))
+
+    def without(self, parts: Sequence[Part], keys: DataFrame) -> list[Part]:
+        """These parts less the rows that agree with one of the `keys`. Only parts that hold any are rewritten."""
+        named = union_all(self.scan([part]).withColumn("_part", F.lit(part.folder)) for part in parts)
+        losses = dict(having_keys(named, keys).groupBy("_part").count().collect())
+        intact = [part for part in parts if part.folder not in losses]
+        reduced = [part for part in parts if 0 < losses.get(part.folder, 0) < part.rows]
+        if reduced:
+            return [*intact, self.write(lacking_keys(self.scan(reduced), keys))]
+        return intact or [self.write(self.scan(parts).limit(0))]
+
+    def consolidated(self, parts: Sequence[Part], write: Callable[[DataFrame], Part] | None = None) -> list[Part]:
+        """These parts, with the smaller half of them put together once they are many."""
+        if len(parts) < _MOST_PARTS:
+            return list(parts)
+        smallest = sorted(parts, key=lambda part: part.rows)[: len(parts) // 2 + 1]
+        together = (write or self.write)(self.scan([part for part in parts if part in smallest]))
+        return [*(part for part in parts if part not in smallest), together]
 
     def commit(
         self,
@@ -265,6 +266,39 @@ class VersionedTable:
             raise conflict from error
         return version
 
+    @cached_property
+    def _present_format(self) -> str:
+        latest = self.latest()
+        return latest.parts[-1].file_format if latest else Part.file_format
+
+    def _tidy(self, part: Part, folder: OwnFolder, partition_by: Sequence[str]) -> None:
+        """Rewrite the sparse partition folders of a new part into few files.
+
+        Every task leaves a file in every folder for which it has a row. Shuffling all rows by folder beforehand
+        would prevent that, but most of them lie in a few crowded folders, whose files are large anyway.
+        """
+        if folder.usage()[0] <= _FEW_FILES:
+            return
+        names = folder.find("/".join(f"{column}=*" for column in partition_by))
+        usages = zip(names, run_each(self._spark, lambda name: (folder / name).usage(), names))
+        sparse = [name for name, (files, size) in usages if files > _FEW_FILES and size < files * _SMALL_FILE_BYTES]
+        if sparse:
+            tidied = (self._root / "data").new_folder("part")
+            rows = self._scan_folders(part, [(folder / name).uri for name in sparse]).hint("rebalance", *partition_by)
+            rows.write.save(tidied.uri, part.file_format, partitionBy=list(partition_by))
+            for name in sparse:
+                folder.remove_below(name)
+                (tidied / name).move_to(folder / name)
+            tidied.remove()
+
+    def _scan_folders(self, part: Part, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(part.schema)
+        stored = self._spark.read.load(folders, part.file_format, schema, basePath=self._folder(part).uri)
+        return stored.select(*schema.names)
+
+    def _folder(self, part: Part) -> Location:
+        return self._root / f"data/{part.folder}"
+
     def _numbers(self, folder: str) -> list[int]:
         return [int(name.removesuffix(".json")) for name in (self._root / folder).find("*.json")]
 

@@ -1,14 +1,21 @@
-"""Streaming into Bronze and Silver."""
+"""Streaming into Bronze, Silver and Gold."""
 
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.concurrency import run_each
+from smeltery.operators.unions import union_all
 from smeltery.plans.bronze import land
+from smeltery.plans.catch_up import catch_up_marts
+from smeltery.plans.gold import MARTS, gold_table
+from smeltery.plans.silver import SilverTable, silver_table
+from smeltery.shop import KEYS, Source
 from smeltery.sources.landing import BronzeTable
-from smeltery.sources.versioned import VersionedTable
+from smeltery.sources.scratch import temporarily_stored
 from smeltery.stamps import Run
 from smeltery.streaming.runner import Progress, commit_each_batch, for_each_batch, read_arrivals
 from smeltery.validation import JobError
@@ -21,8 +28,9 @@ def land_arrivals(arrivals: DataFrame, bronze: BronzeTable, progress: Progress)
     """
 
     def land_batch(rows: DataFrame, stream_id: str, batch_number: int) -> None:
-        run_id = uuid.uuid5(uuid.UUID(stream_id), str(batch_number))
-        land(bronze, rows, Run(str(run_id), datetime.now(timezone.utc)))
+        run_id = str(uuid.uuid5(uuid.UUID(stream_id), str(batch_number)))
+        if bronze.rows_landed(run_id) is None:
+            land(bronze, rows, Run(run_id, datetime.now(timezone.utc)))
 
     return for_each_batch(arrivals, progress, land_batch)
 
@@ -35,9 +43,33 @@ def read_landings(bronze: BronzeTable, files_per_batch: int | None = None) -> Da
     return read_arrivals(landed.sparkSession, bronze.path, landed.schema, files_per_batch)
 
 
-def keep_silver(landed: DataFrame, silver: VersionedTable, progress: Progress) -> StreamingQuery:
-    """Upsert each batch of Bronze rows into a `silver_table`.
+def keep_silver(landed: DataFrame, silver: SilverTable, progress: Progress) -> StreamingQuery:
+    """Upsert each batch of Bronze rows into a Silver table."""
+    return commit_each_batch(landed, progress, silver, silver.merge)
 
-    A batch writes only its own current rows, so its cost doesn't grow with the table.
+
+def keep_silver_and_gold(landed: Source, silver: str, gold: str, progress: Progress) -> StreamingQuery:
+    """Merge the three `landed` streams into Silver, and after each batch bring the affected marts up to date.
+
+    An order counts from the batch in which its customer or product has come too. Both steps change nothing
+    when they are repeated, so a batch that stopped anywhere can simply come again.
     """
-    return commit_each_batch(landed, progress, silver, silver.append)
+
+    def advance(batch: DataFrame, _stream_id: str, batch_number: int) -> None:
+        spark = batch.sparkSession
+        tables = {name: silver_table(spark, silver, name) for name in KEYS}
+
+        def merge(name: str) -> None:
+            offered = tables[name].current_rows(batch.where(F.col(name).isNotNull()).select(f"{name}.*"))
+            with temporarily_stored(offered, name) as rows:
+                if tables[name].latest() is None or not rows.isEmpty():
+                    tables[name].merge(rows)
+
+        run_each(spark, merge, KEYS)
+        catch_up_marts(spark, silver, gold)
+        for table in (*tables.values(), *(gold_table(spark, gold, mart) for mart in MARTS)):
+            progress.expire_versions(table, batch_number)
+
+    # One stream carries all three tables, each row in a column of its table's name, so the marts have one writer.
+    together = union_all(landed(name).select(F.struct("*").alias(name)) for name in KEYS)
+    return for_each_batch(together, progress, advance)

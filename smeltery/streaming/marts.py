@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from smeltery.functions.times import day_of
 from smeltery.plans.incremental import LEADERBOARD_RANKS, refresh_leaderboard, refresh_status_summary
 from smeltery.plans.marts import combined_totals, completed, order_totals, revenue_figures, totals_by_category
+from smeltery.shop import Source
 from smeltery.sources.versioned import Notes, VersionedTable
 from smeltery.streaming.runner import Progress, commit_each_batch
 
@@ -21,31 +22,34 @@ def keep_status_summary(landed_orders: DataFrame, mart: VersionedTable, progress
 
 def keep_leaderboard(
     landed_orders: DataFrame,
-    customers: DataFrame,
+    current: Source,
     mart: VersionedTable,
     progress: Progress,
     last_rank: int = LEADERBOARD_RANKS,
 ) -> StreamingQuery:
-    """Keep the highest-spending customers live while orders are added, corrected and reassigned."""
+    """Keep the highest-spending customers live while orders are added, corrected and reassigned.
+
+    The `current` customers are opened anew for every batch.
+    """
 
     def refresh(batch: DataFrame, notes: Notes) -> None:
-        refresh_leaderboard(mart, batch, customers, last_rank, notes)
+        refresh_leaderboard(mart, batch, current("customers"), last_rank, notes)
 
     return commit_each_batch(landed_orders, progress, mart, refresh)
 
 
 def keep_daily_category_revenue(
-    orders: DataFrame, products: DataFrame, mart: VersionedTable, progress: Progress
+    orders: DataFrame, current: Source, mart: VersionedTable, progress: Progress
 ) -> StreamingQuery:
     """Keep completed revenue per order day and category, from a stream that has each order once.
 
-    A batch is added up per product before it meets the products, which a join in the stream itself
-    would not allow. The state is one row per day and category.
+    A batch is added up per product before it meets the `current` products, which are opened anew for
+    it. A join in the stream itself would allow neither. The state is one row per day and category.
     """
 
     def add(batch: DataFrame, notes: Notes) -> None:
         by_product = order_totals(batch, day_of("order_date").alias("order_day"), "product_id")
-        totals = totals_by_category(by_product, products, by=["order_day"])
+        totals = totals_by_category(by_product, current("products"), by=["order_day"])
         base = mart.latest()
         if base:
             totals = combined_totals(totals.unionByName(mart.scan(base.state["totals"])), "order_day", "category")

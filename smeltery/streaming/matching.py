@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators.distinct import new_rows
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import having_keys, lookup
 from smeltery.operators.unions import union_all
+from smeltery.plans.state import RangedState
+from smeltery.sources.scratch import temporarily_stored
 from smeltery.sources.versioned import Notes, VersionedTable
 from smeltery.streaming.runner import Progress, commit_each_batch
 
 _MATCH_ON = ["customer_id", "run_id"]
 _ORDER_COLUMNS = ["run_id", "order_id", "customer_id", "status", "total_amount"]
 _CUSTOMER_COLUMNS = ["run_id", "customer_id", "country"]
-_RUN_SHARDS = 256
 
 
 def keep_orders_with_countries(
@@ -23,34 +24,38 @@ def keep_orders_with_countries(
 
     Either side may come first, by any length of time. Spark's join of two streams would hold all orders
     of the guest account in one state partition for good. So the rows seen so far are kept with the
-    table instead, in folders by run: a batch opens only its own runs and joins with hot keys salted.
+    table instead, in folders by run and range of customers. A batch opens only its own folders, takes
+    from them only the rows that share its keys, and joins with hot keys salted.
     """
 
     def match(batch: DataFrame, notes: Notes) -> None:
         base = table.latest()
-        seen_parts = table.settle(base.state["seen"], partition_by=["shard"]) if base else []
-        if seen_parts:
-            shards = [shard for (shard,) in batch.select("shard").distinct().collect()]
-            seen = table.scan(seen_parts).where(F.col("shard").isin(shards))
-        else:
-            seen = batch.limit(0)
-        fresh_part = table.write(new_rows(batch, seen), partition_by=["shard"])
-        fresh = table.scan([fresh_part])
-
-        # Both sides are distinct and every pair has a fresh side, so no match is made twice.
-        matches = _matches(fresh, seen.unionByName(fresh)).unionByName(_matches(seen, fresh))
-        parts = [*(table.settle(base.parts) if base else []), table.write(matches)]
-        table.commit(base, "append", parts, {"seen": [*seen_parts, fresh_part]}, notes)
+        seen = RangedState(table, base.state["seen"] if base else [], "customer_id", scope=["run_id"])
+        with temporarily_stored(batch.distinct(), "batch") as arrived:
+            earlier = seen.near(arrived)
+            fresh = seen.add(new_rows(arrived, having_keys(earlier, arrived)))
+            # Both sides are distinct and every pair has a fresh side, so no match is made twice.
+            wanted = _orders(fresh).select(*_MATCH_ON).distinct()
+            buyers = having_keys(_customers(earlier), wanted).unionByName(_customers(fresh))
+            belated = _matches(_orders(earlier), _customers(fresh))
+            matches = table.write(_matches(_orders(fresh), buyers).unionByName(belated))
+        parts = [*(table.consolidated(base.parts) if base else []), matches]
+        table.commit(base, "append", parts, {"seen": seen.parts}, notes)
 
     sides = [
         orders.select(*_ORDER_COLUMNS, F.lit(True).alias("is_order")),
         customers.select(*_CUSTOMER_COLUMNS, F.lit(False).alias("is_order")),
     ]
-    both = union_all(sides).dropna(subset=_MATCH_ON).withColumn("shard", F.pmod(F.hash("run_id"), _RUN_SHARDS))
-    return commit_each_batch(both, progress, table, match)
+    return commit_each_batch(union_all(sides).dropna(subset=_MATCH_ON), progress, table, match)
 
 
-def _matches(with_orders: DataFrame, with_customers: DataFrame) -> DataFrame:
-    orders = with_orders.where("is_order").select(*_ORDER_COLUMNS)
-    customers = with_customers.where("NOT is_order").select(*_CUSTOMER_COLUMNS)
+def _orders(rows: DataFrame) -> DataFrame:
+    return rows.where("is_order").select(*_ORDER_COLUMNS)
+
+
+def _customers(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT is_order").select(*_CUSTOMER_COLUMNS)
+
+
+def _matches(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(orders, customers, _MATCH_ON).select(*_ORDER_COLUMNS, "country")

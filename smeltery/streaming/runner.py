@@ -27,6 +27,11 @@ class Progress:
     def __post_init__(self) -> None:
         require_settings(folder=self.folder)
 
+    def expire_versions(self, table: VersionedTable, batch_number: int) -> None:
+        """Give up the table's old versions, if that is due after this batch."""
+        if self.keep_versions and batch_number % self.keep_versions == 0:
+            table.expire(self.keep_versions)
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -72,7 +77,6 @@ def commit_each_batch(
             rows.write.format("noop").mode("append").save()
         else:
             commit(rows, notes)
-        if progress.keep_versions and batch_number % progress.keep_versions == 0:
-            table.expire(progress.keep_versions)
+        progress.expire_versions(table, batch_number)
 
     return for_each_batch(stream, progress, commit_once)

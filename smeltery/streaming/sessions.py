@@ -2,34 +2,36 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.concurrency import side_by_side
 from smeltery.functions.money import money_sum
+from smeltery.operators.joins import lookup
 from smeltery.operators.spans import merge_spans
-from smeltery.sources.versioned import VersionedTable
+from smeltery.sources.scratch import temporarily_stored
+from smeltery.sources.versioned import Notes, Part, VersionedTable
 from smeltery.streaming.runner import Progress, commit_each_batch
 
 SESSION_GAP = timedelta(minutes=30)
 
 
-def session_table(spark: SparkSession, path: str, gap: timedelta = SESSION_GAP) -> VersionedTable:
-    """A table of sessions in which a customer's sessions merge when at most `gap` lies between them."""
-
-    def merged(sessions: DataFrame) -> DataFrame:
-        sums = [F.sum("order_count").alias("order_count"), money_sum("amount_sum").alias("amount_sum")]
-        return merge_spans(sessions, "customer_id", "session_start", "session_end", gap, sums)
-
-    return VersionedTable(spark, path, fold=merged)
+def keep_sessions(
+    orders: DataFrame, sessions: VersionedTable, progress: Progress, gap: timedelta = SESSION_GAP
+) -> StreamingQuery:
+    """Keep a table of sessions: each customer's orders that follow each other within `gap`.
 
+    A batch's sessions are merged with the stored ones that they can reach, so a late order can extend a
+    session or join two. Without a watermark, Spark's session window would emit all sessions of all time
+    with every batch, and keep a customer's sessions in one partition.
+    """
 
-def keep_sessions(orders: DataFrame, sessions: VersionedTable, progress: Progress) -> StreamingQuery:
-    """Add each order to a `session_table` as a session of its own, which the table then merges.
+    def add(batch: DataFrame, notes: Notes) -> None:
+        base, fresh = sessions.latest(), _merged(batch, gap)
+        parts = _merged_into(sessions, base.parts, fresh, gap) if base else [sessions.write(fresh)]
+        sessions.commit(base, "merge", parts, notes=notes)
 
-    So a late order can extend a session or join two. Without a watermark, Spark's session window would
-    emit all sessions of all time with every batch, and keep a customer's sessions in one partition.
-    """
     singles = orders.dropna(subset=["customer_id", "order_date"]).select(
         "customer_id",
         F.col("order_date").alias("session_start"),
@@ -37,4 +39,26 @@ def keep_sessions(orders: DataFrame, sessions: VersionedTable, progress: Progres
         F.lit(1).alias("order_count"),
         F.col("total_amount").alias("amount_sum"),
     )
-    return commit_each_batch(singles, progress, sessions, sessions.append)
+    return commit_each_batch(singles, progress, sessions, add)
+
+
+def _merged_into(sessions: VersionedTable, parts: list[Part], fresh: DataFrame, gap: timedelta) -> list[Part]:
+    """The parts of the table after a batch. Those whose sessions it can't reach stay as they are."""
+    with temporarily_stored(fresh, "sessions") as fresh:
+        reach = fresh.groupBy("customer_id").agg(
+            (F.min("session_start") - gap).alias("_from"), (F.max("session_end") + gap).alias("_until")
+        )
+        stored = lookup(sessions.scan(parts), reach, ["customer_id"])
+        reached = stored.where("session_end >= _from AND session_start <= _until").select(*fresh.columns)
+        with temporarily_stored(reached, "reached") as reached:
+            others, merged = side_by_side(
+                fresh.sparkSession,
+                lambda: sessions.without(parts, reached.select("customer_id", "session_start")),
+                lambda: sessions.write(_merged(fresh.unionByName(reached), gap)),
+            )
+    return [*sessions.consolidated(others), merged]
+
+
+def _merged(sessions: DataFrame, gap: timedelta) -> DataFrame:
+    sums = [F.sum("order_count").alias("order_count"), money_sum("amount_sum").alias("amount_sum")]
+    return merge_spans(sessions, "customer_id", "session_start", "session_end", gap, sums)

@@ -42,7 +42,8 @@ def test_a_day_in_the_life_of_the_layers(spark, tmp_path, odd_export, run):
     assert run("restore", "orders", "0") == ["restored as version 2"]
     assert [line.split("\t")[2] for line in run("history", "orders")] == ["publish", "merge", "restore 0"]
     assert any("second" in line for line in run("show", "orders", "--version", "1"))
-    assert len(run("expire", "orders", "--keep", "1")) == 1
+    assert run("expire", "orders", "--keep", "1") == []
+    assert run("locate", "orders") == list(map(str, tmp_path.glob("silver/orders/data/*")))
     with pytest.raises(SystemExit, match="version 1 .* has expired"):
         run("show", "orders", "--version", "1")
 
@@ -54,13 +55,18 @@ def test_a_day_in_the_life_of_the_layers(spark, tmp_path, odd_export, run):
 def test_an_invented_shop_runs_through_and_breaks_no_rule(spark, tmp_path, run):
     files = ["--files", f"{tmp_path}/in/{{table}}"]
     run("seed", *files, "--orders", "50")
-    run("daily", *files)
+    run("daily", *files, "--table-format", "orc")
+    assert "orders\t0 removed\t50 kept" in run("remove-deleted")
+    run("daily", *files, "--run-id", "again", "--run-time", "2100-01-01")
+    assert "orders\trestamped\t50" in run("withdraw", "again")
+    assert not list(tmp_path.glob("silver/**/*.parquet"))
+    run("facts")
     run("quarantine")
     run("backfill")
     gold = gold_source(spark, f"{tmp_path}/gold")
     assert (gold("accepted_orders").count(), gold("quarantined_orders").count()) == (50, 0)
     assert rows(gold("revenue_by_category_by_day").drop("as_of_date")) == rows(gold("revenue_by_category"))
-    assert "|50 |" in run("sql", "SELECT count(*) AS n FROM orders JOIN top_customers USING (customer_id)")
+    assert "|50 |" in run("sql", "SELECT count(*) AS n FROM order_facts JOIN top_customers USING (customer_id)")
 
 
 def test_seeding_does_not_touch_the_database_unless_told_to(capsys):
@@ -109,7 +115,7 @@ def test_streams_carry_arriving_files_through_all_layers(spark, tmp_path, odd_ex
         run("follow", table)
     for table in TALLIES:
         run("tally", table, str(tmp_path / "orders"))
-    run("marts")
+    run("follow", "layers")
     gold = gold_source(spark, f"{tmp_path}/gold")
     assert rows(gold("live_status_summary")) == rows(gold("orders_summary_by_status"))
     assert rows(gold("leaderboard")) == rows(gold("top_customers"))

@@ -1,19 +1,24 @@
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from smeltery.operators.ranking import top_ranks
 from smeltery.plans.backfill import backfill_category_revenue, backfill_table
+from smeltery.plans.bronze import ingest
+from smeltery.plans.catch_up import catch_up_marts
 from smeltery.plans.changes import changes_by_delivery
-from smeltery.plans.gold import MARTS
-from smeltery.plans.incremental import refresh_category_revenue, refresh_status_summary
-from smeltery.plans.marts import category_revenue, customer_ranking, status_summary
-from smeltery.plans.silver import current_rows
+from smeltery.plans.gold import MARTS, build_marts, gold_table
+from smeltery.plans.incremental import refresh_category_revenue, refresh_leaderboard, refresh_status_summary
+from smeltery.plans.marts import category_revenue, customer_ranking, customer_spend, status_summary
+from smeltery.plans.silver import current_rows, refine, silver_source, silver_table
+from smeltery.plans.state import RangedState
 from smeltery.quality.reconciliation import UnbalancedMartError, reconcile_marts
-from smeltery.queries.export import landed_tables
+from smeltery.queries.export import EXPORT_RUN, landed_tables, source_of
 from smeltery.sources.versioned import VersionedTable
 from smeltery.stamps import Run, landed_before, stamp
-from tests.support import Stop, frame, plan_of, rows, stop
+from tests.support import Stop, frame, rows, stop
 
 ORDER_COLUMNS = "order_id bigint, customer_id bigint, product_id bigint, total_amount decimal(12,2), status string"
 PRODUCT_COLUMNS = "product_id bigint, category string"
@@ -105,15 +110,82 @@ class TestIncrementalRefresh:
             refresh_status_summary(mart, shop["orders"])
 
 
-def test_a_small_delivery_meets_only_the_earlier_rows_of_its_ids(spark):
-    earlier = spark.range(10_000).selectExpr("nullif(id, 0) AS id", "'old' AS value")
-    delivery = frame(spark, "id bigint, value string", [(None, "new"), (1, "new"), (-1, "new")])
-    runs = [Run(f"run {day}", datetime(2026, 1, day)) for day in (1, 2)]
-    changes = changes_by_delivery(stamp(earlier, runs[0]), stamp(delivery, runs[1]), "id")
-    assert "LeftSemi" in plan_of(changes)
+def test_a_batch_opens_only_the_state_in_its_own_ranges_of_ids(spark, tmp_path):
+    state = RangedState(VersionedTable(spark, str(tmp_path)), [], "id")
+    state.add(frame(spark, "id bigint", [(2**30,)]))
+    for file in tmp_path.rglob("*.parquet"):
+        # Corrupted on purpose for the test: opening this file would fail.
+        file.write_bytes(b"not parquet")
+    state.add(frame(spark, "id bigint", [(None,), (1,), (2,)]))
+    assert rows(state.matching(frame(spark, "id int", [(None,), (1,), (3,)]), ["id"])) == rows([(None,), (1,)])
+
+
+def test_only_a_greater_row_is_a_change_and_it_replaces_the_greatest_earlier_one(spark):
+    def landed(day: int, values: list[tuple]):
+        return stamp(frame(spark, "id bigint, value string", values), Run("run", datetime(2026, 1, day)))
+
+    earlier = landed(1, [(None, "old"), (1, "oldest")]).union(landed(2, [(1, "old")])).union(landed(3, [(2, "same")]))
+    changes = changes_by_delivery(earlier, landed(3, [(None, "new"), (1, "new"), (2, "same"), (-1, "new")]), "id")
     assert dict(changes.select("id", "replaced.value").collect()) == {None: "old", 1: "old", -1: None}
 
 
+def test_the_leaderboard_stays_exact_while_leaders_fall_and_others_rise(spark, tmp_path):
+    mart, draw, current = VersionedTable(spark, str(tmp_path)), random.Random(1), {}
+    names = dict.fromkeys(["first_name", "last_name", "country"], F.lit("a"))
+    customers = spark.range(14).toDF("customer_id").withColumns(names)
+    deliveries = [{n: (n, Decimal(n)) for n in range(16)}, {0: (0, Decimal(50))}, {n: (n, None) for n in (0, 13, 12)}]
+    deliveries += [
+        {draw.randrange(20): (draw.randrange(16), Decimal(draw.randrange(20))) for _ in range(3)} for _ in range(7)
+    ]
+    for day, delivery in enumerate(deliveries, 1):
+        current |= delivery
+        landed, everything = (
+            frame(spark, ORDER_COLUMNS, [(n, customer, 1, amount, "a") for n, (customer, amount) in orders.items()])
+            for orders in (delivery, current)
+        )
+        refresh_leaderboard(mart, stamp(landed, Run("run", datetime(2026, 1, day))), customers, last_rank=2)
+        assert rows(mart.read()) == rows(top_ranks(customer_spend(everything, customers), "total_spent", 2))
+    assert mart.version().state["contenders"][0].rows < 10
+
+
+def test_marts_catch_up_with_merges_and_restores_and_only_where_needed(spark, tmp_path, shop):
+    silver, gold = f"{tmp_path}/silver", f"{tmp_path}/gold"
+
+    def merge(name: str, day: int, table) -> None:
+        silver_table(spark, silver, name).merge(stamp(table, Run("run", datetime(2026, 1, day))))
+
+    def versions_after_catching_up() -> list[int]:
+        catch_up_marts(spark, silver, gold)
+        for mart, build in MARTS.items():
+            assert rows(gold_table(spark, gold, mart).read()) == rows(build(silver_source(spark, silver)))
+        return [gold_table(spark, gold, mart).version().number for mart in MARTS]
+
+    for name, table in shop.items():
+        merge(name, 1, table)
+    assert versions_after_catching_up() == [0, 0, 0]
+    merge("products", 2, frame(spark, PRODUCT_COLUMNS, [(100, "Home")]))
+    assert versions_after_catching_up() == [1, 0, 0]
+    merge("orders", 2, frame(spark, ORDER_COLUMNS, [(2, 12, 101, Decimal(9), "completed"), (6, 10, 100, None, "new")]))
+    assert versions_after_catching_up() == [2, 1, 1]
+    silver_table(spark, silver, "orders").restore(0)
+    silver_table(spark, silver, "orders").expire(keep=1)
+    assert versions_after_catching_up() == [3, 2, 2]
+
+
+def test_silver_and_gold_run_in_orc_and_accept_another_programs_table(spark, tmp_path, odd_export):
+    bronze, silver, gold = (f"{tmp_path}/{layer}" for layer in ("bronze", "silver", "gold"))
+    source = source_of(spark, odd_export)
+    ingest(spark, source, bronze, EXPORT_RUN)
+    refine(spark, bronze, silver, file_format="orc", tables=["customers", "orders"])
+    source("products").write.orc(f"{silver}/products")
+    before = set(tmp_path.glob("silver/**/*"))
+    build_marts(spark, silver, gold, file_format="orc")
+    for mart, build in MARTS.items():
+        assert rows(spark.read.orc(gold_table(spark, gold, mart).locate())) == rows(build(source))
+    assert set(tmp_path.glob("silver/**/*")) == before
+    assert list(tmp_path.glob("silver/orders/data/*/year=2026/month=2/day=1/*.orc"))
+
+
 def test_a_backfill_replaces_its_days_and_keeps_the_others(spark, tmp_path, odd_export):
     orders, products = landed_tables(spark, odd_export, "orders", "products")
     table, between_landings = backfill_table(spark, str(tmp_path)), date(2025, 12, 24)

@@ -20,6 +20,9 @@ CASES = [
     (silver.silver_expire_versions, silver.VERSION_SIZES_SQL),
     (silver.silver_version_differences, silver.CUSTOMER_DIFFERENCES_SQL),
     (silver.latest_order_per_customer_product, silver.LAST_ORDER_PER_PAIR_SQL),
+    (silver.silver_withdraw_run, silver.WITHDRAWAL_OUTCOMES_SQL),
+    (gold.propagate_source_deletes, gold.MARTS_WITHOUT_DELETED_SQL),
+    (gold.gold_order_facts, gold.ORDER_FACTS_SQL),
     (gold.gold_revenue_by_category, gold.CATEGORY_REVENUE_SQL),
     (gold.gold_orders_summary_by_status, gold.STATUS_SUMMARY_SQL),
     (gold.gold_top_customers, gold.CUSTOMER_RANKING_SQL),

@@ -2,15 +2,18 @@ from datetime import date, datetime
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.plans.bronze import bronze_table, import_history, ingest, land
+from smeltery.plans.repairs import Removal, remove_deleted, withdraw_run
 from smeltery.plans.silver import current_rows, current_rows_as_of, current_values, refine, silver_table
 from smeltery.quality.reconciliation import version_differences
 from smeltery.queries.export import EXPORT_RUN, history_of, source_of
 from smeltery.shop import KEYS
+from smeltery.sources.versioned import VersionedTable
 from smeltery.stamps import Run, landed_before, stamp
 from smeltery.validation import MissingColumnsError, MissingSettingError
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows
 
 FIRST, SECOND = datetime(2024, 1, 1), datetime(2024, 1, 2)
 
@@ -56,17 +59,42 @@ def test_narrowing_changes_no_value(spark, odd_export):
     assert rows(current_values(landed, "order_id", ["quantity"])) == rows(whole)
 
 
-@pytest.mark.parametrize(("order", "method"), list(zip(permutations(range(3)), ["merge", "append"] * 3)))
-def test_upserts_in_any_order_equal_a_rebuild(spark, tmp_path, odd_export, order, method):
+@pytest.mark.parametrize("order", list(permutations(range(3))))
+def test_upserts_in_any_order_equal_a_rebuild(spark, tmp_path, odd_export, order):
     landed = history_of(spark, odd_export)("orders")
     autumn, winter = landed_before(date(2025, 11, 1)), landed_before(date(2026, 1, 20))
     deliveries = [autumn, winter & ~autumn, ~winter]
     table = silver_table(spark, str(tmp_path), "orders")
     for index in (*order, order[0]):
-        getattr(table, method)(landed.where(deliveries[index]))
+        table.merge(landed.where(deliveries[index]))
     assert rows(table.read()) == rows(current_rows(landed, "order_id"))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_every_version_stores_one_row_per_id_and_is_read_without_a_shuffle(spark, tmp_path, odd_export):
+    landed, table = history_of(spark, odd_export)("orders"), silver_table(spark, str(tmp_path), "orders")
+    share = F.pmod(F.hash(*landed.columns), F.lit(6))
+    for delivery in range(6):
+        version = table.merge(landed.where(share == delivery))
+        expected = rows(current_rows(landed.where(share <= delivery), "order_id"))
+        plain = VersionedTable(spark, table.path).read()
+        assert version.rows == expected.total() and rows(plain) == expected
+        assert "Exchange" not in plan_of(plain)
+
+
+def test_a_delivery_rewrites_only_the_parts_in_which_it_replaces_a_row(spark, tmp_path):
+    def delivery(ids: range, time: datetime):
+        return stamp(spark.range(ids.start, ids.stop).toDF("order_id"), Run("run", time))
+
+    table = silver_table(spark, str(tmp_path), "orders")
+    (large,) = table.merge(delivery(range(100), SECOND)).parts
+    for idle in (delivery(range(100), SECOND), delivery(range(50), FIRST), delivery(range(0), SECOND)):
+        assert table.merge(idle).parts == [large]
+    table.merge(delivery(range(100, 105), FIRST))
+    latest = table.merge(delivery(range(103, 106), SECOND))
+    assert latest.parts[0] == large and [part.rows for part in latest.parts] == [100, 3, 3]
+
+
 def test_a_merge_adds_a_new_column_and_keeps_the_old_version(spark, tmp_path):
     table = silver_table(spark, str(tmp_path), "customers")
     table.merge(stamp(frame(spark, "customer_id int", [(1,), (2,)]), Run("a", FIRST)))
@@ -113,6 +141,61 @@ def test_a_new_batch_without_its_ids_is_not_merged(spark, tmp_path, odd_export):
     assert silver_table(spark, silver, "orders").version().number == 0
 
 
+class TestUpkeep:
+    @pytest.fixture
+    def layers(self, tmp_path):
+        return str(tmp_path / "bronze"), str(tmp_path / "silver")
+
+    @pytest.fixture
+    def run(self, spark, layers):
+        """Lands the same ids and values in all three tables, at an hour of one day."""
+
+        def land_all(run_id: str, hour: int, values: dict) -> None:
+            def source(name: str):
+                return frame(spark, f"{KEYS[name]} bigint, value string", values.items())
+
+            ingest(spark, source, layers[0], Run(run_id, FIRST.replace(hour=hour)))
+
+        return land_all
+
+    @pytest.fixture
+    def orders(self, spark, layers):
+        return silver_table(spark, layers[1], "orders")
+
+    def test_a_withdrawn_run_stays_out_of_later_refinements(self, spark, layers, run, orders):
+        run("sound", 1, {1: "a", 2: "b", 3: "c", None: "x"})
+        run("faulty", 2, {1: "a", 2: "wrong", 4: "d", None: None})
+        refine(spark, *layers)
+        outcomes = withdraw_run(spark, *layers, "faulty").where("table_name = 'orders'")
+        expected = [(1, "restamped", "sound"), (2, "changed", "sound"), (4, "removed", None)]
+        expected += [(None, "changed", "sound")]
+        assert rows(outcomes.select("record_id", "outcome", "run_id")) == rows(expected)
+        repaired = orders.version()
+        assert withdraw_run(spark, *layers, "faulty").isEmpty() and orders.version() == repaired
+        refine(spark, *layers)
+        landed = bronze_table(spark, layers[0], "orders").read()
+        orders.merge(landed)
+        assert landed.count() == 8 and rows(orders.read()) == rows(landed.where("run_id = 'sound'"))
+
+    def test_an_id_is_removed_after_two_complete_landings_without_it(self, spark, layers, run, orders):
+        for hour, ids in enumerate([[*range(30), None], range(1, 30), range(20, 30), range(2, 30)]):
+            run(f"run {hour}", hour, dict.fromkeys(ids, "a"))
+        refine(spark, *layers)
+        assert remove_deleted(spark, *layers) == [Removal(name, 1, 30) for name in KEYS]
+        assert rows(orders.read(0).subtract(orders.read()).select("order_id")) == rows([(0,)])
+
+    def test_compaction_gives_a_refinement_nothing_to_read_but_hides_no_later_batch(self, spark, layers, run, orders):
+        for hour in range(2):
+            run(f"run {hour}", hour, {hour: "a"})
+        refine(spark, *layers)
+        assert bronze_table(spark, layers[0], "orders").compact()[0].files_after == 1
+        assert [count.rows_in for count in refine(spark, *layers, incremental=True)] == [0, 0, 0]
+        run("later", 5, {5: "a"})
+        bronze_table(spark, layers[0], "orders").compact()
+        refine(spark, *layers, incremental=True)
+        assert orders.read().count() == 3
+
+
 def test_blank_locations_fail(spark):
     with pytest.raises(MissingSettingError, match="bronze, silver"):
         refine(spark, None, "")

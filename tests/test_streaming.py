@@ -7,18 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from smeltery.plans.gold import MARTS, gold_table
 from smeltery.plans.marts import category_revenue, customer_ranking, status_summary
 from smeltery.plans.silver import current_rows, silver_table
 from smeltery.queries.export import history_of, source_of
-from smeltery.shop import SCHEMAS
+from smeltery.shop import KEYS, SCHEMAS
 from smeltery.sources.landing import BronzeTable
 from smeltery.sources.versioned import VersionedTable
 from smeltery.stamps import STAMP_COLUMNS, stamped_schema
-from smeltery.streaming.layers import keep_silver, land_arrivals
+from smeltery.streaming.layers import keep_silver, keep_silver_and_gold, land_arrivals
 from smeltery.streaming.marts import keep_daily_category_revenue, keep_leaderboard, keep_status_summary
 from smeltery.streaming.matching import keep_orders_with_countries
 from smeltery.streaming.runner import Progress, read_arrivals
-from smeltery.streaming.sessions import keep_sessions, session_table
+from smeltery.streaming.sessions import keep_sessions
 from smeltery.streaming.versions import keep_distinct_versions
 from tests.support import frame, rows
 
@@ -93,6 +94,38 @@ def test_silver_ends_with_the_current_rows(spark, tmp_path, stream, landed):
     assert len(silver.history()) == 3
 
 
+def test_all_marts_end_like_the_batch_marts_when_customers_and_products_come_late(spark, tmp_path, stream, landed):
+    def keep_layers(customers, orders, products, progress):
+        streams = {"customers": customers, "orders": orders, "products": products}
+        return keep_silver_and_gold(streams.get, f"{tmp_path}/silver", f"{tmp_path}/gold", progress)
+
+    by_id = [landed(name) if name == "orders" else landed(name).orderBy(key) for name, key in KEYS.items()]
+    stream(by_id, keep_layers, keep_versions=1)
+    for mart, build in MARTS.items():
+        expected = build(lambda name: current_rows(landed(name), KEYS[name]))
+        assert rows(gold_table(spark, f"{tmp_path}/gold", mart).read()) == rows(expected)
+
+
+def test_a_running_stream_finds_products_that_were_published_after_it_started(spark, tmp_path, table, source):
+    inbox, catalogue = tmp_path / "inbox", VersionedTable(spark, str(tmp_path / "products"))
+    inbox.mkdir()
+    orders = source("orders").dropna(subset=["order_date"])
+    catalogue.publish(source("products").limit(0))
+    progress = Progress(str(tmp_path / "progress"), interval="100 milliseconds")
+    arrivals = read_arrivals(spark, str(inbox), orders.schema)
+    query = keep_daily_category_revenue(arrivals, lambda _: catalogue.read(), table, progress)
+    try:
+        catalogue.publish(source("products"))
+        pq.write_table(orders.toArrow(), tmp_path / "draft.parquet")
+        (tmp_path / "draft.parquet").rename(inbox / "arrived.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    marts = table.read(), category_revenue(orders, source("products"))
+    counted = [mart.agg(F.sum("order_count")).first()[0] for mart in marts]
+    assert counted[0] == counted[1] > 0
+
+
 def test_status_summary_ends_like_the_batch_mart(stream, table, landed):
     stream([landed("orders")], keep_status_summary, table)
     assert rows(table.read()) == rows(status_summary(current_rows(landed("orders"), "order_id")))
@@ -108,7 +141,7 @@ def test_giving_up_old_versions_frees_their_folders_but_not_the_state(tmp_path,
 @pytest.mark.usefixtures("no_broadcast")
 def test_leaderboard_ends_like_the_top_of_the_batch_mart(stream, table, source, landed):
     def top_five(orders, mart, progress):
-        return keep_leaderboard(orders, source("customers"), mart, progress, last_rank=5)
+        return keep_leaderboard(orders, source, mart, progress, last_rank=5)
 
     stream([landed("orders")], top_five, table)
     ranking = customer_ranking(current_rows(landed("orders"), "order_id"), source("customers"))
@@ -118,7 +151,7 @@ def test_leaderboard_ends_like_the_top_of_the_batch_mart(stream, table, source,
 @pytest.mark.usefixtures("far_time_zone")
 def test_daily_revenue_counts_every_order_once_however_late(stream, table, source):
     orders, products = source("orders"), source("products")
-    stream([orders.orderBy(F.desc("order_date"))], keep_daily_category_revenue, products, table)
+    stream([orders.orderBy(F.desc("order_date"))], keep_daily_category_revenue, source, table)
     all_days = table.read().groupBy("category").agg(F.sum("total_revenue"), F.sum("order_count"))
     dated = category_revenue(orders.dropna(subset=["order_date"]), products)
     assert rows(all_days) == rows(dated.drop("avg_order_value"))
@@ -146,7 +179,7 @@ def test_a_late_order_joins_two_sessions(spark, tmp_path, stream):
     placed = [(1, start, 1), (None, start, 1), (1, start + 2 * half_hour, 2), (1, alone, None)]
     placed += [(1, start + half_hour, 4), (1, None, 8)]
     orders = [(n, who, 1, 1, amount and Decimal(amount), None, when) for n, (who, when, amount) in enumerate(placed)]
-    sessions = session_table(spark, str(tmp_path / "sessions"))
+    sessions = VersionedTable(spark, str(tmp_path / "sessions"))
     stream([frame(spark, SCHEMAS["orders"], orders)], keep_sessions, sessions)
     assert sessions.read(1).count() == 3
     assert rows(sessions.read()) == rows([(1, start, start + 2 * half_hour, 3, 7), (1, alone, alone, 1, None)])

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from smeltery.sources.versioned import (
     UnknownVersionError,
     VersionedTable,
 )
+from smeltery.validation import JobError
 from tests.support import frame, rows
 
 
@@ -75,18 +77,26 @@ def test_a_restored_version_outlives_the_expiry_of_its_original(spark, table, tm
         table.read(1)
 
 
-def test_expiry_reports_but_keeps_what_another_run_wrote(spark, table, newcomer):
-    first = table.publish(spark.range(1))
-    table.publish(spark.range(2))
-    expiry = newcomer.expire(keep=1)
-    assert expiry.removed == []
-    assert [Path(folder).exists() for folder in expiry.unneeded] == [True]
-    stopped = table.write(spark.range(3))
-    assert {Path(folder).name for folder in newcomer.expire(keep=1).unneeded} == {first.parts[0].folder, stopped.folder}
+def test_any_handle_frees_what_this_run_wrote(spark, table, newcomer, tmp_path):
+    table.publish(spark.range(1))
+    table.write(spark.range(3))
+    latest = table.publish(spark.range(2))
+    assert len(newcomer.expire(keep=1).removed) == 2
+    assert {folder.name for folder in (tmp_path / "data").iterdir()} == latest.folders
     with pytest.raises(ValueError, match="latest version"):
         newcomer.expire(keep=0)
 
 
+def test_expiry_reports_but_keeps_what_this_run_did_not_write(spark, table, tmp_path, tmp_path_factory):
+    first, stopped = table.publish(spark.range(1)), table.write(spark.range(3))
+    table.publish(spark.range(2))
+    copy = shutil.copytree(tmp_path, tmp_path_factory.mktemp("other") / "table")
+    expiry = VersionedTable(spark, str(copy)).expire(keep=1)
+    assert expiry.removed == [] and all(Path(folder).exists() for folder in expiry.unneeded)
+    assert {Path(folder).name for folder in expiry.unneeded} == {first.parts[0].folder, stopped.folder}
+    assert table.read(0).count() == 1
+
+
 def test_partitioning_needs_all_its_columns(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), partition_by=["year", "month"])
     both = frame(spark, "year int, value string, month int", [(2026, "x", 1)])
@@ -95,21 +105,35 @@ def test_partitioning_needs_all_its_columns(spark, tmp_path):
     assert table.read(0).dtypes == both.dtypes and rows(table.read(0)) == rows(both)
 
 
-def test_a_large_table_does_not_get_a_file_per_task_and_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("smeltery.operators.sizing._LARGE_BYTES", 1000)
+def test_only_sparse_folders_are_rewritten_into_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("smeltery.sources.versioned._SMALL_FILE_BYTES", 2000)
     table = VersionedTable(spark, str(tmp_path), partition_by=["day"])
-    content = spark.range(0, 1000, 1, 8).withColumn("day", F.col("id") % 5)
-    assert table.publish(content).rows == 1000
-    assert len(list(tmp_path.glob("data/*/day=*/*.parquet"))) == 5
+    content = spark.range(0, 20_000, 1, 20).withColumn("day", F.least(F.col("id") % 100, F.lit(2)))
+    assert table.publish(content).rows == 20_000
+    assert [len(list(tmp_path.glob(f"data/*/day={day}/*.parquet"))) for day in range(3)] == [1, 1, 20]
     assert rows(table.read()) == rows(content)
 
 
-def test_many_appends_fold_to_the_same_rows_in_few_parts(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), fold=lambda part: part.groupBy("key").agg(F.sum("n").alias("n")))
-    for step in range(12):
-        version = table.append(frame(spark, "key int, n bigint", [(-1, 1), (step, 1), (step, 1)]))
-        assert len(version.parts) <= 5
-    assert rows(table.read()) == rows([(-1, 12), *[(step, 2) for step in range(12)]])
-    for number, size in ((0, 2), (3, 5), (11, 13)):
-        snapshot, counted = table.snapshot(number)
-        assert rows(snapshot) == rows(table.read(number)) and counted == size
+def test_many_appends_keep_all_rows_in_few_parts(spark, table):
+    for step in range(14):
+        version = table.append(spark.range(step, step + 1))
+        assert len(version.parts) <= 8 and version.rows == step + 1
+    assert rows(table.read()) == rows(spark.read.parquet(*table.locate())) == rows(spark.range(14))
+
+
+def test_removing_rows_rewrites_only_the_parts_that_hold_them(spark, table):
+    parts = [table.write(frame(spark, "id int", [(value,) for value in ids])) for ids in ([1, 2], [3, None], [5])]
+    left = table.without(parts, frame(spark, "id int", [(None,), (5,), (5,), (9,)]))
+    assert len(left) == 2 and left[0] == parts[0]
+    assert rows(table.scan(left)) == rows([(1,), (2,), (3,)])
+    assert table.scan(table.without(left, table.scan(left))).isEmpty()
+
+
+def test_a_table_keeps_its_format_unless_another_is_named(spark, tmp_path, newcomer):
+    VersionedTable(spark, str(tmp_path), file_format="orc").publish(spark.range(1))
+    newcomer.append(spark.range(1, 2))
+    assert rows(spark.read.orc(newcomer.locate())) == rows(spark.range(2))
+    VersionedTable(spark, str(tmp_path), file_format="parquet").append(spark.range(2, 3))
+    assert rows(newcomer.read()) == rows(spark.range(3))
+    with pytest.raises(JobError, match="no types"):
+        VersionedTable(spark, str(tmp_path), file_format="csv")
