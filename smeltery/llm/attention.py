@@ -122,7 +122,9 @@ class AttentionModel:
             )
         to_hidden = by_class.take(_inverse(order), axis=0)
         for tokens in blocks(len(hidden), _CACHED_TOKENS):
-            by_hidden, by_weights = _choice_gradients(hidden[tokens], weights["class"], self._class_shares, classes[tokens])
+            by_hidden, by_weights = _choice_gradients(
+                hidden[tokens], weights["class"], self._class_shares, classes[tokens]
+            )
             to_hidden[tokens] += by_hidden
             to["class"] += by_weights
 

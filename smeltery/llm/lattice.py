@@ -131,7 +131,7 @@ class Lattice:
         first, last = int(self._first_nodes[string]), int(self._last_nodes[string])
         into = self._edges_into[first : last + 2]
         edges = slice(into[0], into[-1])
-        steps = list(zip((self._source[edges] - first).tolist(), self._score[edges].tolist(), self._piece[edges].tolist()))
+        steps = np.stack([self._source[edges] - first, self._score[edges], self._piece[edges]], axis=1).tolist()
         into, forward = (into - into[0]).tolist(), self.forward[first : last + 1].tolist()
         # Of equally good partial paths the newest goes on, so that ties don't widen the search.
         newest_first = count(0, -1)
@@ -146,4 +146,5 @@ class Lattice:
                 yield path
             for source, score, piece in steps[into[node] : into[node + 1]]:
                 estimate = forward[source] + score + behind
-                heapq.heappush(frontier, (-estimate, next(newest_first), source, behind + score, ((source, piece), tail)))
+                longer = ((source, piece), tail)
+                heapq.heappush(frontier, (-estimate, next(newest_first), source, behind + score, longer))

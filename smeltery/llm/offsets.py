@@ -20,11 +20,11 @@ def with_offset(rows: DataFrame, name: str, group: str, identity: Sequence[str],
     range_bits = (_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
     lot = F.xxhash64(*identity)
     ranged = rows.withColumns({"_range": F.shiftright(lot, 64 - range_bits), "_amount": amount.cast("long")})
-    total = F.col("_total")
+    total, up_to_range = F.col("_total"), Window.partitionBy(group).orderBy("_range")
     ranges = (
         ranged.groupBy(group, "_range")
         .agg(F.sum("_amount").alias("_total"))
-        .select(group, "_range", (F.sum(total).over(Window.partitionBy(group).orderBy("_range")) - total).alias("_base"))
+        .select(group, "_range", (F.sum(total).over(up_to_range) - total).alias("_base"))
     )
     so_far = Window.partitionBy(group, "_range").orderBy(lot, *identity).rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -28,7 +28,9 @@ from smeltery.sources.storage import Location
 # Credit is counted in whole fractions of a token, so that all tasks agree on it to the last bit.
 _CREDIT_PER_TOKEN = 2**16
 _TOKENS = f"{KEY_SCHEMA}, doc_id long, source string, doc_tokens long, ids binary"
-_PIECES = "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
+)
 
 
 @dataclass(frozen=True)

@@ -133,13 +133,14 @@ def _requests(placed: Stored, edges: DataFrame, round_number: int, shards: int)
     Of two neighbours that both want to move, only the one with more to gain may ask. Gains then hold
     whichever requests are granted, so the cut shrinks with every move.
     """
-    neighbours = placed.looked_up_by(edges, ["node"]).select(F.col("neighbour").alias("node"), F.col("shard").alias("target"))
+    voters = placed.looked_up_by(edges, ["node"])
+    neighbours = voters.select(F.col("neighbour").alias("node"), F.col("shard").alias("target"))
     votes = neighbours.groupBy("node", "target").count().join(placed.for_join(), "node")
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
-    tie_breaker = F.xxhash64("node", "target", F.lit(round_number))
+    best = F.max_by("target", F.struct("count", F.xxhash64("node", "target", F.lit(round_number))))
     wishes = store(
         votes.groupBy("node", "size", "shard")
-        .agg(F.max_by("target", F.struct("count", tie_breaker)).alias("target"), (F.max("count") - at_home).alias("gain"))
+        .agg(best.alias("target"), (F.max("count") - at_home).alias("gain"))
         .where("gain > 0")
         .withColumn("urgency", F.struct("gain", F.xxhash64("node", F.lit(round_number)).alias("lot"), "node")),
         "wishes",
@@ -151,7 +152,7 @@ def _requests(placed: Stored, edges: DataFrame, round_number: int, shards: int)
     )
     unopposed = wishes.rows.join(rivals, "node", "left").where("rival IS NULL OR rival < urgency")
     lot = _lot(round_number + 1, max(1, _MOST_LOTS // (8 * shards**2)))
-    graded = unopposed.select("node", "size", "shard", "target", F.log2("gain").cast("int").alias("grade"), lot.alias("lot"))
+    graded = unopposed.withColumns({"grade": F.log2("gain").cast("int"), "lot": lot}).drop("urgency", "rival")
     return store(graded, "requests").rows
 
 

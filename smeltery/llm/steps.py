@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.operators.sizing import broadcast_threshold
 from smeltery.session import session_defaults
 from smeltery.sources.files import write_measured
 from smeltery.sources.scratch import own_scratch_folder
 from smeltery.sources.storage import OwnFolder
 
 _BROADCAST_ROWS = 500_000
-# Nothing reads a step's shuffles once its table is written. Freeing them then keeps local disks to one step's worth.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Nothing reads a step's shuffles once its table is written, so local disks need hold only one step's.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts lies outside the heap twice, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 @dataclass(frozen=True)
@@ -42,8 +47,7 @@ class Stored:
         self._folder.remove()
 
     def _fits_broadcast(self) -> bool:
-        switched_off = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
-        return self.count <= _BROADCAST_ROWS and not switched_off
+        return self.count <= _BROADCAST_ROWS and broadcast_threshold(self.rows.sparkSession) > 0
 
 
 def store(rows: DataFrame, label: str, **measures: Column) -> Stored:
@@ -51,6 +55,6 @@ def store(rows: DataFrame, label: str, **measures: Column) -> Stored:
     spark = rows.sparkSession
     folder = own_scratch_folder(spark, label)
     path = (folder / "rows").uri
-    with session_defaults(spark, _FREE_SHUFFLES):
+    with session_defaults(spark, _STEP_SETTINGS):
         measured = write_measured(rows, path, **measures)
     return Stored(spark.read.schema(rows.schema).parquet(path), measured["rows"], measured, folder)

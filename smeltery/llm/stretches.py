@@ -61,7 +61,8 @@ class Windows:
         repeated = np.zeros_like(present)
         for offset in np.flatnonzero(present.any(axis=1)):
             holders = np.flatnonzero(present[offset])
-            kinds = _classes(*before, offset)[holders] * (len(leads) + 1) + _classes(*after, self.length - offset)[holders]
+            left, right = _classes(*before, offset)[holders], _classes(*after, self.length - offset)[holders]
+            kinds = left * (len(leads) + 1) + right
             repeated[offset, holders] = pd.Index(kinds).duplicated()
         return present.T, repeated.T
 
@@ -88,15 +89,16 @@ class Windows:
 
         period, size = np.diff(anchor, prepend=anchor[:1]), end - start + self.length - 1
         earlier = start - period
-        in_text = earlier >= np.maximum(bounds[text] - first, 0)
-        same = np.flatnonzero((period > 0) & in_text & (hashes[anchor] == hashes[anchor - period]))
+        is_inside = earlier >= np.maximum(bounds[text] - first, 0)
+        same = np.flatnonzero((period > 0) & is_inside & (hashes[anchor] == hashes[anchor - period]))
         is_repeat = np.zeros(len(start), bool)
         if len(same):
             is_repeat[same] = compare_bytes(part, earlier[same], size[same], start[same], size[same])[0] == size[same]
         kept = run_starts(np.where(is_repeat, -1, np.arange(len(start))), text)
         windows = np.add.reduceat(end - start, kept)
         start, text, anchor = start[kept], text[kept], anchor[kept]
-        return np.stack([text, first + start - bounds[text], windows, anchor - start, hashes[anchor].view(np.int64), is_repeat[kept]])
+        in_text, anchor_hash = first + start - bounds[text], hashes[anchor].view(np.int64)
+        return np.stack([text, in_text, windows, anchor - start, anchor_hash, is_repeat[kept]])
 
 
 def runs_by_row(marks: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

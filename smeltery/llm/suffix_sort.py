@@ -41,7 +41,8 @@ def sort_suffixes(
     """
     for base in bases:
         order = _mergesort(_Suffixes(data, starts, lengths, base), bounds)
-        shared, in_order = compare_bytes(data, starts[order[:-1]], lengths[order[:-1]], starts[order[1:]], lengths[order[1:]])
+        lower, higher = order[:-1], order[1:]
+        shared, in_order = compare_bytes(data, starts[lower], lengths[lower], starts[higher], lengths[higher])
         in_order[bounds[1:-1] - 1] = True
         if in_order.all():
             shared = np.append(-1, shared)

@@ -50,4 +50,5 @@ def test_all_stages_but_the_last_keep_the_columns_of_odd_and_empty_tables(spark,
         assert docs.dtypes == original.dtypes
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    assert {row.doc_id for row in docs.collect()} == ({-5, 1006, 1008, 1009, 1010, None} if table == "odd_docs" else set())
+    survivors = {-5, 1006, 1008, 1009, 1010, None} if table == "odd_docs" else set()
+    assert {row.doc_id for row in docs.collect()} == survivors

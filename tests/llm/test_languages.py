@@ -44,7 +44,8 @@ def test_confidence_matches_accuracy_where_two_labels_share_one_language(spark):
     labels = ["aa", "twin", "bb"]
     docs = [document(n, prose(n, 80, "bb" if n % 3 == 2 else "aa"), labels[n % 3]) for n in range(600)]
     model = LanguageModel.fit(documents(spark, docs), QUICK)
-    unsure, sure = (model.predict(pa.array([prose(900 + n, 20, lang) for n in range(100)]), 0.9) for lang in ("aa", "bb"))
+    texts = [pa.array([prose(900 + n, 20, lang) for n in range(100)]) for lang in ("aa", "bb")]
+    unsure, sure = (model.predict(each, 0.9) for each in texts)
     assert unsure.field("score").to_numpy().mean() < 0.65 and sum(unsure.field("accepted").to_pylist()) <= 2
     assert all(sure.field("accepted").to_pylist())
 

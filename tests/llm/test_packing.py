@@ -55,7 +55,7 @@ def tokens_by_window(pieces: list) -> list[Counter]:
     return [windows[number] for number in sorted(windows)]
 
 
-_BITS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "a", "Zé", "'s", "1", "!", "😀", "<|endoftext|>"]
+_BITS = [*" \n\t\u00a0\u2003\u3000\x85\x1ca1!😀", "  ", "Zé", "'s", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300)

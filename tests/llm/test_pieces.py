@@ -78,7 +78,8 @@ def test_odd_rows_make_the_round_trip_through_spark(spark, odd_docs, path):
 def test_nulls_control_ids_and_stray_bytes_decode_to_valid_text(spark, vocabulary, path):
     word, stray = vocabulary.model.encode("word"), int(vocabulary.byte_ids[0xC3])
     lists = frame(spark, "ids array<int>", [(None,), ([],), ([1, *word, None, 2],), ([stray],)])
-    assert [text for (text,) in lists.select(decoded(spark, F.col("ids"), path)).collect()] == ["", "", "word", "\ufffd"]
+    texts = lists.select(decoded(spark, F.col("ids"), path)).collect()
+    assert [text for (text,) in texts] == ["", "", "word", "\ufffd"]
 
 
 def test_a_word_mark_in_the_text_is_reported(spark, no_docs, path):

@@ -68,7 +68,7 @@ def test_the_ratio_is_that_of_plain_ngram_counts(spark):
 
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     # Every fifth text is corrupted on purpose.
-    texts = [prose(n, 120).replace(" ", " | " if n % 10 else "$$$ ") if n % 5 == 0 else prose(n, 120) for n in range(200)]
+    texts = [prose(n, 120).replace(" ", {0: "$$$ ", 5: " | "}.get(n % 10, " ")) for n in range(200)]
     docs = documents(spark, numbered_documents(texts))
     ratios = NgramRatios.fit(docs, ids(spark, [n for n in range(80) if n % 5]))
     assert {row.doc_id for row in keep_quality(docs, ratios).collect()} == {n for n in range(200) if n % 5}

@@ -64,7 +64,8 @@ def test_a_collision_is_noticed_and_the_sort_repeated_with_the_next_base():
 @pytest.mark.parametrize(("length", "block_rows"), [(100, 4096), (100, 6), (7, 40)])
 def test_removal_equals_remembering_every_window(spark, no_broadcast, length, block_rows):
     draw, passage = random.Random(0), prose(0, 60, "cc")
-    texts = [f"{prose(n, draw.randrange(30))}{passage[draw.randrange(40) : -draw.randrange(1, 40)]}{n}" for n in range(40)]
+    excerpts = [passage[draw.randrange(40) : -draw.randrange(1, 40)] for _ in range(40)]
+    texts = [f"{prose(n, draw.randrange(30))}{excerpt}{n}" for n, excerpt in enumerate(excerpts)]
     texts += [f"{prose(n, 20)} {passage[:55]} {prose(-n, 20, 'bb')}" for n in range(100, 130)]
     texts += [edited(prose(1, 150, "bb"), seed, seed % 4) for seed in range(12)]
     texts += ["ab" * 300, "ba" * 60, "x" * 100, "x" * 101, "y" * 99, "y" * 99, "😀é" * 80, prose(2, 40) * 3, "", None]

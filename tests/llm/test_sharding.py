@@ -26,7 +26,8 @@ def test_propagation_cuts_fewer_links_with_every_round_and_keeps_to_the_quota(sp
     draw = random.Random(0)
     links = [(node, node // 10 * 10 + draw.randrange(10)) for node in range(400) for _ in range(4)]
     links += [(draw.randrange(400), draw.randrange(400)) for _ in range(30)]
-    nodes, linked = frame(spark, "node long, size long", [(node, 1) for node in range(400)]), frame(spark, "a long, b long", links)
+    nodes = frame(spark, "node long, size long", [(node, 1) for node in range(400)])
+    linked = frame(spark, "a long, b long", links)
     cuts = []
     for rounds in (0, 2, 8):
         shard = dict(assign_shards(nodes, linked, ShardSettings(4, 0.05, rounds)).collect())
@@ -46,7 +47,7 @@ def test_a_group_with_a_third_of_the_rows_fills_one_shard_and_no_more(spark, no_
 
 def test_given_links_keep_documents_together_however_the_rows_are_partitioned(spark):
     docs = documents(spark, numbered_documents(prose(number, 30) for number in range(200)))
-    links = frame(spark, "a long, b long", [*((number, number + 100) for number in range(30)), (5, 999), (None, 1), (7, 7)])
+    links = frame(spark, "a long, b long", [*((n, n + 100) for n in range(30)), (5, 999), (None, 1), (7, 7)])
     placed = placement(docs, links, ShardSettings(3)).collect()
     shard = {row.doc_id: row.shard for row in placed}
     assert all(shard[number] == shard[number + 100] for number in range(30))

@@ -67,7 +67,9 @@ def test_trees_fitted_on_a_bounded_sample_judge_held_out_urls(spark):
     assert sum((row.verdict == "block") == (row.page_id % 4 >= 2) for row in judged) >= 0.98 * 400
 
 
-@pytest.mark.parametrize(("rules", "verdict"), [({}, "allow"), ({"org/": "allow"}, "allow"), ({"org/": "block"}, "block")])
+@pytest.mark.parametrize(
+    ("rules", "verdict"), [({}, "allow"), ({"org/": "allow"}, "allow"), ({"org/": "block"}, "block")]
+)
 def test_labels_of_one_kind_or_none_decide_alone(spark, rules, verdict):
     pages = frame(spark, PAGES, [(1, "http://example.org/"), (2, "http://example.net/")])
     assert {row.verdict for row in judge_urls(pages, rules).collect()} == {verdict}
