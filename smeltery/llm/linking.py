@@ -34,9 +34,10 @@ def spanning_links(members: DataFrame, test_of: Callable[[pa.Array], PairTest],
 
     `members` has the numbers `group`, `node` and `centrality`, and the binary or string `payload`, from which
     `test_of` makes the test. A block holds about `block_rows` members, or fewer if they are large.
+    `members` is read several times, so it should be a stored table.
     """
     weight = F.greatest(F.octet_length("payload") / _BLOCK_BYTES, F.lit(1 / block_rows))
-    members = store(members.withColumn("weight", weight), "members").rows
+    members = members.select("group", "node", "centrality", "payload", weight.alias("weight"))
     large = store(
         members.groupBy("group")
         .agg(_block_count().alias("blocks"), F.max(F.struct("centrality", "node"))["node"].alias("centre"))
@@ -71,7 +72,7 @@ def _strays_against_all(members: DataFrame, near: Stored) -> DataFrame:
 
 
 def _link_tiles(members: DataFrame, test_of: Callable[[pa.Array], PairTest], block_rows: int) -> DataFrame:
-    """Test each tile's asked members against the later ones, and link every member to the first of its component."""
+    """Test each tile's asked members against the later ones, and link each to the least node of its component."""
 
     def link(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
         test = test_of(batch["payload"])
@@ -88,9 +89,12 @@ def _link_tiles(members: DataFrame, test_of: Callable[[pa.Array], PairTest], blo
                     merged[found - first] = merged[tile[one] - first] = True
                     tile[merged[tile - first]] = first + merged.argmax()
             is_stray[first:end] = is_centre[first] and tile != first
-        told = np.flatnonzero(is_stray | (component != np.arange(len(batch))))
         nodes = batch["node"].to_numpy()
-        yield {"group": batch["group"].take(told), "a": nodes[told], "b": nodes[component[told]], "is_stray": is_stray[told]}
+        least = nodes.copy()
+        np.minimum.at(least, component, nodes)
+        hubs = least[component]
+        told = np.flatnonzero(is_stray | (hubs != nodes))
+        yield {"group": batch["group"].take(told), "a": nodes[told], "b": hubs[told], "is_stray": is_stray[told]}
 
     order = [F.desc("is_centre"), F.desc("is_asked"), F.desc("centrality"), F.col("node")]
     needed = members.select("group", "tile", "node", "centrality", "payload", "is_centre", "is_asked")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from smeltery.llm.corpus import KEY, KEY_SCHEMA, key_columns, keyed
 from smeltery.llm.linking import spanning_links
 from smeltery.llm.minhash import LikelyAlike, MinHashSettings, SurelyAlike, sketch
-from smeltery.llm.steps import store
+from smeltery.llm.steps import Stored, store
 from smeltery.llm.tasks import map_slices
 from smeltery.operators.graphs import connected_components
+from smeltery.operators.joins import lookup
 from smeltery.operators.latest import latest_by_key
 
 
@@ -38,23 +39,20 @@ def near_duplicate_groups(
     sketched = map_slices(keyed(docs), lambda batch: sketch(batch["text"], settings), schema)
     sketches = store(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches").rows
 
-    first = F.min(F.struct(*KEY, "doc_id", "node")).alias("first")
-    nodes = store(sketches.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"), "sets")
+    itself = F.struct(*KEY, "doc_id")
+    first = F.min(F.struct(itself.alias("first"), "node")).alias("set")
+    sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
+    nodes = store(sets.select("digest", "set.*", "copies"), "sets")
     distinct = sketches.join(nodes.for_join().select("node"), "node", "left_semi")
-    clusters = _likely_clusters(distinct, settings, block_rows)
-    components = _confirmed_components(docs, sketches.join(clusters, "node"), settings, block_rows)
+    components = _confirmed_components(docs, _likely_clusters(distinct, settings, block_rows), settings, block_rows)
 
-    linked = store(nodes.rows.join(components, "node"), "linked")
-    leaders = linked.rows.groupBy("label").agg(F.min(F.struct(*KEY, "doc_id")).alias("leader"))
-    led = store(leaders, "leaders").looked_up_by(linked.rows.select("node", "label"), ["label"])
-    itself = F.struct(*KEY, "doc_id")
-    by_set = nodes.rows.join(led, "node", "left").select("digest", F.coalesce("leader", itself).alias("leader"))
-    rows = sketches.select(*KEY, "doc_id", "n_shingles", "digest")
+    labelled = nodes.rows.join(components, "node", "left").where("copies > 1 OR label IS NOT NULL")
+    grouped = store(labelled.select("digest", "first", F.coalesce("label", "node").alias("label")), "grouped")
+    leaders = store(grouped.rows.groupBy("label").agg(F.min("first").alias("leader")), "leaders")
+    rows = grouped.looked_up_by(sketches.select(*KEY, "doc_id", "n_shingles", "digest"), ["digest"], "left")
     leader = F.coalesce("leader", itself)
-    return (
-        store(by_set, "leaders")
-        .looked_up_by(rows, ["digest"], "left")
-        .select(*KEY, "doc_id", "n_shingles", leader["doc_id"].alias("component_id"), (leader == itself).alias("kept"))
+    return leaders.looked_up_by(rows, ["label"], "left").select(
+        *KEY, "doc_id", "n_shingles", leader["doc_id"].alias("component_id"), (leader == itself).alias("kept")
     )
 
 
@@ -63,7 +61,8 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
 
     If the group's first document is itself repeated, the repeat whose other columns hash highest stays.
     """
-    verdicts = near_duplicate_groups(docs, settings).groupBy(*KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    documents = near_duplicate_groups(docs, settings).groupBy(*KEY)
+    verdicts = documents.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = store(verdicts.where("NOT kept OR rows > 1"), "duplicates", repeated=F.count_if("kept"))
     judged = docs.select(*key_columns(), F.struct("*").alias("row")).join(exceptions.for_join(), KEY, "left")
     survivors = judged.where("kept IS NULL").select("row")
@@ -73,31 +72,24 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     return survivors.select("row.*")
 
 
-def _likely_clusters(nodes: DataFrame, settings: MinHashSettings, block_rows: int) -> DataFrame:
-    """(node, label, centrality) for the nodes that are likely alike to another.
+def _likely_clusters(nodes: DataFrame, settings: MinHashSettings, block_rows: int) -> Stored:
+    """The nodes that are likely alike to another, with their cluster as `group`, and their `centrality`.
 
     Centrality adds up the sizes of a node's buckets. The original of many near copies has the most.
     """
     banded = nodes.select("node", F.explode("bands").alias("group"))
-    shared = store(banded.groupBy("group").count().where("count > 1"), "buckets")
-    candidates = store(
-        shared.looked_up_by(banded, ["group"])
-        .groupBy("node")
-        .agg(F.collect_list("group").alias("groups"), F.sum("count").alias("centrality")),
-        "candidates",
-    ).rows
-    members = candidates.join(nodes, "node").select(
-        F.explode("groups").alias("group"), "node", "centrality", F.col("signature").alias("payload")
-    )
-    labels = connected_components(spanning_links(members, partial(LikelyAlike, settings), block_rows))
-    return labels.join(candidates.drop("groups"), "node")
+    shared = store(banded.groupBy("group").count().where("count > 1"), "buckets").rows
+    buckets = lookup(banded, shared, ["group"]).groupBy("node")
+    found = buckets.agg(F.collect_list("group").alias("groups"), F.sum("count").alias("centrality"))
+    candidates = store(found.join(nodes.select(*KEY, "node", "signature"), "node"), "candidates").rows
+    members = candidates.withColumns({"group": F.explode("groups"), "payload": F.col("signature")})
+    clusters = connected_components(spanning_links(members, partial(LikelyAlike, settings), block_rows))
+    return store(clusters.toDF("node", "group").join(candidates.drop("groups"), "node"), "clustered")
 
 
-def _confirmed_components(docs: DataFrame, clustered: DataFrame, settings: MinHashSettings, block_rows: int) -> DataFrame:
+def _confirmed_components(docs: DataFrame, clustered: Stored, settings: MinHashSettings, block_rows: int) -> DataFrame:
     """(node, label) for the nodes that have a confirmed link."""
-    wanted = store(clustered.select(*KEY, "node", "label", "centrality", "signature"), "clustered")
-    texts = keyed(docs).join(wanted.for_join(), KEY)
-    payload = F.concat("signature", F.col("text").cast("binary"))
-    members = texts.select(F.col("label").alias("group"), "node", "centrality", payload.alias("payload"))
-    once = latest_by_key(members, ["node"], [])
-    return connected_components(spanning_links(once, partial(SurelyAlike, settings), block_rows))
+    payload = F.concat("signature", F.col("text").cast("binary")).alias("payload")
+    texts = keyed(docs).join(clustered.for_join(), KEY).select("group", "node", "centrality", payload)
+    members = store(latest_by_key(texts, ["node"], []), "members").rows
+    return connected_components(spanning_links(members, partial(SurelyAlike, settings), block_rows))
