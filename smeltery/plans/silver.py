@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from smeltery.concurrency import DEFAULT_WORKERS, run_each
 from smeltery.functions.times import moment
-from smeltery.operators.joins import having_keys
-from smeltery.operators.latest import greatest_first, latest_by_key, precedence
+from smeltery.operators.latest import latest_by_key, precedence
 from smeltery.operators.unions import union_all
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.metrics import TableCount, published_by, report
@@ -167,8 +166,12 @@ def _publish(bronze: BronzeTable, silver: SilverTable, incremental: bool, run_id
 
 def _winners(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The delivered rows that become current. Of the stored rows, only those of the delivered ids take part."""
-    rivals = having_keys(stored, delivery.select(key))
-    rows = union_all([delivery.withColumn("_stored", F.lit(False)), rivals.withColumn("_stored", F.lit(True))])
-    landed = stamps_last(rows.drop("_stored"))
-    place = F.row_number().over(greatest_first([key], [*deciding_columns(landed, key), "_stored"]))
-    return rows.withColumn("_place", place).where("_place = 1").where("NOT _stored").select(*landed.columns)
+    delivery, stored = union_all([delivery, stored.limit(0)]), union_all([delivery.limit(0), stored])
+    landed = stamps_last(delivery)
+    deciding = deciding_columns(landed, key)
+    # In a struct the null id equals itself, and the window and both joins can share one partitioning.
+    delivery, stored = (rows.withColumn("_id", F.struct(key)) for rows in (landed, stored))
+    rivals = stored.select("_id", F.struct(*deciding).alias("_rival"))
+    rivals = rivals.join(delivery.select("_id").distinct(), "_id", "left_semi")
+    offered = latest_by_key(delivery, ["_id"], deciding).join(rivals, "_id", "left")
+    return offered.where(F.col("_rival").isNull() | (F.struct(*deciding) > F.col("_rival"))).select(*landed.columns)

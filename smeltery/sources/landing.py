@@ -158,7 +158,7 @@ class BronzeTable:
         aside = self._days_set_aside()
         places = {day.path: aside.get(day, self._root) / day.path for day in self.days()}
         places |= {path: Location(self._spark, path) for path in self.attached()}
-        usages = dict(zip(places, run_each(self._spark, Location.usage, places.values(), _CALLS_AT_ONCE)))
+        usages = dict(zip(places, run_each(self._spark, _data_usage, places.values(), _CALLS_AT_ONCE)))
         for change in self._changes("_applied", _COMPACTION).values():
             if change.replaces and (path := change.compacted_day.path) in usages:
                 usages[path] = [now + saved for now, saved in zip(usages[path], change.saves)]
@@ -209,7 +209,7 @@ class BronzeTable:
             recorded[file.rpartition("/")[0]].append(schema)
 
         def paths_of(day: DayFolder) -> dict[str, str | None]:
-            kinds, file_count = set(recorded.get(day.path, [None])), (self._root / day.path).usage()[0]
+            kinds, file_count = set(recorded.get(day.path, [None])), _data_usage(self._root / day.path)[0]
             if file_count and not hidden and len(kinds) == 1 and len(recorded.get(day.path, [])) in (0, file_count):
                 return {day.path: kinds.pop()}
             return {file: schemas.get(file) for file in self._files(day) if file not in hidden}
@@ -272,8 +272,6 @@ class BronzeTable:
         staged = (self._root / "_staged").new_folder("change")
         if day:
             count = write_measured(rows.drop(*DAY_COLUMNS), f"{staged.uri}/{day.path}")["rows"]
-            # Without Spark's marker, a day folder holds just the files that its records name.
-            staged.remove_below(f"{day.path}/_SUCCESS")
         else:
             count = write_measured(rows, staged.uri, DAY_COLUMNS)["rows"]
         adds = staged.find(f"{_DAY_FOLDERS}/{_DATA_FILES}")
@@ -329,6 +327,12 @@ class BronzeTable:
         run_each(self._spark, move, paths, _CALLS_AT_ONCE)
 
 
+def _data_usage(folder: Location) -> tuple[int, int]:
+    """The files and bytes of a folder, without the empty marker that Spark may have left in it."""
+    files, size = folder.usage()
+    return files - (folder / "_SUCCESS").exists(), size
+
+
 def _in_days(first: date, last: date) -> Column:
     def numbers(day: date) -> Column:
         return F.array(F.lit(day.year), F.lit(day.month), F.lit(day.day))

@@ -55,18 +55,24 @@ def test_a_day_in_the_life_of_the_layers(spark, tmp_path, odd_export, run):
 def test_an_invented_shop_runs_through_and_breaks_no_rule(spark, tmp_path, run):
     files = ["--files", f"{tmp_path}/in/{{table}}"]
     run("seed", *files, "--orders", "50")
-    run("daily", *files, "--table-format", "orc")
-    assert "orders\t0 removed\t50 kept" in run("remove-deleted")
-    run("daily", *files, "--run-id", "again", "--run-time", "2100-01-01")
-    assert "orders\trestamped\t50" in run("withdraw", "again")
-    assert not list(tmp_path.glob("silver/**/*.parquet"))
-    run("facts")
+    run("daily", *files)
     run("quarantine")
     run("backfill")
     gold = gold_source(spark, f"{tmp_path}/gold")
     assert (gold("accepted_orders").count(), gold("quarantined_orders").count()) == (50, 0)
     assert rows(gold("revenue_by_category_by_day").drop("as_of_date")) == rows(gold("revenue_by_category"))
-    assert "|50 |" in run("sql", "SELECT count(*) AS n FROM order_facts JOIN top_customers USING (customer_id)")
+    assert "|50 |" in run("sql", "SELECT count(*) AS n FROM orders JOIN top_customers USING (customer_id)")
+
+
+def test_repairs_keep_the_chosen_table_format(tmp_path, odd_export, run):
+    files = ["--files", f"{odd_export}/src_{{table}}.parquet"]
+    run("daily", *files, "--table-format", "orc")
+    run("daily", *files, "--run-id", "again", "--run-time", "2100-01-01")
+    assert "orders\trestamped\t600" in run("withdraw", "again")
+    assert "orders\t0 removed\t600 kept" in run("remove-deleted")
+    assert not [*tmp_path.glob("silver/**/*.parquet"), *tmp_path.glob("gold/**/*.parquet")]
+    run("facts")
+    assert "|600|" in run("sql", "SELECT count(*) AS n FROM order_facts")
 
 
 def test_seeding_does_not_touch_the_database_unless_told_to(capsys):

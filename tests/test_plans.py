@@ -7,8 +7,9 @@ import pytest
 from smeltery.history.orders import status_transitions
 from smeltery.history.states import validity_periods
 from smeltery.plans.marts import category_revenue, customer_spend, status_summary
-from smeltery.plans.silver import current_rows, current_rows_as_of
+from smeltery.plans.silver import current_rows, current_rows_as_of, silver_table
 from smeltery.queries.export import EXPORT_RUN, history_of, source_of
+from smeltery.sources.files import write_measured
 from tests.support import plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -44,6 +45,20 @@ def test_silver_takes_one_scan_and_one_shuffle(landed):
     assert (len(columns_read(current)), shuffles(current)) == (1, ["order_id"])
 
 
+def test_silver_is_written_from_that_shuffle_and_an_upsert_moves_each_side_once(spark, tmp_path, landed, monkeypatch):
+    written = []
+
+    def note_and_write(table, *arguments):
+        written.append(table)
+        return write_measured(table, *arguments)
+
+    monkeypatch.setattr("smeltery.sources.versioned.write_measured", note_and_write)
+    for _ in range(2):
+        silver_table(spark, str(tmp_path), "products").merge(landed("products"))
+    # The upsert's third shuffle holds only the delivered ids.
+    assert [shuffles(table) for table in written] == [["product_id"], ["_id"] * 3]
+
+
 def test_a_past_time_is_pushed_into_the_scan(landed):
     past = current_rows_as_of(landed("orders"), "order_id", EXPORT_RUN.run_time)
     assert "LessThanOrEqual(ingestion_timestamp" in plan_of(past)
