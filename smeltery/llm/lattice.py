@@ -3,7 +3,7 @@
 Strings are UTF-8 bytes with a space in place of the word mark. Scores are whole numbers, so ties are exact.
 """
 
-import heapq
+from bisect import insort
 from collections.abc import Iterator
 from itertools import count, pairwise
 
@@ -122,29 +122,27 @@ class Lattice:
         np.minimum.at(leads, np.searchsorted(self._last_nodes, self._target[rivals]), loss[rivals])
         return self._piece[best_into[nodes]], np.append(np.searchsorted(nodes, self._first_nodes), len(nodes)), leads
 
-    def paths(self, string: int) -> Iterator[list[tuple[int, int]]]:
-        """A string's paths from the best downwards, each as the byte offsets and ids of its pieces.
+    def paths(self, string: int, wanted: int) -> Iterator[list[tuple[int, int]]]:
+        """A string's `wanted` best paths from the best downwards, each as the byte offsets and ids of its pieces.
 
         This is A* from the string's end backwards. What a partial path can still gain is the forward score of
-        the node it has reached. That estimate is exact, so only prefixes of the paths asked for are extended.
+        the node it has reached. That estimate is exact, so the frontier needs only one entry per wanted path.
         """
         first, last = int(self._first_nodes[string]), int(self._last_nodes[string])
-        into = self._edges_into[first : last + 2]
-        edges = slice(into[0], into[-1])
-        steps = np.stack([self._source[edges] - first, self._score[edges], self._piece[edges]], axis=1).tolist()
-        into, forward = (into - into[0]).tolist(), self.forward[first : last + 1].tolist()
         # Of equally good partial paths the newest goes on, so that ties don't widen the search.
         newest_first = count(0, -1)
-        frontier = [(-forward[-1], next(newest_first), last - first, 0, None)]
-        while frontier:
-            _, _, node, behind, tail = heapq.heappop(frontier)
-            if node == 0:
+        frontier = [(-int(self.forward[last]), next(newest_first), last, 0, None)]
+        while frontier and wanted:
+            _, _, node, behind, tail = frontier.pop(0)
+            if node == first:
                 path = []
                 while tail:
                     step, tail = tail
                     path.append(step)
                 yield path
-            for source, score, piece in steps[into[node] : into[node + 1]]:
-                estimate = forward[source] + score + behind
-                longer = ((source, piece), tail)
-                heapq.heappush(frontier, (-estimate, next(newest_first), source, behind + score, longer))
+                wanted -= 1
+            for edge in range(self._edges_into.item(node), self._edges_into.item(node + 1)):
+                source, reached = self._source.item(edge), behind + self._score.item(edge)
+                longer = ((source - first, self._piece.item(edge)), tail)
+                insort(frontier, (-self.forward.item(source) - reached, next(newest_first), source, reached, longer))
+            del frontier[wanted:]

@@ -6,7 +6,7 @@ loses least. A* therefore searches the lattice of just these words, and the resu
 """
 
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ class Segmenter:
             settled = zip([word_bounds[number], *(open_words + 1)], [*open_words, word_bounds[number + 1]])
             opening, *between = [ids[id_bounds[first] : id_bounds[end]] for first, end in settled]
             spans = list(pairwise([0, *np.cumsum(word_bytes[open_words]).tolist()]))
-            for rank, path in enumerate(islice(lattice.paths(number), n_best), 1):
+            for rank, path in enumerate(lattice.paths(number, n_best), 1):
                 parts = [opening]
                 for (start, end), following in zip(spans, between):
                     parts += [[piece for offset, piece in path if start <= offset < end], following]
