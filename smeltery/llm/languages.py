@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import bounds_of, byte_slices, numbered, row_sums, sums_by_key, unpack
 from smeltery.llm.corpus import WORD, matches, whole_text
-from smeltery.llm.tasks import supply_library
+from smeltery.llm.tasks import prepare_workers
 from smeltery.llm.words import lower_words
 from smeltery.validation import require_columns
 
@@ -94,7 +94,7 @@ class LanguageModel:
 
     def prediction(self, spark: SparkSession, text: Column, min_confidence: float) -> Column:
         """`predict` as a struct column."""
-        supply_library(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double, accepted boolean")

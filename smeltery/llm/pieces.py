@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import bounds_of, joined, pack, row_sums, unpack
 from smeltery.llm.corpus import keyed
 from smeltery.llm.lattice import SCORE_UNITS, WORD_MARK, Lattice, Vocabulary
-from smeltery.llm.tasks import Columns, map_slices, supply_library
+from smeltery.llm.tasks import Columns, map_slices, prepare_workers
 from smeltery.llm.words import WordCache
 from smeltery.sources.storage import Location
 
@@ -114,7 +114,7 @@ def encode_n_best(docs: DataFrame, model_path: str, n_best: int = 3) -> DataFram
 
 def decoded(spark: SparkSession, ids: Column, model_path: str) -> Column:
     """The text that a column of id arrays spells. A null array gives the empty text."""
-    supply_library(spark)
+    prepare_workers(spark)
     model_file = spark.sparkContext.broadcast(Location(spark, model_path).read_bytes())
 
     @F.arrow_udf("string")

@@ -21,29 +21,27 @@ from smeltery.sources.scratch import own_scratch_folder
 Columns = Mapping[str, Any]
 Work = Callable[[pa.RecordBatch], Columns]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application, so that it needn't be installed there."""
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files("smeltery"), "smeltery"):
-            archive.writestr(name, source)
-    folder = own_scratch_folder(spark, "library")
-    target = folder / f"{folder.name}.zip"
-    target.create_file(content.getvalue())
-    spark.sparkContext.addPyFile(target.absolute_uri())
-    _supplied.add(spark.sparkContext)
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready to run this package's Python in its tasks.
+
+    A batch of texts lies outside the heap twice, in the JVM and in Python. So batches are kept small from
+    now on, unless the session's owner has chosen their size.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "16m")
+    _supply_library(spark)
 
 
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for work that yields its columns by name, as lists or numpy or Arrow arrays."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,6 +100,21 @@ def _typed(values: Any, data_type: pa.DataType) -> pa.Array:
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
 
 
+def _supply_library(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once per application, so that it needn't be installed there."""
+    if spark.sparkContext in _supplied:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(files("smeltery"), "smeltery"):
+            archive.writestr(name, source)
+    folder = own_scratch_folder(spark, "library")
+    target = folder / f"{folder.name}.zip"
+    target.create_file(content.getvalue())
+    spark.sparkContext.addPyFile(target.absolute_uri())
+    _supplied.add(spark.sparkContext)
+
+
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
