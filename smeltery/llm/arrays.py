@@ -46,7 +46,8 @@ def unpack(strings: pa.Array, dtype: np.dtype | type | str = np.uint8) -> tuple[
     wide = strings.type in (pa.large_string(), pa.large_binary())
     bounds = np.frombuffer(offsets, np.int64 if wide else np.int32, strings.offset + len(strings) + 1)[strings.offset :]
     values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
-    return values, (bounds - bounds[0]).astype(np.int64) // values.itemsize
+    bounds = np.subtract(bounds, bounds[0], dtype=np.int64)
+    return values, bounds if values.itemsize == 1 else bounds // values.itemsize
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -3,8 +3,10 @@
 One attention layer with a residual connection reads token and position embeddings. The next token is
 predicted in two steps, first its frequency class and then the token within it (Goodman, 2001), so a
 prediction costs about the square root of the vocabulary and the probabilities still sum to one.
+All softmaxes are to the base 2, whose powers numpy computes twice as fast.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,10 +15,12 @@ import numpy as np
 from smeltery.llm.arrays import blocks, numbered, row_sums, run_starts, sums_by_key
 
 _SCORED_AT_ONCE = 2**15
-# The odds of all classes for so many tokens stay in the processor's cache.
+# What is computed for so many tokens at once stays in the processor's cache.
 _CACHED_TOKENS = 2**11
 
 Weights = dict[str, np.ndarray]
+# Runs of tokens, each with the options among which these tokens are chosen.
+Groups = list[tuple[slice, slice]]
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ class AttentionModel:
         # Classes of equal summed root share make the expected work of the two steps least.
         roots = np.sqrt(shares)
         self._class_bounds = np.append(run_starts(np.floor(np.cumsum(roots) - roots)), len(shares))
-        self._class_of, self._place_in_class = numbered(np.diff(self._class_bounds))
+        self._class_of, _ = numbered(np.diff(self._class_bounds))
         self._shares = shares.astype(np.float32)
         self._class_shares = row_sums(self._shares, self._class_bounds)
 
@@ -89,58 +93,56 @@ class AttentionModel:
         scores = np.empty(len(ids), np.float32)
         for batch in blocks(len(starts), max(1, _SCORED_AT_ONCE // window)):
             scored = np.flatnonzero((places >= firsts[batch, None]) & (places < ends[batch, None]))
-            hidden, _ = self._attend(windows[starts[batch]])
+            inputs = windows[starts[batch]]
+            parts = blocks(len(inputs), max(1, _CACHED_TOKENS // window))
+            hidden = np.concatenate([self._attend(inputs[part])[0] for part in parts])
             first = starts[batch.start] + firsts[batch.start]
             tokens = slice(first, first + len(scored))
-            scores[tokens] = np.log10(self._probabilities(hidden.take(scored, axis=0), symbols[1:][tokens]))
-        scores[symbols[1 : len(ids) + 1] == len(self._shares) - 1] -= np.log10(self._unseen_ids)
-        return row_sums(scores, bounds, np.float64)
+            order, choices = self._choices(symbols[1:][tokens])
+            columns = _transposed(hidden.take(scored.take(order), axis=0))
+            scores[tokens][order] = sum(choice.log2_probabilities(columns) for choice in choices.values())
+        scores[symbols[1 : len(ids) + 1] == len(self._shares) - 1] -= np.log2(self._unseen_ids)
+        return row_sums(scores, bounds, np.float64) * math.log10(2)
 
-    def learn(self, ids: np.ndarray) -> None:
+    def learn(self, ids: np.ndarray, batch_factor: int = 1) -> None:
         """One pass of Adagrad over a stream of ended texts, in shuffled windows. Each token is a target once."""
         window = self.settings.window
         symbols = self._symbols(ids)
         whole = len(ids) - len(ids) % window
         inputs, targets = symbols[:whole].reshape(-1, window), symbols[1 : whole + 1].reshape(-1, window)
         order = np.random.default_rng(self.settings.seed).permutation(len(inputs))
-        for batch in blocks(len(order), self.settings.batch_tokens // window):
+        for batch in blocks(len(order), batch_factor * self.settings.batch_tokens // window):
             self._step(inputs[order[batch]], targets[order[batch]])
         if whole < len(ids):
             self._step(symbols[None, whole : len(ids)], symbols[None, whole + 1 : len(ids) + 1])
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the summed negative log likelihood of windows of symbols, laid out like the weights."""
+        """The gradient of the bits that windows of symbols cost, laid out like the weights."""
         weights, gradient = self.weights, np.zeros_like(self.state[0])
         to = {name: gradient[rows] for name, rows in self._rows.items()}
-        hidden, (embedded, queries, values, attention) = self._attend(inputs)
-
-        classes, places, order, groups = self._by_class(targets.ravel())
-        by_class = hidden.take(order, axis=0)
-        for tokens, members in groups:
-            by_class[tokens], to["output"][members] = _choice_gradients(
-                by_class[tokens], weights["output"][members], self._shares[members], places[tokens]
-            )
-        to_hidden = by_class.take(_inverse(order), axis=0)
-        for tokens in blocks(len(hidden), _CACHED_TOKENS):
-            by_hidden, by_weights = _choice_gradients(
-                hidden[tokens], weights["class"], self._class_shares, classes[tokens]
-            )
-            to_hidden[tokens] += by_hidden
-            to["class"] += by_weights
-
-        to_mixed = to_hidden.reshape(embedded.shape)
-        to_values = _flat(attention.mT @ to_mixed)
-        to_scores = to_mixed @ _transposed(values)
-        to_scores *= attention
-        to_scores -= attention * _row_totals(to_scores)
-        to_queries = _flat(to_scores @ embedded)
-        to["query"][:] = _flat(embedded).T @ to_queries * self._score_scale
-        to["value"][:] = _flat(embedded).T @ to_values
-        to_hidden += _flat(to_scores.mT @ queries)
-        to_hidden += to_queries @ _transposed(weights["query"] * self._score_scale)
-        to_hidden += to_values @ _transposed(weights["value"])
-        to["position"][: inputs.shape[1]] = to_mixed.sum(axis=0)
-        used, sums = sums_by_key(inputs.ravel(), to_hidden)
+        parts = list(blocks(len(inputs), max(1, _CACHED_TOKENS // inputs.shape[1])))
+        hidden, traces = zip(*[self._attend(inputs[part]) for part in parts])
+
+        order, choices = self._choices(targets.ravel())
+        columns = _transposed(np.concatenate(hidden).take(order, axis=0))
+        to_columns = sum(choice.gradients(columns, to[name]) for name, choice in choices.items())
+        to_windows = _transposed(to_columns).take(_inverse(order), axis=0).reshape(*inputs.shape, -1)
+
+        scale = self._score_scale * math.log(2)
+        from_queries, from_values = _transposed(weights["query"] * scale), _transposed(weights["value"])
+        for part, (embedded, queries, values, attention, attended) in zip(parts, traces):
+            to_hidden = to_windows[part]
+            to_values = _flat(attention.mT @ to_hidden)
+            to_scores = to_hidden @ _transposed(values)
+            to_scores -= _row_totals(to_hidden * attended)
+            to_scores *= attention
+            to_queries = _flat(to_scores @ embedded)
+            to["query"] += _flat(embedded).T @ to_queries * scale
+            to["value"] += _flat(embedded).T @ to_values
+            to_hidden += to_scores.mT @ queries * math.log(2)
+            to_hidden += (to_queries @ from_queries + to_values @ from_values).reshape(to_hidden.shape)
+        to["position"][: inputs.shape[1]] = to_windows.sum(axis=0)
+        used, sums = sums_by_key(inputs.ravel(), _flat(to_windows))
         to["token"][used] = sums
         return gradient
 
@@ -160,66 +162,75 @@ class AttentionModel:
         weights, length = self.weights, inputs.shape[1]
         embedded = weights["token"].take(inputs, axis=0)
         embedded += weights["position"][:length]
-        queries, values = embedded @ (weights["query"] * self._score_scale), embedded @ weights["value"]
+        queries = (_flat(embedded) @ (weights["query"] * self._score_scale)).reshape(embedded.shape)
+        values = (_flat(embedded) @ weights["value"]).reshape(embedded.shape)
         attention = _exponentiate(queries @ _transposed(embedded))
         attention *= np.tri(length, dtype=np.float32)
         attention /= _row_totals(attention)
-        hidden = attention @ values
-        hidden += embedded
-        return _flat(hidden), (embedded, queries, values, attention)
-
-    def _probabilities(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        weights = self.weights
-        classes, places, order, groups = self._by_class(targets)
-        by_class = hidden.take(order, axis=0)
-        probabilities = np.empty(len(targets))
-        for tokens, members in groups:
-            probabilities[order[tokens]] = _choice(
-                by_class[tokens], weights["output"][members], self._shares[members], places[tokens]
-            )
-        for tokens in blocks(len(hidden), _CACHED_TOKENS):
-            probabilities[tokens] *= _choice(hidden[tokens], weights["class"], self._class_shares, classes[tokens])
-        return probabilities
-
-    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
-        """The targets' classes; their places in them, in class order; that order; each class's targets and symbols."""
-        classes = self._class_of.take(targets)
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-        ends = np.cumsum([0, *np.bincount(classes)]).tolist()
-        spans = zip(pairwise(ends), pairwise(self._class_bounds.tolist()))
-        groups = [(slice(*tokens), slice(*members)) for tokens, members in spans if tokens[0] < tokens[1]]
-        return classes, self._place_in_class.take(targets.take(order)), order, groups
-
-
-def _choice(hidden: np.ndarray, weights: np.ndarray, prior: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The softmax probability of each row's chosen option. The options' biases are the logarithms of `prior`."""
-    odds = _exponentiate(weights @ hidden.T)
-    return odds.take(chosen * len(chosen) + np.arange(len(chosen))) * prior.take(chosen) / (prior @ odds)
-
-
-def _choice_gradients(
-    hidden: np.ndarray, weights: np.ndarray, prior: np.ndarray, chosen: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients of the negative logarithm of `_choice` by `hidden` and by `weights`."""
-    odds = _exponentiate(weights @ hidden.T)
-    totals = prior @ odds
-    odds.ravel()[chosen * len(chosen) + np.arange(len(chosen))] -= totals / prior.take(chosen)
-    scale = np.repeat(1 / totals, hidden.shape[1]).reshape(hidden.shape)
-    return odds.T @ (weights * prior[:, None]) * scale, odds @ (hidden * scale) * prior[:, None]
+        attended = attention @ values
+        return _flat(embedded + attended), (embedded, queries, values, attention, attended)
+
+    def _choices(self, targets: np.ndarray) -> tuple[np.ndarray, dict[str, "_Choice"]]:
+        """The order that sorts the targets, and in that order the two steps that predict them, by their weights."""
+        order = np.argsort(targets, kind="stable")
+        symbols = targets.take(order).astype(np.intp)
+        spans = zip(pairwise(symbols.searchsorted(self._class_bounds).tolist()), pairwise(self._class_bounds.tolist()))
+        by_class = [(slice(*tokens), slice(*members)) for tokens, members in spans if tokens[0] < tokens[1]]
+        among_classes = [(tokens, slice(None)) for tokens in blocks(len(symbols), _CACHED_TOKENS)]
+        return order, {
+            "class": _Choice(self.weights["class"], self._class_shares, self._class_of.take(symbols), among_classes),
+            "output": _Choice(self.weights["output"], self._shares, symbols, by_class),
+        }
+
+
+@dataclass(frozen=True)
+class _Choice:
+    """A softmax whose biases are the logarithms of `prior`, and the ascending options that tokens have `chosen`.
+
+    The tokens' hidden vectors come as `columns`, which suits the matrix products best.
+    """
+
+    weights: np.ndarray
+    prior: np.ndarray
+    chosen: np.ndarray
+    groups: Groups
+
+    def log2_probabilities(self, columns: np.ndarray) -> np.ndarray:
+        totals = np.empty_like(columns[0])
+        for tokens, options in self.groups:
+            totals[tokens] = self.prior[options] @ _exponentiate(self.weights[options] @ columns[:, tokens])
+        return np.einsum("ij,ij->j", self._chosen_weights(), columns) + np.log2(self.prior.take(self.chosen) / totals)
+
+    def gradients(self, columns: np.ndarray, to_weights: np.ndarray) -> np.ndarray:
+        """Return the gradient of the bits by the `columns`, and put that by the weights into `to_weights`."""
+        to_columns = np.empty_like(columns)
+        weighted = np.vstack([_transposed(self.weights) * self.prior, self.prior])
+        for tokens, options in self.groups:
+            odds = _exponentiate(self.weights[options] @ columns[:, tokens])
+            sums = weighted[:, options] @ odds
+            np.divide(sums[:-1], sums[-1], out=to_columns[:, tokens])
+            to_weights[options] += odds @ (columns[:, tokens] / sums[-1]).T
+        to_weights *= self.prior[:, None]
+        starts = run_starts(self.chosen)
+        to_weights[self.chosen[starts]] -= np.add.reduceat(columns, starts, axis=1).T
+        return np.subtract(to_columns, self._chosen_weights(), out=to_columns)
+
+    def _chosen_weights(self) -> np.ndarray:
+        return self.weights.T.repeat(np.diff(self.chosen.searchsorted(np.arange(len(self.prior) + 1))), axis=1)
 
 
 def _exponentiate(values: np.ndarray) -> np.ndarray:
     """In place. Extreme results are clipped when they occur, which is cheaper than subtracting each row's greatest."""
     try:
         with np.errstate(over="raise", under="raise"):
-            return np.exp(values, out=values)
+            return np.exp2(values, out=values)
     except FloatingPointError:
         return values.clip(1e-15, 1e15, out=values)
 
 
-def _row_totals(square: np.ndarray) -> np.ndarray:
-    """Each row's sum in all of its places. For short rows a product is much faster than a sum and a broadcast."""
-    return square @ np.ones(square.shape[-2:], square.dtype)
+def _row_totals(windows: np.ndarray) -> np.ndarray:
+    """The sums along the last axis, which is kept. For short rows a product is much faster than `sum`."""
+    return (_flat(windows) @ np.ones(windows.shape[-1], windows.dtype)).reshape(*windows.shape[:-1], 1)
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:

@@ -3,11 +3,13 @@
 Training is one epoch of local SGD. The documents are dealt into lanes of equal size. In each round some
 lanes start from the current model and learn on their own, and their models are averaged. The first round
 has one lane and each later one eight times as many, so the rounds grow with the logarithm of the corpus.
+Batches grow too, because the gradients of a model that has settled are mostly noise.
 """
 
 import copy
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from smeltery.llm.tasks import Columns, map_groups, map_partitions, map_slices
 from smeltery.sources.storage import Location
 
 _LANE_GROWTH = 8
+_MOST_BATCH_GROWTH = 4
 _AVERAGED_AT_ONCE = 16
 
 
@@ -97,17 +100,17 @@ def _id_counts(encoded: DataFrame, end_id: int) -> np.ndarray:
 
 def _round(rows: DataFrame, lanes: int, model: AttentionModel, dtype: np.dtype) -> np.ndarray:
     """Let each of the lanes 0 to `lanes` learn from its rows, and average the resulting states in a tree."""
-    start = rows.sparkSession.sparkContext.broadcast(model)
+    start, batch_factor = rows.sparkSession.sparkContext.broadcast(model), min(lanes, _MOST_BATCH_GROWTH)
 
     def learn(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-        for first, end in zip(bounds, bounds[1:]):
+        for first, end in pairwise(bounds):
             learner = copy.deepcopy(start.value)
             ids, _ = unpack(batch["ids"][first:end], dtype)
-            learner.learn(ids)
+            learner.learn(ids, batch_factor)
             yield {"lane": batch["lane"][first : first + 1], "tokens": [len(ids)], "state": [learner.state.tobytes()]}
 
     def merge(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-        for first, end in zip(bounds, bounds[1:]):
+        for first, end in pairwise(bounds):
             group = batch[first:end].to_pydict()
             state = _average(group["state"], group["tokens"]).tobytes()
             yield {"lane": group["group"][:1], "tokens": [sum(group["tokens"])], "state": [state]}

@@ -12,7 +12,7 @@ from smeltery.llm.arrays import byte_slices, row_sums
 from smeltery.llm.corpus import KEY, KEY_SCHEMA, keyed
 from smeltery.llm.steps import Stored, store
 from smeltery.llm.tasks import Columns, map_partitions, map_slices
-from smeltery.llm.words import lower_words, places_among
+from smeltery.llm.words import lower_words
 
 _LONGEST_COMMON_WORD = 32
 _SLICE_BYTES = 2**23
@@ -75,8 +75,7 @@ def _with_common_words(docs: DataFrame, common: pa.Table) -> DataFrame:
     def score(batch: pa.RecordBatch) -> Columns:
         known, logarithms = table.value
         words, bounds = lower_words(batch["text"])
-        coded = words.dictionary_encode()
-        places = places_among(known, coded.dictionary)[coded.indices.to_numpy()]
+        places = pc.index_in(words, value_set=known).fill_null(-1).to_numpy()
         rare = np.flatnonzero(places < 0)
         rare_bounds = np.searchsorted(rare, bounds)
         return {

@@ -18,15 +18,6 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.flatten(), bounds_of(pc.list_value_length(words).fill_null(0).to_numpy())
 
 
-def places_among(known: pa.Array, distinct: pa.Array) -> np.ndarray:
-    """Where each of the `distinct` words stands in the longer array `known`, or -1. Only the shorter one is indexed."""
-    found = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
-    hits = np.flatnonzero(found >= 0)
-    places = np.full(len(distinct), -1)
-    places[found[hits]] = hits
-    return places
-
-
 class WordCache:
     """Remembers what `compute` gives for each word. Beyond `capacity` bytes it forgets the less used half."""
 
@@ -40,7 +31,7 @@ class WordCache:
     def __call__(self, words: pa.Array) -> pa.Array:
         """The value of every word."""
         coded = words.cast(pa.large_binary()).dictionary_encode()
-        places = places_among(self._words, coded.dictionary)
+        places = _places_among(self._words, coded.dictionary)
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._words) + np.arange(len(missing))
         if len(missing):
@@ -57,3 +48,12 @@ class WordCache:
         self._words = pa.concat_arrays([self._words, words])
         self._values = pa.concat_arrays([self._values, *computed])
         self._uses = np.concatenate([self._uses, np.zeros(len(words), np.int32)])
+
+
+def _places_among(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each of the `distinct` words stands in the longer array `known`, or -1. Only the shorter one is indexed."""
+    found = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
+    hits = np.flatnonzero(found >= 0)
+    places = np.full(len(distinct), -1)
+    places[found[hits]] = hits
+    return places

@@ -31,11 +31,11 @@ def plain_log10(model: AttentionModel, context: list[int], target: int) -> float
     """One prediction from one context, without batches, masks or windows."""
     weights, shares = model.weights, np.append(COUNTS[:9], 1) / (COUNTS.sum() + 1)
     embedded = weights["token"][np.minimum(context, 9)].astype(float) + weights["position"][: len(context)]
-    attention = np.exp(embedded @ (embedded[-1] @ weights["query"]) / SMALL.width)
+    attention = np.exp2(embedded @ (embedded[-1] @ weights["query"]) / SMALL.width)
     hidden = embedded[-1] + attention / attention.sum() @ embedded @ weights["value"]
     classes, symbol = model._class_of, min(target, 9)
-    of_classes = np.exp(weights["class"] @ hidden) * np.bincount(classes, shares)
-    of_symbols = np.exp(weights["output"] @ hidden) * shares * (classes == classes[symbol])
+    of_classes = np.exp2(weights["class"] @ hidden) * np.bincount(classes, shares)
+    of_symbols = np.exp2(weights["output"] @ hidden) * shares * (classes == classes[symbol])
     probability = of_classes[classes[symbol]] / of_classes.sum() * of_symbols[symbol] / of_symbols.sum()
     return math.log10(probability / (2 if symbol == 9 else 1))
 
@@ -86,7 +86,7 @@ def test_the_gradient_agrees_with_finite_differences(model):
 
     def loss() -> float:
         places = [(window, place) for window in stream.tolist() for place in range(1, len(window))]
-        return -math.log(10) * sum(plain_log10(model, window[:place], window[place]) for window, place in places)
+        return -math.log2(10) * sum(plain_log10(model, window[:place], window[place]) for window, place in places)
 
     gradient, before = model.gradient(stream[:, :-1], stream[:, 1:]), loss()
     for place in np.ndindex(gradient.shape):
