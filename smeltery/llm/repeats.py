@@ -21,6 +21,7 @@ from smeltery.llm.corpus import KEY, KEY_SCHEMA, key_columns, keyed, let
 from smeltery.llm.steps import Stored, store
 from smeltery.llm.stretches import Windows, runs_by_row
 from smeltery.llm.tasks import Columns, map_groups, map_slices
+from smeltery.operators.joins import lookup
 from smeltery.operators.unions import union_all
 from smeltery.validation import require_columns
 
@@ -62,15 +63,13 @@ def drop_repeats(docs: DataFrame, min_bytes: int = 100, block_rows: int = 4096)
     def in_character(place: Column) -> Column:
         return F.substring(content, place + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
-    def character_edge(place: Column, step: int) -> Column:
+    def edge(place: Column, step: int) -> Column:
+        """The nearest place between two characters, in the direction of `step`."""
         return F.coalesce(*[F.when(~in_character(place + step * moves), place + step * moves) for moves in range(4)])
 
-    narrowed = F.transform(
-        "spans",
-        lambda span: F.struct(character_edge(span["start"], 1).alias("start"), character_edge(span["end"], -1).alias("end")),
-    )
-    whole_characters = F.filter(narrowed, lambda span: span["start"] < span["end"])
-    cut = rows.withColumn("left", F.when(F.size("spans") > 0, let(whole_characters, lambda spans: _outside(content, spans))))
+    narrowed = F.transform("spans", lambda span: _span(edge(span["start"], 1), edge(span["end"], -1)))
+    left = let(F.filter(narrowed, lambda span: span["start"] < span["end"]), lambda spans: _outside(content, spans))
+    cut = rows.withColumn("left", F.when(F.size("spans") > 0, left))
     shortened = F.col("row").withField("text", F.col("left"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("left").cast(docs.schema["n_chars"].dataType))
@@ -83,7 +82,7 @@ def _with_spans(rows: DataFrame, docs: DataFrame, windows: Windows, block_rows:
     texts = keyed(docs).select(*KEY, F.col("text").cast("binary")).where(F.length("text") >= windows.length)
     originals, copies = _without_copies(texts, windows)
     repeats = union_all([copies, *_repeated_windows(originals, windows, block_rows)])
-    covered = F.struct("start", (F.col("start") + F.col("windows") + windows.length - 1).alias("end"))
+    covered = _span(F.col("start"), F.col("start") + F.col("windows") + windows.length - 1)
     spans = repeats.groupBy(*KEY).agg(let(F.sort_array(F.collect_list(covered)), _merged).alias("spans"))
     return rows.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -93,8 +92,9 @@ def _without_copies(texts: DataFrame, windows: Windows) -> tuple[DataFrame, Data
     described = texts.select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest"), F.length("text").alias("bytes"))
     digests = store(described.distinct(), "digests").rows
     groups = digests.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies"))
-    later = store(groups.where("copies > 1"), "originals").looked_up_by(digests, ["digest"]).where(F.struct(*KEY) != F.col("first"))
-    copies = store(later.select(*KEY, F.lit(0).alias("start"), (F.col("bytes") - windows.length + 1).alias("windows")), "copies")
+    copied = store(groups.where("copies > 1"), "originals").looked_up_by(digests, ["digest"])
+    all_windows = [F.lit(0).alias("start"), (F.col("bytes") - windows.length + 1).alias("windows")]
+    copies = store(copied.where(F.struct(*KEY) != F.col("first")).select(*KEY, *all_windows), "copies")
     return texts.join(copies.for_join(), KEY, "left_anti"), copies.rows
 
 
@@ -133,7 +133,7 @@ def _in_blocks(stretches: DataFrame, block_rows: int) -> DataFrame:
     """The stretches whose `anchor` occurs more than once, with the number of `blocks` that it needs."""
     counts = stretches.groupBy("anchor").count().where("count > 1")
     blocks = counts.select("anchor", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
-    return store(blocks, "anchor-counts").looked_up_by(stretches, ["anchor"])
+    return lookup(stretches, store(blocks, "anchor-counts").rows, ["anchor"])
 
 
 def _sort_blocks(stretches: DataFrame, windows: Windows, width: int) -> Stored:
@@ -166,9 +166,17 @@ def _sort_blocks(stretches: DataFrame, windows: Windows, width: int) -> Stored:
 
 def _merged(covered: Column) -> Column:
     """Join sorted spans that touch or overlap. They come from disjoint runs of windows, so their ends rise too."""
-    firsts = F.filter(covered, lambda span, place: ~(span["start"] <= F.get(covered, place - 1)["end"]).eqNullSafe(True))
-    lasts = F.filter(covered, lambda span, place: ~(F.get(covered, place + 1)["start"] <= span["end"]).eqNullSafe(True))
-    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first["start"].alias("start"), last["end"].alias("end")))
+
+    def gap_before(place: Column) -> Column:
+        return ~(F.get(covered, place)["start"] <= F.get(covered, place - 1)["end"]).eqNullSafe(True)
+
+    firsts = F.filter(covered, lambda _, place: gap_before(place))
+    lasts = F.filter(covered, lambda _, place: gap_before(place + 1))
+    return F.zip_with(firsts, lasts, lambda first, last: _span(first["start"], last["end"]))
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _outside(content: Column, spans: Column) -> Column:
