@@ -79,17 +79,18 @@ def assign_shards(nodes: DataFrame, links: DataFrame, settings: ShardSettings =
     edges = store(both_ways.toDF("node", "neighbour"), "edges").rows
 
     loads = [0] * settings.shards
-    placed = store(_spread(sized.rows.join(edges.select("node").distinct(), "node"), loads), "placed")
+    linked = store(sized.rows.join(edges.select("node").distinct(), "node"), "linked").rows
+    placed = store(_spread(linked, loads), "placed")
     for round_number in range(settings.max_rounds):
-        requests = _requests(placed, edges, round_number, settings.shards)
-        parcels = requests.groupBy("shard", "target", "grade", "lot").agg(F.sum("size").alias("size")).collect()
+        wishes = _wishes(placed, edges, round_number)
+        if not wishes.count:
+            break
+        requests = _requests(wishes, edges, round_number, settings.shards)
+        parcels = requests.rows.groupBy("shard", "target", "grade", "lot").agg(F.sum("size").alias("size")).collect()
         granted = _granted(parcels, loads, capacity)
         if not granted:
             break
-        quotas = from_records(nodes.sparkSession, granted, "shard int, target int, grade int, lot int")
-        moves = requests.join(F.broadcast(quotas), quotas.columns).select("node", "target")
-        moved = placed.rows.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
-        placed = store(moved.drop("target"), "placed")
+        placed = _moved(placed, requests, granted)
     unlinked = _spread(sized.rows.join(placed.for_join(), "node", "left_anti"), loads)
     return placed.rows.unionByName(unlinked).select("node", "shard")
 
@@ -127,24 +128,28 @@ def _spread(nodes: DataFrame, loads: list[int]) -> DataFrame:
     return lots.join(F.broadcast(from_records(nodes.sparkSession, homes, "lot int, shard int")), "lot").drop("lot")
 
 
-def _requests(placed: Stored, edges: DataFrame, round_number: int, shards: int) -> DataFrame:
-    """The nodes that would have more neighbours in a `target` shard, with a `grade` of that gain and a `lot`.
-
-    Of two neighbours that both want to move, only the one with more to gain may ask. Gains then hold
-    whichever requests are granted, so the cut shrinks with every move.
-    """
+def _wishes(placed: Stored, edges: DataFrame, round_number: int) -> Stored:
+    """The nodes that would `gain` neighbours by moving to a `target` shard."""
     voters = placed.looked_up_by(edges, ["node"])
     neighbours = voters.select(F.col("neighbour").alias("node"), F.col("shard").alias("target"))
     votes = neighbours.groupBy("node", "target").count().join(placed.for_join(), "node")
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
     best = F.max_by("target", F.struct("count", F.xxhash64("node", "target", F.lit(round_number))))
-    wishes = store(
+    return store(
         votes.groupBy("node", "size", "shard")
         .agg(best.alias("target"), (F.max("count") - at_home).alias("gain"))
         .where("gain > 0")
         .withColumn("urgency", F.struct("gain", F.xxhash64("node", F.lit(round_number)).alias("lot"), "node")),
         "wishes",
     )
+
+
+def _requests(wishes: Stored, edges: DataFrame, round_number: int, shards: int) -> Stored:
+    """The wishes that may be asked for, with a `grade` of their gain and a `lot`.
+
+    Of two neighbours that both want to move, only the one with more to gain may ask. Gains then hold
+    whichever requests are granted, so the cut shrinks with every move.
+    """
     rivals = (
         wishes.looked_up_by(edges, ["node"])
         .groupBy(F.col("neighbour").alias("node"))
@@ -153,7 +158,15 @@ def _requests(placed: Stored, edges: DataFrame, round_number: int, shards: int)
     unopposed = wishes.rows.join(rivals, "node", "left").where("rival IS NULL OR rival < urgency")
     lot = _lot(round_number + 1, max(1, _MOST_LOTS // (8 * shards**2)))
     graded = unopposed.withColumns({"grade": F.log2("gain").cast("int"), "lot": lot}).drop("urgency", "rival")
-    return store(graded, "requests").rows
+    return store(graded, "requests")
+
+
+def _moved(placed: Stored, requests: Stored, granted: list[dict]) -> Stored:
+    """The placement after the moves of the granted parcels."""
+    parcels = from_records(placed.rows.sparkSession, granted, "shard int, target int, grade int, lot int")
+    asked = placed.rows.join(requests.for_join().select("node", "target", "grade", "lot"), "node", "left")
+    answered = asked.join(F.broadcast(parcels.withColumn("new_shard", F.col("target"))), parcels.columns, "left")
+    return store(answered.select("node", "size", F.coalesce("new_shard", "shard").alias("shard")), "placed")
 
 
 def _granted(parcels: list[Row], loads: list[int], capacity: float) -> list[dict]:
