@@ -8,7 +8,9 @@ Fitting takes one pass whose shuffle the number of buckets bounds, and judging t
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ class NgramRatios:
     log_ratios: tuple[int, ...]
 
     @classmethod
-    def fit(cls, docs: DataFrame, trusted: DataFrame, buckets: int = 2**14, prior: float = 10.0) -> "NgramRatios":
+    def fit(cls, docs: DataFrame, trusted: DataFrame, bucket_bits: int = 14, prior: float = 10.0) -> "NgramRatios":
         """Count the n-grams of all `docs` (doc_id, text), and of those whose `doc_id` is in `trusted`.
 
         A bucket's trusted count is held against the count that the whole corpus lets one expect. `prior` is
@@ -53,15 +55,13 @@ class NgramRatios:
         require_columns(docs, ["doc_id", "text"], "the documents")
         ids = store(trusted.select("doc_id", F.lit(1).alias("is_trusted")).dropna().distinct(), "trusted")
         counts = (
-            docs.select("doc_id", "text")
-            .join(ids.for_join(), "doc_id", "left")
-            .select("is_trusted", F.explode(_ngram_hashes(whole_text())).alias("ngram"))
-            .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+            _ngram_rows(docs.select("doc_id", "text").join(ids.for_join(), "doc_id", "left"), "is_trusted")
+            .groupBy(_bucket(F.col("ngram"), 2**bucket_bits).alias("bucket"))
             .agg(F.count("is_trusted").alias("trusted"), F.count("*").alias("raw"))
             .collect()
         )
         trusted_share = sum(row.trusted for row in counts) / max(sum(row.raw for row in counts), 1)
-        log_ratios = [0] * buckets
+        log_ratios = [0] * 2**bucket_bits
         for row in counts:
             ratio = (row.trusted + prior) / (row.raw * trusted_share + prior)
             log_ratios[row.bucket] = round(_PRECISION * math.log(ratio))
@@ -69,14 +69,18 @@ class NgramRatios:
 
     def mean_log_ratio(self, text: Column) -> Column:
         """The natural log ratio of a text per n-gram; 0 for a text without any."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios, separators=(",", ":"))), "array<int>")
+        table = F.from_json(F.lit(json.dumps(self.log_ratios, separators=(",", ":"))), "array<long>")
 
-        def mean(ngrams: Column) -> Column:
-            zero, buckets = F.lit(0).cast("long"), F.lit(len(self.log_ratios))
-            total = F.aggregate(ngrams, zero, lambda so_far, ngram: so_far + table[F.pmod(ngram, buckets)])
-            return total / F.greatest(F.size(ngrams), F.lit(1)) / _PRECISION
+        def mean(tokens: Column, ratios: Column) -> Column:
+            def ratio(ngram: Column) -> Column:
+                return ratios[_bucket(ngram, len(self.log_ratios))]
 
-        return let(_ngram_hashes(text), mean)
+            later = F.slice(tokens, 2, F.size(tokens))
+            gains = F.transform(later, lambda token, place: ratio(token) + ratio(_combined(tokens[place], token, 1)))
+            total = F.aggregate(gains, ratio(tokens[0]), lambda so_far, gain: so_far + gain)
+            return F.when(F.size(tokens) > 0, total / (2 * F.size(tokens) - 1) / _PRECISION).otherwise(0.0)
+
+        return let(table, lambda ratios: let(_hashes(matches(text, _TOKEN)), lambda tokens: mean(tokens, ratios)))
 
 
 def judge_quality(docs: DataFrame, ratios: NgramRatios, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -125,12 +129,33 @@ def _fails_base(counts: Column, rules: QualityRules) -> Column:
     return (words < rules.min_words) | (100 * counts["n_repeat_words"] > rules.max_repeat_percent * words)
 
 
-def _ngram_hashes(text: Column) -> Column:
-    def with_bigrams(unigrams: Column) -> Column:
-        later = F.slice(unigrams, 2, F.size(unigrams))
-        return F.concat(unigrams, F.transform(later, lambda token, place: F.hash(unigrams[place], token)))
+def _bucket(ngram: Column, buckets: int) -> Column:
+    """A hash's bucket, of a power of two of them."""
+    return ngram.bitwiseAND(buckets - 1)
+
+
+def _ngram_rows(docs: DataFrame, *kept: str) -> DataFrame:
+    """One row with the hash `ngram` per unigram and bigram. Unlike lambdas, rows are hashed in generated code."""
+    tokens = docs.select(*kept, matches(whole_text(), _TOKEN).alias("token"))
+    pairs = F.inline(F.arrays_zip("token", F.slice("token", 2, F.size("token")).alias("next")))
+    bigram = F.when(F.col("next").isNotNull(), _combined(F.hash("token"), F.hash("next"), 1))
+    ngrams = F.explode(F.array(F.hash("token"), bigram)).alias("ngram")
+    return tokens.select(*kept, pairs).select(*kept, ngrams).where("ngram IS NOT NULL")
+
+
+def _hashes(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token: F.hash(token))
+
+
+def _combined(first: Column, second: Column, distance: int) -> Column:
+    """One hash from those of two runs that start `distance` tokens apart. It costs a fraction of hashing again."""
+    return F.shiftrightunsigned(first, distance).bitwiseXOR(second)
 
-    return let(F.transform(matches(text, _TOKEN), lambda token: F.hash(token)), with_bigrams)
+
+def _paired(firsts: Column, seconds: Column, distance: int) -> Column:
+    """Combine each of `firsts` with the one of `seconds` that lies `distance` places on. Both must come from `let`."""
+    later = F.slice(seconds, distance + 1, F.size(seconds))
+    return F.transform(later, lambda second, place: _combined(firsts[place], second, distance))
 
 
 def _word_counts(text: Column) -> Column:
@@ -145,25 +170,38 @@ def _word_counts(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a repeated run. Most texts have none, which distinct hashes prove without a sort."""
-    last_words = F.slice(words, _REPEAT_WORDS, F.size(words))
+    """How many words lie in a repeated run of five. Only the runs whose hashes repeat are spelled out and compared."""
+
+    def run_hashes(singles: Column) -> Column:
+        fours = let(_paired(singles, singles, 1), lambda twos: _paired(twos, twos, 2))
+        return let(fours, lambda bound: _paired(bound, singles, 4))
+
+    def covered(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed.cast("long"), 32) + start)
+        suspects = F.transform(_with_twins(placed, lambda item: F.shiftright(item, 32)), spelled)
+        return let(F.sort_array(_with_twins(suspects, lambda item: item["run"])["start"]), length_of_runs)
+
+    def spelled(placed: Column) -> Column:
+        def run(start: Column) -> Column:
+            text = F.concat_ws(" ", *[words[start + step] for step in range(_REPEAT_WORDS)])
+            return F.struct(text.alias("run"), start.alias("start"))
+
+        return let(placed.bitwiseAND(2**32 - 1).cast("int"), run)
+
+    def length_of_runs(starts: Column) -> Column:
+        gaps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_REPEAT_WORDS)))
 
-    def run(last: Column, start: Column) -> list[Column]:
-        return [*(words[start + step] for step in range(_REPEAT_WORDS - 1)), last]
+    def count(hashes: Column) -> Column:
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes)).otherwise(0)
 
-    def spelled(last: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *run(last, start)).alias("run"), start.alias("start"))
+    return let(let(_hashes(words), run_hashes), count)
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(item: Column, place: Column) -> Column:
-            return item["run"].isin(F.get(in_order, place - 1)["run"], F.get(in_order, place + 1)["run"])
 
-        return F.sort_array(F.filter(in_order, has_twin)["start"])
+def _with_twins(items: Column, kind: Callable[[Column], Column]) -> Column:
+    """The items whose `kind`, which leads their order, is also that of another."""
 
-    def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_REPEAT_WORDS)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+    def twinned(in_order: Column, kinds: Column) -> Column:
+        return F.filter(in_order, lambda _, at: kinds[at].isin(F.get(kinds, at - 1), F.get(kinds, at + 1)))
 
-    hashes = F.transform(last_words, lambda last, start: F.hash(*run(last, start)))
-    exact = let(let(F.sort_array(F.transform(last_words, spelled)), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(hashes)) < F.size(words) - _REPEAT_WORDS + 1, exact).otherwise(0)
+    return let(F.sort_array(items), lambda in_order: let(F.transform(in_order, kind), partial(twinned, in_order)))
