@@ -68,11 +68,11 @@ def blocks(length: int, size: int) -> Iterator[slice]:
 
 
 def byte_slices(strings: pa.Array, size: int) -> Iterator[slice]:
-    """Cut an array into runs of at most `size` bytes. A longer string is a run of its own."""
+    """Cut an array into runs that each end with the string by which they reach `size` bytes."""
     _, bounds = unpack(strings)
     start = 0
     while start < len(strings):
-        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
+        end = min(int(np.searchsorted(bounds, bounds[start] + size)), len(strings))
         yield slice(start, end)
         start = end
 

@@ -51,6 +51,7 @@ class AttentionModel:
         self._end_id = end_id
         # Small scores keep attention soft until the embeddings have settled.
         self._score_scale = 1 / settings.width
+        self._causal_mask = np.tri(settings.window, dtype=np.float32)
         seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         self._unseen_ids = max(len(counts) - len(seen), 1)
         self._symbol_of = np.full(len(counts), len(seen), np.min_scalar_type(len(seen)))
@@ -84,23 +85,12 @@ class AttentionModel:
         context. A window may run on into the next text, which the causal mask hides from the scored tokens.
         """
         window, overlap = self.settings.window, self.settings.overlap
-        stride, places = window - overlap, np.arange(window)
         symbols = self._symbols(ids)
-        text, number = numbered(np.maximum(1, -((overlap - np.diff(bounds)) // stride)))
-        starts = bounds[text] + number * stride
-        firsts, ends = np.where(number > 0, overlap, 0), np.minimum(bounds[text + 1] - starts, window)
-        windows = np.lib.stride_tricks.sliding_window_view(symbols, window)
         scores = np.empty(len(ids), np.float32)
-        for batch in blocks(len(starts), max(1, _SCORED_AT_ONCE // window)):
-            scored = np.flatnonzero((places >= firsts[batch, None]) & (places < ends[batch, None]))
-            inputs = windows[starts[batch]]
-            parts = blocks(len(inputs), max(1, _CACHED_TOKENS // window))
-            hidden = np.concatenate([self._attend(inputs[part])[0] for part in parts])
-            first = starts[batch.start] + firsts[batch.start]
-            tokens = slice(first, first + len(scored))
-            order, choices = self._choices(symbols[1:][tokens])
-            columns = _transposed(hidden.take(scored.take(order), axis=0))
-            scores[tokens][order] = sum(choice.log2_probabilities(columns) for choice in choices.values())
+        self._score_windows(symbols, bounds[:-1], bounds[1:], 0, scores)
+        text, number = numbered(np.maximum(0, -((window - np.diff(bounds)) // (window - overlap))))
+        later_starts = bounds[text] + (number + 1) * (window - overlap)
+        self._score_windows(symbols, later_starts, bounds[text + 1], overlap, scores)
         scores[symbols[1 : len(ids) + 1] == len(self._shares) - 1] -= np.log2(self._unseen_ids)
         return row_sums(scores, bounds, np.float64) * math.log10(2)
 
@@ -146,6 +136,22 @@ class AttentionModel:
         to["token"][used] = sums
         return gradient
 
+    def _score_windows(
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, context: int, scores: np.ndarray
+    ) -> None:
+        """Fill in the log2 `scores` of the windows' tokens after the first `context`, up to their texts' `ends`."""
+        window = self.settings.window
+        windows = np.lib.stride_tricks.sliding_window_view(symbols, window)
+        for batch in blocks(len(starts), max(1, _SCORED_AT_ONCE // window)):
+            inputs, tokens = windows[starts[batch]], starts[batch, None] + np.arange(context, window)
+            parts = blocks(len(inputs), max(1, 2 * _CACHED_TOKENS // window))
+            hidden = np.concatenate([self._attend(inputs[part], context)[0] for part in parts])
+            scored = np.flatnonzero(tokens < ends[batch, None])
+            order, choices = self._choices(symbols[1:].take(tokens.take(scored)))
+            scored = scored.take(order)
+            columns = _transposed(hidden.take(scored, axis=0))
+            scores[tokens.take(scored)] = sum(choice.log2_probabilities(columns) for choice in choices.values())
+
     def _step(self, inputs: np.ndarray, targets: np.ndarray) -> None:
         gradient = self.gradient(inputs, targets)
         weights, squares = self.state
@@ -157,18 +163,18 @@ class AttentionModel:
         """The symbols of a stream, after the end of an imagined earlier text and before a window of padding."""
         return self._symbol_of.take(np.pad(ids, (1, self.settings.window), constant_values=self._end_id))
 
-    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """The hidden vector of every token of a batch of windows, and the steps that led to it."""
+    def _attend(self, inputs: np.ndarray, context: int = 0) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """The hidden vectors of all but the first `context` tokens of each window, and the steps that led to them."""
         weights, length = self.weights, inputs.shape[1]
         embedded = weights["token"].take(inputs, axis=0)
         embedded += weights["position"][:length]
         queries = (_flat(embedded) @ (weights["query"] * self._score_scale)).reshape(embedded.shape)
         values = (_flat(embedded) @ weights["value"]).reshape(embedded.shape)
-        attention = _exponentiate(queries @ _transposed(embedded))
-        attention *= np.tri(length, dtype=np.float32)
+        attention = _exponentiate(queries[:, context:] @ _transposed(embedded))
+        attention *= self._causal_mask[context:length, :length]
         attention /= _row_totals(attention)
         attended = attention @ values
-        return _flat(embedded + attended), (embedded, queries, values, attention, attended)
+        return _flat(embedded[:, context:] + attended), (embedded, queries, values, attention, attended)
 
     def _choices(self, targets: np.ndarray) -> tuple[np.ndarray, dict[str, "_Choice"]]:
         """The order that sorts the targets, and in that order the two steps that predict them, by their weights."""

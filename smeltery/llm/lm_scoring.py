@@ -22,11 +22,14 @@ from smeltery.llm.byte_pairs import end_id_of, id_type, word_encoder
 from smeltery.llm.corpus import KEY, KEY_SCHEMA, keyed
 from smeltery.llm.steps import store
 from smeltery.llm.tasks import Columns, map_groups, map_partitions, map_slices
+from smeltery.session import session_defaults
 from smeltery.sources.storage import Location
 
 _LANE_GROWTH = 8
 _MOST_BATCH_GROWTH = 4
 _AVERAGED_AT_ONCE = 16
+# Packed ids hardly compress, and every round reads them.
+_UNCOMPRESSED = {"spark.sql.parquet.compression.codec": "uncompressed"}
 
 
 def attention_scores(
@@ -56,7 +59,8 @@ def attention_scores(
     columns = f"{KEY_SCHEMA}, doc_id long, n_subwords long"
     flagged = keyed(docs, is_training.alias("is_training"))
     encoded = map_slices(flagged, encode, f"{columns}, is_training boolean, ids binary", slice_bytes=2**23)
-    encoded = store(encoded, "subwords").rows
+    with session_defaults(spark, _UNCOMPRESSED):
+        encoded = store(encoded, "subwords").rows
     model = spark.sparkContext.broadcast(train(encoded.where("is_training"), end_id, settings, lane_tokens))
 
     def score(batch: pa.RecordBatch) -> Columns:

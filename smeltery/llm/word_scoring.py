@@ -40,7 +40,7 @@ def word_scores(docs: DataFrame, is_training: Column, common_words: int = 2**18)
     partial = _with_common_words(keyed(docs), short.orderBy(F.desc("count")).limit(common_words).toArrow())
     rare = (
         partial.select("row", F.explode("rare_words").alias("word"))
-        .join(counts.rows, "word")
+        .join(counts.rows.hint("shuffle_hash"), "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum"))
     )
