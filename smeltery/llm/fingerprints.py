@@ -4,6 +4,9 @@ A text is reduced to its distinct terms of middling inverse document frequency,
 hashed (Chowdhury et al., 2002). Stop words, typos, case and word order so make no difference. Further
 signatures use random subsets of the lexicon (Kołcz et al., 2004). These get ever thinner, and a thinner
 one survives a larger edit, so the share of equal signatures grades how alike two texts are.
+
+Subset number k, counted from 1, takes a term with the chance 1 / k^2. So texts of any length find subsets that suit
+them, and yet a term is on average in fewer than two.
 """
 
 import math
@@ -19,43 +22,46 @@ from smeltery.validation import require_columns
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SEPARATOR = ":"
+# An entry is a subset's number followed by so many bits of a term's hash. Sorting entries sorts every subset.
+_TERM_BITS = 56
+_MOST_SUBSETS = 2 ** (63 - _TERM_BITS)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The hashes of the terms that fingerprints are made of."""
+    """The hashes of the terms that fingerprints are made of, each with its entries in the subsets that hold it."""
 
     terms: Stored
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, min_idf: float = math.log(5), max_idf: float = math.log(10_000), min_documents: int = 2
+        cls,
+        docs: DataFrame,
+        min_idf: float = math.log(5),
+        max_idf: float = math.log(10_000),
+        min_documents: int = 2,
+        subsets: int = 64,
     ) -> "Lexicon":
         """Keep the terms that `min_documents` of all `docs` hold, and whose ln(documents / holders) is in the band.
 
         However large the corpus, there are at most exp(max_idf) times as many as a mean text has.
         """
         require_columns(docs, ["text"], "the documents")
+        if not 1 <= subsets <= _MOST_SUBSETS:
+            raise ValueError(f"a lexicon has 1 to {_MOST_SUBSETS} subsets")
         holders = docs.select(F.explode(_term_hashes()).alias("_term")).groupBy("_term").count()
         idf = F.log(F.lit(docs.count()) / F.col("count"))
         kept = holders.where(idf.between(min_idf, max_idf) & (F.col("count") >= min_documents))
-        return cls(store(kept.select("_term", F.lit(True).alias("_in_lexicon")), "lexicon"))
+        return cls(store(kept.select("_term", _entries(F.col("_term"), subsets).alias("_entries")), "lexicon"))
 
 
 def fingerprints(
-    docs: DataFrame,
-    lexicon: Lexicon,
-    keys: Sequence[str] = ("doc_id",),
-    carry: Sequence[str] = (),
-    lexicons: int = 12,
-    thinning: float = 2 / 3,
-    min_terms: int = 5,
+    docs: DataFrame, lexicon: Lexicon, keys: Sequence[str] = ("doc_id",), carry: Sequence[str] = (), min_terms: int = 5
 ) -> DataFrame:
     """The `keys`, the columns to `carry` and the `fingerprint` of the `text` of each of the `docs`.
 
-    A fingerprint is one signature for each of the `lexicons`. The first lexicon is whole, and each later one holds
-    `thinning` times as many terms as the one before, drawn anew. A signature without terms is empty. Fewer than
-    `min_terms` terms say too little, so such a text gets a single signature of all its characters.
+    A fingerprint has one signature, `number=hash`, for each subset in which the text has terms. The first subset is
+    the whole lexicon. Fewer than `min_terms` terms say too little, so such a text gets one hash of all its characters.
 
     Equal texts have equal fingerprints, and null is the empty text. Long texts count whole. Keys may be null or
     repeated; rows that agree in keys and text give one result. No rows give none, and other columns are ignored.
@@ -65,36 +71,59 @@ def fingerprints(
     # A leading null keeps texts without terms, and only its row takes the carried columns through the grouping.
     hashed = docs.select(*keys, *carry, "text", F.xxhash64(whole_text()).alias("_whole"))
     terms = hashed.withColumn("_term", F.explode(F.array_prepend(_term_hashes(), F.lit(None)))).drop("text")
-    sorted_terms = F.sort_array(F.array_distinct(F.collect_list("_term")))
+    sorted_entries = F.sort_array(F.array_distinct(F.collect_list("_entry")))
     is_lead = F.col("_term").isNull()
     grouped = (
         lexicon.terms.looked_up_by(terms, ["_term"], "left")
-        .where(is_lead | F.col("_in_lexicon"))
-        .select(*keys, "_whole", "_term", *[F.when(is_lead, F.col(name)).alias(name) for name in carry])
+        .where(is_lead | F.col("_entries").isNotNull())
+        .withColumn("_entry", F.explode_outer("_entries"))
+        .select(*keys, "_whole", "_entry", *[F.when(is_lead, F.col(name)).alias(name) for name in carry])
         .groupBy(*keys, "_whole")
-        .agg(sorted_terms.alias("_terms"), *[F.max(name).alias(name) for name in carry])
+        .agg(sorted_entries.alias("_entries"), *[F.max(name).alias(name) for name in carry])
     )
-    signatures = [_signature(F.col("_terms"), number, thinning**number) for number in range(lexicons)]
-    fingerprint = F.when(F.size("_terms") >= min_terms, F.concat_ws(_SEPARATOR, *signatures)).otherwise(F.hex("_whole"))
+    entries = F.col("_entries")
+    has_enough = _subset_at(entries, F.lit(max(min_terms, 1) - 1)) == 0
+    fingerprint = F.when(has_enough, F.concat_ws(_SEPARATOR, _signatures(entries))).otherwise(F.hex("_whole"))
     return grouped.select(*keys, *carry, fingerprint.alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of equal signatures among the lexicons in which either of two fingerprints has terms: 0 to 1."""
-    agreements = F.zip_with(
-        F.split(one, _SEPARATOR),
-        F.split(other, _SEPARATOR),
-        lambda a, b: F.when((a != "") | (b != ""), a.eqNullSafe(b)),
-    )
-    return let(F.array_compact(agreements), lambda telling: F.size(F.array_remove(telling, False)) / F.size(telling))
+    """The share of equal signatures among the subsets in which either of two fingerprints has terms: 0 to 1."""
+    equal = F.array_intersect(F.split(one, _SEPARATOR), F.split(other, _SEPARATOR))
+    numbers = F.regexp_replace(F.concat_ws(_SEPARATOR, one, other), f"=[^{_SEPARATOR}]*", "")
+    return F.size(equal) / F.size(F.array_distinct(F.split(numbers, _SEPARATOR)))
 
 
 def _term_hashes() -> Column:
     return F.array_distinct(F.transform(matches(F.lower(whole_text()), _TERM), lambda term: F.xxhash64(term)))
 
 
-def _signature(sorted_terms: Column, lexicon: int, share: float) -> Column:
-    """The hash of the terms that fall into a lexicon, which takes each term by a hash with the chance `share`."""
-    greatest_lot = round(share * 2**32) - 2**31 - 1
-    chosen = F.filter(sorted_terms, lambda term: F.hash(term, F.lit(lexicon)) <= greatest_lot)
-    return let(chosen, lambda terms: F.when(F.size(terms) > 0, F.hex(F.xxhash64(terms))).otherwise(""))
+def _entries(term: Column, subsets: int) -> Column:
+    """A term's entries in the subsets that take it, which each decide by a hash of their own."""
+
+    def is_taken(number: Column) -> Column:
+        return F.hash(term, number).cast("long") + 2**31 < 2**32 / ((number + 1) * (number + 1))
+
+    numbers = F.filter(F.sequence(F.lit(0).cast("long"), F.lit(subsets - 1)), is_taken)
+    own_bits = F.shiftrightunsigned(term, 64 - _TERM_BITS)
+    return F.transform(numbers, lambda number: F.shiftleft(number, _TERM_BITS) + own_bits)
+
+
+def _subset_at(entries: Column, place: Column) -> Column:
+    return F.shiftright(F.get(entries, place), _TERM_BITS)
+
+
+def _signatures(sorted_entries: Column) -> Column:
+    """For each subset that has entries, its number and their hash."""
+
+    def is_edge(place: Column) -> Column:
+        return ~_subset_at(sorted_entries, place).eqNullSafe(_subset_at(sorted_entries, place - 1))
+
+    def signature(start: Column, end: Column) -> Column:
+        hashed = F.xxhash64(F.slice(sorted_entries, start + 1, end - start))
+        return F.concat_ws("=", _subset_at(sorted_entries, start).cast("string"), F.hex(hashed))
+
+    def between(edges: Column) -> Column:
+        return F.transform(F.slice(edges, 2, F.size(edges)), lambda end, number: signature(edges[number], end))
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(sorted_entries)), is_edge), between)

@@ -58,6 +58,14 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert means[0] == 1 and means[1] > 0.5 and means[-1] < 0.02
 
 
+def test_a_text_of_which_half_is_replaced_is_still_recognised(spark, lexicon):
+    halves = [" ".join([*text.split()[:75], prose(1000 + number, 75)]) for number, text in enumerate(CORPUS)]
+    originals, changed = prints_of(spark, lexicon, CORPUS), prints_of(spark, lexicon, halves)
+    triples = frame(spark, "a string, b string, c string", zip(originals, changed, originals[1:]))
+    recognised = triples.where(likeness(F.col("a"), F.col("b")) > likeness(F.col("a"), F.col("c")))
+    assert recognised.count() > 0.75 * len(CORPUS)
+
+
 def test_odd_rows_get_fingerprints_that_follow_their_texts(spark, odd_docs):
     found = fingerprints(odd_docs.withColumn("original", F.col("text")), Lexicon.fit(odd_docs), carry=["original"])
     assert not re.search("Python|Arrow|Pandas", plan_of(found))
