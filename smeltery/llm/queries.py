@@ -19,7 +19,8 @@ from smeltery.llm.pieces import encode_n_best
 from smeltery.llm.quality import NgramRatios, judge_quality
 from smeltery.llm.repeats import remove_repeats
 from smeltery.llm.sharding import placement
-from smeltery.llm.urls import ALLOW, BLOCK, judge_urls
+from smeltery.llm.url_rules import ALLOW, BLOCK
+from smeltery.llm.urls import judge_urls
 from smeltery.llm.word_scoring import word_scores
 from smeltery.validation import require_settings
 

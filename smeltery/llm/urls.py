@@ -1,6 +1,5 @@
 """Filtering URLs: explicit rules decide where they fit, and gradient-boosted trees decide everywhere else."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -9,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.steps import store
+from smeltery.llm.url_rules import ALLOW, BLOCK, Rules, with_rule
 from smeltery.validation import require_columns
 
-ALLOW, BLOCK = "allow", "block"
-
 # The suffixes of which statistics are kept: the top-level domain, the last two labels of the host, the file type.
 _SUFFIXES = (("host", r"[^.]*+$"), ("host", r"[^.]*+\.?[^.]*+$"), ("path", r"(?<=\.)[^./]*+$"))
 _SUFFIX_BUCKETS = 2**16
@@ -80,11 +78,11 @@ class UrlModel:
         return rows.select(*parts.columns, array_to_vector(numbers).alias("features"))
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Rules, model: UrlModel | None = None) -> DataFrame:
     """Give each of the `pages` (page_id, url) its `host`, `path`, deciding `rule`, `verdict` and `block_score`.
 
-    `rules` map a host and the start of a path, like `example.org/news/`, to "allow" or "block". A rule fits
-    its host and all subdomains, and the longest that fits wins; of two as long, the alphabetically first.
+    `rules` give a host and the start of a path, like `example.org/news/`, the verdict "allow" or "block". They are
+    a mapping or a table, as `with_rule` describes, and the longest that fits wins.
     Where none fits, the `model` decides. By default it is learned from the URLs that the rules label, and if
     there are none, the rest is allowed.
 
@@ -108,19 +106,6 @@ def url_parts() -> list[Column]:
     return [url.alias("url"), F.translate(host, capitals, capitals.lower()).alias("host"), path.alias("path")]
 
 
-def with_rule(parts: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Add the longest `rule` that fits `host` and `path`, and whether it has the URL `blocked`; null if none fits."""
-    if unknown := set(rules.values()) - {ALLOW, BLOCK}:
-        raise ValueError(f"a rule can only allow or block, not {sorted(unknown)}")
-    choices = []
-    for rule in sorted(rules, key=lambda rule: (-len(rule), rule)):
-        host, slash, path = rule.partition("/")
-        fits = F.concat(F.lit("."), "host").endswith(f".{host.lower()}") & F.col("path").startswith(slash + path)
-        choices.append(F.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(rules[rule] == BLOCK).alias("blocked"))))
-    chosen = F.coalesce(*choices, F.lit(None).cast("struct<rule: string, blocked: boolean>"))
-    return parts.withColumns({"rule": chosen["rule"], "blocked": chosen["blocked"]})
-
-
 def lexical_features() -> dict[str, Column]:
     """What the spelling of a URL shows, by name, from the columns of `url_parts`."""
     length = F.greatest(F.length("url"), F.lit(1))

@@ -7,11 +7,13 @@ from collections import Counter
 import pytest
 
 from smeltery.llm.queries import URL_RULES, url_verdicts
+from smeltery.llm.url_rules import with_rule
 from smeltery.llm.urls import TreeSettings, UrlModel, judge_urls, lexical_features, url_parts
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import frame, rows
 
 PAGES = "page_id long, url string"
+RULES = "rule string, verdict string"
 LONG = "a." * 50_000
 
 CASES = [
@@ -42,6 +44,21 @@ def test_the_longest_fitting_rule_decides(spark):
     assert all(row.verdict == URL_RULES.get(row.rule, "block" if row.block_score > 0.5 else "allow") for row in judged)
 
 
+def test_a_table_of_rules_decides_like_a_mapping(spark, no_broadcast):
+    rules = URL_RULES | {"Example.COM": "block", "a.example.org/": "allow", "example.org/en": "block"}
+    listed = frame(spark, RULES, [*rules.items(), ("org/", "allow"), ("com/de/", "allow"), (None, "block")])
+    urls = [*(case[0] for case in CASES), "http://other.com/de/1"]
+    parts = frame(spark, PAGES, [(None, url) for url in urls]).select("page_id", *url_parts())
+    assert rows(with_rule(parts, listed)) == rows(with_rule(parts, rules))
+
+
+def test_a_table_of_rules_may_be_empty_but_has_no_unknown_verdicts(spark):
+    pages = frame(spark, PAGES, [(1, "http://example.org/")])
+    assert rows(judge_urls(pages, frame(spark, RULES, [])).select("rule", "verdict")) == rows([(None, "allow")])
+    with pytest.raises(ValueError, match="maybe"):
+        judge_urls(pages, frame(spark, RULES, [("org/", "maybe")]))
+
+
 def test_lexical_features(spark):
     url = "https://a-b.example.org/x/12/?p=1&q=2#f"
     features = [feature.alias(name) for name, feature in lexical_features().items()]
