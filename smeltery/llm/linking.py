@@ -4,6 +4,8 @@ A group that fits one block is compared within one task. A larger one is dealt i
 get the group's most central member. Members that reach it within their block are connected to each other,
 and need no further test. Only the others, the strays, are then held against all blocks. So a huge group
 of near copies takes linear work, and no connection is lost in a group of any shape.
+
+A group with many strays would still take quadratic work. Its members can be regrouped by the caller instead.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,8 +19,10 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.steps import Stored, store
 from smeltery.llm.tasks import Columns, map_groups
+from smeltery.operators.unions import union_all
 
 _BLOCK_BYTES = 2**20
+_FEW_STRAY_BLOCKS = 16
 _LINKS = "group long, a long, b long, is_stray boolean"
 
 
@@ -29,12 +33,20 @@ class PairTest(Protocol):
         """Which `components`, given for each of the `others`, hold a member that passes together with `one`."""
 
 
-def spanning_links(members: DataFrame, test_of: Callable[[pa.Array], PairTest], block_rows: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    test_of: Callable[[pa.Array], PairTest],
+    block_rows: int,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links (a, b) that connect two nodes just if a chain of passed tests within groups does.
 
     `members` has the numbers `group`, `node` and `centrality`, and the binary or string `payload`, from which
     `test_of` makes the test. A block holds about `block_rows` members, or fewer if they are large.
     `members` is read several times, so it should be a stored table.
+
+    `regroup` is given the `node`s of the groups with many strays. It returns them as members of finer groups, which
+    then stand in for those, so any two that pass the test should share one.
     """
     weight = F.greatest(F.octet_length("payload") / _BLOCK_BYTES, F.lit(1 / block_rows))
     members = members.select("group", "node", "centrality", "payload", weight.alias("weight"))
@@ -49,25 +61,31 @@ def spanning_links(members: DataFrame, test_of: Callable[[pa.Array], PairTest],
     blocks = F.when(is_centre, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
     dealt = sized.withColumns({"is_centre": is_centre, "is_asked": F.lit(True)}).withColumn("tile", F.explode(blocks))
     near = store(_link_tiles(dealt, test_of, block_rows), "links", strays=F.count_if("is_stray"))
-    links = near.rows
+    links = [near.rows]
     if near.measured["strays"]:
-        crossed = _strays_against_all(large.looked_up_by(members, ["group"]), near)
-        links = links.unionByName(_link_tiles(crossed, test_of, block_rows))
-    return links.where("a <> b").select("a", "b")
-
-
-def _strays_against_all(members: DataFrame, near: Stored) -> DataFrame:
+        crowd = large.looked_up_by(members, ["group"])
+        strays = crowd.join(near.rows.where("is_stray").select("group", F.col("a").alias("node")), ["group", "node"])
+        is_loose = F.col("stray_blocks") > _FEW_STRAY_BLOCKS
+        counted = strays.groupBy("group").agg(_block_count().alias("stray_blocks"))
+        counts = store(counted, "stray-groups", loose=F.count_if(is_loose))
+        strays, crowd = (counts.looked_up_by(rows, ["group"]) for rows in (strays, crowd))
+        if regroup and counts.measured["loose"]:
+            links.append(spanning_links(regroup(crowd.where(is_loose).select("node").distinct()), test_of, block_rows))
+            strays, crowd = strays.where(~is_loose), crowd.where(~is_loose)
+        links.append(_link_tiles(_strays_against_all(strays, crowd), test_of, block_rows))
+    return union_all(some.where("a <> b").select("a", "b") for some in links)
+
+
+def _strays_against_all(strays: DataFrame, members: DataFrame) -> DataFrame:
     """Deal members to tiles, one for each block of a group's strays and each block of all its members."""
-    strays = members.join(near.rows.where("is_stray").select("group", F.col("a").alias("node")), ["group", "node"])
-    counts = store(strays.groupBy("group").agg(_block_count().alias("stray_blocks")), "stray-groups")
 
     def tiled(rows: DataFrame, is_asked: bool, stray_blocks: Column, blocks: Column) -> DataFrame:
         spread = rows.withColumn("stray_block", F.explode(stray_blocks)).withColumn("block", F.explode(blocks))
         tile = F.col("stray_block") * F.col("blocks") + F.col("block")
         return spread.withColumns({"tile": tile, "is_asked": F.lit(is_asked), "is_centre": F.lit(False)})
 
-    asked = tiled(counts.looked_up_by(strays, ["group"]), True, F.array(_one_of("stray_blocks")), _all_of("blocks"))
-    others = tiled(counts.looked_up_by(members, ["group"]), False, _all_of("stray_blocks"), F.array(_one_of("blocks")))
+    asked = tiled(strays, True, F.array(_one_of("stray_blocks")), _all_of("blocks"))
+    others = tiled(members, False, _all_of("stray_blocks"), F.array(_one_of("blocks")))
     return asked.unionByName(others)
 
 

@@ -58,9 +58,8 @@ class MinHashSettings:
 def sketch(texts: pa.Array, settings: MinHashSettings) -> dict:
     """Per text: `n_shingles`, a 128-bit `digest` of its set, the packed `signature`, and the keys of its `bands`."""
     sets = list(_shingle_hashes(texts, settings.shingle_words))
-    sizes = np.array([len(shingles) for shingles in sets], np.int64)
     # Scrambling makes the low bits of a minimum independent of why it was the least.
-    minima = scrambled(_minima(np.concatenate(sets).astype(np.uint32), bounds_of(sizes), settings))
+    minima = scrambled(_minima(sets, settings))
 
     per_word = 64 // settings.bits
     fields = (minima & np.uint64(2**settings.bits - 1)).reshape(-1, per_word)
@@ -72,13 +71,20 @@ def sketch(texts: pa.Array, settings: MinHashSettings) -> dict:
     keys = weighted.reshape(-1, rows).sum(axis=1).view(np.int64)
     numbers = np.arange(len(sets) + 1)
     return {
-        "n_shingles": sizes,
+        "n_shingles": [len(shingles) for shingles in sets],
         "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
         "signature": pack(signatures, numbers * (settings.permutations // per_word)),
         "bands": pa.LargeListArray.from_arrays(numbers * bands, keys),
     }
 
 
+def whole_minima(texts: pa.Array, settings: MinHashSettings) -> pa.Array:
+    """Each text's minima with all their bits, and above these the number of their permutation."""
+    minima = _minima(list(_shingle_hashes(texts, settings.shingle_words)), settings)
+    keys = np.arange(settings.permutations, dtype=np.int64) << 32 | minima
+    return pa.LargeListArray.from_arrays(np.arange(len(texts) + 1) * settings.permutations, keys.ravel())
+
+
 def estimated_similarity(one: np.ndarray, others: np.ndarray, bits: int) -> np.ndarray:
     """The Jaccard similarities that packed signatures suggest, corrected for low bits that agree by chance."""
     differences = others ^ one
@@ -153,8 +159,9 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]
         yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
 
 
-def _minima(hashes: np.ndarray, bounds: np.ndarray, settings: MinHashSettings) -> np.ndarray:
+def _minima(sets: list[np.ndarray], settings: MinHashSettings) -> np.ndarray:
     """Each set's least hash under each permutation, which multiplies by an odd number modulo 2^32."""
+    hashes, bounds = np.concatenate(sets).astype(np.uint32), bounds_of([len(shingles) for shingles in sets])
     factors = np.random.default_rng(settings.seed).integers(2**32, size=settings.permutations, dtype=np.uint32) | 1
     minima = np.full((settings.permutations, len(bounds) - 1), 2**32 - 1, np.uint32)
     for start in range(0, len(hashes), _HASHED_AT_ONCE):

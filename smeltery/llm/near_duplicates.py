@@ -2,11 +2,13 @@
 
 1. Documents with the same set of shingles become one node, so copies cost nothing from here on.
 2. Nodes that share a band of MinHash values are candidates. Those whose b-bit signatures agree well
-   enough are connected into clusters.
+   enough are connected into clusters. Where boilerplate crowds unlike texts into one bucket, they meet
+   by their rarest minima instead.
 3. Only the texts of clustered nodes are moved. Within each cluster, links are confirmed on the full sets
    of shingles, and the connected components of these links are the groups.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.corpus import KEY, KEY_SCHEMA, key_columns, keyed
 from smeltery.llm.linking import spanning_links
-from smeltery.llm.minhash import LikelyAlike, MinHashSettings, SurelyAlike, sketch
+from smeltery.llm.minhash import LikelyAlike, MinHashSettings, SurelyAlike, sketch, whole_minima
 from smeltery.llm.steps import Stored, store
 from smeltery.llm.tasks import map_slices
 from smeltery.operators.graphs import connected_components
@@ -44,7 +46,8 @@ def near_duplicate_groups(
     sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
     nodes = store(sets.select("digest", "set.*", "copies"), "sets")
     distinct = sketches.join(nodes.for_join().select("node"), "node", "left_semi")
-    components = _confirmed_components(docs, _likely_clusters(distinct, settings, block_rows), settings, block_rows)
+    clustered = _likely_clusters(docs, distinct, settings, block_rows)
+    components = _confirmed_components(docs, clustered, settings, block_rows)
 
     labelled = nodes.rows.join(components, "node", "left").where("copies > 1 OR label IS NOT NULL")
     grouped = store(labelled.select("digest", "first", F.coalesce("label", "node").alias("label")), "grouped")
@@ -72,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     return survivors.select("row.*")
 
 
-def _likely_clusters(nodes: DataFrame, settings: MinHashSettings, block_rows: int) -> Stored:
+def _likely_clusters(docs: DataFrame, nodes: DataFrame, settings: MinHashSettings, block_rows: int) -> Stored:
     """The nodes that are likely alike to another, with their cluster as `group`, and their `centrality`.
 
     Centrality adds up the sizes of a node's buckets. The original of many near copies has the most.
@@ -83,10 +86,32 @@ def _likely_clusters(nodes: DataFrame, settings: MinHashSettings, block_rows: in
     found = buckets.agg(F.collect_list("group").alias("groups"), F.sum("count").alias("centrality"))
     candidates = store(found.join(nodes.select(*KEY, "node", "signature"), "node"), "candidates").rows
     members = candidates.withColumns({"group": F.explode("groups"), "payload": F.col("signature")})
-    clusters = connected_components(spanning_links(members, partial(LikelyAlike, settings), block_rows))
+
+    def regroup(crowd: DataFrame) -> DataFrame:
+        return _by_rarest_minima(docs, candidates.join(crowd, "node"), settings)
+
+    clusters = connected_components(spanning_links(members, partial(LikelyAlike, settings), block_rows, regroup))
     return store(clusters.toDF("node", "group").join(candidates.drop("groups"), "node"), "clustered")
 
 
+def _by_rarest_minima(docs: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Make each node a member of one group for each of its rarer minima. This is prefix filtering.
+
+    Two nodes that agree in k minima still meet if each leaves out its k - 1 commonest, which are those of boilerplate.
+    """
+    wanted = store(nodes.select(*KEY, "node", "centrality", F.col("signature").alias("payload")), "crowd")
+    texts = keyed(docs).join(wanted.for_join(), KEY).select("node", "text")
+    schema = "node long, minima array<long>"
+    hashed = map_slices(texts, lambda batch: {"minima": whole_minima(batch["text"], settings)}, schema)
+    held = store(latest_by_key(hashed, ["node"], []), "minima").rows.select("node", F.explode("minima").alias("group"))
+    shared = store(held.groupBy("group").count().where("count > 1"), "shared-minima").rows
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "group")))["group"].alias("minima")
+    needed = max(math.ceil(settings.least_estimate * settings.permutations), 1)
+    ranked = lookup(held, shared, ["group"]).groupBy("node").agg(by_rarity).where(F.size("minima") >= needed)
+    rarest = ranked.select("node", F.slice("minima", 1, F.size("minima") - needed + 1).alias("groups"))
+    return store(rarest.join(wanted.rows, "node"), "regrouped").rows.withColumn("group", F.explode("groups"))
+
+
 def _confirmed_components(docs: DataFrame, clustered: Stored, settings: MinHashSettings, block_rows: int) -> DataFrame:
     """(node, label) for the nodes that have a confirmed link."""
     payload = F.concat("signature", F.col("text").cast("binary")).alias("payload")

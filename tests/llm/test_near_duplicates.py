@@ -4,7 +4,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from smeltery.llm import linking
 from smeltery.llm.arrays import unpack
 from smeltery.llm.minhash import MinHashSettings, estimated_similarity, sketch
 from smeltery.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -60,6 +62,29 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, no_broadcast, block_rows)
     assert rows(groups.select(*RESULT)) == rows(plain_groups(docs, 3, 85))
 
 
+def test_texts_that_share_only_boilerplate_are_not_all_compared(spark, monkeypatch):
+    pages = [f"{prose(0, 100)} {prose(number, 100)}" for number in range(1, 600)]
+    near_copies = [edited(pages[seed % 20], seed, seed % 7) for seed in range(60)]
+    docs, crossed, regrouped = numbered_documents([*pages, *near_copies]), [], []
+    against_all, spanning_links = linking._strays_against_all, linking.spanning_links
+
+    def noted(members, *arguments):
+        regrouped.append(members.select("node").distinct().count())
+        return spanning_links(members, *arguments)
+
+    def counted(strays, members):
+        crossed.append(strays.agg(F.max("stray_blocks")).first()[0] or 0)
+        return against_all(strays, members)
+
+    monkeypatch.setattr(linking, "_strays_against_all", counted)
+    monkeypatch.setattr(linking, "spanning_links", noted)
+    # Short bands put about an eighth of the pages, some forty blocks, into one bucket of each band.
+    groups = near_duplicate_groups(documents(spark, docs), MinHashSettings(3, 85, max_miss=1e-30), block_rows=2)
+    assert rows(groups.select(*RESULT)) == rows(plain_groups(docs, 3, 85))
+    assert max(crossed) <= 16
+    assert 0 < sum(regrouped) <= len(near_copies) + 20
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
