@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import DEFAULT_WORKERS, run_each
@@ -79,12 +79,15 @@ class SilverTable(VersionedTable):
         base = self.latest()
         if base is None:
             return self.commit(base, "merge", [self.write(self.current_rows(landed))], notes=notes)
-        stored, parts = self.scan(base.parts), base.parts
-        part = self.write(_winners(self._admitted(landed), stored, self.key))
+        stored, parts, replaced = self.scan_numbered(base.parts), base.parts, Observation()
+        losses = [F.count_if(F.col("_part") == place).alias(str(place)) for place in range(len(parts))]
+        part = self.write(_winners(self._admitted(landed), stored, self.key).observe(replaced, *losses).drop("_part"))
         winners = self.scan([part])
         if part.rows:
-            parts = self.consolidated([kept for kept in self.without(parts, winners.select(self.key)) if kept.rows])
-        if part.rows or winners.dtypes != stored.dtypes:
+            lost = replaced.get
+            left = self.without(parts, winners.select(self.key), [lost[str(place)] for place in range(len(parts))])
+            parts = self.consolidated([kept for kept in left if kept.rows])
+        if part.rows or winners.dtypes != stored.drop("_part").dtypes:
             parts = [*parts, part]
         return self.commit(base, "merge", parts, notes=notes)
 
@@ -165,13 +168,17 @@ def _publish(bronze: BronzeTable, silver: SilverTable, incremental: bool, run_id
 
 
 def _winners(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The delivered rows that become current. Of the stored rows, only those of the delivered ids take part."""
-    delivery, stored = union_all([delivery, stored.limit(0)]), union_all([delivery.limit(0), stored])
+    """The delivered rows that become current, each with the `_part` of the stored row that it replaces, if any.
+
+    Of the stored rows, only those of the delivered ids take part.
+    """
+    delivery, stored = union_all([delivery, stored.drop("_part").limit(0)]), union_all([delivery.limit(0), stored])
     landed = stamps_last(delivery)
     deciding = deciding_columns(landed, key)
     # In a struct the null id equals itself, and the window and both joins can share one partitioning.
     delivery, stored = (rows.withColumn("_id", F.struct(key)) for rows in (landed, stored))
-    rivals = stored.select("_id", F.struct(*deciding).alias("_rival"))
+    rivals = stored.select("_id", "_part", F.struct(*deciding).alias("_rival"))
     rivals = rivals.join(delivery.select("_id").distinct(), "_id", "left_semi")
     offered = latest_by_key(delivery, ["_id"], deciding).join(rivals, "_id", "left")
-    return offered.where(F.col("_rival").isNull() | (F.struct(*deciding) > F.col("_rival"))).select(*landed.columns)
+    wins = F.col("_rival").isNull() | (F.struct(*deciding) > F.col("_rival"))
+    return offered.where(wins).select(*landed.columns, "_part")

@@ -227,12 +227,21 @@ class VersionedTable:
         """The rows of these parts, with the columns in the order of the last."""
         return union_all(self._scan_folders(part, [self._folder(part).uri]) for part in reversed(parts))
 
-    def without(self, parts: Sequence[Part], keys: DataFrame) -> list[Part]:
-        """These parts less the rows that agree with one of the `keys`. Only parts that hold any are rewritten."""
-        named = union_all(self.scan([part]).withColumn("_part", F.lit(part.folder)) for part in parts)
-        losses = dict(having_keys(named, keys).groupBy("_part").count().collect())
-        intact = [part for part in parts if part.folder not in losses]
-        reduced = [part for part in parts if 0 < losses.get(part.folder, 0) < part.rows]
+    def scan_numbered(self, parts: Sequence[Part]) -> DataFrame:
+        """`scan`, with each row's `_part`: the place of its part in `parts`."""
+        numbered = [self.scan([part]).withColumn("_part", F.lit(place)) for place, part in enumerate(parts)]
+        return union_all(reversed(numbered))
+
+    def without(self, parts: Sequence[Part], keys: DataFrame, losses: Sequence[int] | None = None) -> list[Part]:
+        """These parts less the rows that agree with one of the `keys`. Only parts that hold any are rewritten.
+
+        A caller that knows how many such rows each part holds spares a pass by naming these `losses`.
+        """
+        if losses is None:
+            counts = dict(having_keys(self.scan_numbered(parts), keys).groupBy("_part").count().collect())
+            losses = [counts.get(place, 0) for place in range(len(parts))]
+        intact = [part for part, lost in zip(parts, losses, strict=True) if not lost]
+        reduced = [part for part, lost in zip(parts, losses) if 0 < lost < part.rows]
         if reduced:
             return [*intact, self.write(lacking_keys(self.scan(reduced), keys))]
         return intact or [self.write(self.scan(parts).limit(0))]
