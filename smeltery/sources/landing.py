@@ -154,10 +154,13 @@ class BronzeTable:
         return sorted({*map(DayFolder.at, self._root.find(_DAY_FOLDERS)), *self._days_set_aside()})
 
     def fingerprints(self) -> dict[str, str]:
-        """For each day folder and attached path, a text that changes when files are added, but not by compaction."""
+        """For each day folder and attached path, a text that changes when files are added, but not by compaction.
+
+        An attached history that has day folders counts as one path for each of them.
+        """
         aside = self._days_set_aside()
         places = {day.path: aside.get(day, self._root) / day.path for day in self.days()}
-        places |= {path: Location(self._spark, path) for path in self.attached()}
+        places |= {path: Location(self._spark, path) for root in self.attached() for path in self._paths_of(root)}
         usages = dict(zip(places, run_each(self._spark, _data_usage, places.values(), _CALLS_AT_ONCE)))
         for change in self._changes("_applied", _COMPACTION).values():
             if change.replaces and (path := change.compacted_day.path) in usages:
@@ -167,7 +170,11 @@ class BronzeTable:
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """Read the table, or `only` some of its day folders and attached paths, in all schema generations."""
         tables = self._generations([day for day in self.days() if only is None or day.path in only])
-        tables += [read_generations(self._spark, [path]) for path in self.attached() if only is None or path in only]
+        for root in self.attached():
+            if only is None or root in only:
+                tables.append(read_generations(self._spark, [root]))
+            elif days := [path for path in self._paths_of(root) if path in only]:
+                tables.append(read_generations(self._spark, days, root))
         return stamps_last(union_all(tables) if tables else self._no_rows())
 
     def read_between(self, first: date, last: date) -> DataFrame:
@@ -198,6 +205,13 @@ class BronzeTable:
     def _files(self, day: DayFolder) -> list[str]:
         return self._root.find(f"{day.path}/{_DATA_FILES}")
 
+    def _paths_of(self, attached: str) -> list[str]:
+        """The day folders of an attached history that hold any file, or the history itself if it has none."""
+        root = Location(self._spark, attached)
+        days = [root / day for day in root.find(_DAY_FOLDERS)]
+        usages = run_each(self._spark, _data_usage, days, _CALLS_AT_ONCE)
+        return [day.uri for day, (files, _) in zip(days, usages) if files] or [attached]
+
     def _generations(self, days: Sequence[DayFolder]) -> list[DataFrame]:
         """The rows of some days, as one table per schema. A day of one schema is named by its folder, not its files."""
         with self._finishing:

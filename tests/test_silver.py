@@ -11,7 +11,7 @@ from smeltery.quality.reconciliation import version_differences
 from smeltery.queries.export import EXPORT_RUN, history_of, source_of
 from smeltery.shop import KEYS
 from smeltery.sources.versioned import VersionedTable
-from smeltery.stamps import Run, landed_before, stamp
+from smeltery.stamps import DAY_COLUMNS, Run, landed_before, stamp
 from smeltery.validation import MissingColumnsError, MissingSettingError
 from tests.support import frame, plan_of, rows
 
@@ -131,6 +131,19 @@ def test_incremental_refinement_reads_only_changed_days_and_equals_a_rebuild(spa
         assert rows(silver_table(spark, silver, name).read()) == rows(rebuilt)
 
 
+def test_a_file_added_to_an_attached_history_makes_only_its_day_be_read_again(spark, tmp_path, odd_export):
+    bronze, silver, elsewhere = (str(tmp_path / name) for name in ("bronze", "silver", "elsewhere"))
+    history_of(spark, odd_export)("orders").write.parquet(elsewhere, partitionBy=list(DAY_COLUMNS))
+    orders = bronze_table(spark, bronze, "orders")
+    orders.attach(elsewhere)
+    assert refine(spark, bronze, silver, tables=["orders"])[0].rows_in == orders.read().count()
+
+    late = stamp(source_of(spark, odd_export)("orders").limit(3), EXPORT_RUN)
+    late.write.parquet(elsewhere, "append", list(DAY_COLUMNS))
+    assert [refine(spark, bronze, silver, incremental=True, tables=["orders"])[0].rows_in for _ in range(2)] == [3, 0]
+    assert rows(silver_table(spark, silver, "orders").read()) == rows(current_rows(orders.read(), "order_id"))
+
+
 def test_a_new_batch_without_its_ids_is_not_merged(spark, tmp_path, odd_export):
     bronze, silver, source = str(tmp_path / "bronze"), str(tmp_path / "silver"), source_of(spark, odd_export)
     ingest(spark, source, bronze, Run("sound", FIRST))
