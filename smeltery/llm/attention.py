@@ -3,7 +3,10 @@
 One attention layer with a residual connection reads token and position embeddings. The next token is
 predicted in two steps, first its frequency class and then the token within it (Goodman, 2001), so a
 prediction costs about the square root of the vocabulary and the probabilities still sum to one.
-All softmaxes are to the base 2, whose powers numpy computes twice as fast.
+All softmaxes are to the base 2, whose powers numpy computes faster.
+
+A batch of windows is laid out by dimension, position and window. Attention so runs over all windows at once in
+long, contiguous loops, and the causal mask is a slice: the scores that it hides are never computed.
 """
 
 import math
@@ -12,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from smeltery.llm.arrays import blocks, numbered, row_sums, run_starts, sums_by_key
+from smeltery.llm.arrays import blocks, numbered, row_sums, run_starts
 
 _SCORED_AT_ONCE = 2**15
 # What is computed for so many tokens at once stays in the processor's cache.
@@ -51,7 +54,6 @@ class AttentionModel:
         self._end_id = end_id
         # Small scores keep attention soft until the embeddings have settled.
         self._score_scale = 1 / settings.width
-        self._causal_mask = np.tri(settings.window, dtype=np.float32)
         seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
         self._unseen_ids = max(len(counts) - len(seen), 1)
         self._symbol_of = np.full(len(counts), len(seen), np.min_scalar_type(len(seen)))
@@ -110,30 +112,33 @@ class AttentionModel:
         """The gradient of the bits that windows of symbols cost, laid out like the weights."""
         weights, gradient = self.weights, np.zeros_like(self.state[0])
         to = {name: gradient[rows] for name, rows in self._rows.items()}
-        parts = list(blocks(len(inputs), max(1, _CACHED_TOKENS // inputs.shape[1])))
-        hidden, traces = zip(*[self._attend(inputs[part]) for part in parts])
+        hidden, (embedded, queries, attention, attended) = self._attend(inputs)
 
-        order, choices = self._choices(targets.ravel())
-        columns = _transposed(np.concatenate(hidden).take(order, axis=0))
+        order, choices = self._choices(targets.T.ravel())
+        columns = hidden.take(order, axis=1)
         to_columns = sum(choice.gradients(columns, to[name]) for name, choice in choices.items())
-        to_windows = _transposed(to_columns).take(_inverse(order), axis=0).reshape(*inputs.shape, -1)
-
-        scale = self._score_scale * math.log(2)
-        from_queries, from_values = _transposed(weights["query"] * scale), _transposed(weights["value"])
-        for part, (embedded, queries, values, attention, attended) in zip(parts, traces):
-            to_hidden = to_windows[part]
-            to_values = _flat(attention.mT @ to_hidden)
-            to_scores = to_hidden @ _transposed(values)
-            to_scores -= _row_totals(to_hidden * attended)
-            to_scores *= attention
-            to_queries = _flat(to_scores @ embedded)
-            to["query"] += _flat(embedded).T @ to_queries * scale
-            to["value"] += _flat(embedded).T @ to_values
-            to_hidden += to_scores.mT @ queries * math.log(2)
-            to_hidden += (to_queries @ from_queries + to_values @ from_values).reshape(to_hidden.shape)
-        to["position"][: inputs.shape[1]] = to_windows.sum(axis=0)
-        used, sums = sums_by_key(inputs.ravel(), _flat(to_windows))
-        to["token"][used] = sums
+        to_hidden = to_columns.take(_inverse(order), axis=1)
+
+        to_attended = (weights["value"] @ to_hidden).reshape(embedded.shape)
+        to_scores, to_queries = np.empty_like(attention), np.empty_like(queries)
+        for place in range(len(attention)):
+            seen = slice(place + 1)
+            row = np.einsum("dw,dpw->pw", to_attended[:, place], embedded[:, seen], out=to_scores[place, seen])
+            row -= np.einsum("dw,dw->w", to_attended[:, place], attended[:, place])
+            row *= attention[place, seen]
+            row *= math.log(2)
+            np.einsum("pw,dpw->dw", row, embedded[:, seen], out=to_queries[:, place])
+        to["value"][:] = _columns(attended) @ to_hidden.T
+        to["query"][:] = _columns(embedded) @ _columns(to_queries).T * self._score_scale
+
+        to_hidden += weights["query"] * self._score_scale @ _columns(to_queries)
+        to_embedded = to_hidden.reshape(embedded.shape)
+        for place in range(len(attention)):
+            to_embedded[:, place] += np.einsum("pw,dpw->dw", attention[place:, place], to_attended[:, place:])
+            to_embedded[:, place] += np.einsum("pw,dpw->dw", to_scores[place:, place], queries[:, place:])
+        to["position"][: len(attention)] = np.einsum("dpw->pd", to_embedded)
+        symbols = inputs.T.ravel().astype(np.intp)
+        to["token"].T[:] = [np.bincount(symbols, numbers, len(self._shares)) for numbers in _columns(to_embedded)]
         return gradient
 
     def _score_windows(
@@ -143,13 +148,12 @@ class AttentionModel:
         window = self.settings.window
         windows = np.lib.stride_tricks.sliding_window_view(symbols, window)
         for batch in blocks(len(starts), max(1, _SCORED_AT_ONCE // window)):
-            inputs, tokens = windows[starts[batch]], starts[batch, None] + np.arange(context, window)
-            parts = blocks(len(inputs), max(1, 2 * _CACHED_TOKENS // window))
-            hidden = np.concatenate([self._attend(inputs[part], context)[0] for part in parts])
-            scored = np.flatnonzero(tokens < ends[batch, None])
+            hidden, _ = self._attend(windows[starts[batch]], context)
+            tokens = np.arange(context, window)[:, None] + starts[batch]
+            scored = np.flatnonzero(tokens < ends[batch])
             order, choices = self._choices(symbols[1:].take(tokens.take(scored)))
             scored = scored.take(order)
-            columns = _transposed(hidden.take(scored, axis=0))
+            columns = hidden.take(scored, axis=1)
             scores[tokens.take(scored)] = sum(choice.log2_probabilities(columns) for choice in choices.values())
 
     def _step(self, inputs: np.ndarray, targets: np.ndarray) -> None:
@@ -164,17 +168,22 @@ class AttentionModel:
         return self._symbol_of.take(np.pad(ids, (1, self.settings.window), constant_values=self._end_id))
 
     def _attend(self, inputs: np.ndarray, context: int = 0) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """The hidden vectors of all but the first `context` tokens of each window, and the steps that led to them."""
+        """The hidden vectors of each window's tokens after the first `context`, and the steps that led to them.
+
+        The vectors are columns, by position and then by window. `attention` is filled only up to its diagonal.
+        """
         weights, length = self.weights, inputs.shape[1]
-        embedded = weights["token"].take(inputs, axis=0)
-        embedded += weights["position"][:length]
-        queries = (_flat(embedded) @ (weights["query"] * self._score_scale)).reshape(embedded.shape)
-        values = (_flat(embedded) @ weights["value"]).reshape(embedded.shape)
-        attention = _exponentiate(queries[:, context:] @ _transposed(embedded))
-        attention *= self._causal_mask[context:length, :length]
-        attention /= _row_totals(attention)
-        attended = attention @ values
-        return _flat(embedded[:, context:] + attended), (embedded, queries, values, attention, attended)
+        embedded = weights["token"].T.take(inputs.T, axis=1)
+        embedded += weights["position"][:length].T[:, :, None]
+        asking = _columns(embedded[:, context:])
+        queries = (weights["query"].T * self._score_scale @ asking).reshape(len(embedded), -1, len(inputs))
+        attention, attended = np.empty((length - context, length, len(inputs)), embedded.dtype), np.empty_like(queries)
+        for place in range(length - context):
+            seen = slice(context + place + 1)
+            row = np.einsum("dw,dpw->pw", queries[:, place], embedded[:, seen], out=attention[place, seen])
+            row /= _exponentiate(row).sum(axis=0)
+            np.einsum("pw,dpw->dw", row, embedded[:, seen], out=attended[:, place])
+        return weights["value"].T @ _columns(attended) + asking, (embedded, queries, attention, attended)
 
     def _choices(self, targets: np.ndarray) -> tuple[np.ndarray, dict[str, "_Choice"]]:
         """The order that sorts the targets, and in that order the two steps that predict them, by their weights."""
@@ -210,7 +219,7 @@ class _Choice:
     def gradients(self, columns: np.ndarray, to_weights: np.ndarray) -> np.ndarray:
         """Return the gradient of the bits by the `columns`, and put that by the weights into `to_weights`."""
         to_columns = np.empty_like(columns)
-        weighted = np.vstack([_transposed(self.weights) * self.prior, self.prior])
+        weighted = np.vstack([np.ascontiguousarray(self.weights.T) * self.prior, self.prior])
         for tokens, options in self.groups:
             odds = _exponentiate(self.weights[options] @ columns[:, tokens])
             sums = weighted[:, options] @ odds
@@ -234,17 +243,8 @@ def _exponentiate(values: np.ndarray) -> np.ndarray:
         return values.clip(1e-15, 1e15, out=values)
 
 
-def _row_totals(windows: np.ndarray) -> np.ndarray:
-    """The sums along the last axis, which is kept. For short rows a product is much faster than `sum`."""
-    return (_flat(windows) @ np.ones(windows.shape[-1], windows.dtype)).reshape(*windows.shape[:-1], 1)
-
-
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(matrices.mT)
-
-
-def _flat(windows: np.ndarray) -> np.ndarray:
-    return windows.reshape(-1, windows.shape[-1])
+def _columns(windows: np.ndarray) -> np.ndarray:
+    return windows.reshape(len(windows), -1)
 
 
 def _inverse(order: np.ndarray) -> np.ndarray:
