@@ -3,7 +3,7 @@
 One attention layer with a residual connection reads token and position embeddings. The next token is
 predicted in two steps, first its frequency class and then the token within it (Goodman, 2001), so a
 prediction costs about the square root of the vocabulary and the probabilities still sum to one.
-All softmaxes are to the base 2, whose powers numpy computes faster.
+All softmaxes are to the base 2.
 
 A batch of windows is laid out by dimension, position and window. Attention so runs over all windows at once in
 long, contiguous loops, and the causal mask is a slice: the scores that it hides are never computed.
@@ -16,8 +16,9 @@ from itertools import pairwise
 import numpy as np
 
 from smeltery.llm.arrays import blocks, numbered, row_sums, run_starts
+from smeltery.llm.powers import exponentiate
 
-_SCORED_AT_ONCE = 2**15
+_SCORED_AT_ONCE = 2**16
 # What is computed for so many tokens at once stays in the processor's cache.
 _CACHED_TOKENS = 2**11
 
@@ -181,7 +182,7 @@ class AttentionModel:
         for place in range(length - context):
             seen = slice(context + place + 1)
             row = np.einsum("dw,dpw->pw", queries[:, place], embedded[:, seen], out=attention[place, seen])
-            row /= _exponentiate(row).sum(axis=0)
+            row /= exponentiate(row).sum(axis=0)
             np.einsum("pw,dpw->dw", row, embedded[:, seen], out=attended[:, place])
         return weights["value"].T @ _columns(attended) + asking, (embedded, queries, attention, attended)
 
@@ -213,7 +214,7 @@ class _Choice:
     def log2_probabilities(self, columns: np.ndarray) -> np.ndarray:
         totals = np.empty_like(columns[0])
         for tokens, options in self.groups:
-            totals[tokens] = self.prior[options] @ _exponentiate(self.weights[options] @ columns[:, tokens])
+            totals[tokens] = self.prior[options] @ exponentiate(self.weights[options] @ columns[:, tokens])
         return np.einsum("ij,ij->j", self._chosen_weights(), columns) + np.log2(self.prior.take(self.chosen) / totals)
 
     def gradients(self, columns: np.ndarray, to_weights: np.ndarray) -> np.ndarray:
@@ -221,7 +222,7 @@ class _Choice:
         to_columns = np.empty_like(columns)
         weighted = np.vstack([np.ascontiguousarray(self.weights.T) * self.prior, self.prior])
         for tokens, options in self.groups:
-            odds = _exponentiate(self.weights[options] @ columns[:, tokens])
+            odds = exponentiate(self.weights[options] @ columns[:, tokens])
             sums = weighted[:, options] @ odds
             np.divide(sums[:-1], sums[-1], out=to_columns[:, tokens])
             to_weights[options] += odds @ (columns[:, tokens] / sums[-1]).T
@@ -234,15 +235,6 @@ class _Choice:
         return self.weights.T.repeat(np.diff(self.chosen.searchsorted(np.arange(len(self.prior) + 1))), axis=1)
 
 
-def _exponentiate(values: np.ndarray) -> np.ndarray:
-    """In place. Extreme results are clipped when they occur, which is cheaper than subtracting each row's greatest."""
-    try:
-        with np.errstate(over="raise", under="raise"):
-            return np.exp2(values, out=values)
-    except FloatingPointError:
-        return values.clip(1e-15, 1e15, out=values)
-
-
 def _columns(windows: np.ndarray) -> np.ndarray:
     return windows.reshape(len(windows), -1)
 

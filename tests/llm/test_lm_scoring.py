@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.arrays import bounds_of
 from smeltery.llm.attention import AttentionModel, ModelSettings
 from smeltery.llm.lm_scoring import attention_scores
+from smeltery.llm.powers import exp2_by_squaring, exponentiate
 from smeltery.llm.queries import SCORING_TOKENIZER, language_model_scores, tokenizer_path
 from smeltery.llm.word_scoring import word_scores
 from tests.llm.support import ODD_DOCUMENTS, documents, numbered_documents, prose, words_of
@@ -58,6 +59,17 @@ def assert_word_scores(result, expected: list[tuple]) -> None:
     assert [row[4] for row in found] == pytest.approx([row[4] for row in expected], rel=1e-10)
 
 
+@pytest.mark.parametrize(("limit", "error"), [(4, 1e-4), (10, 1e-3)])
+def test_powers_by_squaring_keep_to_their_stated_error(limit, error):
+    values = np.linspace(-limit, limit, 100_001, dtype=np.float32)
+    assert np.abs(exp2_by_squaring(values.copy()) / np.exp2(values) - 1).max() < error
+
+
+def test_extreme_powers_stay_finite_and_positive():
+    powers = exponentiate(np.array([-200, 0, 200], np.float32))
+    assert powers == pytest.approx([1e-15, 1, 1e15], rel=1e-4, abs=0)
+
+
 def test_overlapping_windows_score_each_token_once_from_its_past_alone(model):
     draw = random.Random(0)
     texts = [[*draw.choices(range(len(COUNTS)), k=length), END] for length in (0, 1, 4, 5, 6, 9, 10, 40, 12_000)]
