@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from smeltery.validation import require_columns
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Java tests a class of listed characters in one lookup, but ranges and named classes one after the other.
+SPACES = r" \t\n\x0B\f\r"
+WORD = f"[^{SPACES}]+"
 
 # Identifies and orders documents also where ids are null or repeated: by id with nulls last, then by a hash of the
 # text. Rows that agree in both are repeats of one document.

@@ -10,18 +10,19 @@ import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from string import punctuation
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.corpus import WORD, let, matches, whole_text
+from smeltery.llm.corpus import SPACES, WORD, let, matches, whole_text
 from smeltery.llm.steps import store
 from smeltery.validation import require_columns
 
 _SYMBOL = r"[#*$%&|<>]"
+_PUNCTUATION = "".join(f"\\{mark}" for mark in punctuation)
 # A run of ASCII punctuation is a token of its own, so that it counts alike whatever word it sticks to.
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_TOKEN = f"[^{SPACES}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 _REPEAT_WORDS = 5
 # Log ratios are whole multiples of 1 / _PRECISION, so their sums are exact and no verdict hangs on rounding.
 _PRECISION = 10_000
@@ -201,7 +202,10 @@ def _repeat_words(words: Column) -> Column:
 def _with_twins(items: Column, kind: Callable[[Column], Column]) -> Column:
     """The items whose `kind`, which leads their order, is also that of another."""
 
-    def twinned(in_order: Column, kinds: Column) -> Column:
-        return F.filter(in_order, lambda _, at: kinds[at].isin(F.get(kinds, at - 1), F.get(kinds, at + 1)))
+    def twinned(in_order: Column) -> Column:
+        later = F.slice(in_order, 2, F.size(in_order))
+        marks = F.transform(later, lambda item, at: F.when(kind(item) == kind(in_order[at]), at).otherwise(-1))
+        pairs = F.transform(F.array_remove(marks, -1), lambda at: F.array(at, at + 1))
+        return F.transform(F.array_distinct(F.flatten(pairs)), lambda at: in_order[at])
 
-    return let(F.sort_array(items), lambda in_order: let(F.transform(in_order, kind), partial(twinned, in_order)))
+    return let(F.sort_array(items), twinned)
