@@ -6,9 +6,10 @@ learning them takes one pair per order rather than all pairs within a customer.
 """
 
 import logging
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
@@ -26,6 +27,11 @@ log = logging.getLogger(__name__)
 _PRIOR_STEPS = 10
 _AFFINITY_WEIGHT = 0.3
 _PLACES_PER_ROW = 10_000
+_PLACES_PER_PAGE = 32
+_BYTES_PER_PLACE = 40
+_CANDIDATES_PER_TASK = 500_000
+# Up to this depth, a customer has so few candidates that one task can rank them all.
+_SHALLOW = 200
 
 
 def recommend(orders: DataFrame, products: DataFrame, cutoff: datetime, offers: int = 10) -> DataFrame:
@@ -41,14 +47,15 @@ def recommend(orders: DataFrame, products: DataFrame, cutoff: datetime, offers:
     spark = orders.sparkSession
     (owned, popularity), pairs = side_by_side(spark, lambda: _ownership(past), lambda: _neighbouring_pairs(past))
     depths = materialize(owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth")), "depths")
-    by_affinity, by_popularity = side_by_side(
+    owned = materialize(lookup(owned, depths, ["customer_id"]), "owned")
+    (by_affinity, affine), (by_popularity, popular) = side_by_side(
         spark,
-        lambda: _by_affinity(owned, depths, _rules(pairs, popularity)),
+        lambda: _by_affinity(owned, _rules(pairs, popularity)),
         lambda: _by_popularity(depths, popularity),
     )
     scores = (
-        union_all([by_affinity, by_popularity, owned.withColumn("owned", F.lit(1))])
-        .groupBy("customer_id", "product_id")
+        _dealt_out(union_all([by_affinity, by_popularity, owned.withColumn("owned", F.lit(1))]), affine + popular)
+        .groupBy("customer_id", "share", "product_id")
         .agg(F.max("score").alias("score"), F.count("owned").alias("owned"))
         .where("owned = 0")
     )
@@ -93,18 +100,18 @@ def _rules(pairs: DataFrame, popularity: DataFrame) -> DataFrame:
     return materialize(rules.select("bought", "product_id", score.alias("score")), "rules")
 
 
-def _by_affinity(owned: DataFrame, depths: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each product of a customer, its best rules down to the customer's `depth`."""
+def _by_affinity(owned: DataFrame, rules: DataFrame) -> tuple[DataFrame, int]:
+    """For each product of a customer, the `_entries` of its best rules down to the customer's `depth`."""
     chart = _chart(rules, "bought")
     sections = chart.groupBy(F.col("bought").alias("product_id")).agg(
         F.min("place").alias("first"), F.max("place").alias("end")
     )
-    wanted = lookup(lookup(owned, depths, ["customer_id"]), sections, ["product_id"], like=owned)
+    wanted = lookup(owned, sections, ["product_id"])
     return _entries(wanted.withColumn("last", F.least("end", F.col("first") + F.col("depth") - 1)), chart)
 
 
-def _by_popularity(depths: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each customer, the most popular products down to their `depth`."""
+def _by_popularity(depths: DataFrame, popularity: DataFrame) -> tuple[DataFrame, int]:
+    """For each customer, the `_entries` of the most popular products down to their `depth`."""
     wanted = depths.withColumns({"first": F.lit(1), "last": F.col("depth")})
     return _entries(wanted, _chart(popularity.withColumnRenamed("popularity", "score")))
 
@@ -115,12 +122,38 @@ def _chart(scored: DataFrame, *sections: str) -> DataFrame:
     return materialize(placed.drop("loss"), "chart")
 
 
-def _entries(wanted: DataFrame, chart: DataFrame) -> DataFrame:
-    """The chart's products and scores from each customer's `first` to their `last` place."""
+def _entries(wanted: DataFrame, chart: DataFrame) -> tuple[DataFrame, int]:
+    """The chart's products and scores from each customer's `first` to their `last` place, and the number of places.
+
+    The chart is joined by pages, which are unpacked afterwards, so the join sorts a row per page and not per place.
+    """
     # A very large customer's places are dealt out in blocks, so that no one task lists them all.
-    starts = F.explode(F.sequence("first", "last", F.lit(_PLACES_PER_ROW))).alias("first")
-    tasks = shuffle_partitions(wanted.sparkSession)
-    blocks = wanted.select("customer_id", starts, "last").repartition(tasks, "customer_id", "first")
-    places = F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_ROW - 1))
-    listed = materialize(blocks, "blocks").select("customer_id", F.explode(places).alias("place"))
-    return lookup(listed, chart.select("place", "product_id", "score"), ["place"]).drop("place")
+    first, last = F.col("first"), F.col("last")
+    starts = F.explode(F.sequence(first, last, F.lit(_PLACES_PER_ROW))).alias("first")
+    blocks = (
+        wanted.select("customer_id", "depth", starts, last)
+        .withColumn("last", F.least(last, first + _PLACES_PER_ROW - 1))
+        .repartition(shuffle_partitions(wanted.sparkSession), "customer_id", "first")
+    )
+    blocks, asked = materialize_measured(blocks, "blocks", places=F.zeroifnull(F.sum(last - first + 1)))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "product_id", "score"))).alias("entries")
+    pages, paged = materialize_measured(chart.groupBy(_page("place").alias("page")).agg(in_order), "pages")
+    listed = blocks.withColumn("page", F.explode(F.sequence(_page("first"), _page("last"))))
+    opened = lookup(listed, pages, ["page"], dimension_bytes=paged["rows"] * _PLACES_PER_PAGE * _BYTES_PER_PLACE)
+    entries = opened.select(*blocks.columns, F.inline("entries")).where(F.col("place").between(first, last))
+    return entries.select("customer_id", "depth", "product_id", "score"), asked["places"]
+
+
+def _page(place: str) -> Column:
+    return F.floor((F.col(place) - 1) / _PLACES_PER_PAGE)
+
+
+def _dealt_out(candidates: DataFrame, count: int) -> DataFrame:
+    """Partition about `count` candidates by customer and `share`, into as many tasks as their number calls for.
+
+    They far outnumber the orders and few of them repeat, so combining them where they arise would only fill memory.
+    An ordinary customer has one share, which is cut to the best offers in its task. A large one has one per product.
+    """
+    tasks = max(shuffle_partitions(candidates.sparkSession), math.ceil(count / _CANDIDATES_PER_TASK))
+    share = F.when(F.col("depth") > _SHALLOW, F.col("product_id"))
+    return candidates.withColumn("share", share).drop("depth").repartition(tasks, "customer_id", "share")

@@ -3,6 +3,7 @@
 import logging
 import math
 import random
+import re
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -21,10 +22,11 @@ from smeltery.learning.loss_risk import LossRiskModel
 from smeltery.learning.recommendations import hit_rate, recommend
 from smeltery.learning.repeat_purchase import score_repeat_purchase, train_repeat_purchase
 from smeltery.learning.segments import segment_customers
+from smeltery.operators.sizing import shuffle_partitions
 from smeltery.queries import models
 from smeltery.queries.export import EXPORT_RUN, source_of, source_tables
 from smeltery.shop import CATEGORIES, SCHEMAS
-from tests.support import frame, rows, sql_over
+from tests.support import frame, plan_of, rows, sql_over
 
 CUTOFF = datetime(2025, 12, 1)
 
@@ -181,6 +183,22 @@ class TestRecommendations:
         expected = [(n, *offer) for n, basket in enumerate(baskets) for offer in enumerate(best(basket), 1)]
         assert rows(offers.drop("score")) == rows(expected)
 
+    @pytest.mark.usefixtures("no_broadcast")
+    def test_more_candidates_get_more_tasks_and_give_the_same_offers(self, spark, monkeypatch):
+        draw = random.Random(0)
+        baskets = [draw.sample(range(40), draw.choice([1, 3, 20])) for _ in range(50)]
+        bought = [(customer, product) for customer, basket in enumerate(baskets) for product in basket]
+        orders = [(n, *pair, 1, None, None, datetime(2025, 6, 1)) for n, pair in enumerate(bought)]
+        tables = frame(spark, SCHEMAS["orders"], orders), spark.range(40).toDF("product_id")
+        expected = rows(recommend(*tables, CUTOFF))
+        for name, value in {"_CANDIDATES_PER_TASK": 200, "_PLACES_PER_PAGE": 3, "_SHALLOW": 12}.items():
+            monkeypatch.setattr(f"smeltery.learning.recommendations.{name}", value)
+        offers = recommend(*tables, CUTOFF)
+        first_shuffle = plan_of(offers).partition("Union")[0].rpartition("Exchange")[2]
+        assert "Aggregate" not in first_shuffle
+        assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", first_shuffle)[1]) > 2 * shuffle_partitions(spark)
+        assert rows(offers) == expected
+
     def test_a_companion_product_outranks_a_best_seller(self, spark):
         bought = [(customer, product) for customer in range(5) for product in (1, 2)] + [(99, 1)]
         bought += [(customer, 3) for customer in range(10, 16)]
