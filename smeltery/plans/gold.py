@@ -11,6 +11,7 @@ from smeltery.plans.marts import category_revenue, customer_ranking, status_summ
 from smeltery.plans.metrics import TableCount, published_by, report
 from smeltery.plans.silver import silver_table
 from smeltery.shop import KEYS, Source
+from smeltery.sources.splits import in_small_splits
 from smeltery.sources.versioned import VersionedTable
 from smeltery.validation import require_settings
 
@@ -40,7 +41,7 @@ def open_silver(spark: SparkSession, silver: str, file_format: str | None = None
     for name in KEYS:
         table = silver_table(spark, silver, name)
         if table.is_foreign():
-            rows = spark.read.load(table.path, file_format)
+            rows = in_small_splits(spark, lambda reader, path=table.path: reader.load(path, file_format))
             size, number = rows.count(), None
         else:
             version = table.version()

@@ -29,6 +29,7 @@ from smeltery.concurrency import run_each
 from smeltery.operators.joins import having_keys, lacking_keys
 from smeltery.operators.unions import union_all
 from smeltery.sources.files import require_table_format, write_measured
+from smeltery.sources.splits import in_small_splits
 from smeltery.sources.storage import Location, OwnFolder
 from smeltery.validation import JobError
 
@@ -301,8 +302,8 @@ class VersionedTable:
             tidied.remove()
 
     def _scan_folders(self, part: Part, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(part.schema)
-        stored = self._spark.read.load(folders, part.file_format, schema, basePath=self._folder(part).uri)
+        schema, root = StructType.fromJson(part.schema), self._folder(part).uri
+        stored = in_small_splits(self._spark, lambda read: read.load(folders, part.file_format, schema, basePath=root))
         return stored.select(*schema.names)
 
     def _folder(self, part: Part) -> Location:

@@ -1,7 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import compress
 from pathlib import Path
@@ -46,6 +46,27 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def split_sizes(table: DataFrame) -> list[int]:
+    """The bytes that each task reads, over all of the table's file scans."""
+    leaves = table._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "FileScan" in leaf.toString()]
+    return [sum(file.length() for file in task.files()) for scan in scans for task in scan.inputRDD().partitions()]
+
+
+@contextmanager
+def noting_writes(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """The tables that are written during the block."""
+    written, kind = [], type(spark.range(0))
+
+    def note(table: DataFrame, writer_of=kind.write.fget):
+        written.append(table)
+        return writer_of(table)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(note))
+        yield written
+
+
 def data_files(folder: Path) -> dict[Path, bytes]:
     """The Parquet files in a Bronze table's day folders, with their content."""
     return {file: file.read_bytes() for file in folder.glob("year=*/month=*/day=*/*.parquet")}
@@ -91,3 +112,15 @@ def assert_matches_sql(result: DataFrame, sql: str, export: str) -> None:
     (exact, doubles), (expected_exact, expected_doubles) = split(result.collect()), split(expected.fetchall())
     assert exact == expected_exact
     assert doubles == pytest.approx(expected_doubles, rel=1e-9)
+
+
+def assert_reads_in_small_splits(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], sql: str, export: str
+) -> None:
+    """With splits of half the order history, no task of the query's writes reads more, and its rows are right."""
+    bound = Path(export, "bronze_orders.parquet").stat().st_size // 2
+    with pytest.MonkeyPatch.context() as patch, noting_writes(spark) as written:
+        patch.setattr("smeltery.sources.splits.SPLIT_BYTES", bound)
+        result = query(spark, export)
+    assert max(size for table in (*written, result) for size in split_sizes(table)) <= bound
+    assert_matches_sql(result, sql, export)
