@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.operators.distinct import new_rows
 from smeltery.operators.joins import having_keys, lookup
+from smeltery.operators.sizing import broadcast_threshold, estimated_bytes
 from smeltery.operators.unions import union_all
 from smeltery.plans.state import RangedState
 from smeltery.sources.scratch import temporarily_stored
@@ -24,21 +25,26 @@ def keep_orders_with_countries(
 
     Either side may come first, by any length of time. Spark's join of two streams would hold all orders
     of the guest account in one state partition for good. So the rows seen so far are kept with the
-    table instead, in folders by run and range of customers. A batch opens only its own folders, takes
-    from them only the rows that share its keys, and joins with hot keys salted.
+    table instead, in folders by run and range of customers. A batch opens only its own folders and
+    joins with hot keys salted.
     """
 
     def match(batch: DataFrame, notes: Notes) -> None:
         base = table.latest()
         seen = RangedState(table, base.state["seen"] if base else [], "customer_id", scope=["run_id"])
-        with temporarily_stored(batch.distinct(), "batch") as arrived:
+        with temporarily_stored(batch, "batch") as arrived:
+            # A batch that can be broadcast picks out the earlier rows that concern it, so the others aren't shuffled.
+            # For a larger one, the picking would itself shuffle and sort both sides.
+            is_small = estimated_bytes(arrived) <= broadcast_threshold(batch.sparkSession)
             earlier = seen.near(arrived)
-            fresh = seen.add(new_rows(arrived, having_keys(earlier, arrived)))
+            fresh = seen.add(new_rows(arrived, having_keys(earlier, arrived.distinct()) if is_small else earlier))
+            buyers = _customers(earlier)
+            if is_small:
+                buyers = having_keys(buyers, _orders(fresh).select(*_MATCH_ON).distinct())
             # Both sides are distinct and every pair has a fresh side, so no match is made twice.
-            wanted = _orders(fresh).select(*_MATCH_ON).distinct()
-            buyers = having_keys(_customers(earlier), wanted).unionByName(_customers(fresh))
+            timely = _matches(_orders(fresh), buyers.unionByName(_customers(fresh)))
             belated = _matches(_orders(earlier), _customers(fresh))
-            matches = table.write(_matches(_orders(fresh), buyers).unionByName(belated))
+            matches = table.write(timely.unionByName(belated))
         parts = [*(table.consolidated(base.parts) if base else []), matches]
         table.commit(base, "append", parts, {"seen": seen.parts}, notes)
 

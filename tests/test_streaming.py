@@ -21,7 +21,7 @@ from smeltery.streaming.matching import keep_orders_with_countries
 from smeltery.streaming.runner import Progress, read_arrivals
 from smeltery.streaming.sessions import keep_sessions
 from smeltery.streaming.versions import keep_distinct_versions
-from tests.support import frame, rows
+from tests.support import frame, noting_writes, plan_of, rows
 
 
 @pytest.fixture
@@ -183,3 +183,14 @@ def test_a_late_order_joins_two_sessions(spark, tmp_path, stream):
     stream([frame(spark, SCHEMAS["orders"], orders)], keep_sessions, sessions)
     assert sessions.read(1).count() == 3
     assert rows(sessions.read()) == rows([(1, start, start + 2 * half_hour, 3, 7), (1, alone, alone, 1, None)])
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_batch_finds_its_new_rows_in_one_shuffle(spark, stream, table, landed):
+    orders, customers = (landed(name).union(landed(name)) for name in ("orders", "customers"))
+    with noting_writes(spark) as written:
+        stream([orders, customers], keep_orders_with_countries, table)
+    before_matching = [plan_of(step) for step in written if "is_order" in step.columns]
+    assert sum(plan.count("ENSURE_REQUIREMENTS") for plan in before_matching) == len(table.history()) == 3
+    matches = orders.join(customers.select("run_id", "customer_id", "country"), ["run_id", "customer_id"])
+    assert rows(table.read()) == rows(matches.select(*table.read().columns).distinct())
