@@ -8,6 +8,7 @@ from tests.support import assert_reads_in_small_splits, plan_of, rows, settings,
 
 CASES = {
     quality.bronze_batch_audit: quality.BATCH_AUDIT_SQL,
+    bronze.bronze_append_history: bronze.BATCH_TOTALS_SQL,
     bronze.bronze_read_days: bronze.DAY_RANGE_SQL,
     silver.silver_orders_latest: silver.CURRENT_ORDERS_SQL,
 }
