@@ -10,6 +10,7 @@ CASES = {
     quality.bronze_batch_audit: quality.BATCH_AUDIT_SQL,
     bronze.bronze_append_history: bronze.BATCH_TOTALS_SQL,
     bronze.bronze_read_days: bronze.DAY_RANGE_SQL,
+    gold.gold_build_marts: gold.ALL_MARTS_SQL,
     silver.silver_orders_latest: silver.CURRENT_ORDERS_SQL,
 }
 
