@@ -11,6 +11,7 @@ CASES = {
     bronze.bronze_append_history: bronze.BATCH_TOTALS_SQL,
     bronze.bronze_read_days: bronze.DAY_RANGE_SQL,
     gold.gold_build_marts: gold.ALL_MARTS_SQL,
+    gold.gold_order_facts: gold.ORDER_FACTS_SQL,
     silver.silver_orders_latest: silver.CURRENT_ORDERS_SQL,
 }
 
