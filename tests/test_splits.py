@@ -12,6 +12,7 @@ CASES = {
     bronze.bronze_read_days: bronze.DAY_RANGE_SQL,
     gold.gold_build_marts: gold.ALL_MARTS_SQL,
     gold.gold_order_facts: gold.ORDER_FACTS_SQL,
+    gold.gold_reconciliation: gold.MART_LEDGER_SQL,
     silver.silver_orders_latest: silver.CURRENT_ORDERS_SQL,
 }
 
