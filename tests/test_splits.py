@@ -14,6 +14,7 @@ CASES = {
     gold.gold_order_facts: gold.ORDER_FACTS_SQL,
     gold.gold_reconciliation: gold.MART_LEDGER_SQL,
     silver.silver_orders_latest: silver.CURRENT_ORDERS_SQL,
+    silver.silver_refine: silver.CURRENT_SHOP_SQL,
 }
 
 
