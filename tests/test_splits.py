@@ -15,6 +15,7 @@ CASES = {
     gold.gold_reconciliation: gold.MART_LEDGER_SQL,
     silver.silver_orders_latest: silver.CURRENT_ORDERS_SQL,
     silver.silver_refine: silver.CURRENT_SHOP_SQL,
+    silver.silver_withdraw_run: silver.WITHDRAWAL_OUTCOMES_SQL,
 }
 
 
