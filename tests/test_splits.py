@@ -16,6 +16,7 @@ CASES = {
     silver.silver_orders_latest: silver.CURRENT_ORDERS_SQL,
     silver.silver_refine: silver.CURRENT_SHOP_SQL,
     silver.silver_withdraw_run: silver.WITHDRAWAL_OUTCOMES_SQL,
+    daily.daily_run: daily.MARTS_AFTER_RUN_SQL,
 }
 
 
