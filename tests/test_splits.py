@@ -17,6 +17,7 @@ CASES = {
     silver.silver_refine: silver.CURRENT_SHOP_SQL,
     silver.silver_withdraw_run: silver.WITHDRAWAL_OUTCOMES_SQL,
     daily.daily_run: daily.MARTS_AFTER_RUN_SQL,
+    daily.stage_metrics: daily.STAGE_COUNTS_SQL,
 }
 
 
