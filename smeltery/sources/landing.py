@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.concurrency import run_each
 from smeltery.functions.times import as_utc
+from smeltery.operators.bounded import in_bounded_tasks
 from smeltery.operators.unions import union_all
 from smeltery.sources.files import empty_table, read_generation, read_generations, write_measured
 from smeltery.sources.storage import Location
@@ -287,7 +288,7 @@ class BronzeTable:
         if day:
             count = write_measured(rows.drop(*DAY_COLUMNS), f"{staged.uri}/{day.path}")["rows"]
         else:
-            count = write_measured(rows, staged.uri, DAY_COLUMNS)["rows"]
+            count = write_measured(in_bounded_tasks(rows, DAY_COLUMNS), staged.uri, DAY_COLUMNS)["rows"]
         adds = staged.find(f"{_DAY_FOLDERS}/{_DATA_FILES}")
         saves = (len(replaces) - len(adds), replaced_bytes - staged.usage()[1]) if replaces else (0, 0)
         time = run_time and as_utc(run_time).isoformat()

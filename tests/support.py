@@ -124,3 +124,36 @@ def assert_reads_in_small_splits(
         result = query(spark, export)
     assert max(size for table in (*written, result) for size in split_sizes(table)) <= bound
     assert_matches_sql(result, sql, export)
+
+
+@contextmanager
+def tasks_of(size: int) -> Iterator[None]:
+    """Treat tables of any size as large, and this many rows as all that one task should sort."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("smeltery.operators.bounded.SMALL_BYTES", 0)
+        patch.setattr("smeltery.operators.bounded.ROWS_PER_TASK", size)
+        yield
+
+
+def files_held_whole(table: DataFrame) -> set[str]:
+    """The names of the files whose rows are sorted or written by the very task that reads them."""
+
+    def below(node, held: bool) -> set[str]:
+        if node.getClass().getSimpleName() == "FileSourceScanExec":
+            return {Path(file).name for file in node.relation().inputFiles() if held}
+        held = node.nodeName() == "Sort" or (held and node.nodeName() != "Exchange")
+        children = node.children()
+        return {name for place in range(children.size()) for name in below(children.apply(place), held)}
+
+    plan = table._jdf.queryExecution().executedPlan()
+    return below(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, True)
+
+
+def assert_sorts_in_bounded_tasks(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], sql: str, export: str
+) -> None:
+    """The order history is one row group with too many rows for a task. None holds it, and the rows are right."""
+    with tasks_of(500), noting_writes(spark) as written:
+        result = query(spark, export)
+    assert not any("bronze_orders.parquet" in files_held_whole(table) for table in (*written, result))
+    assert_matches_sql(result, sql, export)
