@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.bounded import in_bounded_tasks
 from smeltery.operators.latest import latest_by_key
-from smeltery.queries import bronze
+from smeltery.queries import bronze, silver
 from smeltery.sources.landing import BronzeTable
 from tests.support import assert_sorts_in_bounded_tasks, data_files, plan_of, rows, tasks_of
 
@@ -16,6 +16,8 @@ ROWS, TASK_ROWS = 20_000, 1000
 
 CASES = {
     bronze.bronze_read_days: bronze.DAY_RANGE_SQL,
+    silver.silver_orders_latest: silver.CURRENT_ORDERS_SQL,
+    silver.silver_upsert: silver.CURRENT_ORDERS_SQL,
 }
 
 
