@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from smeltery.concurrency import run_each, side_by_side
 from smeltery.history.deletions import ids_missing_from_landings
 from smeltery.operators.joins import having_keys
+from smeltery.operators.sizing import broadcast_threshold, estimated_bytes
 from smeltery.operators.unions import stack
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.silver import SilverTable, silver_table
@@ -66,7 +67,7 @@ def withdraw_run(spark: SparkSession, bronze: str, silver: str, run_id: str | No
 
 
 def _withdraw(table: SilverTable, landed: DataFrame, run_id: str | None) -> DataFrame:
-    """Only the history of the ids that the run had won is shuffled."""
+    """Only the rows that the run had won are replaced."""
     base = table.version()
     stored = table.scan(base.parts)
     require_columns(stored, STAMP_COLUMNS, table.path)
@@ -79,7 +80,7 @@ def _withdraw(table: SilverTable, landed: DataFrame, run_id: str | None) -> Data
         sound, replacements = side_by_side(
             landed.sparkSession,
             lambda: table.without(base.parts, ids),
-            lambda: table.write(table.current_rows(having_keys(landed, ids))),
+            lambda: table.write(_current_rows_of(table, landed, ids)),
         )
         table.commit(base, f"withdraw {run_id}", [*sound, replacements], notes=base.notes)
         repaired = table.scan([replacements])
@@ -93,3 +94,13 @@ def _withdraw(table: SilverTable, landed: DataFrame, run_id: str | None) -> Data
     return before.join(after, F.col("record_id").eqNullSafe(F.col(table.key)), "left").select(
         "record_id", outcome.otherwise("restamped").alias("outcome"), *stamps
     )
+
+
+def _current_rows_of(table: SilverTable, landed: DataFrame, ids: DataFrame) -> DataFrame:
+    """The current rows of some ids. If they are few enough to broadcast, only their history is shuffled.
+
+    A join with more would shuffle and sort the whole history anyway, so that is first reduced to a row per id.
+    """
+    if estimated_bytes(ids) <= broadcast_threshold(landed.sparkSession):
+        return table.current_rows(having_keys(landed, ids))
+    return having_keys(table.current_rows(landed), ids)

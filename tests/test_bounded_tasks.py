@@ -18,6 +18,7 @@ CASES = {
     bronze.bronze_read_days: bronze.DAY_RANGE_SQL,
     silver.silver_orders_latest: silver.CURRENT_ORDERS_SQL,
     silver.silver_upsert: silver.CURRENT_ORDERS_SQL,
+    silver.silver_withdraw_run: silver.WITHDRAWAL_OUTCOMES_SQL,
 }
 
 
@@ -67,3 +68,8 @@ def test_a_large_day_lands_through_many_tasks_whatever_its_columns(spark, row_gr
 @pytest.mark.parametrize("query", CASES)
 def test_queries_over_the_history_sort_it_in_bounded_tasks(spark, odd_export, query):
     assert_sorts_in_bounded_tasks(spark, query, CASES[query], odd_export)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_run_with_too_many_ids_to_broadcast_is_withdrawn_in_bounded_tasks(spark, odd_export):
+    assert_sorts_in_bounded_tasks(spark, silver.silver_withdraw_run, silver.WITHDRAWAL_OUTCOMES_SQL, odd_export)
