@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.bounded import in_bounded_tasks
 from smeltery.operators.latest import latest_by_key
-from smeltery.queries import bronze, gold, silver
+from smeltery.queries import bronze, daily, gold, silver
 from smeltery.sources.landing import BronzeTable
 from tests.support import assert_sorts_in_bounded_tasks, data_files, plan_of, rows, tasks_of
 
@@ -20,6 +20,7 @@ CASES = {
     silver.silver_upsert: silver.CURRENT_ORDERS_SQL,
     silver.silver_withdraw_run: silver.WITHDRAWAL_OUTCOMES_SQL,
     gold.gold_order_facts: gold.ORDER_FACTS_SQL,
+    daily.daily_run: daily.MARTS_AFTER_RUN_SQL,
 }
 
 
