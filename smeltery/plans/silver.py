@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from smeltery.concurrency import DEFAULT_WORKERS, run_each
 from smeltery.functions.times import moment
-from smeltery.operators.bounded import in_bounded_tasks
-from smeltery.operators.latest import latest_by_key, precedence
+from smeltery.operators.bounded import latest_in_bounded_tasks
+from smeltery.operators.latest import precedence
 from smeltery.operators.unions import union_all
 from smeltery.plans.bronze import bronze_table
 from smeltery.plans.metrics import TableCount, published_by, report
@@ -40,8 +40,7 @@ def deciding_columns(landed: DataFrame, key: str) -> list[str]:
 
 def current_rows(landed: DataFrame, key: str) -> DataFrame:
     """The current row of every id, with all its columns. The rows without an id count as one id."""
-    deciding = deciding_columns(landed, key)
-    return latest_by_key(in_bounded_tasks(landed, [key]), [key], deciding)
+    return latest_in_bounded_tasks(landed, [key], deciding_columns(landed, key))
 
 
 def narrowed(landed: DataFrame, key: str, needed: Sequence[str]) -> DataFrame:
@@ -181,6 +180,6 @@ def _winners(delivery: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     delivery, stored = (rows.withColumn("_id", F.struct(key)) for rows in (landed, stored))
     rivals = stored.select("_id", "_part", F.struct(*deciding).alias("_rival"))
     rivals = rivals.join(delivery.select("_id").distinct(), "_id", "left_semi")
-    offered = latest_by_key(in_bounded_tasks(delivery, ["_id"]), ["_id"], deciding).join(rivals, "_id", "left")
+    offered = latest_in_bounded_tasks(delivery, ["_id"], deciding).join(rivals, "_id", "left")
     wins = F.col("_rival").isNull() | (F.struct(*deciding) > F.col("_rival"))
     return offered.where(wins).select(*landed.columns, "_part")

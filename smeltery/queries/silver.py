@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import run_each
-from smeltery.operators.bounded import in_bounded_tasks
-from smeltery.operators.latest import latest_by_key
+from smeltery.operators.bounded import latest_in_bounded_tasks
 from smeltery.plans.bronze import attach_history, ingest
 from smeltery.plans.repairs import withdraw_run
 from smeltery.plans.silver import current_rows, current_rows_as_of, refine, silver_source, silver_table
@@ -90,7 +89,7 @@ PAST_ORDERS_SQL = "SELECT * FROM " + current_sql(
 def latest_order_per_customer_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's last order of each product."""
     orders, pair = source_of(spark, data_dir)("orders"), ["customer_id", "product_id"]
-    return latest_by_key(in_bounded_tasks(orders, pair), pair, ["order_date", "order_id"])
+    return latest_in_bounded_tasks(orders, pair, ["order_date", "order_id"])
 
 
 LAST_ORDER_PER_PAIR_SQL = """

@@ -1,6 +1,8 @@
 import os
+import shutil
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -55,6 +57,16 @@ def odd_export(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("odd"), orders=600)
 
 
+@pytest.fixture(scope="session")
+def scattered_export(tmp_path_factory, odd_export) -> str:
+    """The rows of `odd_export`, with the order history in many small files."""
+    folder, history = tmp_path_factory.mktemp("scattered"), "bronze_orders.parquet"
+    shutil.copytree(odd_export, folder, ignore=shutil.ignore_patterns(history), dirs_exist_ok=True)
+    landed = pq.read_table(os.path.join(odd_export, history))
+    pq.write_to_dataset(landed, folder / history, max_rows_per_file=200, row_group_size=200)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_export(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"), orders=0)

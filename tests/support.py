@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,7 +89,8 @@ def sql_over(export: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """DuckDB with the export's tables, and any given results, as views."""
     database = duckdb.connect()
     for table in (f"{layer}_{name}" for layer in ("src", "bronze") for name in KEYS):
-        database.read_parquet(f"{export}/{table}.parquet").create_view(table)
+        path = Path(export, f"{table}.parquet")
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
     for name, result in results.items():
         database.register(name, result.toArrow())
     return database
@@ -157,3 +159,23 @@ def assert_sorts_in_bounded_tasks(
         result = query(spark, export)
     assert not any("bronze_orders.parquet" in files_held_whole(table) for table in (*written, result))
     assert_matches_sql(result, sql, export)
+
+
+def task_sizes(table: DataFrame) -> list[int]:
+    """The number of rows that each of the table's last tasks gives, for those that give any."""
+    return [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def assert_gathers_in_bounded_tasks(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], sql: str, export: str
+) -> None:
+    """The order history lies in small files. Its rows, not the session, decide how many tasks sort it by id."""
+    task_rows = 250
+    narrow = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.shuffle.partitions": "2"}
+    with settings(spark, narrow), tasks_of(task_rows), noting_writes(spark) as written:
+        result = query(spark, export)
+        history = spark.read.parquet(f"{export}/bronze_orders.parquet")
+        refined = [table for table in written if set(history.inputFiles()) <= set(table.inputFiles())]
+        assert max(task_sizes(history)) <= task_rows
+        assert min(len(task_sizes(table)) for table in refined) >= history.count() / task_rows
+    assert_matches_sql(result, sql, export)

@@ -6,11 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.operators.bounded import in_bounded_tasks
+from smeltery.operators.bounded import in_bounded_tasks, latest_in_bounded_tasks
 from smeltery.operators.latest import latest_by_key
 from smeltery.queries import bronze, daily, gold, silver
 from smeltery.sources.landing import BronzeTable
-from tests.support import assert_sorts_in_bounded_tasks, data_files, plan_of, rows, tasks_of
+from tests.support import (
+    assert_gathers_in_bounded_tasks,
+    assert_sorts_in_bounded_tasks,
+    data_files,
+    plan_of,
+    rows,
+    task_sizes,
+    tasks_of,
+)
 
 ROWS, TASK_ROWS = 20_000, 1000
 
@@ -28,6 +36,10 @@ CASES = {
     daily.stage_metrics: daily.STAGE_COUNTS_SQL,
 }
 
+REFINING = [
+    silver.silver_refine,
+]
+
 
 @pytest.fixture
 def row_group(spark, tmp_path):
@@ -80,3 +92,23 @@ def test_queries_over_the_history_sort_it_in_bounded_tasks(spark, odd_export, qu
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_run_with_too_many_ids_to_broadcast_is_withdrawn_in_bounded_tasks(spark, odd_export):
     assert_sorts_in_bounded_tasks(spark, silver.silver_withdraw_run, silver.WITHDRAWAL_OUTCOMES_SQL, odd_export)
+
+
+@pytest.mark.parametrize("key", ["id DIV 4", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 > 0 THEN id END", "7"])
+def test_no_task_on_either_side_of_the_shuffle_sorts_many_rows(row_group, monkeypatch, key):
+    sizes = []
+
+    def measured(some, keys, recency):
+        latest = latest_by_key(some, keys, recency)
+        sizes.extend(task_sizes(some) + task_sizes(latest))
+        return latest
+
+    monkeypatch.setattr("smeltery.operators.bounded.latest_by_key", measured)
+    table = row_group(f"{key} AS key")
+    assert rows(latest_in_bounded_tasks(table, ["key"], ["id"])) == rows(latest_by_key(table, ["key"], ["id"]))
+    assert max(sizes) < 1.25 * TASK_ROWS
+
+
+@pytest.mark.parametrize("query", REFINING)
+def test_a_history_of_small_files_is_gathered_in_bounded_tasks(spark, scattered_export, query):
+    assert_gathers_in_bounded_tasks(spark, query, CASES[query], scattered_export)
