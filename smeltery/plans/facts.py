@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import full_name
 from smeltery.functions.times import month_of
+from smeltery.operators.bounded import tasks_for
 from smeltery.operators.joins import lookup
 from smeltery.plans.gold import gold_table, open_silver
 from smeltery.plans.metrics import TableCount, report
@@ -14,11 +15,11 @@ from smeltery.validation import require_settings
 ORDER_FACTS = "order_facts"
 
 
-def order_facts(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def order_facts(orders: DataFrame, customers: DataFrame, products: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every order with its month and what is known of its customer and its product.
 
     No order drops out, so counts and sums agree with Silver's. `customer_known` and `product_known` tell an unknown
-    reference from a known one with null values.
+    reference from a known one with null values. Joins that shuffle do so into so many `tasks`, if given.
     """
     orders = orders.select(*source_columns(orders), month_of("order_date").alias("order_month"))
     known = F.lit(True)
@@ -26,7 +27,8 @@ def order_facts(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     goods = products.select(
         "product_id", known.alias("product_known"), F.col("name").alias("product_name"), "category", "price"
     )
-    joined = lookup(lookup(orders, buyers, ["customer_id"], "left"), goods, ["product_id"], "left", like=orders)
+    with_buyers = lookup(orders, buyers, ["customer_id"], "left", tasks=tasks)
+    joined = lookup(with_buyers, goods, ["product_id"], "left", like=orders, tasks=tasks)
     in_order = joined.select(*orders.columns, *buyers.columns[1:], *goods.columns[1:])
     return in_order.fillna(False, ["customer_known", "product_known"])
 
@@ -35,6 +37,7 @@ def build_order_facts(spark: SparkSession, silver: str, gold: str, file_format:
     """Publish the `order_facts` of the latest Silver versions as a new version of the Gold table of that name."""
     require_settings(silver=silver, gold=gold)
     inputs = open_silver(spark, silver, file_format)
-    facts = order_facts(*map(inputs.tables.get, ("orders", "customers", "products")))
+    tasks = tasks_for(spark, max(inputs.sizes.values()))
+    facts = order_facts(*map(inputs.tables.get, ("orders", "customers", "products")), tasks)
     version = gold_table(spark, gold, ORDER_FACTS, file_format).publish(facts, {"silver_versions": inputs.versions})
     return report("gold", ORDER_FACTS, inputs.sizes["orders"], version.rows)

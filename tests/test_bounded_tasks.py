@@ -12,10 +12,13 @@ from smeltery.queries import bronze, daily, gold, silver
 from smeltery.sources.landing import BronzeTable
 from tests.support import (
     assert_gathers_in_bounded_tasks,
+    assert_matches_sql,
     assert_sorts_in_bounded_tasks,
     data_files,
+    noting_writes,
     plan_of,
     rows,
+    settings,
     task_sizes,
     tasks_of,
 )
@@ -38,6 +41,7 @@ CASES = {
 
 REFINING = [
     silver.silver_refine,
+    gold.gold_order_facts,
 ]
 
 
@@ -112,3 +116,13 @@ def test_no_task_on_either_side_of_the_shuffle_sorts_many_rows(row_group, monkey
 @pytest.mark.parametrize("query", REFINING)
 def test_a_history_of_small_files_is_gathered_in_bounded_tasks(spark, scattered_export, query):
     assert_gathers_in_bounded_tasks(spark, query, CASES[query], scattered_export)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_orders_meet_their_customers_and_products_in_bounded_tasks(spark, odd_export):
+    task_rows = 100
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), tasks_of(task_rows), noting_writes(spark) as written:
+        result = gold.gold_order_facts(spark, odd_export)
+        assert max(task_sizes(written[-1])) < 2 * task_rows
+        assert plan_of(written[-1]).count("Exchange") == plan_of(written[-1]).count("REPARTITION_BY_NUM") == 4
+    assert_matches_sql(result, gold.ORDER_FACTS_SQL, odd_export)
