@@ -41,6 +41,7 @@ CASES = {
 
 REFINING = [
     silver.silver_refine,
+    gold.gold_build_marts,
     gold.gold_order_facts,
 ]
 
