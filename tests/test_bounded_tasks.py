@@ -43,6 +43,7 @@ REFINING = [
     silver.silver_refine,
     gold.gold_build_marts,
     gold.gold_order_facts,
+    gold.gold_reconciliation,
 ]
 
 
