@@ -44,6 +44,7 @@ REFINING = [
     gold.gold_build_marts,
     gold.gold_order_facts,
     gold.gold_reconciliation,
+    daily.daily_run,
 ]
 
 
