@@ -45,6 +45,7 @@ REFINING = [
     gold.gold_order_facts,
     gold.gold_reconciliation,
     daily.daily_run,
+    daily.stage_metrics,
 ]
 
 
