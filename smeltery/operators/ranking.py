@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.operators.bounded import in_bounded_shuffles
 from smeltery.operators.joins import lookup
 from smeltery.sources.scratch import materialize
 
@@ -26,7 +27,11 @@ def with_totals_from_top(
     in parallel within narrow bands. Only the bands' totals, whose number the data type bounds, meet in
     one task and are broadcast back.
     """
-    rows = materialize(rows, "ranked").withColumns({"_level": F.struct(value), "_band": _band(value)})
+    return in_bounded_shuffles(lambda stored: _summed_by_band(stored, value, measures, by), materialize(rows, "ranked"))
+
+
+def _summed_by_band(rows: DataFrame, value: str, measures: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    rows = rows.withColumns({"_level": F.struct(value), "_band": _band(value)})
     levels = rows.groupBy(*by, "_band", "_level").agg(
         *[measure.alias(name) for name, measure in measures.items()]
     )

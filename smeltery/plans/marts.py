@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.money import money_mean, money_sum, percentage
 from smeltery.functions.text import full_name
+from smeltery.operators.bounded import in_bounded_shuffles
 from smeltery.operators.ranking import with_dense_rank
 from smeltery.shop import COMPLETED
 
@@ -57,8 +58,12 @@ def revenue_figures(totals: DataFrame) -> DataFrame:
 
 def category_revenue(orders: DataFrame, products: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Revenue, number and mean value of the orders of one status, per product category."""
-    totals = order_totals(orders.where(F.col("status") == status), "product_id")
-    return category_revenue_from_totals(totals, products)
+
+    def revenue(placed: DataFrame, known: DataFrame) -> DataFrame:
+        totals = order_totals(placed.where(F.col("status") == status), "product_id")
+        return category_revenue_from_totals(totals, known)
+
+    return in_bounded_shuffles(revenue, orders, products)
 
 
 def category_revenue_from_totals(product_totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -90,7 +95,11 @@ def customer_ranking(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_spend(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Name, country, spend and number of orders. Cancelled and refunded orders count as spend too."""
-    return customer_spend_from_totals(order_totals(orders, "customer_id"), customers)
+
+    def spend(placed: DataFrame, known: DataFrame) -> DataFrame:
+        return customer_spend_from_totals(order_totals(placed, "customer_id"), known)
+
+    return in_bounded_shuffles(spend, orders, customers)
 
 
 def customer_spend_from_totals(customer_totals: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Reading large tables in pieces that one task can sort or group in little memory."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from smeltery.operators.side_sessions import handed_to, side_session
 from smeltery.operators.sizing import estimated_bytes, split_bytes
 
 SPLIT_BYTES = 32 * 1024 * 1024
@@ -22,13 +22,5 @@ def in_small_splits(spark: SparkSession, load: Callable[[DataFrameReader], DataF
     rows = load(spark.read)
     if split_bytes(spark) <= SPLIT_BYTES or estimated_bytes(rows) <= SPLIT_BYTES:
         return rows
-    opener = spark.newSession()
-    for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
-        opener.conf.set(name, value)
-    opener.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_BYTES)
-    view = f"scan_{uuid.uuid4().hex}"
-    load(opener.read).createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    opener = side_session(spark, {"spark.sql.files.maxPartitionBytes": SPLIT_BYTES})
+    return handed_to(spark, load(opener.read))

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -179,3 +180,22 @@ def assert_gathers_in_bounded_tasks(
         assert max(task_sizes(history)) <= task_rows
         assert min(len(task_sizes(table)) for table in refined) >= history.count() / task_rows
     assert_matches_sql(result, sql, export)
+
+
+def shuffle_widths(plan: str, keys: str) -> list[int]:
+    """Into how many tasks the planner's own shuffles by a key that matches the pattern `keys` deal their rows."""
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\((?:{keys})#.*, (\d+)\), ENSURE_REQUIREMENTS", plan)]
+
+
+def assert_totals_in_bounded_tasks(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], sql: str, export: str
+) -> None:
+    """The orders decide how many tasks total them per customer and product, and no ids are broadcast on a guess."""
+    task_rows = 100
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), tasks_of(task_rows), noting_writes(spark) as written:
+        result = query(spark, export)
+        plans = "\n".join(plan_of(table) for table in written if "order_count" in table.columns)
+    (orders,) = sql_over(export).execute("SELECT count(DISTINCT order_id) FROM bronze_orders").fetchone()
+    assert min(shuffle_widths(plans, "customer_id|product_id")) >= orders / task_rows
+    assert not re.search(r"BroadcastHashJoin \[(customer|product)_id", plans)
+    assert_matches_sql(result, sql, export)

@@ -4,21 +4,25 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.bounded import in_bounded_tasks, latest_in_bounded_tasks
+from smeltery.operators.bounded import in_bounded_shuffles, in_bounded_tasks, latest_in_bounded_tasks
 from smeltery.operators.latest import latest_by_key
+from smeltery.operators.ranking import with_dense_rank
 from smeltery.queries import bronze, daily, gold, silver
 from smeltery.sources.landing import BronzeTable
 from tests.support import (
     assert_gathers_in_bounded_tasks,
     assert_matches_sql,
     assert_sorts_in_bounded_tasks,
+    assert_totals_in_bounded_tasks,
     data_files,
     noting_writes,
     plan_of,
     rows,
     settings,
+    shuffle_widths,
     task_sizes,
     tasks_of,
 )
@@ -48,6 +52,10 @@ REFINING = [
     daily.stage_metrics,
 ]
 
+TOTALLING = [
+    gold.gold_build_marts,
+]
+
 
 @pytest.fixture
 def row_group(spark, tmp_path):
@@ -130,3 +138,35 @@ def test_orders_meet_their_customers_and_products_in_bounded_tasks(spark, odd_ex
         assert max(task_sizes(written[-1])) < 2 * task_rows
         assert plan_of(written[-1]).count("Exchange") == plan_of(written[-1]).count("REPARTITION_BY_NUM") == 4
     assert_matches_sql(result, gold.ORDER_FACTS_SQL, odd_export)
+
+
+@pytest.mark.parametrize("key", ["id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 > 0 THEN id END"])
+def test_a_large_grouping_gets_bounded_tasks_and_leaves_the_session_as_it_was(spark, row_group, key):
+    table, before = row_group(f"{key} AS key"), spark.conf.getAll
+    with noting_writes(spark) as written:
+        counted = in_bounded_shuffles(lambda some: some.groupBy("key").count(), table)
+    assert max(task_sizes(written[-1])) < 1.25 * TASK_ROWS
+    assert (counted.sparkSession, spark.conf.getAll) == (spark, before)
+    assert rows(counted) == rows(table.groupBy("key").count())
+
+
+@pytest.mark.parametrize("size", [0, TASK_ROWS])
+def test_a_grouping_that_fits_one_task_is_not_stored(spark, row_group, size):
+    table = row_group().where(F.col("id") < size)
+    with noting_writes(spark) as written:
+        assert in_bounded_shuffles(lambda some: some.distinct(), table).count() == size
+    assert written == []
+
+
+def test_many_values_are_ranked_in_bounded_tasks_with_their_ties_and_nulls(spark, row_group):
+    table = row_group("CASE WHEN id % 2 = 0 THEN 500 WHEN id % 3 > 0 THEN id - 999 END AS spent")
+    with noting_writes(spark) as written:
+        ranked = with_dense_rank(table, "spent")
+    plans = "\n".join(map(plan_of, [*written, ranked]))
+    assert min(shuffle_widths(plans, "_band|_level")) >= ROWS / TASK_ROWS
+    assert rows(ranked) == rows(table.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("spent")))))
+
+
+@pytest.mark.parametrize("query", TOTALLING)
+def test_orders_are_totalled_per_customer_and_product_in_bounded_tasks(spark, odd_export, query):
+    assert_totals_in_bounded_tasks(spark, query, CASES[query], odd_export)
