@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.money import MONEY_TOTAL
 from smeltery.functions.text import names_where
+from smeltery.operators.bounded import in_bounded_shuffles
 from smeltery.operators.unions import stack
 from smeltery.plans.marts import completed, order_totals
 from smeltery.shop import COMPLETED, Source
@@ -60,7 +61,10 @@ def mart_ledger(silver: Source, marts: Source) -> DataFrame:
         return marts(mart).select("order_count", F.col(money).alias("amount_sum"))
 
     def unmatched(some: DataFrame, table: str, key: str) -> DataFrame:
-        return order_totals(some, key).join(silver(table), key, "left_anti").drop(key)
+        def totals(placed: DataFrame, known: DataFrame) -> DataFrame:
+            return order_totals(placed, key).join(known, key, "left_anti").drop(key)
+
+        return in_bounded_shuffles(totals, some, silver(table))
 
     entries = {
         "revenue_by_category": {
