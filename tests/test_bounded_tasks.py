@@ -55,6 +55,7 @@ REFINING = [
 TOTALLING = [
     gold.gold_build_marts,
     gold.gold_reconciliation,
+    daily.daily_run,
 ]
 
 
